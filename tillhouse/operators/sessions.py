@@ -1,0 +1,35 @@
+"""Joining spans of activity into sessions."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.times import duration_ms
+
+
+def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Merge each key's spans (``start_ms``, ``end_ms``, ``events``) that lie at most ``gap`` apart.
+
+    A single event is a span that ends where it starts, and the result is spans again, so stored sessions
+    and new events merge in one step. Spans that start in the same gap-long slot always belong together
+    and are combined before the shuffle. That leaves a key one row per slot, however busy it is.
+    """
+    gap_ms = duration_ms(gap)
+
+    def combine(rows: DataFrame, group: Column) -> DataFrame:
+        return rows.groupBy(*keys, group.alias("_group")).agg(
+            F.min("start_ms").alias("start_ms"),
+            F.max("end_ms").alias("end_ms"),
+            F.sum("events").alias("events"),
+        )
+
+    in_time = Window.partitionBy(*keys).orderBy("start_ms")
+    active_until = F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = (
+        combine(spans, F.floor(F.col("start_ms") / gap_ms))
+        .withColumn("_opens", F.col("start_ms") - gap_ms > active_until)
+        .withColumn("_session", F.count_if("_opens").over(in_time))
+    )
+    return combine(numbered, F.col("_session")).drop("_group")
