@@ -84,11 +84,16 @@ def check_contract(rows: DataFrame, contract: Contract) -> DataFrame:
 def check_freshness(times: Mapping[str, DataFrame], contracts: Mapping[str, Contract], as_of: datetime) -> DataFrame:
     """Each domain's age against its limit, and the share of limited domains that are fresh.
 
-    ``times`` holds one column of epoch milliseconds per domain. Times after ``as_of`` are ignored.
+    ``times`` holds one column per domain, of timestamps or epoch milliseconds. Times after ``as_of`` are ignored.
     """
+
+    def in_millis(rows: DataFrame) -> DataFrame:
+        ((name, kind),) = rows.dtypes
+        return rows.select((F.unix_millis(name) if kind == "timestamp" else F.col(name)).alias("time"))
+
     now = epoch_ms(as_of)
     newest = union_all(
-        rows.toDF("time")
+        in_millis(rows)
         .where(F.col("time") <= now)
         .agg(
             F.lit(domain).alias("domain_name"),

@@ -19,6 +19,7 @@ from tillhouse.storage.catalog import Schema
 from tillhouse.storage.tables import read_table
 from tillhouse.streaming import activity, fraud, landing, mirrors, products, rollups, rules, sinks
 from tillhouse.streaming.latency import measure_alert_latency
+from tillhouse.streaming.runtime import await_all
 
 
 def fraud_detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +164,7 @@ def late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live dashboard's hourly activity per device. Late messages have gone to a side table."""
     shop = Shop(spark, data_dir)
     messages, dashboard = shop.stream("web_event_log", SEVERAL_BATCHES), shop.output("dashboard")
-    for job in activity.route_late_events(messages, dashboard, shop.output("late"), shop.stream_run()):
-        job.awaitTermination()
+    await_all(*activity.route_late_events(messages, dashboard, shop.output("late"), shop.stream_run()))
     return read_table(spark, dashboard)
 
 

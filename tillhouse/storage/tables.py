@@ -80,7 +80,7 @@ class KeyedTable:
 
     def buckets_of(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the buckets that ``rows`` fall into. Other folders are not read."""
-        if not files.count_matches(self.spark, f"{self.path}/{BUCKET}=*"):
+        if not self._has_files():
             return self.read().limit(0)
         touched = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
         return self._scan().where(F.col(BUCKET).isin(touched)).drop(BUCKET)
@@ -114,6 +114,12 @@ class KeyedTable:
             .partitionBy(BUCKET)
             .parquet(self.path)
         )
+        if not self._has_files():
+            # Without a file, other Parquet readers could not tell the columns of the empty table.
+            self.read().write.parquet(f"{self.path}/{BUCKET}=0")
+
+    def _has_files(self) -> bool:
+        return files.count_matches(self.spark, f"{self.path}/{BUCKET}=*") > 0
 
     def _scan(self) -> DataFrame:
         stored = StructType([*self.schema, StructField(BUCKET, IntegerType())])

@@ -35,9 +35,6 @@ def upsert(
 
     source = materialize(source)
     table = KeyedTable.open(spark, path, source.schema, keys)
-    if source.isEmpty():
-        return table.read()
-
     target = (table.read() if audit else table.buckets_of(source)).drop(MERGE_ACTION)
     if is_ambiguous(target, source, on):
         raise AmbiguousUpsertError(f"Several source rows match one row of {path}.")

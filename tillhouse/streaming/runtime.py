@@ -93,6 +93,16 @@ class StreamRun:
         return self.start(rows, lambda writer: writer.outputMode(mode).foreachBatch(land).start())
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves unset, for as long as a starting query needs to copy them."""
