@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tillhouse.sources.topics import read_topic, stream_table
 from tillhouse.storage.catalog import Schema
 from tillhouse.storage.tables import read_table
-from tillhouse.streaming import activity, fraud, landing, mirrors, products, rollups, rules, sinks
+from tillhouse.streaming import activity, fraud, landing, mirrors, orders, products, rules, sessions, sinks
 from tillhouse.streaming.runtime import StreamRun, await_all
 
 
@@ -69,17 +69,17 @@ def live_mirror(spark: SparkSession, changes: str, key: str, target: str, run: S
 
 def live_features(spark: SparkSession, changes: str, target: str, run: StreamRun) -> None:
     """Keep user features current from order changes."""
-    await_all(rollups.maintain_user_features(stream_table(spark, changes), target, run))
+    await_all(orders.maintain_user_features(stream_table(spark, changes), target, run))
 
 
 def live_revenue(spark: SparkSession, changes: str, payments: str, target: str, run: StreamRun) -> None:
     """Keep daily revenue current from order changes and payments."""
-    await_all(rollups.maintain_revenue(stream_table(spark, changes), stream_table(spark, payments), target, run))
+    await_all(orders.maintain_revenue(stream_table(spark, changes), stream_table(spark, payments), target, run))
 
 
 def live_sessions(spark: SparkSession, events: str, target: str, run: StreamRun) -> None:
     """Keep session statistics per device and hour."""
-    await_all(rollups.maintain_session_stats(stream_table(spark, events), target, run))
+    await_all(sessions.maintain_session_stats(stream_table(spark, events), target, run))
 
 
 def live_stock(spark: SparkSession, events: str, stock: str, target: str, run: StreamRun) -> None:
@@ -104,7 +104,7 @@ def live_visitors(spark: SparkSession, events: str, target: str, run: StreamRun)
 
 def live_dashboard(spark: SparkSession, topic: str, target: str, late: str, run: StreamRun) -> None:
     """Keep hourly activity per device, and set late messages aside."""
-    await_all(*activity.route_late_events(read_topic(spark, topic), target, late, run))
+    await_all(activity.route_late_events(read_topic(spark, topic), target, late, run))
 
 
 def live_bursts(spark: SparkSession, changes: str, target: str, run: StreamRun) -> None:

@@ -5,6 +5,7 @@ stopped anywhere is finished by running it again.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from tillhouse.functions.times import from_millis
 from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.plans.features import rebuild_features
 from tillhouse.schemas import ORDER
+from tillhouse.session import concurrently
 from tillhouse.sources.inference import extend_schema
 from tillhouse.sources.messages import READABLE, parse_messages, unreadable_cause
 from tillhouse.sources.raw_files import LINE, read_lines
-from tillhouse.storage.tables import KeyedTable, read_table, replace_table
+from tillhouse.storage.keyed import KeyedTable
+from tillhouse.storage.tables import read_table, replace_table
 
 
 @dataclass(frozen=True)
@@ -64,26 +67,31 @@ def ingest_bronze(
     return table.read()
 
 
-def clean_orders(bronze: DataFrame) -> DataFrame:
-    """The current orders: ids without outer spaces, real timestamps, and the newest row per order id."""
-    typed = bronze.where(F.isnotnull("order_id")).withColumns(
+def tidy_orders(orders: DataFrame) -> DataFrame:
+    """The order rows that have an id, with ids free of outer spaces and with real timestamps."""
+    return orders.where(F.isnotnull("order_id")).withColumns(
         {
             "order_id": F.trim("order_id"),
             "user_id": F.trim("user_id"),
             "total_amount": F.col("total_amount").try_cast("double"),
+            "created_at": from_millis("created_at"),
+            "updated_at": from_millis("updated_at"),
         }
     )
-    newest = greatest_per_key(typed, ["order_id"], ["updated_at"])
-    return newest.withColumns({name: from_millis(name) for name in ("created_at", "updated_at")})
+
+
+def clean_orders(bronze: DataFrame) -> DataFrame:
+    """The current orders: the newest tidied row per order id."""
+    return greatest_per_key(tidy_orders(bronze), ["order_id"], ["updated_at"])
 
 
 def refine_silver(spark: SparkSession, bronze: str, silver: str, quarantine: str) -> DataFrame:
-    """Upsert the cleaned bronze orders into silver, and return silver. Rows without an id are quarantined."""
+    """Upsert the current orders of bronze into silver, and return silver. Rows without an id are quarantined."""
     orders = read_table(spark, bronze)
-    replace_table(orders.where(F.isnull("order_id")), f"{quarantine}/bronze_orders")
-    cleaned = clean_orders(orders)
-    table = KeyedTable.open(spark, silver, cleaned.schema, ["order_id"])
-    table.put(cleaned)
+    tidied = tidy_orders(orders)
+    table = KeyedTable.open(spark, silver, tidied.schema, ["order_id"])
+    set_aside = partial(replace_table, orders.where(F.isnull("order_id")), f"{quarantine}/bronze_orders")
+    concurrently(spark, [set_aside, partial(table.put, tidied, ["updated_at"])])
     return table.read()
 
 

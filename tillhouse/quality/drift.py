@@ -8,7 +8,7 @@ from tillhouse.functions.alerts import alert_text
 from tillhouse.functions.times import utc_day
 from tillhouse.quality.suites import load_suite
 from tillhouse.session import materialize
-from tillhouse.storage.tables import KeyedTable
+from tillhouse.storage.keyed import KeyedTable
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 

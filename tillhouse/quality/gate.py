@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.quality.suites import Suite, validate
 from tillhouse.session import materialize
-from tillhouse.storage.tables import KeyedTable
+from tillhouse.storage.keyed import KeyedTable
 
 
 def promote_batches(rows: DataFrame, batch: str, suite: Suite, target: str, verdicts_path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tillhouse.sources.messages import DEAD_LETTER
 from tillhouse.sources.topics import stream_table
 from tillhouse.storage.catalog import Schema
 from tillhouse.storage.tables import read_table
-from tillhouse.streaming import activity, fraud, landing, mirrors, products, rollups, rules, sinks
+from tillhouse.streaming import activity, fraud, landing, mirrors, orders, products, rules, sessions, sinks
 from tillhouse.streaming.latency import measure_alert_latency
 from tillhouse.streaming.runtime import await_all
 
@@ -114,19 +114,19 @@ def order_items_cdc_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """User features that have followed every amendment, move and deletion of an order."""
     shop = Shop(spark, data_dir)
-    return rollups.read_user_features(spark, _maintained(shop, rollups.maintain_user_features, "order_changes"))
+    return orders.read_user_features(spark, _maintained(shop, orders.maintain_user_features, "order_changes"))
 
 
 def revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue kept from the two streams of order changes and payments."""
     shop = Shop(spark, data_dir)
-    return rollups.read_revenue(spark, _maintained(shop, rollups.maintain_revenue, "order_changes", "raw_payments"))
+    return orders.read_revenue(spark, _maintained(shop, orders.maintain_revenue, "order_changes", "raw_payments"))
 
 
 def session_stats_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, events and mean duration per device and hour."""
     shop = Shop(spark, data_dir)
-    return rollups.read_session_stats(spark, _maintained(shop, rollups.maintain_session_stats, "raw_web_events"))
+    return sessions.read_session_stats(spark, _maintained(shop, sessions.maintain_session_stats, "raw_web_events"))
 
 
 def stream_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live dashboard's hourly activity per device. Late messages have gone to a side table."""
     shop = Shop(spark, data_dir)
     messages, dashboard = shop.stream("web_event_log", SEVERAL_BATCHES), shop.output("dashboard")
-    await_all(*activity.route_late_events(messages, dashboard, shop.output("late"), shop.stream_run()))
+    await_all(activity.route_late_events(messages, dashboard, shop.output("late"), shop.stream_run()))
     return read_table(spark, dashboard)
 
 

@@ -1,6 +1,6 @@
 """Recommendations that follow each active user's live session."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,56 +10,64 @@ from tillhouse.recommend.interactions import interest_events
 from tillhouse.recommend.model import FactorModel
 from tillhouse.recommend.serving import blend
 from tillhouse.recommend.top_k import DEFAULT_COUNT, best_products
-from tillhouse.session import materialize
-from tillhouse.storage.tables import KeyedTable, replace_table
-from tillhouse.streaming.runtime import MicroBatch, StreamRun
+from tillhouse.storage.live import LiveTable
+from tillhouse.storage.tables import read_table, replace_table
+from tillhouse.streaming.runtime import StreamRun
 
 LIVE_LIST = (
-    "user_id string, item_rank int, session_id string, product_id string, session_events bigint, "
-    "batch_score double, score double, last_event struct<timestamp_ms:bigint,event_id:string>"
+    "user_id string, session_id string, last_event struct<timestamp_ms:bigint,event_id:string>, "
+    "items array<struct<item_rank:int,product_id:string,session_events:bigint,batch_score:double,score:double>>"
 )
 
 
 def maintain_live_lists(
     events: DataFrame, model: FactorModel, path: str, run: StreamRun, count: int = DEFAULT_COUNT
 ) -> StreamingQuery:
-    """Keep the ``count`` best products of each user whom ``model`` knows, given the user's latest session.
+    """Keep the ``count`` best products of each user whom ``model`` knows. See ``read_live_lists``.
 
-    Interest in a session only ever raises a score. So the winners are among the model's own best, which
-    are computed once, and the session's products; the catalogue is not scored again for each batch.
+    Interest in the user's latest session only ever raises a score. So the winners are among the model's own
+    best, which are computed once, and the session's products; no batch scores the catalogue again.
     """
     spark, session = events.sparkSession, ["user_id", "session_id"]
+    shown = interest_events(events).select("event_id", *session, "product_id", "timestamp_ms")
     interest = (
-        run.distinct_events(interest_events(events), *session, "product_id", "timestamp_ms")
+        run.first_arrivals(shown, ["event_id"], "timestamp_ms")
         .groupBy(*session, "product_id")
         .agg(F.count("*").alias("session_events"), F.max(F.struct("timestamp_ms", "event_id")).alias("last_event"))
     )
     favourites = replace_table(best_products(model, count).drop("item_rank"), run.folder("favourites"))
-    sessions = KeyedTable.open(spark, run.folder("sessions"), interest.schema, [*session, "product_id"], session)
-    lists = KeyedTable.open(spark, path, StructType.fromDDL(LIVE_LIST), ["user_id"])
+    sessions = LiveTable.open(spark, run.folder("sessions"), interest.schema, [*session, "product_id"])
+    lists = LiveTable.open(spark, path, StructType.fromDDL(LIVE_LIST), ["user_id"])
 
-    def refresh(batch: MicroBatch) -> None:
-        sessions.put(batch.rows)
-        sightings = lists.lookup(batch.rows).unionByName(batch.rows, allowMissingColumns=True)
-        latest = greatest_per_key(sightings.select(*session, "last_event"), ["user_id"], ["last_event"])
-        active = materialize(latest.join(model.users, "user_id", "left_semi"))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        touched = sessions.put(batch_id, batch).select(*session, "last_event")
+        sightings = lists.before(batch_id, matching=touched.select("user_id")).drop("items").unionByName(touched)
+        latest = greatest_per_key(sightings, ["user_id"], ["last_event"]).join(model.users, "user_id", "left_semi")
+        active = replace_table(latest, run.folder("active_users"))
 
-        in_session = sessions.lookup(active, on=session).select("user_id", "product_id", "session_events")
-        candidates = model.score(in_session, "score", unknown=0.0).unionByName(
-            favourites.join(active, "user_id", "left_semi").withColumn("session_events", F.lit(0))
-        )
-        ranked = _rank(candidates, count).join(active, "user_id")
-        lists.put(ranked, replacing=active)
+        in_session = sessions.before(batch_id, matching=active.select(*session))
+        candidates = model.score(in_session.select("user_id", "product_id", "session_events"), "score", unknown=0.0)
+        usual = favourites.join(active, "user_id", "left_semi").withColumn("session_events", F.lit(0))
+        lists.put(batch_id, _best_items(candidates.unionByName(usual), count).join(active, "user_id"))
 
     return run.for_each_batch(interest, refresh, mode="update")
 
 
-def _rank(candidates: DataFrame, count: int) -> DataFrame:
+def read_live_lists(spark: SparkSession, path: str) -> DataFrame:
+    """One row per user and rank, with the model's score, the events of the session and the blend of both."""
+    items = read_table(spark, path).select("user_id", "session_id", F.inline("items"))
+    return items.select("user_id", "item_rank", "session_id", "product_id", "session_events", "batch_score", "score")
+
+
+def _best_items(candidates: DataFrame, count: int) -> DataFrame:
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    item = F.struct("item_rank", "product_id", "session_events", "batch_score", "score")
     return (
         candidates.groupBy("user_id", "product_id")
         .agg(F.max("session_events").alias("session_events"), F.max("score").alias("batch_score"))
         .withColumn("score", blend(F.col("batch_score"), F.col("session_events")))
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= count)
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(item)).alias("items"))
     )

@@ -41,7 +41,7 @@ class ModelRegistry:
 
     def next_version(self) -> int:
         """The number that the next saved model gets."""
-        return files.count_matches(self.spark, f"{self.root}/models/*") + 1
+        return max(map(int, files.matching_names(self.spark, f"{self.root}/models/[0-9]*")), default=0) + 1
 
     def save(self, model: FactorModel) -> int:
         """Store a model as a new version, and return its number."""

@@ -1,5 +1,7 @@
 """Small questions to, and small text files on, whichever file system Spark reads a path from."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +16,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of files and folders that match a glob pattern."""
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` belongs to the operating system's own file system."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some file or folder matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return len(file_system.globStatus(location) or ())
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -42,6 +56,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The object in a small JSON file, or None if the file is missing or a crash left it empty."""
+    text = read_text(spark, path)
+    return json.loads(text) if text else None
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small JSON file."""
+    write_text(spark, path, json.dumps(content))
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> str:
     """Make a folder that does not exist yet and goes away with the application. Returns its full name."""
     file_system, location = _locate(spark, path)

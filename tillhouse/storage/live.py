@@ -1,0 +1,142 @@
+"""Parquet tables that a stream keeps current, writing only what each micro-batch changes.
+
+A micro-batch stores its new and its retracted rows in a folder of its own, and a reader takes the last word
+on each key. To keep the folders few, ten batches are merged into one folder, ten of those into one, and so
+on: 234 batches are read from 2 + 3 + 4 folders. Folder names come round again, so old ones do not pile up.
+
+A batch never writes to a folder that the batches before it are read from, and it counts only once its
+marker file is there. So a crash at any point leaves the table whole, and a replay changes nothing.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from tillhouse.operators.dedup import greatest_per_key
+from tillhouse.operators.joins import null_safe_join
+from tillhouse.storage import files
+
+# 1 on a row that a batch stores, -1 on one that it retracts.
+SIGN = "_sign"
+
+MERGED_AT_ONCE = 10
+
+_BATCH = "_batch_id"
+_LAYOUT_FILE = "_live_layout.json"
+_MARKER = "_stored_batch_"
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """One row per value of ``keys``: the greatest by ``order`` and, among equals, that of the latest batch."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: list[str]
+    order: list[str]
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> "LiveTable | None":
+        """The live table at ``path``, if there is one."""
+        layout = files.read_json(spark, f"{path}/{_LAYOUT_FILE}")
+        return cls(spark, path, StructType.fromJson(layout.pop("schema")), **layout) if layout else None
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence[str] = ()
+    ) -> "LiveTable":
+        """The table at ``path``, created empty if it is missing.
+
+        Files are sorted by ``keys``. Put a time first, and a condition on that time skips most of the data.
+        """
+        table = cls(spark, path, schema.toNullable(), list(keys), list(order))
+        stored = cls.find(spark, path)
+        if stored is None:
+            if files.any_match(spark, f"{path}/[^_.]*"):
+                raise ValueError(f"{path} holds files that do not belong to a live table.")
+            layout = {"schema": table.schema.jsonValue(), "keys": table.keys, "order": table.order}
+            files.write_json(spark, f"{path}/{_LAYOUT_FILE}", layout)
+        elif (stored.schema.names, stored.keys, stored.order) != (schema.names, table.keys, table.order):
+            raise ValueError(f"{path} is kept by another kind of job: it has other columns or keys.")
+        return table
+
+    def read(self) -> DataFrame:
+        """All rows, as of the last stored batch."""
+        return self.before(self._last_batch() + 1)
+
+    def before(self, batch_id: int, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The rows as they were before a batch, which are the same when that batch is replayed.
+
+        ``matching`` holds values of some of the key columns. It and ``where`` are applied to the stored
+        versions, ahead of any shuffle, so ``where`` must not pass a version of a row and fail a later one.
+        """
+        versions = self._scan(_stretches(batch_id))
+        if where is not None:
+            versions = versions.where(where)
+        if matching is not None:
+            versions = null_safe_join(versions, matching.distinct(), matching.columns, "left_semi")
+        return self._last_words(versions).where(F.col(SIGN) > 0).select(*self.schema.names)
+
+    def put(self, batch_id: int, rows: DataFrame, retracted: DataFrame | None = None) -> DataFrame:
+        """Store a micro-batch: ``retracted`` rows go and ``rows`` come. Returns both as stored, with ``SIGN``."""
+        last = self._last_batch()
+        if batch_id not in (last, last + 1):
+            raise ValueError(f"{self.path} expects batch {last + 1}, not {batch_id}. It has another checkpoint.")
+        if batch_id > last:
+            self._merge_earlier(batch_id)
+
+        changes = rows.select(*self.schema.names, F.lit(1).alias(SIGN))
+        if retracted is not None:
+            changes = changes.unionByName(retracted.select(*self.schema.names, F.lit(-1).alias(SIGN)))
+        batch = range(batch_id, batch_id + 1)
+        self._write(changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), batch)
+        files.write_text(self.spark, f"{self._folder(batch)}/{_MARKER}{batch_id}", "")
+        return self._scan([batch]).drop(_BATCH)
+
+    def add(self, batch_id: int, amounts: DataFrame) -> None:
+        """Add the other columns of ``amounts`` to those of the stored rows with the same keys."""
+        totals = self.before(batch_id, matching=amounts.select(*self.keys)).unionByName(amounts)
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        self.put(batch_id, totals.groupBy(*self.keys).agg(*sums))
+
+    def _merge_earlier(self, batch_id: int) -> None:
+        """Write the merged folder, if any, that readers will look for once ``batch_id`` is stored."""
+        if batch_id and batch_id % MERGED_AT_ONCE == 0:
+            *_, merged, _ = _stretches(batch_id + 1)
+            parts = (stretch for stretch in _stretches(batch_id) if stretch.start in merged)
+            self._write(self._last_words(self._scan(parts)), merged)
+
+    def _last_batch(self) -> int:
+        markers = files.matching_names(self.spark, f"{self.path}/batches_1/*/{_MARKER}*")
+        return max((int(name.removeprefix(_MARKER)) for name in markers), default=-1)
+
+    def _last_words(self, versions: DataFrame) -> DataFrame:
+        return greatest_per_key(versions, self.keys, [*self.order, _BATCH, SIGN])
+
+    def _folder(self, stretch: range) -> str:
+        # Twice the names that are in use at once, so that a slow reader can finish after a merge.
+        return f"{self.path}/batches_{len(stretch)}/{stretch.start // len(stretch) % (2 * MERGED_AT_ONCE)}"
+
+    def _scan(self, stretches: Iterable[range]) -> DataFrame:
+        stored = StructType([*self.schema, StructField(SIGN, IntegerType()), StructField(_BATCH, LongType())])
+        folders = [self._folder(stretch) for stretch in stretches]
+        versions = self.spark.read.schema(stored).parquet(*folders)
+        return versions if folders else versions.limit(0)
+
+    def _write(self, versions: DataFrame, stretch: range) -> None:
+        versions.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(self._folder(stretch))
+
+
+def _stretches(batch_count: int) -> Iterator[range]:
+    """The batches in each folder of a table of ``batch_count`` batches. The last batch is not merged yet."""
+    start = 0
+    while start < batch_count:
+        length = 1
+        while start + length * MERGED_AT_ONCE < batch_count:
+            length *= MERGED_AT_ONCE
+        yield range(start, start + length)
+        start += length

@@ -1,151 +1,14 @@
-"""Parquet tables whose rows change by key.
+"""Reading any stored table, and replacing a plain one."""
 
-A keyed table is an ordinary Parquet folder, partitioned by a hash of its key. A change reads and rewrites
-only the buckets that it touches, through Spark's dynamic partition overwrite: new files replace old ones
-after every task has succeeded, so a failed job or a lost executor leaves the table as it was.
+from pyspark.sql import DataFrame, SparkSession
 
-There is no transaction log. A table has one writer at a time, and a reader that overlaps a commit has to
-read again.
-"""
-
-import json
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-
-from tillhouse.operators.dedup import greatest_per_key
-from tillhouse.operators.joins import null_safe_join
-from tillhouse.storage import files
-
-BUCKET = "key_bucket"
-BUCKETS_SETTING = "spark.tillhouse.table.buckets"
-
-_LAYOUT_FILE = "_layout.json"
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A stored table. ``bucket_by`` is the part of ``keys`` that decides the folder of a row."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: list[str]
-    bucket_by: list[str]
-    buckets: int
-
-    @classmethod
-    def find(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
-        """The keyed table at ``path``, if there is one."""
-        text = files.read_text(spark, f"{path}/{_LAYOUT_FILE}")
-        if not text:
-            return None
-        layout = json.loads(text)
-        return cls(spark, path, StructType.fromJson(layout.pop("schema")), **layout)
-
-    @classmethod
-    def open(
-        cls,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        bucket_by: Sequence[str] | None = None,
-    ) -> "KeyedTable":
-        """The table at ``path``, created empty if it is missing and widened by any new column of ``schema``.
-
-        If the key holds a time, bucket by that alone: fresh data then touches only a few buckets. A new
-        table gets ``spark.tillhouse.table.buckets`` buckets, by default one per core.
-        """
-        stored = cls.find(spark, path)
-        if stored is None:
-            if files.count_matches(spark, f"{path}/[^_.]*"):
-                raise ValueError(f"{path} holds files that do not belong to a keyed table.")
-            buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-            return cls(spark, path, schema, list(keys), list(bucket_by or keys), buckets)._save_layout()
-        if stored.keys != list(keys):
-            raise ValueError(f"{path} is keyed by {stored.keys}, not by {list(keys)}.")
-        added = [field for field in schema if field.name not in stored.schema.names]
-        if not added:
-            return stored
-        wider = StructType([*stored.schema, *added])
-        return cls(spark, path, wider, stored.keys, stored.bucket_by, stored.buckets)._save_layout()
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan().drop(BUCKET)
-
-    def buckets_of(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the buckets that ``rows`` fall into. Other folders are not read."""
-        if not self._has_files():
-            return self.read().limit(0)
-        touched = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
-        return self._scan().where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-
-    def lookup(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in the key, or in the columns ``on``."""
-        on = on or self.keys
-        return null_safe_join(self.buckets_of(rows), rows.select(*on).distinct(), on, "left_semi")
-
-    def put(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of all rows that have their keys. Doing so twice changes nothing.
-
-        Where those keys are at hand, passing them as ``replacing`` saves computing ``rows`` more than once.
-        """
-        replaced = (rows if replacing is None else replacing).select(*self.keys)
-        others = null_safe_join(self.buckets_of(replaced), replaced.distinct(), self.keys, "left_anti")
-        self.replace_buckets(others.unionByName(rows, allowMissingColumns=True))
-
-    def keep_greatest(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Per key, keep the greatest by ``order`` of the stored row and ``rows``, whichever came first."""
-        candidates = self.buckets_of(rows).unionByName(rows, allowMissingColumns=True)
-        self.replace_buckets(greatest_per_key(candidates, self.keys, order))
-
-    def replace_buckets(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of each bucket that one of them falls into."""
-        (
-            rows.select(*(self._typed(name) for name in self.schema.names), self._bucket())
-            .hint("rebalance", BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-        if not self._has_files():
-            # Without a file, other Parquet readers could not tell the columns of the empty table.
-            self.read().write.parquet(f"{self.path}/{BUCKET}=0")
-
-    def _has_files(self) -> bool:
-        return files.count_matches(self.spark, f"{self.path}/{BUCKET}=*") > 0
-
-    def _scan(self) -> DataFrame:
-        stored = StructType([*self.schema, StructField(BUCKET, IntegerType())])
-        return self.spark.read.schema(stored).parquet(self.path)
-
-    def _typed(self, name: str) -> Column:
-        return F.col(f"`{name}`").cast(self.schema[name].dataType.simpleString())
-
-    def _bucket(self) -> Column:
-        hashed = F.xxhash64(*map(self._typed, self.bucket_by)) if self.bucket_by else F.lit(0)
-        return F.pmod(hashed, F.lit(self.buckets)).cast("int").alias(BUCKET)
-
-    def _save_layout(self) -> "KeyedTable":
-        layout = {
-            "keys": self.keys,
-            "bucket_by": self.bucket_by,
-            "buckets": self.buckets,
-            "schema": self.schema.jsonValue(),
-        }
-        files.write_text(self.spark, f"{self.path}/{_LAYOUT_FILE}", json.dumps(layout))
-        return self
+from tillhouse.storage.keyed import KeyedTable
+from tillhouse.storage.live import LiveTable
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a keyed table, or of any other Parquet file or folder."""
-    table = KeyedTable.find(spark, path)
+    """The rows of a keyed table, of a live table, or of any other Parquet file or folder."""
+    table = KeyedTable.find(spark, path) or LiveTable.find(spark, path)
     return table.read() if table else spark.read.parquet(path)
 
 

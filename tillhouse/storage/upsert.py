@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators.merge import MERGE_ACTION, Expression, Match, is_ambiguous, merge_rows
 from tillhouse.session import materialize
-from tillhouse.storage.tables import KeyedTable
+from tillhouse.storage.keyed import KeyedTable
 
 
 class AmbiguousUpsertError(ValueError):
@@ -36,7 +36,7 @@ def upsert(
     source = materialize(source)
     table = KeyedTable.open(spark, path, source.schema, keys)
     target = (table.read() if audit else table.buckets_of(source)).drop(MERGE_ACTION)
-    if is_ambiguous(target, source, on):
+    if not table.is_new() and is_ambiguous(target, source, on):
         raise AmbiguousUpsertError(f"Several source rows match one row of {path}.")
     if audit:
         table = KeyedTable.open(spark, path, StructType([StructField(MERGE_ACTION, StringType())]), keys)

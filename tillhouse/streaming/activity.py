@@ -1,19 +1,27 @@
-"""Live figures about visitors. Each is a streaming aggregate, combined per partition before its shuffle."""
+"""Live figures about visitors. Each is combined per partition before its shuffle, so no key is too busy."""
 
-from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.functions.times import from_millis, utc_day, utc_hour
 from tillhouse.schemas import MESSAGE, WEB_EVENT, pick
+from tillhouse.session import concurrently
 from tillhouse.sources.messages import parse_messages
+from tillhouse.storage.live import LiveTable
 from tillhouse.streaming import sinks
 from tillhouse.streaming.runtime import StreamRun
 
+SIGHTING = "hour_start timestamp, device_type string, session_id string"
+HOURLY_ACTIVITY = (
+    "hour_start timestamp, device_type string, on_time_events bigint, late_events bigint, active_sessions bigint"
+)
+
 
 def track_user_activity(events: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep each user's number of events and cart additions, and when the user was first and last seen."""
@@ -37,7 +45,7 @@ def track_active_sessions(events: DataFrame, path: str, run: StreamRun) -> Strea
         estimate("session_id").alias("approx_sessions"),
         estimate("user_id").alias("approx_users"),
     )
-    return sinks.keep_table_current(daily, path, ["event_date", "device_type"], run, bucket_by=["event_date"])
+    return sinks.keep_table_current(daily, path, ["event_date", "device_type"], run)
 
 
 def route_late_events(
@@ -46,34 +54,48 @@ def route_late_events(
     late_messages: str,
     run: StreamRun,
     tolerance: timedelta = timedelta(minutes=10),
-) -> list[StreamingQuery]:
-    """Keep hourly activity per device at ``dashboard``, and append late messages to ``late_messages``.
+) -> StreamingQuery:
+    """Keep ``HOURLY_ACTIVITY`` at ``dashboard``, and append late messages unchanged to ``late_messages``.
 
     A message is late if it arrives more than ``tolerance`` after its event. Unlike a watermark, that does
-    not depend on the order of reading. The two outputs are two queries, so neither holds up the other.
+    not depend on the order of reading.
     """
+    spark, keys = messages.sparkSession, ["hour_start", "device_type"]
+    is_late = F.col("received_at") > F.col("event_time") + tolerance
     events = (
         parse_messages(messages, pick(WEB_EVENT, "session_id", "timestamp", "device_type"))
         .withColumn("event_time", from_millis("timestamp"))
         .where(F.isnotnull("event_time"))
-        .withColumn("hour_start", utc_hour("event_time"))
-        .withColumn("late", F.col("received_at") > F.col("event_time") + tolerance)
+        .withColumns({"hour_start": utc_hour("event_time"), "late": F.when(is_late, F.struct(*MESSAGE.names))})
+        .select(*keys, "session_id", "late")
     )
-    keys = ["hour_start", "device_type"]
-    # Streams have no distinct count, so the first sighting of a session becomes a row to be counted.
-    sightings = events.where(~F.col("late") & F.isnotnull("session_id")).select(*keys, "session_id").distinct()
-    hourly = (
-        events.select(*keys, "late")
-        .unionByName(sightings, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            F.count_if(~F.col("late")).alias("on_time_events"),
-            F.count_if("late").alias("late_events"),
-            F.count("session_id").alias("active_sessions"),
+    hours = LiveTable.open(spark, dashboard, StructType.fromDDL(HOURLY_ACTIVITY), keys)
+    sightings = LiveTable.open(spark, run.folder("sightings"), StructType.fromDDL(SIGHTING), [*keys, "session_id"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        newcomers = _first_sightings(batch.where(F.isnull("late") & F.isnotnull("session_id")), batch_id, sightings)
+        gains = (
+            batch.select(*keys, F.isnotnull("late").alias("is_late"))
+            .unionByName(newcomers, allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(
+                F.count_if(~F.col("is_late")).alias("on_time_events"),
+                F.count_if("is_late").alias("late_events"),
+                F.count("session_id").alias("active_sessions"),
+            )
         )
-    )
-    hourly_run, late_run = (replace(run, checkpoint=f"{run.checkpoint}/{name}") for name in ("hourly", "late"))
-    return [
-        sinks.keep_table_current(hourly, dashboard, keys, hourly_run, bucket_by=["hour_start"]),
-        sinks.append_to_folder(events.where("late").select(*MESSAGE.names), late_messages, late_run),
-    ]
+        hours.add(batch_id, gains)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        late = batch.where(F.isnotnull("late")).select("late.*")
+        concurrently(spark, [partial(sinks.append_batch, late, batch_id, late_messages), partial(count, batch, batch_id)])
+
+    return run.for_each_stored_batch(events, route)
+
+
+def _first_sightings(events: DataFrame, batch_id: int, sightings: LiveTable) -> DataFrame:
+    """Store and return the sessions that are new to their hour and device. Streams have no distinct count."""
+    seen = events.select(*sightings.keys)
+    (earliest,) = seen.agg(F.unix_seconds(F.min("hour_start"))).first()
+    recent = F.col("hour_start") >= F.timestamp_seconds(F.lit(earliest))
+    return sightings.put(batch_id, seen.subtract(sightings.before(batch_id, where=recent)))

@@ -9,14 +9,14 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import duration_ms, from_millis
 from tillhouse.plans.fraud import BurstRule, OutlierRule, score_outliers, transactions
-from tillhouse.session import materialize
-from tillhouse.storage.tables import KeyedTable, read_table
+from tillhouse.storage.live import LiveTable
+from tillhouse.storage.tables import read_table
 from tillhouse.streaming import sinks
-from tillhouse.streaming.runtime import MicroBatch, StreamRun
+from tillhouse.streaming.runtime import StreamRun
 
 OUTLIER_ALERT = (
     "order_id string, lsn bigint, user_id string, created_at timestamp, total_amount double, "
-    "period bigint, window_count bigint, z_score double, is_alert boolean"
+    "window_count bigint, z_score double, severity string, period bigint"
 )
 
 
@@ -29,10 +29,9 @@ def flag_burst_windows(
 ) -> StreamingQuery:
     """Keep the sliding windows in which a user has a burst. A window is stored as soon as it qualifies."""
     length, step = (f"{duration_ms(duration)} milliseconds" for duration in (rule.window, slide))
+    large = transactions(order_changes).where(F.col("total_amount") > rule.large_amount)
     windows = (
-        transactions(order_changes)
-        .where(F.col("total_amount") > rule.large_amount)
-        .dropDuplicates(["order_id", "lsn"])
+        run.first_arrivals(large, ["order_id", "lsn"], "created_at")
         .withColumn("created_at", from_millis("created_at"))
         .groupBy("user_id", F.window("created_at", length, step))
         .agg(
@@ -44,7 +43,7 @@ def flag_burst_windows(
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .select("user_id", "window_start", "window_end", "large_count", "large_amount", "max_amount")
     )
-    return sinks.keep_table_current(windows, path, ["user_id", "window_start"], run, bucket_by=["window_start"])
+    return sinks.keep_table_current(windows, path, ["window_start", "user_id"], run)
 
 
 def flag_outliers(
@@ -53,43 +52,34 @@ def flag_outliers(
     """Keep the alerts for outlying amounts. See ``read_outlier_alerts``.
 
     A transaction is scored in the batch that brings it. A late one also changes the windows of those after
-    it, which are scored again: an alert that no longer holds stays in the table with ``is_alert`` false.
+    it, which are scored again: an alert that no longer holds is retracted.
 
     Transactions are kept in periods one window long. A batch reads only the periods next to its own and
     only its own users, and scores them with the batch operator, so a busy user is spread over tasks.
     """
-    spark, history = order_changes.sparkSession, run.folder("transactions")
     period = F.floor(F.col("created_at") / duration_ms(rule.window))
-    placed = transactions(order_changes).withColumn("period", period)
-    keys = ["period", "order_id", "lsn"]
-    alerts = KeyedTable.open(spark, path, StructType.fromDDL(OUTLIER_ALERT), keys, bucket_by=["period"])
-
-    def rescore(batch: MicroBatch) -> None:
-        # A replay appends repeats, which scoring drops like any others.
-        batch.rows.write.mode("append").partitionBy("period").parquet(history)
-        affected = materialize(_periods_around(batch.rows))
-        periods = ",".join(str(number) for (number,) in affected.select("period").distinct().collect())
-        if not periods:
-            return
-        nearby = spark.read.schema(placed.schema).option("basePath", history).parquet(f"{history}/period={{{periods}}}")
-        scored = score_outliers(nearby.join(affected, ["user_id", "period"]), rule).where("changed")
-        raised = alerts.buckets_of(affected).select(*keys, F.lit(True).alias("raised"))
-        verdicts = scored.join(raised, keys, "left").where(F.col("is_alert") | F.col("raised"))
-        alerts.put(materialize(verdicts.select(*alerts.schema.names)))
+    placed, keys = transactions(order_changes).withColumn("period", period), ["period", "user_id", "order_id", "lsn"]
+    history = LiveTable.open(placed.sparkSession, run.folder("transactions"), placed.schema, keys)
+    alerts = LiveTable.open(placed.sparkSession, path, StructType.fromDDL(OUTLIER_ALERT), keys)
+
+    def rescore(batch: DataFrame, batch_id: int) -> None:
+        arrived = history.put(batch_id, batch)
+        changed, needed = _shifted_periods(arrived, [0, 1]), _shifted_periods(arrived, [-1, 0, 1])
+        nearby = F.col("period").isin(*needed.agg(F.collect_set("period")).first())
+        scored = score_outliers(history.before(batch_id + 1, matching=needed, where=nearby), rule)
+        raised = scored.where("is_alert").join(changed, changed.columns, "left_semi")
+        outdated = alerts.before(batch_id, matching=changed, where=nearby)
+        alerts.put(batch_id, raised.withColumn("severity", F.lit("CRITICAL")), retracted=outdated)
 
     return run.for_each_batch(placed, rescore)
 
 
-def _periods_around(placed: DataFrame) -> DataFrame:
-    """Per user, the periods whose scores new transactions have ``changed``, and those that scoring them needs."""
-    return (
-        placed.withColumn("offset", F.explode(F.sequence(F.lit(-1), F.lit(1))))
-        .groupBy("user_id", (F.col("period") + F.col("offset")).alias("period"))
-        .agg(F.bool_or(F.col("offset") >= 0).alias("changed"))
-    )
-
-
 def read_outlier_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts that stand."""
-    standing = read_table(spark, path).where("is_alert")
-    return standing.drop("period", "is_alert").withColumn("severity", F.lit("CRITICAL"))
+    return read_table(spark, path).drop("period")
+
+
+def _shifted_periods(placed: DataFrame, shifts: list[int]) -> DataFrame:
+    """Per user, the periods that lie one of the ``shifts`` away from a transaction."""
+    shifted = placed.withColumn("shift", F.explode(F.lit(shifts)))
+    return shifted.select((F.col("period") + F.col("shift")).alias("period"), "user_id").distinct()

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import from_millis, utc_day
 from tillhouse.plans.inventory import cart_additions, stock_levels
-from tillhouse.storage.tables import KeyedTable, read_table
+from tillhouse.storage.live import LiveTable
+from tillhouse.storage.tables import read_table
 from tillhouse.streaming import sinks
-from tillhouse.streaming.runtime import MicroBatch, StreamRun
+from tillhouse.streaming.runtime import StreamRun
 
 # A frequent-items sketch of this size is off by less than 0.2% of a day's total.
 TRACKED_PRODUCTS = 1_000
@@ -20,18 +21,28 @@ LISTED_PRODUCTS = 100
 def track_stock(events: DataFrame, stock: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep the level of every product that is stocked or in demand. Each distinct cart addition counts once.
 
-    The table is brought in line with the catalogue ``stock`` whenever the job starts.
+    The first batch after each start also brings the whole table in line with the catalogue ``stock``.
     """
     opening = stock.select("product_id", "opening_quantity")
-    additions = run.distinct_events(cart_additions(events), "product_id")
-    deducted = additions.groupBy("product_id").agg(F.count("*").alias("quantity_deducted"))
-
+    additions = cart_additions(events).select("event_id", "product_id", "timestamp_ms")
+    deducted = (
+        run.first_arrivals(additions, ["event_id"], "timestamp_ms")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("quantity_deducted"))
+    )
     shape = stock_levels(deducted.join(opening, "product_id", "left")).schema
-    table = KeyedTable.open(events.sparkSession, path, shape, ["product_id"])
-    table.replace_buckets(stock_levels(table.read().select(*deducted.columns).join(opening, "product_id", "full")))
+    table = LiveTable.open(events.sparkSession, path, shape, ["product_id"])
+    aligned = False
 
-    def store(batch: MicroBatch) -> None:
-        table.put(stock_levels(batch.rows.join(opening, "product_id", "left")))
+    def store(changed: DataFrame, batch_id: int) -> None:
+        nonlocal aligned
+        if aligned:
+            products = changed.join(opening, "product_id", "left")
+        else:
+            counts = table.before(batch_id).select(*changed.columns).unionByName(changed)
+            products = greatest_per_key(counts, ["product_id"], []).join(opening, "product_id", "full")
+        table.put(batch_id, stock_levels(products))
+        aligned = True
 
     return run.for_each_batch(deducted, store, mode="update")
 

@@ -1,189 +1,70 @@
 """Totals that stay right when late news amends, moves or deletes what they have already counted.
 
 Spark cannot aggregate the updates of another streaming aggregate. So a job keeps its details (orders,
-sessions) in a keyed table, and for each micro-batch takes back what the changed details had contributed
-and adds what they contribute now. The work follows the size of the batch, not that of the day or user
-whose total changes, so a very large total costs no more than a small one.
+sessions) in a live table, and for each micro-batch takes back what the changed details had contributed and
+adds what they contribute now. What is shuffled and written follows the size of the batch, not that of the
+day or user whose total changes, so a very large total costs no more than a small one.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import money
-from tillhouse.functions.times import from_millis, utc_day, utc_hour
-from tillhouse.operators.dedup import greatest_per_key
-from tillhouse.operators.sessions import merge_spans
-from tillhouse.plans.change_capture import row_versions
-from tillhouse.session import concurrently
-from tillhouse.storage.tables import KeyedTable, read_table
-from tillhouse.streaming.runtime import MicroBatch, StreamRun
+from tillhouse.storage.live import SIGN, LiveTable
+from tillhouse.streaming.runtime import StreamRun
 
 
 @dataclass(frozen=True)
-class Rollup:
-    """How a stream becomes details, and details become totals.
+class Details:
+    """How the rows of a stream become details, which have the same columns.
 
-    ``combine`` reduces the stored details of some keys, together with new rows of the same shape, to their
-    new details. Each detail that is ``counted`` adds its ``measures`` to the total named by ``groups``.
+    ``combine`` reduces the stored details of some ``keys``, together with new rows, to their new details.
+    If a key can have several, the ``time`` column tells them apart, and ``within_reach`` may give a
+    condition on those that a batch can change, so that older ones are not read.
     """
 
-    detail_keys: Sequence[str]
+    keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
-    counted: Column
+    time: str | None = None
+    within_reach: Callable[[DataFrame], Column] | None = None
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Per value of ``groups``, the number of details as the column ``count``, and their ``sums``.
+
+    With ``counted``, only the details that meet this condition contribute.
+    """
+
     groups: Mapping[str, Column]
-    measures: Mapping[str, Column]
-
-    def start(self, rows: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-        """Keep the totals at ``path`` current from the stream ``rows``."""
-        spark = rows.sparkSession
-        details = KeyedTable.open(spark, run.folder("details"), rows.schema, self.detail_keys)
-        shape = self._contributions(details.read().withColumn("sign", F.lit(1)), batch_id=0).schema
-        totals = KeyedTable.open(spark, path, shape, list(self.groups))
-
-        def apply(batch: MicroBatch) -> None:
-            changes = batch.once("changes", lambda: self._changes(details, batch.rows))
-            revised = changes.where(F.col("sign") > 0).drop("sign")
-            concurrently(spark, [lambda: details.put(revised), lambda: self._add(totals, changes, batch.id)])
-
-        return run.for_each_batch(rows, apply)
-
-    def _changes(self, details: KeyedTable, rows: DataFrame) -> DataFrame:
-        """The details that ``rows`` touch, as they were (sign -1) and as they become (sign 1)."""
-        before = details.lookup(rows)
-        after = self.combine(before.unionByName(rows))
-        return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-
-    def _contributions(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        return changes.where(self.counted).select(
+    count: str
+    sums: Mapping[str, Column]
+    counted: Column | None = None
+
+    def corrections(self, changes: DataFrame) -> DataFrame:
+        """What each stored detail adds to its total, and each retracted one takes back."""
+        stored = F.col(SIGN) > 0
+        return (changes if self.counted is None else changes.where(self.counted)).select(
             *(group.alias(name) for name, group in self.groups.items()),
-            *(F.when(F.col("sign") > 0, value).otherwise(-value).alias(name) for name, value in self.measures.items()),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.col(SIGN).cast("bigint").alias(self.count),
+            *(F.when(stored, value).otherwise(-value).alias(name) for name, value in self.sums.items()),
         )
 
-    def _add(self, totals: KeyedTable, changes: DataFrame, batch_id: int) -> None:
-        """Add a batch to the totals. Each total remembers its last batch, and ignores a replay of it."""
-        added = self._contributions(changes, batch_id)
-        rows = totals.buckets_of(added).withColumn("stored", F.lit(True)).unionByName(added, allowMissingColumns=True)
-        replayed = F.bool_or(F.col("stored") & (F.col("batch_id") == batch_id))
-        sums = [
-            F.when(replayed, F.sum(F.when(F.col("stored"), F.col(name)))).otherwise(F.sum(name)).alias(name)
-            for name in self.measures
-        ]
-        totals.replace_buckets(rows.groupBy(*self.groups).agg(*sums, F.max("batch_id").alias("batch_id")))
-
-
-def _one() -> Column:
-    return F.lit(1).cast("bigint")
-
-
-def _amount(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name)
-
-
-def maintain_user_features(order_changes: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Keep purchase features current from the stream of order changes. See ``read_user_features``."""
-    versions = row_versions(order_changes, "order_id")
-    rollup = Rollup(
-        detail_keys=["order_id"],
-        combine=lambda rows: greatest_per_key(rows, ["order_id"], ["lsn"]),
-        counted=~F.col("deleted"),
-        groups={"user_id": F.col("user_id")},
-        measures={
-            "total_purchases": _one(),
-            "priced_orders": F.isnotnull("total_amount").cast("bigint"),
-            "lifetime_value": money.exact("total_amount"),
-        },
-    )
-    return rollup.start(versions.select("order_id", "lsn", "deleted", "user_id", "total_amount"), path, run)
-
-
-def read_user_features(spark: SparkSession, path: str) -> DataFrame:
-    """Number, total value and mean value of the orders of each user who has any."""
-    value = F.when(F.col("priced_orders") > 0, F.col("lifetime_value").cast("double"))
-    users = read_table(spark, path).where(F.col("total_purchases") > 0)
-    return users.select(
-        "user_id",
-        "total_purchases",
-        value.alias("lifetime_value"),
-        F.try_divide(value, "priced_orders").alias("average_order_value"),
-    )
-
-
-def maintain_revenue(order_changes: DataFrame, payments: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Keep daily revenue current from the streams of order changes and of payments. See ``read_revenue``.
-
-    Both meet in one detail row per order, so a payment waits there for as long as its order takes.
-    """
-    order = F.struct(
-        "lsn",
-        "deleted",
-        utc_day(from_millis("created_at")).alias("day"),
-        "total_amount",
-        (F.col("status") == "completed").alias("completed"),
-    )
-    orders = row_versions(order_changes, "order_id").select("order_id", order.alias("order"))
-    paid = (
-        payments.where((F.col("status") == "succeeded") & F.isnotnull("order_id"))
-        .select("payment_id", "order_id", "amount")
-        .distinct()
-        .select("order_id", money.exact("amount").alias("paid"))
-    )
-    rollup = Rollup(
-        detail_keys=["order_id"],
-        combine=lambda rows: rows.groupBy("order_id").agg(F.max("order").alias("order"), F.sum("paid").alias("paid")),
-        counted=~F.col("order.deleted"),
-        groups={"revenue_date": F.col("order.day")},
-        measures={
-            "total_orders": _one(),
-            "net_revenue": F.when(F.col("order.completed"), F.col("paid")),
-            "gross_revenue": money.exact("order.total_amount"),
-        },
-    )
-    return rollup.start(orders.unionByName(paid, allowMissingColumns=True), path, run)
-
-
-def read_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Orders, the settled payments of completed orders, and the value of all orders, per order day."""
-    days = read_table(spark, path).where(F.col("total_orders") > 0)
-    return days.select("revenue_date", "total_orders", _amount("net_revenue"), _amount("gross_revenue"))
-
-
-def maintain_session_stats(
-    events: DataFrame, path: str, run: StreamRun, gap: timedelta = timedelta(minutes=30)
-) -> StreamingQuery:
-    """Keep session statistics current from the stream of web events. See ``read_session_stats``.
-
-    A pause of more than ``gap`` ends a session. Open sessions count at once, and a late event may move the
-    start of a session or join two of them.
-    """
-    keys = ["session_id", "device_type"]
-    spans = run.distinct_events(events, *keys, "timestamp_ms").select(
-        *keys,
-        F.col("timestamp_ms").alias("start_ms"),
-        F.col("timestamp_ms").alias("end_ms"),
-        _one().alias("events"),
-    )
-    rollup = Rollup(
-        detail_keys=keys,
-        combine=lambda rows: merge_spans(rows, keys, gap),
-        counted=F.lit(True),
-        groups={"device_type": F.col("device_type"), "hour_start": utc_hour(from_millis("start_ms"))},
-        measures={
-            "session_count": _one(),
-            "event_count": F.col("events"),
-            "duration_ms": F.col("end_ms") - F.col("start_ms"),
-        },
-    )
-    return rollup.start(spans, path, run)
-
-
-def read_session_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Sessions, their events and their mean duration, per device and hour in which they began."""
-    hours = read_table(spark, path).where(F.col("session_count") > 0)
-    mean_duration = (F.col("duration_ms") / F.col("session_count") / 1000).alias("mean_duration_seconds")
-    return hours.select("device_type", "hour_start", "session_count", "event_count", mean_duration)
+
+def maintain_rollup(rows: DataFrame, details: Details, totals: Totals, path: str, run: StreamRun) -> StreamingQuery:
+    """Keep the live table of ``totals`` at ``path`` current from the stream ``rows``."""
+    spark, identity = rows.sparkSession, [details.time, *details.keys] if details.time else details.keys
+    detail_table = LiveTable.open(spark, run.folder("details"), rows.schema, identity)
+    shape = totals.corrections(rows.withColumn(SIGN, F.lit(1))).schema
+    total_table = LiveTable.open(spark, path, shape, list(totals.groups))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        reach = details.within_reach(batch) if details.within_reach else None
+        before = detail_table.before(batch_id, matching=batch.select(*details.keys), where=reach)
+        changes = detail_table.put(batch_id, details.combine(before.unionByName(batch)), retracted=before)
+        total_table.add(batch_id, totals.corrections(changes))
+
+    return run.for_each_stored_batch(rows, apply)

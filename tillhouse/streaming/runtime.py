@@ -1,4 +1,4 @@
-"""How streams are started, and what a job sees of one micro-batch."""
+"""How streams are started and where they keep their state."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -11,36 +11,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillhouse.functions.times import from_millis
 from tillhouse.session import runs_locally
 from tillhouse.storage import files
-from tillhouse.storage.tables import replace_table
 
-# State lives on disk, so it is not limited by the heap. A session's own choice takes precedence.
+BatchHandler = Callable[[DataFrame, int], object]
+"""Takes a micro-batch and its id. It is called again for a batch that a crash cut short."""
+
+# State lives on disk, so it is not limited by the heap, and a batch uploads only what it changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-
-@dataclass(frozen=True)
-class MicroBatch:
-    """One micro-batch, stored as a table: cheap to read twice, and of a size that the optimizer knows."""
-
-    id: int
-    rows: DataFrame
-    folder: str
-
-    def once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """Store what ``compute`` gives. When the batch is replayed, the stored rows are returned instead.
-
-        So a result may depend on a table that the batch goes on to change.
-        """
-        spark, path = self.rows.sparkSession, f"{self.folder}/{name}"
-        if files.read_text(spark, f"{path}/_batch_id") == str(self.id):
-            return spark.read.parquet(path)
-        stored = replace_table(compute(), path)
-        files.write_text(spark, f"{path}/_batch_id", str(self.id))
-        return stored
+# A local disk renames atomically and Hadoop keeps checksums on it, so Spark need not see to either.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -62,14 +52,13 @@ class StreamRun:
         """A folder for the job's own tables, kept with its checkpoint."""
         return f"{self.checkpoint}/tables/{name}"
 
-    def distinct_events(self, events: DataFrame, *columns: str) -> DataFrame:
-        """The ``event_id`` and ``columns`` of each web event of a stream, when it first arrives."""
+    def first_arrivals(self, rows: DataFrame, ids: list[str], millis_column: str) -> DataFrame:
+        """A stream without the rows whose ``ids`` it has had before. The horizon follows ``millis_column``."""
         if self.horizon is None:
-            return events.select("event_id", *columns).dropDuplicates(["event_id"])
+            return rows.dropDuplicates(ids)
         # A device whose clock runs ahead must not push the watermark past everybody else's events.
-        seen_at = F.least(from_millis("timestamp_ms"), F.current_timestamp()).alias("_seen_at")
-        timed = events.select("event_id", *columns, seen_at).withWatermark("_seen_at", self.horizon)
-        return timed.dropDuplicatesWithinWatermark(["event_id"]).drop("_seen_at")
+        timed = rows.withColumn("_seen_at", F.least(from_millis(millis_column), F.current_timestamp()))
+        return timed.withWatermark("_seen_at", self.horizon).dropDuplicatesWithinWatermark(ids).drop("_seen_at")
 
     def start(self, rows: DataFrame, launch: Callable[[DataStreamWriter], StreamingQuery]) -> StreamingQuery:
         """Start a query. ``launch`` gets a writer with checkpoint and trigger, and chooses the sink."""
@@ -77,20 +66,24 @@ class StreamRun:
         spark, settings = rows.sparkSession, dict(STATE_SETTINGS)
         if runs_locally(spark):
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if files.is_on_local_disk(spark, self.checkpoint):
+            settings |= LOCAL_DISK_SETTINGS
         with _defaults(spark, settings):
             return launch(rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger))
 
-    def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[MicroBatch], None], mode: str = "append"
-    ) -> StreamingQuery:
-        """Start a query that calls ``handle`` for every micro-batch, and again for one that a crash cut short."""
-        spark, incoming = rows.sparkSession, self.folder("incoming")
+    def for_each_batch(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+        """Start a query whose ``handle`` reads each micro-batch once."""
+        return self.start(rows, lambda writer: writer.outputMode(mode).foreachBatch(handle).start())
+
+    def for_each_stored_batch(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+        """Start a query that hands each micro-batch over as a table: cheap to reread, and of a known size."""
+        incoming = self.folder("incoming")
 
-        def land(batch: DataFrame, batch_id: int) -> None:
+        def store_and_handle(batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(incoming)
-            handle(MicroBatch(batch_id, spark.read.schema(rows.schema).parquet(incoming), self.folder("pending")))
+            handle(rows.sparkSession.read.schema(rows.schema).parquet(incoming), batch_id)
 
-        return self.start(rows, lambda writer: writer.outputMode(mode).foreachBatch(land).start())
+        return self.for_each_batch(rows, store_and_handle, mode)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.strict_json import to_json_object
 from tillhouse.sources.topics import kafka_address
 from tillhouse.storage.catalog import Schema
-from tillhouse.storage.tables import KeyedTable
+from tillhouse.storage.live import LiveTable
 from tillhouse.streaming.runtime import StreamRun
 
 CONSOLE = "console"
@@ -37,28 +37,28 @@ def append_to_table(rows: DataFrame, schema: Schema, name: str, run: StreamRun)
     return run.start(rows, lambda writer: writer.toTable(schema.qualified(name), "parquet", path=schema.folder(name)))
 
 
+def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Append rows of a micro-batch to a Parquet folder. They get a partition of their own, which a replay replaces."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
 def route_to_folders(
     rows: DataFrame, route: Callable[[DataFrame], Mapping[str, DataFrame]], run: StreamRun
 ) -> StreamingQuery:
-    """Compute each micro-batch once and append its parts to the Parquet folders that ``route`` names.
-
-    A batch owns the partition ``batch_id`` in each folder, so a replay replaces what it had written.
-    """
+    """Compute each micro-batch once and append its parts to the Parquet folders that ``route`` names."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             for path, part in route(batch).items():
-                part.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+                append_batch(part, batch_id, path)
         finally:
             batch.unpersist()
 
-    return run.start(rows, lambda writer: writer.foreachBatch(write).start())
+    return run.for_each_batch(rows, write)
 
 
-def keep_table_current(
-    aggregate: DataFrame, path: str, keys: Sequence[str], run: StreamRun, bucket_by: Sequence[str] | None = None
-) -> StreamingQuery:
-    """Keep a keyed table equal to a streaming aggregate, by storing the groups that each batch changes."""
-    table = KeyedTable.open(aggregate.sparkSession, path, aggregate.schema, keys, bucket_by)
-    return run.for_each_batch(aggregate, lambda batch: table.put(batch.rows), mode="update")
+def keep_table_current(aggregate: DataFrame, path: str, keys: Sequence[str], run: StreamRun) -> StreamingQuery:
+    """Keep a live table equal to a streaming aggregate, by storing the groups that each batch changes."""
+    table = LiveTable.open(aggregate.sparkSession, path, aggregate.schema, keys)
+    return run.for_each_batch(aggregate, lambda changed, batch_id: table.put(batch_id, changed), mode="update")
