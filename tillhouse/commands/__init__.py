@@ -2,6 +2,7 @@
 
 Every public function of the modules here is a command. Its parameters after ``spark`` are the options, and
 a command that returns False, as a check that failed does, makes the process exit with status 1.
+A table that a command only reads is a Parquet path or ``table:<name>``.
 """
 
 import argparse
@@ -10,7 +11,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from tillhouse.commands import batch, checks, models, streams
+from tillhouse.commands import batch, checks, models, results, streams
 from tillhouse.session import build_session
 from tillhouse.streaming.runtime import StreamRun
 
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Spark jobs for an online shop's data.")
     jobs = parser.add_subparsers(required=True, metavar="job")
-    for module in (batch, checks, streams, models):
+    for module in (batch, checks, streams, models, results):
         for name, command in vars(module).items():
             if inspect.isfunction(command) and command.__module__ == module.__name__ and name[0] != "_":
                 description = inspect.getdoc(command)
@@ -47,14 +48,17 @@ def _add_options(job: argparse.ArgumentParser, command: Callable) -> None:
         elif kind is bool:
             job.add_argument(flag, action="store_true")
         else:
-            value = (typing.get_args(kind) or (kind,))[0]
-            job.add_argument(
-                flag,
-                type=_instant if value is datetime else value,
-                nargs="+" if typing.get_origin(kind) is list else None,
-                required=parameter.default is parameter.empty,
-                default=parameter.default,
-            )
+            required = parameter.default is parameter.empty
+            job.add_argument(flag, required=required, default=parameter.default, **_value_of(kind))
+
+
+def _value_of(kind: type) -> dict:
+    """How to parse an option whose parameter has the type ``kind``."""
+    origin, arguments = typing.get_origin(kind), typing.get_args(kind)
+    if origin is typing.Literal:
+        return {"choices": arguments, "metavar": "NAME", "help": "one of %(choices)s"}
+    value = arguments[0] if arguments else kind
+    return {"type": _instant if value is datetime else value, "nargs": "+" if origin is list else None}
 
 
 def _instant(text: str) -> datetime:

@@ -12,7 +12,6 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.extraction import SourceStream, sync_streams
 from tillhouse.sources.raw_files import load_new_files
 from tillhouse.storage import topic_policies
-from tillhouse.storage.catalog import parquet_relation
 from tillhouse.storage.tables import read_table
 from tillhouse.storage.upsert import upsert
 
@@ -54,9 +53,8 @@ def lake(spark: SparkSession, root: str, raw: str | None = None) -> None:
 
 
 def warehouse(spark: SparkSession, root: str, orders: str, payments: str, web_events: str) -> bool:
-    """Publish the staging views and the marts from three tables or paths, then run the model tests."""
-    sources = (parquet_relation(source) if "/" in source else source for source in (orders, payments, web_events))
-    return all_pass(Warehouse.open(spark, root).run(*sources))
+    """Publish the staging views and the marts from three raw tables, then run the model tests."""
+    return all_pass(Warehouse.open(spark, root).run(orders, payments, web_events))
 
 
 def merge(spark: SparkSession, source: str, target: str, keys: list[str], updates: list[str] = ()) -> None:

@@ -12,6 +12,7 @@ from tillhouse.quality.drift import monitor_drift
 from tillhouse.quality.gate import promote_batches
 from tillhouse.quality.records import enforce_schemas
 from tillhouse.quality.suites import load_suite, run_suite
+from tillhouse.quality.topics import split_stored_topics
 from tillhouse.storage.tables import read_table
 
 
@@ -49,3 +50,9 @@ def promote(spark: SparkSession, silver: str, target: str, verdicts: str) -> boo
 def enforce_schema(spark: SparkSession, topic: str, messages: str, records: str, dead_letters: str) -> bool:
     """Split the stored messages of the topic orders or web_events into typed records and dead letters."""
     return enforce_schemas({topic: read_table(spark, messages)}, records, dead_letters).isEmpty()
+
+
+def screen(spark: SparkSession, topic: str, messages: str, target: str, dead_letters: str) -> bool:
+    """Split the stored messages of a topic into readable ones and dead letters, and report on each day."""
+    days = split_stored_topics({topic: read_table(spark, messages)}, target, dead_letters)
+    return all_pass(days.withColumn("passed", F.col("rejected_share") == 0))

@@ -61,7 +61,8 @@ def precompute(spark: SparkSession, registry: str, target: str, count: int = DEF
 def serve(spark: SparkSession, requests: str, events: str, registry: str, responses: str, refused: str) -> None:
     """Answer a table of requests from the active model, live sessions and popularity."""
     clicks, model = read_table(spark, events), ModelRegistry(spark, registry).load()
-    serving.serve(read_table(spark, requests), model, materialize(interaction_pairs(clicks)), clicks, responses, refused)
+    pairs = materialize(interaction_pairs(clicks))
+    serving.serve(read_table(spark, requests), model, pairs, clicks, responses, refused)
 
 
 def live_recommendations(spark: SparkSession, events: str, registry: str, target: str, run: StreamRun) -> None:

@@ -22,8 +22,7 @@ def fraud_alerts(
 
 def fraud_outbox(spark: SparkSession, topic: str, outbox: str, run: StreamRun) -> None:
     """Append a chat notification for every high-value order to an outbox."""
-    alerts = rules.with_notification(rules.high_value_alerts(read_topic(spark, topic), "log_offset"))
-    await_all(sinks.append_to_folder(alerts.select("log_offset", "notification"), outbox, run))
+    await_all(sinks.append_to_folder(rules.fraud_notifications(read_topic(spark, topic)), outbox, run))
 
 
 def stock_deductions(spark: SparkSession, topic: str, run: StreamRun, sink: str = sinks.CONSOLE) -> None:

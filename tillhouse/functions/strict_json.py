@@ -1,8 +1,8 @@
 """Reading JSON strictly by RFC 8259, with Spark's own ``from_json``.
 
 Left to itself ``from_json`` accepts single quotes and NaN, and ignores whatever follows the first value.
-Options switch off the former. For the latter the text is parsed as the first element of an array whose
-second element is a hash of the text: the hash is found there only if the text was exactly one value.
+Options switch off the former. For the latter the text is parsed inside an array, next to a seal that it
+cannot contain, its own hash: the seal is found in its place only if the text was exactly one value.
 """
 
 from pyspark.sql import Column
@@ -24,14 +24,20 @@ def parse_object(text: Column, fields: StructType) -> Column:
 
     Of a repeated name the last value counts. A string field holds the JSON text of any other kind of value.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), _seal(text), F.lit('"}]'))
-    element = StructType([*fields, StructField(_SEAL, StringType())])
-    parsed = F.from_json(sealed, ArrayType(element), STRICT_OPTIONS)
-    # The lambda names the parsed pair, so that using it twice does not parse twice.
-    checked = F.transform(
-        F.array(parsed), lambda pair: F.when(F.get(pair, 1)[_SEAL] == _seal(text), F.get(pair, 0))
-    )
-    return checked[0]
+    seal = F.lit(f'{{"{_SEAL}":'), _seal(text), F.lit("}")
+    sealed = F.concat(F.lit('{"parts":['), *seal, F.lit(","), text, F.lit(","), *seal, F.lit("]}"))
+    part = StructType([*fields, StructField(_SEAL, StringType())])
+    schema = StructType().add("parts", ArrayType(part)).add("flaw", StringType())
+    parsed = F.from_json(sealed, schema, {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "flaw"})
+
+    def unseal(outcome: Column) -> Column:
+        before, value, after = (F.get(outcome["parts"], position) for position in range(3))
+        intact = (before[_SEAL] == _seal(text)) & (after[_SEAL] == before[_SEAL])
+        # Spark reads on past a value that it fails on, which may or may not be a fault of the syntax.
+        return F.when(intact & (outcome["flaw"].isNull() | is_json(text)), value)
+
+    # A lambda names the outcome, so that using it several times does not parse several times.
+    return F.transform(F.array(parsed), unseal)[0]
 
 
 def is_json(text: Column) -> Column:

@@ -1,7 +1,8 @@
 """One row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +16,17 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     others = [name for name in rows.columns if name not in (*keys, *order)]
     greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_greatest"))
     return greatest.select(*keys, "_greatest.*").select(*rows.columns)
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the exact copies within each run of some thousand rows, without a shuffle or any state.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would all go to
+    one task. After this step only a few of them do.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

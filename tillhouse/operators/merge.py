@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MERGE_ACTION = "merge_action"
+AMBIGUOUS_MATCH = "ambiguous_match"
 
 Expression = Column | str
 """A column or SQL text over the aliases ``t`` (target) and ``s`` (source)."""
@@ -57,7 +58,7 @@ def find_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     stored = target.groupBy(*keys).agg(F.count("*").alias("target_rows"))
     return repeated.join(stored, list(keys), "left").select(
         *keys,
-        F.when(F.isnull("target_rows"), "duplicate_insert").otherwise("ambiguous_match").alias("conflict"),
+        F.when(F.isnull("target_rows"), "duplicate_insert").otherwise(AMBIGUOUS_MATCH).alias("conflict"),
         "source_rows",
         "source_versions",
         F.coalesce("target_rows", F.lit(0)).alias("target_rows"),
@@ -68,7 +69,7 @@ def is_ambiguous(target: DataFrame, source: DataFrame, on: Match) -> bool:
     """Whether some target row is matched by more than one source row."""
     if isinstance(on, Expression):
         return _pair(target, source, on).count() > target.count()
-    return not find_conflicts(target, source.select(*on), on).where(F.col("target_rows") > 0).isEmpty()
+    return not find_conflicts(target, source.select(*on), on).where(F.col("conflict") == AMBIGUOUS_MATCH).isEmpty()
 
 
 def _pair(target: DataFrame, source: DataFrame, on: Match) -> DataFrame:

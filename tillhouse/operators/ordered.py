@@ -17,12 +17,17 @@ from tillhouse.session import materialize
 
 Order = Sequence[Column | str]
 
+_PREVIOUS_ROW = -1
+
+
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, *amounts: str) -> DataFrame:
+    """Replace the columns ``amounts`` by their sums over the group's rows so far in ``order``, this one included."""
+    return _fold(_balanced_blocks(rows, keys, order), keys, order, amounts, F.sum, until=Window.currentRow)
+
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add the column ``name``, which numbers each group's rows from 1 in ``order``."""
-    blocks = _balanced_blocks(rows, keys, order).withColumn(name, F.lit(1).cast("bigint"))
-    counted = _fold_earlier_rows(blocks, keys, order, name, F.sum)
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+    return running_totals(rows.withColumn(name, F.lit(1)), keys, order, name)
 
 
 def with_next_row(
@@ -31,7 +36,7 @@ def with_next_row(
     """Add the struct ``name`` with ``position`` and ``columns`` of the group's next row; null for the last."""
     backwards = [F.desc(position)]
     blocks = _balanced_blocks(rows, keys, backwards).withColumn(name, F.struct(position, *columns))
-    return _fold_earlier_rows(blocks, keys, backwards, name, F.min)
+    return _fold(blocks, keys, backwards, [name], F.min, until=_PREVIOUS_ROW)
 
 
 def as_of_join(
@@ -51,7 +56,7 @@ def as_of_join(
     timeline = known.unionByName(asked, allowMissingColumns=True)
     blocks = timeline.withColumn("_block", F.floor(F.col(time) / HOUR_MS))
 
-    latest = _fold_earlier_rows(blocks, keys, [time, F.asc_nulls_first("_asked")], name, F.max)
+    latest = _fold(blocks, keys, [time, F.asc_nulls_first("_asked")], [name], F.max, until=_PREVIOUS_ROW)
     answers = latest.where(F.col("_asked") & (F.col(name)[time] >= F.col(time) - duration_ms(within)))
     return salted_join(rows, answers.select(*instant, name), instant, "left")
 
@@ -61,22 +66,32 @@ def _balanced_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
     return materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
 
 
-def _fold_earlier_rows(
-    blocks: DataFrame, keys: Sequence[str], order: Order, name: str, fold: Callable[[str], Column]
+def _fold(
+    blocks: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    columns: Sequence[str],
+    aggregate: Callable[[str], Column],
+    until: int,
 ) -> DataFrame:
-    """Replace the column ``name`` by its sum, minimum or maximum over the earlier rows of the group."""
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
+    """Replace ``columns`` by their sum, minimum or maximum from the group's first row ``until`` an offset."""
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, _PREVIOUS_ROW)
     carried = (
         blocks.groupBy(*keys, "_block")
-        .agg(fold(name).alias(name))
-        .withColumns({name: fold(name).over(earlier_blocks), "_carried": F.lit(True)})
-        .where(F.isnotnull(name))
+        .agg(*(aggregate(name).alias(name) for name in columns))
+        .select(
+            *keys,
+            "_block",
+            *(aggregate(name).over(earlier_blocks).alias(name) for name in columns),
+            (F.count("*").over(earlier_blocks) > 0).alias("_carried"),
+        )
+        .where("_carried")
     )
     in_block = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_last("_carried"), *order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, until)
     return (
         blocks.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, fold(name).over(in_block.rowsBetween(*earlier)))
+        .withColumns({name: aggregate(name).over(so_far) for name in columns})
         .where(F.isnull("_carried"))
         .drop("_block", "_carried")
     )

@@ -1,12 +1,13 @@
-"""Purchase features per user, computed from silver orders."""
+"""Purchase features per user: building them, looking them up, and telling when they are out of date."""
 
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import differs
+from tillhouse.functions import money
 from tillhouse.functions.times import utc_day
+from tillhouse.operators.ordered import running_totals
 from tillhouse.storage.tables import read_table, replace_table
 
 
@@ -35,6 +36,33 @@ def look_up_features(requests: DataFrame, features: str) -> DataFrame:
     return requests.join(stored.select("user_id", *wanted), "user_id", "left").select(*requests.columns, *wanted)
 
 
+def features_as_of(requests: DataFrame, instant: str, history: DataFrame) -> DataFrame:
+    """Add the purchase count and value that each row's user had at the time in its column ``instant``.
+
+    This is the lookup for training data, which must not know of later orders, amendments or deletions.
+    Each version of the orders' ``version_history`` is added when it becomes valid and taken back when it
+    ends, so a request reads a running total and is never paired with the user's orders.
+    """
+    amount = money.exact("total_amount")
+    steps = F.stack(F.lit(2), "valid_from", F.lit(1), amount, "valid_to", F.lit(-1), -amount)
+    ever_valid = F.col("is_current") | (F.col("valid_to") > F.col("valid_from"))
+    changes = (
+        history.where(ever_valid & F.isnotnull("user_id"))
+        .select("user_id", steps.alias(instant, "orders", "amount"))
+        .where(F.isnotnull(instant))
+        .groupBy("user_id", instant)
+        .agg(F.sum("orders").alias("total_purchases"), F.sum("amount").alias("lifetime_value"))
+    )
+    timeline = requests.withColumn("_asked", F.xxhash64("*")).unionByName(changes, allowMissingColumns=True)
+    totals = ["total_purchases", "lifetime_value"]
+    return (
+        running_totals(timeline, ["user_id"], [instant, F.asc_nulls_first("_asked")], *totals)
+        .where(F.isnotnull("_asked"))
+        .select(*requests.columns, "total_purchases", F.col("lifetime_value").cast("double"))
+        .fillna(0, totals)
+    )
+
+
 def rfm_profile(orders: DataFrame, as_of: date) -> DataFrame:
     """Recency, frequency and monetary value of each user's orders before ``as_of``, undated ones included."""
     placed = F.isnull("created_at") | (F.col("created_at") < datetime.combine(as_of, time.min, UTC))
@@ -64,7 +92,7 @@ def outdated_features(stored: DataFrame, orders: DataFrame) -> DataFrame:
         F.when(F.isnull("stored_purchases"), "missing")
         .when(F.isnull("current_purchases"), "orphaned")
         .when(F.col("stored_purchases") != F.col("current_purchases"), "stale")
-        .when(differs("stored_value", "current_value"), "stale")
+        .when(money.differs("stored_value", "current_value"), "stale")
     )
     return (
         side(stored, "stored")

@@ -14,12 +14,13 @@ from tillhouse.functions.times import from_millis
 from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.plans.features import rebuild_features
 from tillhouse.schemas import ORDER
-from tillhouse.session import concurrently
+from tillhouse.session import cached, concurrently
 from tillhouse.sources.inference import extend_schema
 from tillhouse.sources.messages import READABLE, parse_messages, unreadable_cause
-from tillhouse.sources.raw_files import LINE, read_lines
+from tillhouse.sources.raw_files import LINE, stream_lines
 from tillhouse.storage.keyed import KeyedTable
-from tillhouse.storage.tables import read_table, replace_table
+from tillhouse.storage.tables import append_batch, read_table, replace_table
+from tillhouse.streaming.runtime import StreamRun
 
 
 @dataclass(frozen=True)
@@ -44,27 +45,27 @@ class LakePaths:
         )
 
 
-def ingest_bronze(
-    spark: SparkSession, raw: str, bronze: str, quarantine: str, infer_schema: bool = False
-) -> DataFrame:
-    """Upsert the folder of JSON order lines into bronze, newest version first, and return bronze.
+def ingest_bronze(spark: SparkSession, raw: str, bronze: str, quarantine: str, infer_schema: bool = False) -> DataFrame:
+    """Upsert the folder of JSON order lines into bronze, where the newest version wins, and return bronze.
 
-    Lines that are unreadable or have no order id go to ``quarantine``. With ``infer_schema``, fields
-    beyond the order schema become new columns of the table.
+    Bronze remembers which files it has taken, so a night parses only what that day has added. Lines that
+    are unreadable or have no order id go to ``quarantine``. With ``infer_schema``, fields beyond the order
+    schema become new columns of the table.
     """
-    lines = read_lines(spark, raw)
-    schema = extend_schema(ORDER, lines, LINE) if infer_schema else ORDER
     rejected = F.isnull("order_id")
-    parsed = parse_messages(lines, schema, text=LINE).withColumn(LINE, F.when(rejected, F.col(LINE))).persist()
-    try:
-        cause = F.when(F.col(READABLE), "no_order_id").otherwise(unreadable_cause(LINE))
-        set_aside = parsed.where(rejected).select(F.col(LINE).alias("line"), cause.alias("cause"))
-        replace_table(set_aside, f"{quarantine}/raw_orders")
-        table = KeyedTable.open(spark, bronze, schema, ["order_id"])
-        table.keep_greatest(parsed.where(~rejected).select(*schema.names), ["updated_at"])
-    finally:
-        parsed.unpersist()
-    return table.read()
+    cause = F.when(F.col(READABLE), "no_order_id").otherwise(unreadable_cause(LINE))
+
+    def load(lines: DataFrame, batch_id: int) -> None:
+        schema = extend_schema(ORDER, lines, LINE) if infer_schema else ORDER
+        parsed = parse_messages(lines, schema, text=LINE).withColumn(LINE, F.when(rejected, F.col(LINE)))
+        with cached(parsed):
+            set_aside = parsed.where(rejected).select(F.col(LINE).alias("line"), cause.alias("cause"))
+            append_batch(set_aside, batch_id, f"{quarantine}/raw_orders")
+            table = KeyedTable.open(spark, bronze, schema, ["order_id"])
+            table.keep_greatest(parsed.where(~rejected).select(*schema.names), ["updated_at"])
+
+    StreamRun(f"{bronze}/_loads").for_each_batch(stream_lines(spark, raw), load).awaitTermination()
+    return KeyedTable.open(spark, bronze, ORDER, ["order_id"]).read()
 
 
 def tidy_orders(orders: DataFrame) -> DataFrame:

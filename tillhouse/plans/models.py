@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegralType, StructType
 from tillhouse.functions import money
 from tillhouse.functions.times import from_millis_sql, utc_day
 from tillhouse.operators.joins import salted_join
+from tillhouse.operators.weights import WEIGHT, weighted
 
 
 class Staged(NamedTuple):
@@ -100,12 +101,36 @@ def orders_mart(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def condensed_orders_mart(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The orders mart for totals and tests: one row per staged order, weighted by the mart rows that it has.
+
+    ``amount_paid`` is the sum of the payments that succeeded. They are added up before the join, so an id
+    that is repeated on both sides costs the sum of its rows and not their product.
+    """
+    succeeded = F.col("payment_status").eqNullSafe("succeeded")
+    paid = payments.groupBy("order_id").agg(
+        F.count("*").alias("attempts"),
+        F.bool_or(succeeded).alias("settled"),
+        F.sum(F.when(succeeded, F.col("amount_paid"))).alias("amount_paid"),
+    )
+    ordered_at = F.col("created_at").alias("ordered_at")
+    placed = orders.select("order_id", "user_id", "total_amount", "order_status", ordered_at)
+    confirmed = F.col("order_status").eqNullSafe("completed") & F.col("settled").eqNullSafe(True)
+    return salted_join(placed, paid, ["order_id"], "left").select(
+        *placed.columns,
+        F.coalesce("amount_paid", F.lit(0.0)).alias("amount_paid"),
+        confirmed.alias("is_revenue_confirmed"),
+        F.coalesce("attempts", F.lit(1)).alias(WEIGHT),
+    )
+
+
 def revenue_mart(mart_orders: DataFrame) -> DataFrame:
     """Orders and revenue per order day. Gross revenue counts an order once for each of its mart rows."""
-    return mart_orders.groupBy(utc_day("ordered_at").alias("revenue_date")).agg(
+    days = weighted(mart_orders).groupBy(utc_day("ordered_at").alias("revenue_date"))
+    return days.agg(
         F.count_distinct("order_id").alias("total_orders"),
         money.total(F.when(F.col("is_revenue_confirmed"), F.col("amount_paid"))).alias("net_revenue"),
-        F.sum("total_amount").alias("gross_revenue"),
+        F.sum(F.col("total_amount") * F.col(WEIGHT)).alias("gross_revenue"),
     )
 
 

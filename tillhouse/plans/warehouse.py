@@ -11,12 +11,12 @@ from tillhouse.plans import models
 from tillhouse.quality.suites import load_suite, validate
 from tillhouse.session import concurrently
 from tillhouse.storage.catalog import Schema
-from tillhouse.storage.tables import replace_table
+from tillhouse.storage.tables import relation_of, replace_table
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The two schemas of the warehouse. Sources are table names or ``parquet_relation`` names."""
+    """The two schemas of the warehouse. A source is a Parquet path or ``table:<name>``."""
 
     spark: SparkSession
     root: str
@@ -75,8 +75,8 @@ class Warehouse:
         return replace_table(_report(built), f"{self.root}/run_report")
 
     def _stage(self, name: str, model: Sequence[models.Staged], source: str) -> DataFrame:
-        schema = self.spark.sql(f"SELECT * FROM {source}").schema
-        return self.staging.replace_view(name, models.staging_sql(model, schema), source)
+        relation = relation_of(source)
+        return self.staging.replace_view(name, models.staging_sql(model, self.spark.table(relation).schema), relation)
 
 
 def _report(built: dict[str, DataFrame]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 from tillhouse.functions import strict_json
 from tillhouse.operators.frames import union_all
 from tillhouse.schemas import ORDER, WEB_EVENT
-from tillhouse.session import concurrently
+from tillhouse.session import cached, concurrently
 from tillhouse.sources.messages import with_object
 from tillhouse.storage.tables import replace_table
 
@@ -75,16 +75,14 @@ def enforce_schemas(
     def enforce(topic: str, messages: DataFrame) -> DataFrame:
         conforms = F.isnull("problem")
         checked = check_records(messages, schemas[topic])
-        checked = checked.withColumn("payload", F.when(~conforms, F.col("payload"))).persist()
-        try:
+        checked = checked.withColumn("payload", F.when(~conforms, F.col("payload")))
+        with cached(checked):
             records = checked.where(conforms).select("log_offset", *schemas[topic].names)
             replace_table(records, f"{records_root}/{topic}")
             rejected = checked.where(~conforms).select(
                 *messages.columns, "problem", "field_name", F.current_timestamp().alias("rejected_at")
             )
             stored = replace_table(rejected, f"{dead_letters_root}/topic={topic}")
-        finally:
-            checked.unpersist()
         return stored.select(F.lit(topic).alias("topic"), "*")
 
     spark = next(iter(topics.values())).sparkSession

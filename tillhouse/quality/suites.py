@@ -1,4 +1,4 @@
-"""Declared rules about a dataset, and their results. A failed rule is a result, not an error."""
+"""Declared rules about a dataset, whole or condensed, and their results. A failed rule is a result, not an error."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all, union_labelled
+from tillhouse.operators.joins import salted_join
+from tillhouse.operators.weights import WEIGHT, condense, count_rows, weighted
 from tillhouse.quality.declarations import read_declarations
 
 CHECKS = ("not_null", "unique", "between")
@@ -70,7 +72,7 @@ def validate(rows: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame
     per_row = [rule for rule in suite.rules if rule.is_per_row]
     results = [_uniqueness_result(rows, rule, by) for rule in suite.rules if not rule.is_per_row]
     if per_row:
-        measured = rows.groupBy(*by).agg(F.array(*map(_per_row_result, per_row)).alias("results"))
+        measured = weighted(rows).groupBy(*by).agg(F.array(*map(_per_row_result, per_row)).alias("results"))
         results.append(measured.select(*by, F.explode("results").alias("result")))
     return (
         union_all(results)
@@ -95,42 +97,36 @@ def failing_rows_by(rows: DataFrame, suite: Suite, identifier: str) -> DataFrame
     failures = {}
     for rule in suite.rules:
         if rule.is_per_row:
-            failures[rule.name] = rows.where(rule.is_broken()).groupBy(identifier).count()
+            failures[rule.name] = condense(rows.where(rule.is_broken()), identifier)
         elif rule.column == identifier:
             failures[rule.name] = _repeated_values(rows, rule)
         else:
-            sharing = rows.join(_repeated_values(rows, rule).hint("rebalance"), rule.column, "left_semi")
-            failures[rule.name] = sharing.groupBy(identifier).count()
-    return union_labelled(failures, "rule_name").withColumnRenamed("count", "failing_rows")
+            repeated = _repeated_values(rows, rule).drop(WEIGHT)
+            failures[rule.name] = condense(salted_join(rows, repeated, [rule.column]), identifier)
+    return union_labelled(failures, "rule_name").withColumnRenamed(WEIGHT, "failing_rows")
 
 
 def _is_repeated(rule: Rule) -> Column:
-    return F.isnotnull(rule.column) & (F.col("count") > 1)
+    return F.isnotnull(rule.column) & (F.col(WEIGHT) > 1)
 
 
 def _repeated_values(rows: DataFrame, rule: Rule) -> DataFrame:
-    return rows.groupBy(rule.column).count().where(_is_repeated(rule))
+    return condense(rows, rule.column).where(_is_repeated(rule))
 
 
 def _uniqueness_result(rows: DataFrame, rule: Rule, by: Sequence[str]) -> DataFrame:
     repeated = _is_repeated(rule)
-    result = _result(
-        rule,
-        row_count=F.coalesce(F.sum("count"), F.lit(0)),
-        failing_rows=F.coalesce(F.sum(F.when(repeated, F.col("count"))), F.lit(0)),
-        repeated_values=F.count_if(repeated),
-    )
-    return rows.groupBy(*by, rule.column).count().groupBy(*by).agg(result.alias("result"))
+    result = _result(rule, failing_rows=count_rows(repeated), repeated_values=F.count_if(repeated))
+    return condense(rows, *by, rule.column).groupBy(*by).agg(result.alias("result"))
 
 
 def _per_row_result(rule: Rule) -> Column:
     extremes = {"lowest": F.min(rule.column), "highest": F.max(rule.column)} if rule.check == "between" else {}
-    return _result(rule, row_count=F.count("*"), failing_rows=F.count_if(rule.is_broken()), **extremes)
+    return _result(rule, failing_rows=count_rows(rule.is_broken()), **extremes)
 
 
 def _result(
     rule: Rule,
-    row_count: Column,
     failing_rows: Column,
     repeated_values: Column | None = None,
     lowest: Column | None = None,
@@ -140,7 +136,7 @@ def _result(
         F.lit(rule.name).alias("rule_name"),
         F.lit(rule.column).alias("column_name"),
         F.lit(rule.check).alias("check_name"),
-        row_count.alias("row_count"),
+        count_rows().alias("row_count"),
         failing_rows.alias("failing_rows"),
         F.lit(repeated_values).cast("bigint").alias("repeated_values"),
         F.lit(lowest).cast("double").alias("observed_min"),

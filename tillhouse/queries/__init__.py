@@ -15,9 +15,9 @@ _SQL = resources.files(__name__) / "sql"
 
 
 def plain_sql(name: str) -> str:
-    """The DuckDB statement of a query's result. ``{part}`` in a file stands for ``sql/shared/part.sql``."""
+    """The DuckDB statement of a query's result. ``{part}`` in a file stands for the text of ``sql/part.sql``."""
     text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{([a-z_]+)\}", lambda part: plain_sql(f"shared/{part[1]}"), text)
+    return re.sub(r"\{([a-z_/]+)\}", lambda part: plain_sql(part[1]), text)
 
 
 def names_with_sql() -> list[str]:

@@ -71,9 +71,7 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, presence and nulls of every top-level field of both topics, inferred from all their messages."""
-    shop = Shop(spark, data_dir)
-    topics = {"orders": shop.table("order_log"), "web_events": shop.table("web_event_log")}
-    return infer_fields(union_labelled(topics, "topic"), by=["topic"])
+    return infer_fields(union_labelled(Shop(spark, data_dir).topics(), "topic"), by=["topic"])
 
 
 def order_event_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +94,18 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_capture.version_history(changes, "order_id", "user_id", "status", "total_amount")
 
 
+def orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders table as it stood when February began, read from its history."""
+    return change_capture.rows_as_of(order_version_history(spark, data_dir), FIRST_RUN)
+
+
+def lake_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the lake has lost, kept after their deletion, or holds in another state than the shop."""
+    shop = Shop(spark, data_dir)
+    compared = ["user_id", "total_amount", "status", "payment_method", "shipping_address"]
+    return change_capture.reconcile_copy(shop.current_orders(), shop.table("order_changes"), "order_id", *compared)
+
+
 def order_items_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the captured orders table and items table disagree."""
     shop = Shop(spark, data_dir)

@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import greatest_per_key
-from tillhouse.operators.merge import find_conflicts
 from tillhouse.plans import features
+from tillhouse.plans.change_capture import version_history
 from tillhouse.plans.lake import LakePaths, clean_orders, ingest_bronze, refine_silver, run_lake
 from tillhouse.queries.shop import FIRST_RUN, PRESENT, SECOND_RUN, Shop, before
 from tillhouse.storage.tables import replace_table
-from tillhouse.storage.upsert import upsert
+from tillhouse.storage.upsert import upsert, upsert_unless_ambiguous
 
 
 def bronze_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze orders after two loads of a growing folder of JSON lines."""
-    shop = Shop(spark, data_dir)
-    paths = LakePaths.under(shop.scratch)
-    for lines in _lines_per_night(shop):
-        lines.write.mode("append").text(paths.raw)
-        bronze = ingest_bronze(spark, paths.raw, paths.bronze, paths.quarantine)
-    return bronze
+    return _load_bronze_twice(Shop(spark, data_dir), infer_schema=False)
+
+
+def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of bronze after two loads that infer their schema, and how many orders fill each."""
+    bronze = _load_bronze_twice(Shop(spark, data_dir), infer_schema=True)
+    columns = [F.struct(F.lit(name), F.lit(kind), F.count(name)) for name, kind in bronze.dtypes]
+    profile = bronze.agg(F.array(*columns).alias("columns"))
+    return profile.select(F.inline("columns").alias("column_name", "column_type", "filled_rows"))
 
 
 def silver_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +56,14 @@ def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.look_up_features(shop.table("rec_requests").select("request_id", "user_id"), path)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommendation request with the purchases that its user had at that moment."""
+    shop = Shop(spark, data_dir)
+    requests = shop.table("rec_requests").select("request_id", "user_id", "requested_at")
+    history = version_history(shop.table("order_changes"), "order_id", "user_id", "total_amount")
+    return features.features_as_of(requests, "requested_at", history)
+
+
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whose features, last built a week ago, no longer agree with their orders."""
     shop = Shop(spark, data_dir)
@@ -77,9 +88,11 @@ def upsert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order ids that stand in the way of merging the later orders as they are."""
-    earlier, later = _earlier_and_later_orders(Shop(spark, data_dir))
-    return find_conflicts(earlier, later, ["order_id"])
+    """The order ids that stand in the way of merging the later orders, as they are, into the earlier ones."""
+    shop = Shop(spark, data_dir)
+    earlier, later = _earlier_and_later_orders(shop)
+    upsert(earlier, shop.output("orders"), on=["order_id"])
+    return upsert_unless_ambiguous(later, shop.output("orders"), ["order_id"], shop.output("conflicts"))
 
 
 def _lines_per_night(shop: Shop) -> list[DataFrame]:
@@ -87,6 +100,14 @@ def _lines_per_night(shop: Shop) -> list[DataFrame]:
     return [log.where(night).select("payload") for night in (first_night, ~first_night)]
 
 
+def _load_bronze_twice(shop: Shop, infer_schema: bool) -> DataFrame:
+    paths = LakePaths.under(shop.scratch)
+    for lines in _lines_per_night(shop):
+        lines.write.mode("append").text(paths.raw)
+        bronze = ingest_bronze(shop.spark, paths.raw, paths.bronze, paths.quarantine, infer_schema)
+    return bronze
+
+
 def _store_features(shop: Shop) -> tuple[str, DataFrame]:
     paths = LakePaths.under(shop.scratch)
     refine_silver(shop.spark, shop.path("raw_orders"), paths.silver, paths.quarantine)

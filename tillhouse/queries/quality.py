@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.frames import union_labelled
+from tillhouse.operators.weights import WEIGHT
 from tillhouse.plans import models
 from tillhouse.quality import drift
 from tillhouse.quality.contracts import check_contract, check_freshness, load_contracts
 from tillhouse.quality.gate import promote_batches
 from tillhouse.quality.records import enforce_schemas
 from tillhouse.quality.suites import failing_rows_by, load_suite, run_suite
+from tillhouse.quality.topics import delivery_lag, split_stored_topics
 from tillhouse.queries.shop import PRESENT, Shop
 from tillhouse.session import materialize
 
@@ -35,7 +37,7 @@ def revenue_suite_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_orders_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders behind each failed test of the orders mart."""
-    mart = materialize(Shop(spark, data_dir).orders_mart().select("order_id", "user_id"))
+    mart = materialize(Shop(spark, data_dir).orders_mart().select("order_id", "user_id", WEIGHT))
     return failing_rows_by(mart, load_suite("mart_orders"), "order_id").withColumnRenamed("rule_name", "test_name")
 
 
@@ -93,6 +95,16 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of both topics that do not conform to their record schema, each with its first problem."""
     shop = Shop(spark, data_dir)
-    topics = {"orders": shop.table("order_log"), "web_events": shop.table("web_event_log")}
-    rejected = enforce_schemas(topics, shop.output("records"), shop.output("dead_letters"))
+    rejected = enforce_schemas(shop.topics(), shop.output("records"), shop.output("dead_letters"))
     return rejected.select("topic", "log_offset", "problem", "field_name")
+
+
+def dead_letter_postmortem(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and day, how many messages a batch run sent to the dead-letter table, and why."""
+    shop = Shop(spark, data_dir)
+    return split_stored_topics(shop.topics(), shop.output("messages"), shop.output("dead_letters"))
+
+
+def topic_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and hour, the traffic and how long messages took from their sender to the topic."""
+    return delivery_lag(Shop(spark, data_dir).topics())

@@ -24,6 +24,11 @@ def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return interaction_pairs(Shop(spark, data_dir).table("raw_web_events"))
 
 
+def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user-product matrix of units ordered, which the rating model trains on."""
+    return purchase_ratings(Shop(spark, data_dir).table("order_events"))
+
+
 def stable_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored integer indexes of users and products after two training runs."""
     shop = Shop(spark, data_dir)
@@ -109,7 +114,7 @@ def als_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of the confidence-weighted model after each sweep, until it falls by less than 1%."""
     shop = Shop(spark, data_dir)
     settings = replace(weighted.WEIGHTED_SETTINGS, max_iter=15)
-    model, sweeps = weighted.fit_weighted(_pairs(shop.table("raw_web_events")), settings, tolerance=0.01)
+    model, sweeps = weighted.fit_weighted(interaction_pairs(shop.table("raw_web_events")), settings, tolerance=0.01)
     _registry(shop).register(model, "fit_weighted", {"loss": sweeps[-1].loss})
     return replace_table(from_records(spark, list(map(asdict, sweeps)), weighted.SWEEP), shop.output("sweeps"))
 

@@ -12,7 +12,6 @@ from tillhouse.plans import models
 from tillhouse.plans.lake import clean_orders
 from tillhouse.session import scratch_folder
 from tillhouse.sources.topics import stream_table
-from tillhouse.storage.catalog import parquet_relation
 from tillhouse.streaming.runtime import StreamRun
 
 # The first and the second run of incremental jobs, and the end of the history.
@@ -55,14 +54,14 @@ class Shop:
         """A raw table."""
         return self.spark.read.parquet(self.path(name))
 
-    def relation(self, name: str) -> str:
-        """The name of a raw table in SQL."""
-        return parquet_relation(self.path(name))
-
     def stream(self, name: str, batches: int = 1) -> DataFrame:
         """A raw table as a stream."""
         return stream_table(self.spark, self.path(name), batches)
 
+    def topics(self) -> dict[str, DataFrame]:
+        """The stored messages of both topics, by the topic's name."""
+        return {"orders": self.table("order_log"), "web_events": self.table("web_event_log")}
+
     def current_orders(self) -> DataFrame:
         """The raw orders, cleaned as for the silver table."""
         return clean_orders(self.table("raw_orders"))
@@ -72,8 +71,8 @@ class Shop:
         return models.stage(self.table(name), _STAGING_MODELS[name])
 
     def orders_mart(self) -> DataFrame:
-        """The orders mart of the raw tables, unpublished."""
-        return models.orders_mart(self.staged("raw_orders"), self.staged("raw_payments"))
+        """The orders mart of the raw tables, condensed and unpublished."""
+        return models.condensed_orders_mart(self.staged("raw_orders"), self.staged("raw_payments"))
 
     def output(self, name: str) -> str:
         """A location for something that the run stores."""

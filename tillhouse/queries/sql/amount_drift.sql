@@ -1,4 +1,4 @@
-WITH {current_orders},
+WITH {shared/current_orders},
 amounts AS (
     SELECT order_date, if(total_amount BETWEEN 0 AND 100000, total_amount, NULL) AS amount
     FROM current_orders

@@ -1,2 +1,2 @@
-WITH {bronze}
+WITH {shared/bronze}
 SELECT * FROM bronze

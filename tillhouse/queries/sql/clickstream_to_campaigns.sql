@@ -1,4 +1,4 @@
-WITH {web_messages},
+WITH {shared/web_messages},
 interests AS (
     SELECT DISTINCT texts['user_id'] AS user_id, texts['device_type'] AS device_type,
         texts['category'] AS primary_category_viewed

@@ -1,5 +1,5 @@
 -- Without error_message and rejected_at, which are free text and the time of the run.
-WITH {messages}
+WITH {shared/messages}
 SELECT topic, log_offset, payload,
     CASE
         WHEN coalesce(trim(payload, ' '), '') = '' THEN 'empty'

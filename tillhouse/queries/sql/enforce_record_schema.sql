@@ -1,4 +1,4 @@
-WITH {messages},
+WITH {shared/messages},
 declared (topic, place, name, accepted, required) AS (
     VALUES ('orders', 1, 'order_id', ['string'], true),
         ('orders', 2, 'user_id', ['string'], true),

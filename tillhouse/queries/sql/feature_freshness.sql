@@ -1,4 +1,4 @@
-WITH {current_orders},
+WITH {shared/current_orders},
 stored AS (
     SELECT user_id, count(*) AS stored_purchases, coalesce(sum(total_amount), 0) AS stored_value
     FROM (

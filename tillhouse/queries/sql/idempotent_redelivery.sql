@@ -1,4 +1,4 @@
-WITH {order_messages}
+WITH {shared/order_messages}
 SELECT trim(m.order_id, ' ') AS order_id, trim(user_id, ' ') AS user_id, total_amount, status, payment_method,
     shipping_address, epoch_ms(created_at) AS created_at, epoch_ms(m.updated_at) AS updated_at
 FROM order_messages m

@@ -1,5 +1,5 @@
 -- Without features_updated_at, which is the time of the run.
-WITH {bronze},
+WITH {shared/bronze},
 silver AS (
     SELECT trim(bronze.user_id, ' ') AS user_id, total_amount
     FROM bronze

@@ -1,4 +1,4 @@
-WITH {web_messages}
+WITH {shared/web_messages}
 SELECT date_trunc('hour', epoch_ms(timestamp_ms)) AS hour_start, texts['device_type'] AS device_type,
     count(*) FILTER (NOT late) AS on_time_events, count(*) FILTER (late) AS late_events,
     count(DISTINCT texts['session_id']) FILTER (NOT late) AS active_sessions

@@ -1,2 +1,2 @@
-WITH {mart_orders}
+WITH {shared/mart_orders}
 SELECT * FROM mart_orders

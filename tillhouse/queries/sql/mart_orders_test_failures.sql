@@ -1,4 +1,4 @@
-WITH {mart_orders}
+WITH {shared/mart_orders}
 SELECT 'order_id_not_null' AS test_name, order_id, count(*) AS failing_rows
 FROM mart_orders WHERE order_id IS NULL GROUP BY order_id
 UNION ALL

@@ -1,3 +1,3 @@
-WITH {mart_orders},
-{mart_revenue}
+WITH {shared/mart_orders},
+{shared/mart_revenue}
 SELECT * FROM mart_revenue ORDER BY revenue_date DESC NULLS LAST

@@ -1,5 +1,5 @@
-WITH {current_orders},
-{settled_payments},
+WITH {shared/current_orders},
+{shared/settled_payments},
 refunds AS (SELECT DISTINCT * FROM raw_refunds),
 days AS (
     SELECT order_date AS revenue_date, coalesce(sum(p.amount), 0) AS paid,

@@ -1,2 +1,2 @@
-WITH {live_items}
+WITH {shared/live_items}
 SELECT * FROM live_items

@@ -1,5 +1,5 @@
-WITH {live_orders},
-{live_items},
+WITH {shared/live_orders},
+{shared/live_items},
 sums AS (
     SELECT order_id, coalesce(sum(quantity * unit_price), 0) AS amount, count(*) AS items
     FROM live_items

@@ -1,5 +1,5 @@
-WITH {current_orders},
-{settled_payments},
+WITH {shared/current_orders},
+{shared/settled_payments},
 sums AS (
     SELECT order_id, coalesce(sum(amount), 0) AS paid, count(*) AS payments FROM settled_payments GROUP BY ALL
 )

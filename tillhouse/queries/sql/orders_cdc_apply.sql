@@ -1,2 +1,2 @@
-WITH {live_orders}
+WITH {shared/live_orders}
 SELECT * FROM live_orders

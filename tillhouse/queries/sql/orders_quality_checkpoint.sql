@@ -1,4 +1,4 @@
-WITH {current_orders},
+WITH {shared/current_orders},
 checked AS (
     SELECT *, count(order_id) OVER (PARTITION BY dataset, order_id) AS copies
     FROM (

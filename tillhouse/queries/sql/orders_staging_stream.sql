@@ -1,2 +1,2 @@
-WITH {order_messages}
+WITH {shared/order_messages}
 SELECT * EXCLUDE (received_at, kinds) FROM order_messages

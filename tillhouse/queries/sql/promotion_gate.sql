@@ -1,4 +1,4 @@
-WITH {current_orders}
+WITH {shared/current_orders}
 SELECT order_date AS batch_date, count(*) AS row_count,
     count(*) FILTER (user_id IS NULL) AS null_user_rows,
     count(*) FILTER (total_amount NOT BETWEEN 0 AND 100000) AS out_of_range_rows,

@@ -1,4 +1,4 @@
-WITH {transactions}
+WITH {shared/transactions}
 SELECT *, count(*) OVER burst AS burst_count, sum(total_amount) OVER burst AS burst_amount
 FROM transactions
 WHERE total_amount > 500

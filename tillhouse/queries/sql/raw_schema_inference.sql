@@ -1,4 +1,4 @@
-WITH {messages}
+WITH {shared/messages}
 SELECT topic, name AS field_name,
     CASE
         WHEN count(DISTINCT nullif(kind, 'null')) = 1 THEN max(nullif(kind, 'null'))

@@ -1,4 +1,4 @@
-WITH {pairs},
+WITH {shared/pairs},
 ranking AS (
     SELECT product_id, count(*) AS user_count,
         row_number() OVER (ORDER BY count(*) DESC, product_id)::INT AS item_rank,

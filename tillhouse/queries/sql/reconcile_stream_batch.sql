@@ -1,4 +1,4 @@
-WITH {deductions}
+WITH {shared/deductions}
 SELECT product_id, timestamp_ms,
     count(*) FILTER (streamed) AS stream_count, count(*) FILTER (NOT streamed) AS batch_count
 FROM (

@@ -1,4 +1,4 @@
-WITH {order_messages}
+WITH {shared/order_messages}
 SELECT 'orders' AS topic, log_offset, received_at FROM order_log
 UNION ALL
 SELECT 'web_events', log_offset, received_at FROM web_event_log

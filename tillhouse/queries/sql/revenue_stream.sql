@@ -1,4 +1,4 @@
-WITH {live_orders},
+WITH {shared/live_orders},
 paid AS (
     SELECT order_id, sum(amount) AS amount
     FROM (SELECT DISTINCT payment_id, order_id, amount FROM raw_payments WHERE status = 'succeeded')

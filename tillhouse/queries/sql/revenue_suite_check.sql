@@ -1,5 +1,5 @@
-WITH {mart_orders},
-{mart_revenue},
+WITH {shared/mart_orders},
+{shared/mart_revenue},
 results (rule_name, row_count, failing_rows, observed_min) AS (
     SELECT 'revenue_date_not_null', count(*), count(*) - count(revenue_date), NULL FROM mart_revenue
     UNION ALL

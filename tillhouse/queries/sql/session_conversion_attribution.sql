@@ -1,4 +1,4 @@
-WITH {current_orders}
+WITH {shared/current_orders}
 SELECT order_id, o.user_id, total_amount, event_id, session_id, device_type, category,
     created_at - timestamp_ms AS lag_ms
 FROM current_orders o LEFT JOIN raw_web_events e

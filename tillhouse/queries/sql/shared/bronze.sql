@@ -1,4 +1,4 @@
-{order_messages},
+{shared/order_messages},
 bronze AS (
     SELECT * EXCLUDE (log_offset, received_at, kinds)
     FROM order_messages

@@ -1,4 +1,4 @@
-{web_messages},
+{shared/web_messages},
 deductions AS (
     SELECT texts['product_id'] AS product_id, timestamp_ms
     FROM web_messages

@@ -1,4 +1,4 @@
-{messages},
+{shared/messages},
 order_messages AS (
     SELECT log_offset, received_at, kinds, texts['order_id'] AS order_id, texts['user_id'] AS user_id,
         CASE WHEN kinds['total_amount'] IN ('long', 'double')

@@ -1,4 +1,4 @@
-{transactions},
+{shared/transactions},
 scored_transactions AS (
     SELECT *, count(*) OVER week AS window_count,
         CASE WHEN min(total_amount) OVER week < max(total_amount) OVER week

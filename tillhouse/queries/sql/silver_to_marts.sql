@@ -1,4 +1,4 @@
-WITH {current_orders}
+WITH {shared/current_orders}
 SELECT order_date AS revenue_date, count(DISTINCT o.order_id) AS total_orders,
     coalesce(sum(p.amount) FILTER (o.status = 'completed' AND p.status = 'succeeded'), 0) AS net_revenue,
     sum(total_amount) AS gross_revenue

@@ -1,4 +1,4 @@
-WITH {transactions},
+WITH {shared/transactions},
 placed AS (
     SELECT *, time_bucket(INTERVAL 15 MINUTES, created_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM transactions

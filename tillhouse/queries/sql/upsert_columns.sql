@@ -1,4 +1,4 @@
-WITH {merge_sides}
+WITH {shared/merge_sides}
 SELECT * FROM unmatched
 UNION ALL
 SELECT t.* REPLACE (coalesce(s.status, t.status) AS status, s.updated_at AS updated_at), 'updated'

@@ -1,4 +1,4 @@
-WITH {merge_sides},
+WITH {shared/merge_sides},
 counted AS (
     SELECT order_id, count(*) AS source_rows, count(DISTINCT later) AS source_versions,
         (SELECT count(*) FROM earlier WHERE earlier.order_id = later.order_id) AS target_rows

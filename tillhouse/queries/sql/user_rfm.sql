@@ -1,4 +1,4 @@
-WITH {current_orders}
+WITH {shared/current_orders}
 SELECT user_id, epoch_ms(max(created_at)) AS last_order_at,
     (DATE '2026-02-15' - max(order_date))::INT AS recency_days,
     count(*) AS frequency, sum(total_amount) AS monetary

@@ -1,5 +1,5 @@
-WITH {mart_orders},
-{mart_revenue},
+WITH {shared/mart_orders},
+{shared/mart_revenue},
 promised (dataset, column_name, is_there, checks) AS (
     VALUES ('mart_orders', 'order_id', true, ['present', 'type']),
         ('mart_orders', 'user_id', true, ['present', 'type']),

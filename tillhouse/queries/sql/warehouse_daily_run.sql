@@ -1,5 +1,5 @@
-WITH {mart_orders},
-{mart_revenue},
+WITH {shared/mart_orders},
+{shared/mart_revenue},
 checks (model, check_name, observed) AS (
     SELECT 'stg_orders', 'row_count', count(*) FROM raw_orders
     UNION ALL SELECT 'stg_payments', 'row_count', count(*) FROM raw_payments

@@ -47,8 +47,7 @@ def reconcile_stream_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat notifications that wait in the outbox, one per high-value alert."""
     shop = Shop(spark, data_dir)
-    alerts = rules.with_notification(rules.high_value_alerts(shop.stream("order_log"), "log_offset"))
-    outbox = _appended(shop, alerts.select("log_offset", "total_amount", "notification"))
+    outbox = _appended(shop, rules.fraud_notifications(shop.stream("order_log")))
     return outbox.select("log_offset", "total_amount", F.get_json_object("notification", "$.text").alias("alert_text"))
 
 
@@ -75,8 +74,9 @@ def record_rule_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_events_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of the web events topic, in one folder per event day."""
     shop = Shop(spark, data_dir)
-    landing.archive_web_events(shop.stream("web_event_log"), shop.output("archive"), shop.stream_run()).awaitTermination()
-    archive = spark.read.schema(f"{MESSAGE.toDDL()}, event_date date").parquet(shop.output("archive"))
+    path = shop.output("archive")
+    landing.archive_web_events(shop.stream("web_event_log"), path, shop.stream_run()).awaitTermination()
+    archive = spark.read.schema(f"{MESSAGE.toDDL()}, event_date date").parquet(path)
     return archive.select("log_offset", "event_date", "received_at", "msg_key", "payload")
 
 

@@ -6,26 +6,31 @@ from tillhouse.plans import models
 from tillhouse.plans.lake import LakePaths, refine_silver
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.shop import Shop
-from tillhouse.storage.catalog import parquet_relation
 from tillhouse.streaming import landing
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view of raw orders, with typed times and the warehouse's column names."""
     shop, warehouse = _open(spark, data_dir)
-    return warehouse.stage_orders(shop.relation("raw_orders"))
+    return warehouse.stage_orders(shop.path("raw_orders"))
 
 
 def stg_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view of raw payments."""
     shop, warehouse = _open(spark, data_dir)
-    return warehouse.stage_payments(shop.relation("raw_payments"))
+    return warehouse.stage_payments(shop.path("raw_payments"))
 
 
 def stg_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view of raw web events."""
     shop, warehouse = _open(spark, data_dir)
-    return warehouse.stage_web_events(shop.relation("raw_web_events"))
+    return warehouse.stage_web_events(shop.path("raw_web_events"))
+
+
+def int_orders_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model between staging and the orders mart, which is never published: each order with each payment."""
+    shop = Shop(spark, data_dir)
+    return models.orders_with_payments(shop.staged("raw_orders"), shop.staged("raw_payments"))
 
 
 def mart_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def mart_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a whole warehouse run: the size of every model, and the tests of the orders mart."""
     shop, warehouse = _open(spark, data_dir)
-    return warehouse.run(*map(shop.relation, ("raw_orders", "raw_payments", "raw_web_events")))
+    return warehouse.run(*map(shop.path, ("raw_orders", "raw_payments", "raw_web_events")))
 
 
 def silver_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def silver_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, warehouse = _open(spark, data_dir)
     lake = LakePaths.under(shop.output("lake"))
     refine_silver(spark, shop.path("raw_orders"), lake.silver, lake.quarantine)
-    warehouse.run(parquet_relation(lake.silver), shop.relation("raw_payments"), shop.relation("raw_web_events"))
+    warehouse.run(lake.silver, shop.path("raw_payments"), shop.path("raw_web_events"))
     return models.newest_first(warehouse.marts.read("mart_revenue"))
 
 
@@ -66,7 +71,7 @@ def clickstream_to_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, warehouse = _open(spark, data_dir)
     staged, dead_letters = shop.output("raw/web_events"), shop.output("dead_letters")
     landing.stage_web_events(shop.stream("web_event_log"), staged, dead_letters, shop.stream_run()).awaitTermination()
-    return warehouse.publish_campaigns(warehouse.stage_web_events(parquet_relation(staged)), shop.staged("raw_orders"))
+    return warehouse.publish_campaigns(warehouse.stage_web_events(staged), shop.staged("raw_orders"))
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Shop, Warehouse]:

@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.recommend.interactions import interest_events
 from tillhouse.recommend.model import FactorModel
-from tillhouse.recommend.serving import blend
 from tillhouse.recommend.top_k import DEFAULT_COUNT, best_products
 from tillhouse.storage.live import LiveTable
 from tillhouse.storage.tables import read_table, replace_table
 from tillhouse.streaming.runtime import StreamRun
 
+# What interest in the live session adds to the model's score. Each further event adds less.
+SESSION_WEIGHT = 0.5
+
 LIVE_LIST = (
     "user_id string, session_id string, last_event struct<timestamp_ms:bigint,event_id:string>, "
     "items array<struct<item_rank:int,product_id:string,session_events:bigint,batch_score:double,score:double>>"
@@ -45,7 +47,7 @@ def maintain_live_lists(
         latest = greatest_per_key(sightings, ["user_id"], ["last_event"]).join(model.users, "user_id", "left_semi")
         active = replace_table(latest, run.folder("active_users"))
 
-        in_session = sessions.before(batch_id, matching=active.select(*session))
+        in_session = sessions.after(batch_id, matching=active.select(*session))
         candidates = model.score(in_session.select("user_id", "product_id", "session_events"), "score", unknown=0.0)
         usual = favourites.join(active, "user_id", "left_semi").withColumn("session_events", F.lit(0))
         lists.put(batch_id, _best_items(candidates.unionByName(usual), count).join(active, "user_id"))
@@ -65,7 +67,7 @@ def _best_items(candidates: DataFrame, count: int) -> DataFrame:
     return (
         candidates.groupBy("user_id", "product_id")
         .agg(F.max("session_events").alias("session_events"), F.max("score").alias("batch_score"))
-        .withColumn("score", blend(F.col("batch_score"), F.col("session_events")))
+        .withColumn("score", F.col("batch_score") + SESSION_WEIGHT * F.log1p("session_events"))
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= count)
         .groupBy("user_id")

@@ -69,12 +69,13 @@ class ModelRegistry:
     def activate(self, version: int) -> None:
         """Serve from ``version`` from now on. An earlier version makes this a rollback."""
         self.load(version)
-        files.write_text(self.spark, f"{self.root}/active_version", str(version))
+        # The news is in the name of a new, empty file, so no reader or crash can meet it half written.
+        files.write_text(self.spark, f"{self.root}/activations/{len(self._activations()) + 1}-{version}", "")
 
     def active_version(self) -> int | None:
         """The version that is served, if any."""
-        text = files.read_text(self.spark, f"{self.root}/active_version")
-        return int(text) if text else None
+        _, version = max(self._activations(), default=(0, None))
+        return version
 
     def load(self, version: int | None = None) -> FactorModel:
         """A stored version, by default the active one."""
@@ -88,3 +89,8 @@ class ModelRegistry:
         records = self.spark.read.schema(f"{RUN}, recorded_at timestamp").parquet(f"{self.root}/runs")
         is_active = F.coalesce(F.col("model_version") == F.lit(self.active_version()), F.lit(False))
         return records.withColumn("is_active", is_active)
+
+    def _activations(self) -> list[tuple[int, ...]]:
+        """The running number and the version of every activation so far."""
+        names = files.matching_names(self.spark, f"{self.root}/activations/[0-9]*")
+        return [tuple(map(int, name.split("-"))) for name in names]

@@ -1,26 +1,23 @@
 """Answering a table of recommendation requests.
 
 A request is cut into one row per place in its list, and each place is joined to the product of that rank.
-So the work equals the size of the answers, and a request never meets products that it will not get.
+So the work equals the size of the answers, however many requests and products one user or session has.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import from_millis
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import salted_join
+from tillhouse.operators.ordered import running_totals
 from tillhouse.recommend.interactions import interest_events
 from tillhouse.recommend.model import FactorModel
 from tillhouse.recommend.top_k import DEFAULT_COUNT, best_products, popular_products
-from tillhouse.session import materialize
+from tillhouse.session import concurrently, materialize
 from tillhouse.storage.tables import replace_table
 
-SESSION_WEIGHT = 0.5
-
-
-def blend(batch_score: Column, session_events: Column) -> Column:
-    """The model's score, raised by interest in the live session. Each further event adds less."""
-    return batch_score + SESSION_WEIGHT * F.log1p(session_events)
+_SESSION = ["user_id", "session_id"]
 
 
 def fallback_items(requests: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -41,41 +38,32 @@ def fallback_items(requests: DataFrame, pairs: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, model: FactorModel, pairs: DataFrame, events: DataFrame) -> DataFrame:
     """One response per request with a count of zero or more, naming its ``serving_mode``.
 
-    ``fallback`` gives an unknown user the most popular products. ``batch_only`` follows the model.
-    ``hybrid`` also favours what the user had looked at in the request's session by the time of the request.
+    ``fallback`` gives an unknown user the most popular products, and ``batch_only`` follows the model. In a
+    ``hybrid`` list the live session and the model take turns: the product that the session had discovered
+    last by the time of the request, the model's best, the session's last but one, the model's second best.
     """
-    counted = requests.where(_asked() >= 0).withColumn("item_count", F.least(_asked(), F.lit(model.products.count())))
-    counted = materialize(counted.join(model.users.select("user_id", F.lit(True).alias("known")), "user_id", "left"))
-    regulars, strangers = counted.where("known"), counted.where(F.isnull("known"))
-
-    lists = best_products(model, regulars.groupBy("user_id").agg(F.max("item_count").alias("wanted")))
-    modelled = salted_join(_places(regulars), lists, ["user_id", "item_rank"])
-    personal = modelled.unionByName(_session_items(regulars, model, events), allowMissingColumns=True)
-    popular = _popular_items(strangers, pairs).withColumn("score", F.col("user_count").cast("double"))
-    candidates = (
-        personal.withColumn("confidence_score", _confidence(F.col("score")))
-        .unionByName(popular, allowMissingColumns=True)
-        .groupBy("request_id", "item_count", "product_id")
-        .agg(*(F.max(name).alias(name) for name in ("score", "confidence_score", "in_session")))
-    )
-
-    place = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("score"), "product_id"))
-    item = F.struct("place", F.struct("product_id", "confidence_score").alias("item"))
-    answers = (
-        candidates.withColumn("place", place)
-        .groupBy("request_id")
-        .agg(
-            F.sort_array(F.collect_list(F.when(F.col("place") <= F.col("item_count"), item)))["item"].alias("items"),
-            F.bool_or("in_session").alias("in_session"),
-        )
-    )
-    mode = F.when(F.isnull("known"), "fallback").when(F.col("in_session"), "hybrid").otherwise("batch_only")
-    return counted.join(answers, "request_id", "left").select(
+    valid = requests.where(_asked() >= 0).withColumn("item_count", F.least(_asked(), F.lit(model.products.count())))
+    valid = valid.join(model.users.select("user_id", F.lit(True).alias("known")), "user_id", "left")
+    valid, discoveries = _follow_sessions(valid, events)
+    regulars, strangers = valid.where("known"), valid.where(F.isnull("known"))
+
+    def offers(items: DataFrame, turn: Column) -> DataFrame:
+        return items.select("request_id", turn.alias("turn"), "product_id", "confidence_score")
+
+    usual_turn = 2 * F.col("item_rank")
+    sources = [
+        lambda: offers(_popular_items(strangers, pairs), usual_turn),
+        lambda: offers(_model_items(regulars, model), usual_turn),
+        lambda: offers(_session_items(regulars, discoveries), usual_turn - 1),
+    ]
+    lists = _take_turns(union_all(concurrently(requests.sparkSession, sources)))
+    mode = F.when(F.isnull("known"), "fallback").when(F.col("discovered") > 0, "hybrid").otherwise("batch_only")
+    return valid.join(lists, "request_id", "left").select(
         "request_id",
         "user_id",
         mode.alias("serving_mode"),
         "item_count",
-        F.coalesce("items", F.array()).alias("recommendations"),
+        F.coalesce(F.slice("items", 1, "item_count"), F.array()).alias("recommendations"),
     )
 
 
@@ -91,27 +79,57 @@ def _asked() -> Column:
     return F.coalesce("num_recommendations", F.lit(DEFAULT_COUNT))
 
 
-def _confidence(score: Column) -> Column:
-    """A score squeezed into 0 to 1. Around 0.5, where scores estimate a preference, it barely changes."""
-    return F.round(0.5 + F.tanh(2 * score - 1) / 2, 3)
+def _places(requests: DataFrame, count: Column) -> DataFrame:
+    """One row per request and ``item_rank`` from 1 to ``count``."""
+    return requests.where(count > 0).withColumn("item_rank", F.explode(F.sequence(F.lit(1), count.cast("int"))))
+
 
+def _follow_sessions(requests: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests, and the first touch of each product in their sessions.
 
-def _places(requests: DataFrame) -> DataFrame:
-    places = F.explode(F.sequence(F.lit(1), F.col("item_count"))).alias("item_rank")
-    return requests.where(F.col("item_count") > 0).select("request_id", "user_id", "item_count", places)
+    Both get ``discovered``, the number of different products that the session had touched by their time.
+    """
+    touches = (
+        interest_events(events)
+        .groupBy(*_SESSION, "product_id")
+        .agg(F.min(from_millis("timestamp_ms")).alias("time"), F.lit(1).alias("discovered"))
+        .join(requests, _SESSION, "left_semi")
+    )
+    asks = requests.withColumnRenamed("requested_at", "time").withColumn("discovered", F.lit(0))
+    in_order = ["time", F.asc_nulls_last("product_id"), "request_id"]
+    timeline = touches.unionByName(asks, allowMissingColumns=True)
+    counted = materialize(running_totals(timeline, _SESSION, in_order, "discovered"))
+    is_touch = F.isnull("request_id")
+    return counted.where(~is_touch).drop("product_id"), counted.where(is_touch).select(*touches.columns).drop("time")
 
 
 def _popular_items(requests: DataFrame, pairs: DataFrame) -> DataFrame:
     ranking = materialize(popular_products(pairs))
-    within_catalogue = requests.withColumn("item_count", F.least("item_count", F.lit(ranking.count())))
-    return _places(within_catalogue).join(ranking, "item_rank")
-
-
-def _session_items(requests: DataFrame, model: FactorModel, events: DataFrame) -> DataFrame:
-    """The products that each request's session had touched by then, with their blended ``score``."""
-    session = ["user_id", "session_id"]
-    touched = interest_events(events).groupBy(*session, "product_id").agg(F.min("timestamp_ms").alias("first_ms"))
-    asked = requests.where(F.isnotnull("session_id")).select("request_id", "item_count", "requested_at", *session)
-    seen = salted_join(asked, touched, session).where(from_millis("first_ms") <= F.col("requested_at"))
-    scored = model.score(seen.select("request_id", "item_count", "user_id", "product_id"), "score")
-    return scored.withColumns({"score": blend(F.col("score"), F.lit(1)), "in_session": F.lit(True)})
+    return _places(requests, F.least("item_count", F.lit(ranking.count()))).join(ranking, "item_rank")
+
+
+def _model_items(requests: DataFrame, model: FactorModel) -> DataFrame:
+    lists = best_products(model, requests.groupBy("user_id").agg(F.max("item_count").alias("wanted")))
+    places = _places(requests, F.col("item_count")).select("request_id", "user_id", "item_rank")
+    # Squeezes a score into 0 to 1, and barely changes one around 0.5, where scores estimate a preference.
+    confidence = F.round(0.5 + F.tanh(2 * F.col("score") - 1) / 2, 3)
+    return salted_join(places, lists, ["user_id", "item_rank"]).withColumn("confidence_score", confidence)
+
+
+def _session_items(requests: DataFrame, discoveries: DataFrame) -> DataFrame:
+    newest_first = F.col("discovered") - F.col("item_rank") + 1
+    places = _places(requests, F.least("item_count", "discovered")).withColumn("discovered", newest_first)
+    return places.join(discoveries, [*_SESSION, "discovered"]).withColumn("confidence_score", F.lit(0.0))
+
+
+def _take_turns(offers: DataFrame) -> DataFrame:
+    """Each request's distinct products by their first turn. None is less certain than those after it."""
+    from_the_end = Window.partitionBy("request_id").orderBy(F.desc("turn"))
+    entry = F.struct("turn", F.struct("product_id", "confidence_score").alias("item"))
+    return (
+        offers.withColumn("confidence_score", F.max("confidence_score").over(from_the_end))
+        .groupBy("request_id", "product_id")
+        .agg(F.min("turn").alias("turn"), F.max("confidence_score").alias("confidence_score"))
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_list(entry))["item"].alias("items"))
+    )

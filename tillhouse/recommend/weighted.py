@@ -56,10 +56,12 @@ class _Side:
 def fit_weighted(
     pairs: DataFrame, settings: AlsSettings = WEIGHTED_SETTINGS, tolerance: float | None = None
 ) -> tuple[FactorModel, list[Sweep]]:
-    """Fit stored pairs that have a ``preference`` and a ``confidence``. Returns the model and every sweep.
+    """Fit pairs that have a ``preference`` and a ``confidence``. Returns the model and every sweep.
 
     With a ``tolerance``, training stops early once a sweep lowers the cost by less than that share.
     """
+    # With each user's pairs side by side, every sweep sums them before the shuffle instead of after it.
+    pairs = materialize(pairs.select("user_id", "product_id", "preference", "confidence").hint("rebalance", "user_id"))
     zero_loss = pairs.agg(F.sum(F.col("confidence") * F.col("preference") ** 2)).first()[0] or 0.0
     products = _start(pairs, settings)
     sweeps = []
@@ -90,7 +92,8 @@ def _start(pairs: DataFrame, settings: AlsSettings) -> _Side:
     """Product vectors to begin with, made from hashes so that a retried task makes the same ones."""
     entries = (f"xxhash64(source_id, {settings.seed}, {i}) / pow(2, 63)" for i in range(settings.rank))
     products = pairs.select(F.col("product_id").alias("source_id")).distinct()
-    return _store("product", products.selectExpr("*", f"array({', '.join(entries)}) AS factors", "0d AS gain"), settings)
+    vectors = products.selectExpr("*", f"array({', '.join(entries)}) AS factors", "0d AS gain")
+    return _store("product", vectors, settings)
 
 
 def _refit(kind: str, pairs: DataFrame, fixed: _Side, settings: AlsSettings) -> _Side:

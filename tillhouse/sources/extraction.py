@@ -6,19 +6,17 @@ a plain comparison with a literal, which Spark pushes down to it.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
-from tillhouse.operators.frames import from_records
 from tillhouse.session import concurrently
 from tillhouse.storage import files
 
-SYNC_LOG = "sync_no int, cursor string, row_count bigint"
-
 
 @dataclass(frozen=True)
 class SourceStream:
@@ -64,11 +62,11 @@ def sync_stream(
     """
     spark = source.sparkSession
     target = target_prefix + quote(stream.name, safe="")
-    log = f"{target}/_syncs/log"
+    log = f"{target}/_syncs"
     reader = spark.read.schema(StructType([*source.schema, StructField("sync_no", IntegerType())]))
 
-    last = None if full_refresh else _last_sync(source, log)
-    sync_no, cursor = (last.sync_no + 1, last.cursor) if last else (1, None)
+    last = None if full_refresh else _last_sync(spark, log)
+    sync_no, cursor = (last["sync_no"] + 1, last["cursor"]) if last else (1, None)
     rows = source.distinct() if stream.ties else source
     if cursor is not None:
         column, position = F.col(stream.cursor), _cursor_value(source, stream, cursor)
@@ -83,19 +81,14 @@ def sync_stream(
     writer = rows.withColumn("sync_no", F.lit(sync_no)).write.mode("overwrite").partitionBy("sync_no")
     writer.option("partitionOverwriteMode", "static" if full_refresh else "dynamic").parquet(target)
 
-    outcome = {"sync_no": sync_no, **seen.get}
-    if outcome.get("cursor") is None:
-        outcome["cursor"] = cursor
-    entry = from_records(spark, [outcome], SYNC_LOG).withColumn("synced_at", F.current_timestamp())
-    entry.write.mode("append").parquet(log)
+    found = seen.get if seen.get.get("cursor") is not None else {"cursor": cursor, "row_count": 0}
+    files.write_json(spark, f"{log}/{sync_no}", {"sync_no": sync_no, **found, "at": datetime.now(UTC).isoformat()})
     return reader.parquet(target)
 
 
-def _last_sync(source: DataFrame, log: str) -> Row | None:
-    spark = source.sparkSession
-    if not files.exists(spark, log):
-        return None
-    return spark.read.schema(SYNC_LOG).parquet(log).orderBy(F.desc("sync_no")).first()
+def _last_sync(spark: SparkSession, log: str) -> dict | None:
+    newest_first = sorted(map(int, files.matching_names(spark, f"{log}/[0-9]*")), reverse=True)
+    return next(filter(None, (files.read_json(spark, f"{log}/{number}") for number in newest_first)), None)
 
 
 def _is_instant(source: DataFrame, stream: SourceStream) -> bool:

@@ -8,8 +8,8 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from tillhouse.sources.messages import READABLE, parse_messages
 
-# A JSON string that is a name (group 1), or one that is a value (its quotes are groups 2 and 3).
-NAME_OR_STRING_VALUE = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'
+# What an outline keeps: a whole name (group 1), the quotes of a string value (2, 3), the first of some digits (4).
+OUTLINE_PARTS = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")|([1-9])\d++'
 COLUMN_NAME = r"\A[A-Za-z][A-Za-z0-9_]*\z"
 COLUMN_TYPES = {"long": LongType(), "double": DoubleType(), "boolean": BooleanType()}
 MAX_COLUMNS = 2_000
@@ -21,14 +21,14 @@ def infer_fields(messages: DataFrame, by: Sequence[str] = (), text: str = "paylo
     The type is long, double, boolean, array or struct if all non-null values agree on it, else string.
     """
     objects = parse_messages(messages, StructType(), text=text).where(READABLE)
-    # With its string values emptied, every value of an object shows its kind in its text.
-    outline = F.from_json(F.regexp_replace(text, NAME_OR_STRING_VALUE, "$1$2$3"), "map<string,string>")
+    # With strings emptied and digits cut short, each value shows its kind, and most objects look the same.
+    outlines = objects.groupBy(*by, F.regexp_replace(text, OUTLINE_PARTS, "$1$2$3$4").alias("outline")).count()
     values = (
-        objects.select(*by, F.explode(F.array(outline)).alias("_fields"))
-        .select(*by, F.reverse(F.map_keys("_fields")).alias("_names"), F.posexplode("_fields"))
-        .where(F.col("pos") == F.size("_names") - F.array_position("_names", F.col("key")))
+        outlines.select(*by, "count", F.from_json("outline", "map<string,string>").alias("fields"))
+        .select(*by, "count", F.reverse(F.map_keys("fields")).alias("last_to_first"), F.posexplode("fields"))
+        .where(F.col("pos") == F.size("last_to_first") - F.array_position("last_to_first", F.col("key")))
     )
-    kinds = values.groupBy(*by, F.col("key").alias("field_name"), _kind(F.col("value")).alias("kind")).count()
+    kinds = values.select(*by, "count", F.col("key").alias("field_name"), _kind(F.col("value")).alias("kind"))
     return kinds.groupBy(*by, "field_name").agg(
         F.when(F.min("kind") == F.max("kind"), F.min("kind"))
         .when(F.every(F.col("kind").isin("long", "double")), "double")

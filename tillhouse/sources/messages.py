@@ -18,6 +18,9 @@ from tillhouse.schemas import MESSAGE
 
 READABLE = "_readable"
 
+# On these topics a null payload is no fault: it deletes its key.
+COMPACTED_TOPICS = ("orders",)
+
 DEAD_LETTER = StructType(
     [
         StructField("topic", StringType()),
@@ -95,11 +98,8 @@ def as_dead_letters(messages: DataFrame, cause: Column, error_message: Column) -
     )
 
 
-def split_readable(parsed: DataFrame, deletable_topics: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Split the output of ``parse_messages``, batch or stream, into passing messages and dead letters.
-
-    On one of the ``deletable_topics`` a null payload marks a delete, and passes.
-    """
-    passes = F.col(READABLE) | (F.isnull("payload") & F.col("topic").isin(*deletable_topics))
+def split_readable(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the output of ``parse_messages``, batch or stream, into passing messages and dead letters."""
+    passes = F.col(READABLE) | (F.isnull("payload") & F.col("topic").isin(*COMPACTED_TOPICS))
     rejected = as_dead_letters(parsed.where(~passes), unreadable_cause(), describe_cause(F.col("cause")))
     return parsed.where(passes).drop(READABLE), rejected

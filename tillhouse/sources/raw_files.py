@@ -1,4 +1,4 @@
-"""Files of the raw zone."""
+"""Files of the raw zone. They never change, so a load remembers them by name and takes each once."""
 
 from typing import Literal
 
@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.streaming.runtime import StreamRun
+
 LINE = "_line"
 
+# By default a file stream ignores files that are a week older than the newest that it has seen.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the text files in and below ``folder``, in the column ``LINE``."""
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).toDF(LINE)
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the lines of the text files in and below ``folder``, in the column ``LINE``."""
+    return spark.readStream.options(**EVERY_FILE).text(folder, lineSep="\n").toDF(LINE)
 
 
 def load_new_files(
@@ -25,11 +30,8 @@ def load_new_files(
 ) -> DataFrame:
     """Append the rows of the files that no earlier load took, marked with ``load_no``. Returns the target.
 
-    Files are remembered by name in ``checkpoint``, so one that turns up late is loaded whatever its date.
+    Loaded files are listed in ``checkpoint``, so one that turns up late is loaded whatever its date.
     """
-    # By default a file stream ignores files that are a week older than the newest that it has seen.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-    rows = spark.readStream.load(folder, file_format, schema, **options).withColumn("load_no", F.lit(load_no))
-    writer = rows.writeStream.trigger(availableNow=True)
-    writer.start(target, "parquet", checkpointLocation=checkpoint).awaitTermination()
+    rows = spark.readStream.load(folder, file_format, schema, **EVERY_FILE).withColumn("load_no", F.lit(load_no))
+    StreamRun(checkpoint).start(rows, lambda writer: writer.start(target, "parquet")).awaitTermination()
     return spark.read.schema(rows.schema).parquet(target)

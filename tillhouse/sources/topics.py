@@ -11,6 +11,7 @@ from tillhouse.schemas import MESSAGE
 from tillhouse.session import scratch_folder
 
 KAFKA_PREFIX = "kafka://"
+BACKFILL_ROWS_PER_FILE = 50_000
 
 
 def kafka_address(location: str) -> tuple[str, str] | None:
@@ -53,11 +54,11 @@ def stream_table(spark: SparkSession, path: str, batches: int = 1) -> DataFrame:
     table = spark.read.parquet(path)
     reader = spark.readStream.schema(table.schema)
     if batches > 1:
-        file_count = len(table.inputFiles())
-        if file_count < batches:
-            file_count = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
+        if len(table.inputFiles()) < batches:
             path = f"{scratch_folder(spark)}/files"
-            table.repartition(file_count).write.parquet(path)
-        reader = reader.option("maxFilesPerTrigger", math.ceil(file_count / batches))
+            rows_per_file = min(math.ceil(table.count() / batches), BACKFILL_ROWS_PER_FILE)
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+            table = spark.read.schema(table.schema).parquet(path)
+        reader = reader.option("maxFilesPerTrigger", math.ceil(len(table.inputFiles()) / batches))
     # A file stream refuses the name of a single file, but takes a pattern that matches it.
     return reader.parquet(re.sub(r"\.parquet$", ".parque[t]", path))

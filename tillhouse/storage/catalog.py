@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 
-def parquet_relation(path: str) -> str:
-    """The name by which SQL, and so a view, reads a Parquet file or folder."""
-    return f"parquet.{_quoted(path)}"
+def quoted(identifier: str) -> str:
+    """Any text as one SQL identifier."""
+    return "`" + identifier.replace("`", "``") + "`"
 
 
 @dataclass(frozen=True)
@@ -24,12 +24,12 @@ class Schema:
         """The schema ``name``, without outer spaces, stored under ``root``. It is created if missing."""
         name = name.strip()
         location = f"{root}/{name}"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(name)} LOCATION :location", {"location": location})
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION :location", {"location": location})
         return cls(spark, name, location)
 
     def qualified(self, name: str) -> str:
         """The full name of one of the schema's tables or views."""
-        return f"{_quoted(self.name)}.{_quoted(name)}"
+        return f"{quoted(self.name)}.{quoted(name)}"
 
     def folder(self, name: str) -> str:
         """Where one of the schema's tables is stored."""
@@ -51,7 +51,3 @@ class Schema:
         """Publish ``rows`` as a Parquet table, and return it as stored."""
         rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=self.folder(name))
         return self.spark.table(self.qualified(name))
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

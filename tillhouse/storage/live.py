@@ -66,7 +66,11 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """All rows, as of the last stored batch."""
-        return self.before(self._last_batch() + 1)
+        return self.after(self._last_batch())
+
+    def after(self, batch_id: int, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The rows as a stored batch has left them. See ``before``."""
+        return self.before(batch_id + 1, matching, where)
 
     def before(self, batch_id: int, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The rows as they were before a batch, which are the same when that batch is replayed.

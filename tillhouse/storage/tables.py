@@ -1,18 +1,37 @@
-"""Reading any stored table, and replacing a plain one."""
+"""Reading any stored table, and writing plain ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.storage.catalog import quoted
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.live import LiveTable
 
+NAME_PREFIX = "table:"
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a keyed table, of a live table, or of any other Parquet file or folder."""
-    table = KeyedTable.find(spark, path) or LiveTable.find(spark, path)
-    return table.read() if table else spark.read.parquet(path)
+
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of a keyed table, a live table or any other Parquet path, or of ``table:<name>``.
+
+    A name is anything that Spark SQL can select from, in any format: ``marts.mart_orders``, a JDBC table
+    of the catalog, or a format followed by a path in backticks.
+    """
+    if location.startswith(NAME_PREFIX):
+        return spark.table(relation_of(location))
+    table = KeyedTable.find(spark, location) or LiveTable.find(spark, location)
+    return table.read() if table else spark.read.parquet(location)
+
+
+def relation_of(location: str) -> str:
+    """The name by which SQL, and so a view, reads ``table:<name>`` or a Parquet path."""
+    return location.removeprefix(NAME_PREFIX) if location.startswith(NAME_PREFIX) else f"parquet.{quoted(location)}"
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a plain Parquet table whole, and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Append rows of a micro-batch to a Parquet table. They get a partition of their own, which a replay replaces."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

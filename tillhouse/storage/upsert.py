@@ -1,13 +1,23 @@
 """The general upsert into a stored table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.operators.merge import MERGE_ACTION, Expression, Match, is_ambiguous, merge_rows
+from tillhouse.operators.merge import (
+    AMBIGUOUS_MATCH,
+    MERGE_ACTION,
+    Expression,
+    Match,
+    find_conflicts,
+    is_ambiguous,
+    merge_rows,
+)
 from tillhouse.session import materialize
 from tillhouse.storage.keyed import KeyedTable
+from tillhouse.storage.tables import replace_table
 
 
 class AmbiguousUpsertError(ValueError):
@@ -42,3 +52,13 @@ def upsert(
         table = KeyedTable.open(spark, path, StructType([StructField(MERGE_ACTION, StringType())]), keys)
     table.replace_buckets(merge_rows(target, source, on, updates))
     return table.read()
+
+
+def upsert_unless_ambiguous(source: DataFrame, path: str, keys: Sequence[str], report: str) -> DataFrame:
+    """Store and return the conflicts between ``source`` and the table, and upsert it if no match is ambiguous."""
+    source = materialize(source)
+    target = KeyedTable.open(source.sparkSession, path, source.schema, keys).buckets_of(source)
+    conflicts = replace_table(find_conflicts(target, source, keys), report)
+    if conflicts.where(F.col("conflict") == AMBIGUOUS_MATCH).isEmpty():
+        upsert(source, path, keys)
+    return conflicts

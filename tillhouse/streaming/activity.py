@@ -14,6 +14,7 @@ from tillhouse.schemas import MESSAGE, WEB_EVENT, pick
 from tillhouse.session import concurrently
 from tillhouse.sources.messages import parse_messages
 from tillhouse.storage.live import LiveTable
+from tillhouse.storage.tables import append_batch
 from tillhouse.streaming import sinks
 from tillhouse.streaming.runtime import StreamRun
 
@@ -88,7 +89,7 @@ def route_late_events(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         late = batch.where(F.isnotnull("late")).select("late.*")
-        concurrently(spark, [partial(sinks.append_batch, late, batch_id, late_messages), partial(count, batch, batch_id)])
+        concurrently(spark, [partial(append_batch, late, batch_id, late_messages), partial(count, batch, batch_id)])
 
     return run.for_each_stored_batch(events, route)
 

@@ -66,7 +66,7 @@ def flag_outliers(
         arrived = history.put(batch_id, batch)
         changed, needed = _shifted_periods(arrived, [0, 1]), _shifted_periods(arrived, [-1, 0, 1])
         nearby = F.col("period").isin(*needed.agg(F.collect_set("period")).first())
-        scored = score_outliers(history.before(batch_id + 1, matching=needed, where=nearby), rule)
+        scored = score_outliers(history.after(batch_id, matching=needed, where=nearby), rule)
         raised = scored.where("is_alert").join(changed, changed.columns, "left_semi")
         outdated = alerts.before(batch_id, matching=changed, where=nearby)
         alerts.put(batch_id, raised.withColumn("severity", F.lit("CRITICAL")), retracted=outdated)

@@ -23,9 +23,6 @@ from tillhouse.storage.catalog import Schema
 from tillhouse.streaming import sinks
 from tillhouse.streaming.runtime import StreamRun
 
-# Compacted topics, on which a null payload deletes its key.
-DELETABLE_TOPICS = ("orders",)
-
 
 def archive_web_events(messages: DataFrame, archive: str, run: StreamRun) -> StreamingQuery:
     """Archive every message unchanged under the day of its event or, failing that, of its arrival."""
@@ -64,7 +61,7 @@ def split_dead_letters(
     """Append the readable messages of the named topics to ``passed``, and the rest to ``dead_letters``."""
 
     def route(messages: DataFrame) -> dict[str, DataFrame]:
-        readable, rejected = split_readable(messages, DELETABLE_TOPICS)
+        readable, rejected = split_readable(messages)
         return {passed: readable, dead_letters: rejected}
 
     return sinks.route_to_folders(parse_messages(union_labelled(topics, "topic"), StructType()), route, run)

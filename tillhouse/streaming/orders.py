@@ -54,13 +54,13 @@ def maintain_revenue(order_changes: DataFrame, payments: DataFrame, path: str, r
         (F.col("status") == "completed").alias("completed"),
     )
     orders = row_versions(order_changes, "order_id").select("order_id", order.alias("order"))
-    settled = payments.where((F.col("status") == "succeeded") & F.isnotnull("order_id"))
-    paid = run.first_arrivals(settled, ["payment_id", "order_id", "amount"], "created_at").select(
-        "order_id", money.exact("amount").alias("paid")
-    )
-    orders_with_payments = Details(
-        ["order_id"], lambda rows: rows.groupBy("order_id").agg(F.max("order").alias("order"), F.sum("paid").alias("paid"))
-    )
+    charge = ["payment_id", "order_id", "amount"]
+    settled = payments.where((F.col("status") == "succeeded") & F.isnotnull("order_id")).select(*charge, "created_at")
+    paid = run.first_arrivals(settled, charge, "created_at").select("order_id", money.exact("amount").alias("paid"))
+
+    def newest_with_payments(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id").agg(F.max("order").alias("order"), F.sum("paid").alias("paid"))
+
     per_day = Totals(
         groups={"revenue_date": F.col("order.day")},
         count="total_orders",
@@ -70,7 +70,8 @@ def maintain_revenue(order_changes: DataFrame, payments: DataFrame, path: str, r
         },
         counted=~F.col("order.deleted"),
     )
-    return maintain_rollup(orders.unionByName(paid, allowMissingColumns=True), orders_with_payments, per_day, path, run)
+    news = orders.unionByName(paid, allowMissingColumns=True)
+    return maintain_rollup(news, Details(["order_id"], newest_with_payments), per_day, path, run)
 
 
 def read_revenue(spark: SparkSession, path: str) -> DataFrame:

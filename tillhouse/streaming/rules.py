@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.alerts import alert_text
-from tillhouse.functions.strict_json import may_mention
+from tillhouse.functions.strict_json import may_mention, to_json_object
 from tillhouse.schemas import ORDER, WEB_EVENT, pick
 from tillhouse.sources.messages import has_key, parse_messages
 
@@ -30,12 +30,12 @@ def high_value_alerts(messages: DataFrame, *carried: str, threshold: float = HIG
     )
 
 
-def with_notification(alerts: DataFrame) -> DataFrame:
-    """Add ``notification``, the JSON body that tells a chat channel about a high-value alert."""
+def fraud_notifications(messages: DataFrame) -> DataFrame:
+    """Per high-value alert its offset, its amount and the ``notification``: a JSON body for a chat channel."""
     order_id, user_id = (F.coalesce(name, F.lit("unknown")) for name in ("order_id", "user_id"))
-    message = F.format_string("order %s, user %s", order_id, user_id)
-    text = alert_text(F.col("alert_type"), message, F.col("severity"))
-    return alerts.withColumn("notification", F.to_json(F.struct(text.alias("text"))))
+    text = alert_text(F.col("alert_type"), F.format_string("order %s, user %s", order_id, user_id), F.col("severity"))
+    notification = to_json_object(text.alias("text")).alias("notification")
+    return high_value_alerts(messages, "log_offset").select("log_offset", "total_amount", notification)
 
 
 def stock_deductions(messages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.times import from_millis
+from tillhouse.operators.dedup import thin_out_copies
 from tillhouse.session import runs_locally
 from tillhouse.storage import files
 
@@ -54,6 +55,7 @@ class StreamRun:
 
     def first_arrivals(self, rows: DataFrame, ids: list[str], millis_column: str) -> DataFrame:
         """A stream without the rows whose ``ids`` it has had before. The horizon follows ``millis_column``."""
+        rows = thin_out_copies(rows)
         if self.horizon is None:
             return rows.dropDuplicates(ids)
         # A device whose clock runs ahead must not push the watermark past everybody else's events.

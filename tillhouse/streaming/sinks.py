@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.strict_json import to_json_object
+from tillhouse.session import cached
 from tillhouse.sources.topics import kafka_address
 from tillhouse.storage.catalog import Schema
 from tillhouse.storage.live import LiveTable
+from tillhouse.storage.tables import append_batch
 from tillhouse.streaming.runtime import StreamRun
 
 CONSOLE = "console"
@@ -37,23 +39,15 @@ def append_to_table(rows: DataFrame, schema: Schema, name: str, run: StreamRun)
     return run.start(rows, lambda writer: writer.toTable(schema.qualified(name), "parquet", path=schema.folder(name)))
 
 
-def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
-    """Append rows of a micro-batch to a Parquet folder. They get a partition of their own, which a replay replaces."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
 def route_to_folders(
     rows: DataFrame, route: Callable[[DataFrame], Mapping[str, DataFrame]], run: StreamRun
 ) -> StreamingQuery:
     """Compute each micro-batch once and append its parts to the Parquet folders that ``route`` names."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             for path, part in route(batch).items():
                 append_batch(part, batch_id, path)
-        finally:
-            batch.unpersist()
 
     return run.for_each_batch(rows, write)
 
