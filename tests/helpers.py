@@ -1,8 +1,10 @@
 """Comparing results, and building small inputs."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -37,17 +39,16 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(rows: DataFrame) -> list[tuple]:
+def rows_of(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples, with timestamps in UTC."""
-    return [tuple(map(_comparable, row.values())) for row in rows.toArrow().to_pylist()]
+    if isinstance(rows, DataFrame):
+        rows = zip(*(column.to_pylist() for column in rows.toArrow()))
+    return [tuple(map(_comparable, row)) for row in rows]
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows equally often, in any order. Doubles may differ by rounding."""
-    left, right = (
-        sorted(rows_of(side) if isinstance(side, DataFrame) else [tuple(map(_comparable, row)) for row in side], key=_order)
-        for side in (actual, expected)
-    )
+    left, right = (sorted(rows_of(side), key=_order) for side in (actual, expected))
     for found, wanted in zip(left, right):
         assert len(found) == len(wanted) and all(map(_close, found, wanted)), f"{found} is not {wanted}"
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
@@ -76,6 +77,24 @@ def messages(spark: SparkSession, payloads: Iterable[dict | str | None], first_o
     return frame(spark, [(offset, instant(T0), None, text) for offset, text in enumerate(texts, first_offset)], MESSAGE)
 
 
+def forget_last_commit(checkpoint: str | Path) -> None:
+    """Leave a stream's checkpoint as a crash would just after the last batch wrote its output."""
+    commits = Path(checkpoint) / "commits"
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
 def _comparable(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

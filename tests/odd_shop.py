@@ -52,7 +52,8 @@ FEBRUARY = T0 + 22 * DAY
 ANCHORS = [T0 - 2 * DAY, T0, FEBRUARY - 7 * DAY, FEBRUARY - DAY, FEBRUARY, FEBRUARY + 7 * DAY, FEBRUARY + 14 * DAY]
 STEPS = [-1, 0, 0, 1, 10 * MINUTE, 15 * MINUTE, 30 * MINUTE, HOUR, HOUR + 1, 2 * HOUR, 27 * HOUR]
 
-USERS = ["ann", "ann", "ann", " ann", "Ann", "bo\t", "", "\xe9", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "😀", None]
+LOOKALIKES = ["\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"]
+USERS = ["ann", "ann", "ann", " ann", "Ann", "bo\t", "", *LOOKALIKES, "\N{FULLWIDTH TILDE}", "😀", None]
 PRODUCTS = [*"aaabcdefg", "A", "", " a", "\N{FULLWIDTH TILDE}", "😀", None]
 ORDERS = [*(f"o{number}" for number in range(40)), " o1", "o2 ", "O3", "o4\t", "", "  ", None]
 AMOUNTS = [None, -0.01, 0.0, 10.1, 10.1, 19.99, 500.0, 500.01, 1200.0, 1200.01, 100000.0, 100000.01]

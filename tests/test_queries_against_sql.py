@@ -3,19 +3,8 @@
 import pytest
 
 from tests.helpers import assert_matches_sql, connect
-from tillhouse.queries import (
-    analytics,
-    ingestion,
-    lake,
-    names_with_sql,
-    plain_sql,
-    quality,
-    recommendations,
-    streams,
-    warehouse,
-)
-
-MODULES = (analytics, ingestion, lake, quality, recommendations, streams, warehouse)
+from tillhouse.queries import names_with_sql, plain_sql
+from tillhouse.queries.catalogue import all_queries
 
 # Times of the run and free text, which SQL cannot foresee.
 UNFORESEEABLE = ("features_updated_at", "rejected_at", "error_message")
@@ -23,8 +12,7 @@ UNFORESEEABLE = ("features_updated_at", "rejected_at", "error_message")
 
 @pytest.mark.parametrize("name", names_with_sql())
 def test_query_equals_its_sql(spark, data_dir, name):
-    (query,) = [getattr(module, name) for module in MODULES if hasattr(module, name)]
-    result = query(spark, data_dir)
+    result = all_queries()[name](spark, data_dir)
 
     assert_matches_sql(result.drop(*UNFORESEEABLE), connect(data_dir), plain_sql(name))
     for column in set(UNFORESEEABLE) & set(result.columns):
