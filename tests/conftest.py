@@ -9,7 +9,11 @@ from tillhouse.session import build_session
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
-    "spark.driver.memory": "4g",
+    "spark.driver.memory": "3g",
+    # Thousands of tiny jobs finish sooner with only the quick compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
     # Far from UTC and off the full hour, so that any day or hour taken in local time fails a test.

@@ -1,12 +1,13 @@
-"""Make a larger copy of the shop's tables in which single keys hold a third of the rows.
+"""Copies of the shop's tables in which one made-up user, session, product or order holds a third of the rows.
 
-Usage: skewed_tables.py SOURCE_DIR TARGET_DIR COPIES. Time it with BENCH_SF_DIR=TARGET_DIR bench.py.
+For a load test: ``python -m tests.skewed_shop SOURCE_DIR TARGET_DIR COPIES``.
 """
 
 import sys
 
 import duckdb
 
+# Keeps the numeric ids of the copies apart.
 STEP = 10**12
 
 
@@ -70,7 +71,7 @@ CHANGED_COLUMNS = {
 }
 
 
-def main(source: str, target: str, copies: str) -> None:
+def write_skewed_shop(source: str, target: str, copies: int = 1) -> str:
     options = "(FORMAT parquet, ROW_GROUP_SIZE 65536)"
     duckdb.sql(f"COPY (FROM '{source}/product_stock.parquet') TO '{target}/product_stock.parquet' {options}")
     for table, columns in CHANGED_COLUMNS.items():
@@ -78,10 +79,11 @@ def main(source: str, target: str, copies: str) -> None:
         rows = " UNION ALL ".join(
             f"SELECT * EXCLUDE (copy) REPLACE ({changed}) "
             f"FROM (SELECT *, {copy} AS copy FROM '{source}/{table}.parquet')"
-            for copy in range(int(copies))
+            for copy in range(copies)
         )
         duckdb.sql(f"COPY ({rows}) TO '{target}/{table}.parquet' {options}")
+    return target
 
 
 if __name__ == "__main__":
-    main(*sys.argv[1:])
+    write_skewed_shop(sys.argv[1], sys.argv[2], int(sys.argv[3]))

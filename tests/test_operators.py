@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import HOUR, MINUTE, T0, assert_rows, frame
 from tillhouse.functions import moments
+from tillhouse.operators import joins
 from tillhouse.operators.compare import count_differences
 from tillhouse.operators.dedup import greatest_per_key, thin_out_copies
 from tillhouse.operators.joins import null_safe_join, salted_join
@@ -43,10 +44,11 @@ def test_thinning_keeps_every_distinct_row(spark):
 
 @pytest.mark.parametrize("crowded", ["left", "right"])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_the_plain_join(spark, pick, how, crowded):
+def test_salted_join_equals_the_plain_join(spark, pick, monkeypatch, how, crowded):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 4)
     left = frame(spark, [(pick([*KEYS, "only left"]), pick(range(4))) for _ in range(80)], "key string, x int")
     right = frame(spark, [(pick([*KEYS, "only right"]), pick(range(4))) for _ in range(60)], "key string, y int")
-    assert_rows(salted_join(left, right, ["key"], how, crowded, rows_per_slice=4), left.join(right, "key", how))
+    assert_rows(salted_join(left, right, ["key"], how, crowded), left.join(right, "key", how))
 
 
 def test_null_safe_join_matches_null_with_null(spark):

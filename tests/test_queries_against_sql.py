@@ -1,19 +1,58 @@
-"""Every query whose result plain SQL can state gives that result, on the sample tables and on odd ones."""
+"""Every query whose result plain SQL can state gives that result: on sample, odd and skewed tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.helpers import assert_matches_sql, connect
-from tillhouse.queries import names_with_sql, plain_sql
+from tests.skewed_shop import write_skewed_shop
+from tillhouse.operators import joins
+from tillhouse.queries import names_with_sql, plain_sql, warehouse
 from tillhouse.queries.catalogue import all_queries
 
 # Times of the run and free text, which SQL cannot foresee.
 UNFORESEEABLE = ("features_updated_at", "rejected_at", "error_message")
 
+SPLITTING_HOT_KEYS = (
+    "conversion_funnel",
+    "mart_orders",
+    "mart_revenue",
+    "order_version_history",
+    "oversold_cart_adds",
+    "point_in_time_features",
+    "rolling_zscore",
+    "session_conversion_attribution",
+)
 
-@pytest.mark.parametrize("name", names_with_sql())
-def test_query_equals_its_sql(spark, data_dir, name):
-    result = all_queries()[name](spark, data_dir)
 
+def compare(spark, data_dir, name):
+    result = all_queries()[name](spark, data_dir)
     assert_matches_sql(result.drop(*UNFORESEEABLE), connect(data_dir), plain_sql(name))
     for column in set(UNFORESEEABLE) & set(result.columns):
         assert result.where(result[column].isNull()).isEmpty()
+
+
+@pytest.fixture(scope="class")
+def comparisons(spark, data_dir, request):
+    """The selected comparisons, running side by side. Those that publish the same marts take turns."""
+    selected = sorted({item.callspec.params["name"] for item in request.session.items if item.cls is request.cls})
+    with ThreadPoolExecutor(4) as side_by_side, ThreadPoolExecutor(1) as in_turn:
+        pools = {name: in_turn if hasattr(warehouse, name) else side_by_side for name in selected}
+        yield {name: pool.submit(compare, spark.newSession(), data_dir, name) for name, pool in pools.items()}
+
+
+class TestEveryQuery:
+    @pytest.mark.parametrize("name", names_with_sql())
+    def test_equals_its_sql(self, comparisons, name):
+        comparisons[name].result()
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(sample_dir, tmp_path_factory):
+    return write_skewed_shop(sample_dir, str(tmp_path_factory.mktemp("skewed_shop")))
+
+
+@pytest.mark.parametrize("name", SPLITTING_HOT_KEYS)
+def test_splitting_hot_keys_changes_no_result(spark, skewed_dir, as_if_large, monkeypatch, name):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 120)
+    compare(spark, skewed_dir, name)

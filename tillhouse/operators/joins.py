@@ -6,9 +6,12 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
-
 ROWS_PER_SLICE = 50_000
+
+# Frequencies are estimated from this many keys per slice. They decide where rows meet, never which rows do.
+PROBES_PER_SLICE = 100
+
+# Bounds the broadcast list of crowded keys. Any further key has less than a ten-thousandth of the rows.
 MAX_CROWDED_KEYS = 10_000
 
 
@@ -25,17 +28,16 @@ def salted_join(
     keys: Sequence[str],
     how: Literal["inner", "left"] = "inner",
     crowded: Literal["left", "right"] = "left",
-    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """``left.join(right, keys, how)``, with the frequent keys of the ``crowded`` side spread over tasks.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, and never on
-    the right of a left join. This covers those cases, for one extra pass over the crowded side's keys.
+    the right of a left join. This covers those cases, for one extra scan of the crowded side's keys.
     The rows of a frequent key are dealt into slices, and its rows on the other side are copied to each.
     """
     dealt, copied = (left, right) if crowded == "left" else (right.dropna(subset=list(keys)), left)
-    slices = _slices_per_key(dealt, keys, rows_per_slice)
-    if slices.isEmpty():
+    slices = _slices_per_key(dealt, keys)
+    if slices is None:
         return left.join(right, list(keys), how)
 
     # The partition number separates exact copies, and unlike a random salt it is the same on a retry.
@@ -53,14 +55,16 @@ def salted_join(
     return joined.drop("_slice", "_slices", "_dealt")
 
 
-def _slices_per_key(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """The most frequent keys, few enough to broadcast, with the number of slices that each needs."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_slice)
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_CROWDED_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(4 * tasks)).alias("_slices"))
+def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that need more than one slice, with their number of ``_slices``; None if there is none."""
+    spark, probed = rows.sparkSession, min(1.0, PROBES_PER_SLICE / ROWS_PER_SLICE)
+    most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = (
+        rows.select(*keys)
+        .sample(probed, seed=0)
+        .groupBy(*keys)
+        .agg(F.least(F.ceil(F.count("*") / (probed * ROWS_PER_SLICE)), F.lit(most_slices)).alias("_slices"))
+        .where(F.col("_slices") > 1)
     )
+    crowded = slices.orderBy(F.desc("_slices")).limit(MAX_CROWDED_KEYS).toArrow()
+    return spark.createDataFrame(crowded, slices.schema) if len(crowded) else None

@@ -12,8 +12,11 @@ from tillhouse.storage.tables import replace_table
 
 DEFAULT_COUNT = 5
 
+# A task holds about this many product vectors, and users who together want this many products.
 PRODUCTS_PER_BLOCK = 200_000
 RESULTS_PER_BLOCK = 500_000
+
+# Blocks of users are made smaller, down to this size, while there are idle cores.
 MIN_RESULTS_PER_BLOCK = 10_000
 
 

@@ -19,6 +19,7 @@ RATING_SETTINGS = AlsSettings()
 # A confidence is some forty times the weight of a rating, so this model needs a stronger penalty.
 INTEREST_SETTINGS = AlsSettings(reg_param=1.0, implicit=True)
 
+# The ratings in one of MLlib's blocks. Blocks are made smaller, down to the minimum, while there are idle cores.
 RATINGS_PER_BLOCK = 2_000_000
 MIN_RATINGS_PER_BLOCK = 20_000
 

@@ -44,7 +44,11 @@ class Sweep:
 
 @dataclass(frozen=True)
 class _Side:
-    """The stored vectors of users or of products, and the totals over them that the next step needs."""
+    """The stored vectors of users or of products, and the totals over them that the next step needs.
+
+    ``gram`` is the upper triangle of the sum of their outer products, and ``gain`` is by how much they lower
+    the cost compared with zero vectors.
+    """
 
     kind: str
     vectors: DataFrame
@@ -122,12 +126,13 @@ def _refit(kind: str, pairs: DataFrame, fixed: _Side, settings: AlsSettings) ->
 
 def _store(kind: str, vectors: DataFrame, settings: AlsSettings) -> _Side:
     """Cut the lineage of one side's vectors, taking their totals in the same pass."""
-    totals = Observation()
+    seen = Observation()
     measures = F.count("*").alias("count"), F.expr(f"{_gram_sql(settings.rank)} AS gram"), F.sum("gain").alias("gain")
-    stored = materialize(vectors.observe(totals, *measures).drop("gain"))
-    if not totals.get.get("count"):
-        return _Side(kind, stored, 0, 0 * _identity(settings.rank), 0.0)
-    return _Side(kind, stored, totals.get["count"], np.array(totals.get["gram"]), totals.get["gain"])
+    stored = materialize(vectors.observe(seen, *measures).drop("gain"))
+    totals = seen.get
+    if not totals.get("count"):
+        return _Side(kind, stored, 0, np.zeros_like(_identity(settings.rank)), 0.0)
+    return _Side(kind, stored, totals["count"], np.array(totals["gram"]), totals["gain"])
 
 
 def _gram_sql(rank: int, weight: str = "1") -> str:

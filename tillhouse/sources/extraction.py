@@ -81,8 +81,10 @@ def sync_stream(
     writer = rows.withColumn("sync_no", F.lit(sync_no)).write.mode("overwrite").partitionBy("sync_no")
     writer.option("partitionOverwriteMode", "static" if full_refresh else "dynamic").parquet(target)
 
-    found = seen.get if seen.get.get("cursor") is not None else {"cursor": cursor, "row_count": 0}
-    files.write_json(spark, f"{log}/{sync_no}", {"sync_no": sync_no, **found, "at": datetime.now(UTC).isoformat()})
+    outcome = seen.get
+    if not outcome.get("row_count"):
+        outcome = {"cursor": cursor, "row_count": 0}
+    files.write_json(spark, f"{log}/{sync_no}", {"sync_no": sync_no, **outcome, "at": datetime.now(UTC).isoformat()})
     return reader.parquet(target)
 
 

@@ -2,7 +2,7 @@
 
 A micro-batch stores its new and its retracted rows in a folder of its own, and a reader takes the last word
 on each key. To keep the folders few, ten batches are merged into one folder, ten of those into one, and so
-on: 234 batches are read from 2 + 3 + 4 folders. Folder names come round again, so old ones do not pile up.
+on: 234 batches are read from 2 + 3 + 4 folders. Folder names are used again, so old ones do not pile up.
 
 A batch never writes to a folder that the batches before it are read from, and it counts only once its
 marker file is there. So a crash at any point leaves the table whole, and a replay changes nothing.

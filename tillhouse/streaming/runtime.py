@@ -1,5 +1,6 @@
 """How streams are started and where they keep their state."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -70,7 +73,7 @@ class StreamRun:
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         if files.is_on_local_disk(spark, self.checkpoint):
             settings |= LOCAL_DISK_SETTINGS
-        with _defaults(spark, settings):
+        with _STARTING, _defaults(spark, settings):
             return launch(rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger))
 
     def for_each_batch(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
