@@ -15,11 +15,12 @@ from tillhouse.functions import moments, strict_json
 from tillhouse.functions.alerts import alert_text
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.functions.times import from_iso, from_millis, utc_day, utc_hour
+from tillhouse.sources.inference import infer_fields
 from tillhouse.sources.messages import READABLE, has_key, parse_messages
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=5),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["a", "b", "_seal"]), inner),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["a", "b", "flaw"]), inner),
     max_leaves=5,
 )
 SPLINTERS = ["", "", "", *" \n,]}{\"'\\0-.e", "/**/", "{}", "\x01", ",{}]"]
@@ -42,13 +43,16 @@ def strict_verdicts(text):
 
 # Every attempt is a Spark job and a failure names its text, so failures are not shrunk.
 @settings(max_examples=25, deadline=None, derandomize=True, database=None, phases=[Phase.explicit, Phase.generate])
-@example(texts=['{"a": [\x01]}', '{"b": "\\q, "a": 1}', '{"a": {"x": 1, "x": 2}}', '{}],"parts":[{},{}', '""', "[{}]"])
+@example(texts=['{"a": [\x01]}', '{"b": "\\q, "a": 1}', '{"a": {"x": 1, "x": 2}}', '{}],"flaw":[{},{}', '""', "[{}]"])
 @given(texts=st.lists(nearly_json(), min_size=20, max_size=40))
 def test_strictness_agrees_with_another_parser(spark, texts):
     parsed = parse_messages(messages(spark, texts), StructType.fromDDL("a double, b string"))
     verdicts = parsed.select("payload", strict_json.is_json(F.col("payload")), READABLE)
     assert_rows(verdicts, [(text, *strict_verdicts(text)) for text in texts])
 
+    names = {(text, name) for text in texts if all(strict_verdicts(text)) for name in json.loads(text)}
+    assert_rows(infer_fields(messages(spark, texts), by=["payload"]).select("payload", "field_name"), names)
+
 
 def test_a_value_of_the_wrong_kind_is_null_and_spoils_no_other_field(spark):
     readings = {

@@ -23,7 +23,7 @@ from tillhouse.streaming import rules
 def test_message_rules_parse_once_in_the_jvm_and_do_not_shuffle(spark, odd_dir, rule, topic):
     plan = plan_of(rule(Shop(spark, odd_dir).table(topic)))
     assert "Exchange" not in plan and "Python" not in plan
-    assert plan.count("from_json(StructField(parts") == 1
+    assert plan.count("from_json(StructField(flaw") == 1
     assert "ReadSchema: struct<payload:string>" in plan
 
 

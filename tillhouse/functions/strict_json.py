@@ -1,22 +1,20 @@
 """Reading JSON strictly by RFC 8259, with Spark's own ``from_json``.
 
 Left to itself ``from_json`` accepts single quotes and NaN, and ignores whatever follows the first value.
-Options switch off the former. For the latter the text is parsed inside an array, next to a seal that it
-cannot contain, its own hash: the seal is found in its place only if the text was exactly one value.
+Options switch off the former. For the latter the text is parsed as the first element of an array whose
+second is a seal that no sender can know: the seal is found in its place only if the text was one value.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
-_SEAL = "_seal"
-
-
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def parse_object(text: Column, fields: StructType) -> Column:
@@ -24,17 +22,15 @@ def parse_object(text: Column, fields: StructType) -> Column:
 
     Of a repeated name the last value counts. A string field holds the JSON text of any other kind of value.
     """
-    seal = F.lit(f'{{"{_SEAL}":'), _seal(text), F.lit("}")
-    sealed = F.concat(F.lit('{"parts":['), *seal, F.lit(","), text, F.lit(","), *seal, F.lit("]}"))
-    part = StructType([*fields, StructField(_SEAL, StringType())])
-    schema = StructType().add("parts", ArrayType(part)).add("flaw", StringType())
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    element = StructType([*fields, StructField(_SEAL, BooleanType())])
+    schema = StructType().add("flaw", StringType()).add(_SEAL, ArrayType(element))
     parsed = F.from_json(sealed, schema, {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "flaw"})
 
     def unseal(outcome: Column) -> Column:
-        before, value, after = (F.get(outcome["parts"], position) for position in range(3))
-        intact = (before[_SEAL] == _seal(text)) & (after[_SEAL] == before[_SEAL])
+        value, seal = F.get(outcome[_SEAL], 0), F.get(outcome[_SEAL], 1)
         # Spark reads on past a value that it fails on, which may or may not be a fault of the syntax.
-        return F.when(intact & (outcome["flaw"].isNull() | is_json(text)), value)
+        return F.when(seal[_SEAL] & (outcome["flaw"].isNull() | is_json(text)), value)
 
     # A lambda names the outcome, so that using it several times does not parse several times.
     return F.transform(F.array(parsed), unseal)[0]
@@ -42,8 +38,8 @@ def parse_object(text: Column, fields: StructType) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value of any kind."""
-    sealed = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
-    return F.get(F.from_json(sealed, "array<string>", STRICT_OPTIONS), 1).eqNullSafe(_seal(text))
+    sealed = F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))
+    return F.get(F.from_json(sealed, "array<string>", STRICT_OPTIONS), 1).eqNullSafe(_SEAL)
 
 
 def may_mention(text: Column, word: str) -> Column:

@@ -1,61 +1,50 @@
 """Enforcing a topic's record schema on its messages. Nothing is coerced, and extra fields are fine."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from tillhouse.functions import strict_json
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
+
 from tillhouse.operators.frames import union_all
 from tillhouse.schemas import ORDER, WEB_EVENT
 from tillhouse.session import cached, concurrently
-from tillhouse.sources.messages import with_object
+from tillhouse.sources.messages import READABLE, parse_messages, with_object
 from tillhouse.storage.tables import replace_table
 
 TOPIC_SCHEMAS = {"orders": ORDER, "web_events": WEB_EVENT}
 
-_READERS = {
-    StringType(): strict_json.as_string,
-    BooleanType(): strict_json.as_boolean,
-    LongType(): strict_json.as_integer,
-    DoubleType(): strict_json.as_number,
-}
+# How a string field reads if its value is really an array, an object, a boolean or a number.
+LIKE_ANOTHER_KIND = r'\A(?:["\[{]|(?:true|false|-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)'
 
 
 def check_records(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed fields and, if the message does not conform, its ``problem`` and ``field_name``.
 
-    The problem is ``unreadable``, or ``missing`` or ``wrong_type`` for the first field that offends.
+    The problem is ``unreadable``, or ``missing`` or ``wrong_type`` for the first field that offends. Only
+    the few messages whose typed fields leave a doubt are parsed again, for the exact kind of each value.
     """
-    wire = StructType([StructField(name, VariantType()) for name in schema.names])
-    typed = {field.name: _READERS[field.dataType](F.col("_record")[field.name]) for field in schema}
+
+    def in_doubt(field: StructField) -> Column:
+        value = F.col(field.name)
+        return value.rlike(LIKE_ANOTHER_KIND) if field.dataType == StringType() else value.isNull()
 
     def offence(problem: str, field_name: str | None) -> Column:
         return F.struct(F.lit(problem).alias("problem"), F.lit(field_name).cast("string").alias("field_name"))
 
     def check(field: StructField) -> Column:
-        value = F.col("_record")[field.name]
-        missing = None if field.nullable else offence("missing", field.name)
-        return (
-            F.when(F.isnotnull(field.name), None)
-            .when(value.isNull() | F.is_variant_null(value), missing)
-            .otherwise(offence("wrong_type", field.name))
-        )
-
-    first_offence = F.coalesce(F.when(F.isnull("_record"), offence("unreadable", None)), *map(check, schema))
+        kind = F.schema_of_variant(F.col("_values")[field.name])
+        unfit = kind != "STRING" if field.dataType == StringType() else F.isnull(field.name)
+        wrong_type = F.when((kind != "VOID") & unfit, offence("wrong_type", field.name))
+        return wrong_type if field.nullable else wrong_type.when(F.isnull(field.name), offence("missing", field.name))
+
+    doubtful = F.when(reduce(Column.__or__, map(in_doubt, schema)), F.col("payload"))
+    parsed = parse_messages(messages, schema, numeric_text=False).withColumn("_doubtful", doubtful)
+    variants = StructType([StructField(name, VariantType()) for name in schema.names])
+    first_offence = F.coalesce(F.when(~F.col(READABLE), offence("unreadable", None)), *map(check, schema))
     return (
-        with_object(messages, wire, "_record")
-        .withColumns(typed)
+        with_object(parsed, variants, "_values", text="_doubtful")
         .withColumn("_offence", first_offence)
         .select(*messages.columns, *schema.names, "_offence.*")
     )

@@ -8,8 +8,14 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from tillhouse.sources.messages import READABLE, parse_messages
 
-# What an outline keeps: a whole name (group 1), the quotes of a string value (2, 3), the first of some digits (4).
-OUTLINE_PARTS = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")|([1-9])\d++'
+UNESCAPED = r'[^"\\\x00-\x1f]*+'
+ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+STRING_CONTENT = f"{UNESCAPED}(?:{ESCAPE}{UNESCAPED})*+"
+
+# What an outline keeps of a member: its name (group 1), and the quotes (2, 3) or the first digit (4) of its value.
+# Nothing that is wrong with a text is taken out, so its outline is valid JSON exactly if the text is.
+OUTLINE_PARTS = rf'("{STRING_CONTENT}"\s*+:?+\s*+)(?:("){STRING_CONTENT}(")|([1-9])\d++)?'
+
 COLUMN_NAME = r"\A[A-Za-z][A-Za-z0-9_]*\z"
 COLUMN_TYPES = {"long": LongType(), "double": DoubleType(), "boolean": BooleanType()}
 MAX_COLUMNS = 2_000
@@ -20,12 +26,14 @@ def infer_fields(messages: DataFrame, by: Sequence[str] = (), text: str = "paylo
 
     The type is long, double, boolean, array or struct if all non-null values agree on it, else string.
     """
-    objects = parse_messages(messages, StructType(), text=text).where(READABLE)
-    # With strings emptied and digits cut short, each value shows its kind, and most objects look the same.
-    outlines = objects.groupBy(*by, F.regexp_replace(text, OUTLINE_PARTS, "$1$2$3$4").alias("outline")).count()
+    # With strings emptied and digits cut short, each value shows its kind, and most messages look the same.
+    outlines = messages.groupBy(*by, F.regexp_replace(text, OUTLINE_PARTS, "$1$2$3$4").alias("outline")).count()
     values = (
-        outlines.select(*by, "count", F.from_json("outline", "map<string,string>").alias("fields"))
-        .select(*by, "count", F.reverse(F.map_keys("fields")).alias("last_to_first"), F.posexplode("fields"))
+        parse_messages(outlines, StructType(), text="outline")
+        .where(READABLE)
+        .select(*by, "count", F.from_json("outline", "map<string,string>").alias("fields"))
+        # From an inner explode Spark would infer a filter, and evaluate all of the above for it at the scan.
+        .select(*by, "count", F.reverse(F.map_keys("fields")).alias("last_to_first"), F.posexplode_outer("fields"))
         .where(F.col("pos") == F.size("last_to_first") - F.array_position("last_to_first", F.col("key")))
     )
     kinds = values.select(*by, "count", F.col("key").alias("field_name"), _kind(F.col("value")).alias("kind"))
