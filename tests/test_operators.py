@@ -16,7 +16,7 @@ from tillhouse.operators.dedup import greatest_per_key, thin_out_copies
 from tillhouse.operators.joins import null_safe_join, salted_join
 from tillhouse.operators.ordered import as_of_join, number_rows, running_totals, with_next_row
 from tillhouse.operators.sessions import merge_spans
-from tillhouse.operators.trailing import with_trailing_summary
+from tillhouse.operators.trailing import TrailingWindow
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -107,14 +107,14 @@ def test_trailing_summary_includes_both_ends_and_ties(spark, pick, minutes):
         return len(amounts), statistics.fmean(amounts), statistics.pstdev(amounts) or None
 
     table = frame(spark, rows, "key string, at bigint, amount double")
-    found = with_trailing_summary(table, ["key"], "at", "amount", timedelta(minutes=minutes), "recent")
+    found = TrailingWindow(["key"], "at", "amount", timedelta(minutes=minutes)).summarize(table, "recent")
     measures = found.select(*table.columns, "recent.n", "recent.mean", moments.deviation(F.col("recent")))
     assert_rows(measures, [(*row, *expected(*row)) for row in rows])
 
 
-def test_trailing_window_must_be_whole_minutes(spark):
+def test_trailing_window_must_be_whole_minutes():
     with pytest.raises(ValueError, match="whole minutes"):
-        with_trailing_summary(spark.range(1), ["id"], "id", "id", timedelta(seconds=90), "recent")
+        TrailingWindow(["key"], "at", "amount", timedelta(seconds=90))
 
 
 def test_spans_merge_up_to_and_including_the_gap(spark):

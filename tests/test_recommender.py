@@ -1,5 +1,7 @@
 """The parts of the recommender against dense algebra on small made-up models."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -36,9 +38,10 @@ def alphabetical(spark):
     return model_of(spark, {"ann": [1]}, {name: [0.6 - place / 10] for place, name in enumerate("abcdef")})
 
 
-def test_best_products_are_exact_across_blocks_and_ties_go_to_the_lowest_id(spark, monkeypatch):
-    monkeypatch.setattr(top_k, "PRODUCTS_PER_BLOCK", 15)
-    monkeypatch.setattr(top_k, "RESULTS_PER_BLOCK", 300)
+@pytest.mark.parametrize("shelf_size", [6, 15, 40])
+def test_best_products_are_exact_and_ties_go_to_the_lowest_id(spark, monkeypatch, shelf_size):
+    monkeypatch.setattr(top_k, "PRODUCTS_PER_SHELF", shelf_size)
+    monkeypatch.setattr(top_k, "RESULTS_PER_TASK", (300, 300))
     draw = np.random.default_rng(1)
     users = {f"u{number}": draw.integers(-1, 2, 3) for number in range(30)}
     products = {name: draw.integers(-2, 3, 3) for name in ["", "😀", "\N{FULLWIDTH TILDE}", *map(str, range(37))]}
@@ -52,6 +55,15 @@ def test_best_products_are_exact_across_blocks_and_ties_go_to_the_lowest_id(spar
     assert_rows(top_k.best_products(model_of(spark, users, products), counts), expected)
 
 
+def test_shelves_of_short_vectors_are_visited_only_by_those_they_can_help(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "PRODUCTS_PER_SHELF", 2)
+    model = model_of(spark, {"fan": [1], "critic": [-1]}, {str(length): [length] for length in range(1, 7)})
+    with mock.patch.object(top_k, "_best_per_shelf", wraps=top_k._best_per_shelf) as scoring:
+        assert_rows(top_k.best_products(model, 1), [("fan", 1, "6", 6.0), ("critic", 1, "1", -1.0)])
+    later_visits, _ = scoring.call_args.args
+    assert_rows(later_visits.select("user_id", "shelf"), [("critic", 1), ("critic", 2)])
+
+
 @pytest.mark.parametrize("broadcast_limit", [weighted.MAX_BROADCAST_NUMBERS, 0], ids=["broadcast", "shuffled"])
 def test_reported_loss_is_the_cost_over_all_combinations(spark, as_if_large, monkeypatch, broadcast_limit):
     monkeypatch.setattr(weighted, "MAX_BROADCAST_NUMBERS", broadcast_limit)

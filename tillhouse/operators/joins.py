@@ -6,6 +6,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 ROWS_PER_SLICE = 50_000
 
 # Frequencies are estimated from this many keys per slice. They decide where rows meet, never which rows do.
@@ -58,7 +60,7 @@ def salted_join(
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that need more than one slice, with their number of ``_slices``; None if there is none."""
     spark, probed = rows.sparkSession, min(1.0, PROBES_PER_SLICE / ROWS_PER_SLICE)
-    most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_slices = 4 * shuffle_partitions(spark)
     slices = (
         rows.select(*keys)
         .sample(probed, seed=0)

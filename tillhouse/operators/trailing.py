@@ -11,6 +11,7 @@ is then three parts, none of which needs more than one slot of detail:
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,44 +23,70 @@ from tillhouse.functions.times import HOUR_MS, duration_ms
 from tillhouse.operators.joins import salted_join
 from tillhouse.session import materialize
 
+SLOT = "slot"
 
-def with_trailing_summary(
-    rows: DataFrame, keys: Sequence[str], time: str, amount: str, window: timedelta, name: str
-) -> DataFrame:
-    """Add ``name``, the ``moments`` summary of the key's amounts in the ``window`` up to each row.
 
-    ``time`` holds epoch milliseconds. The window includes both ends, so also the row itself and its ties.
+@dataclass(frozen=True)
+class TrailingWindow:
+    """Each key's ``amount`` over the ``length`` up to a row's ``time``, which is in epoch milliseconds.
+
+    The window includes both ends, so also the row itself and its ties.
     """
-    if window <= timedelta(0) or window % timedelta(minutes=1):
-        raise ValueError(f"The window must be a positive number of whole minutes, not {window}.")
-    window_ms = duration_ms(window)
-    slot_ms = math.gcd(window_ms, HOUR_MS)
-    slot = F.floor(F.col(time) / slot_ms)
-
-    rows = materialize(rows)
-    instants = rows.groupBy(*keys, time).agg(moments.summarize(amount).alias("_amounts"))
-    # Each instant appears twice: when it enters the window, and at the last moment that it is inside.
-    timeline = (
-        instants.withColumn("_enters", F.explode(F.array(F.lit(True), F.lit(False))))
-        .withColumn(time, F.when(F.col("_enters"), F.col(time)).otherwise(F.col(time) + window_ms))
-        .withColumn("_slot", slot)
-    )
-    in_slot = Window.partitionBy(*keys, "_slot")
-    timeline = _accumulate(timeline, F.col("_enters"), in_slot.orderBy(time), "_newest")
-    timeline = _accumulate(timeline, ~F.col("_enters"), in_slot.orderBy(F.desc(time)), "_oldest")
-    windows = timeline.where("_enters")
-    parts = ["_newest", "_oldest"]
-
-    slots_between = window_ms // slot_ms - 1
-    if slots_between:
-        between = Window.partitionBy(*keys).orderBy("_slot").rangeBetween(-slots_between, -1)
-        slots = rows.groupBy(*keys, slot.alias("_slot")).agg(moments.summarize(amount).alias("_between"))
-        slots = slots.withColumn("_between", moments.pool(F.collect_list("_between").over(between)))
-        windows = windows.join(slots, [*keys, "_slot"])
-        parts.append("_between")
-
-    summaries = windows.select(*keys, time, moments.pool(F.array(*parts)).alias(name))
-    return salted_join(rows, summaries, [*keys, time], "left")
+
+    keys: Sequence[str]
+    time: str
+    amount: str
+    length: timedelta
+
+    def __post_init__(self) -> None:
+        if self.length <= timedelta(0) or self.length % timedelta(minutes=1):
+            raise ValueError(f"The window must be a positive number of whole minutes, not {self.length}.")
+
+    @property
+    def slot_count(self) -> int:
+        """The number of slots, of an hour at most, that make up the window."""
+        return duration_ms(self.length) // math.gcd(duration_ms(self.length), HOUR_MS)
+
+    @property
+    def slot(self) -> Column:
+        """The number of the slot that a row lies in."""
+        return F.floor(F.col(self.time) / (duration_ms(self.length) // self.slot_count)).alias(SLOT)
+
+    def summarize_slots(self, rows: DataFrame) -> DataFrame:
+        """The ``moments`` summary of each key and slot, as ``amounts``."""
+        return rows.groupBy(self.slot, *self.keys).agg(moments.summarize(self.amount).alias("amounts"))
+
+    def summarize(self, rows: DataFrame, name: str, slots: DataFrame | None = None) -> DataFrame:
+        """Add ``name``, the ``moments`` summary of each row's window.
+
+        With the ``slots`` of the whole history at hand, a row's result needs only two slots among ``rows``:
+        its own and the one a window earlier.
+        """
+        rows = materialize(rows)
+        windows, parts = self._edges(rows), ["_newest", "_oldest"]
+        if self.slot_count > 1:
+            between = Window.partitionBy(*self.keys).orderBy(SLOT).rangeBetween(1 - self.slot_count, -1)
+            slots = self.summarize_slots(rows) if slots is None else slots
+            slots = slots.withColumn("_between", moments.pool(F.collect_list("amounts").over(between)))
+            windows = windows.join(slots, [*self.keys, SLOT])
+            parts.append("_between")
+        summaries = windows.select(*self.keys, self.time, moments.pool(F.array(*parts)).alias(name))
+        return salted_join(rows, summaries, [*self.keys, self.time], "left").select(*rows.columns, name)
+
+    def _edges(self, rows: DataFrame) -> DataFrame:
+        """Per instant, the summaries of the ``_newest`` and the ``_oldest`` slot that its window cuts through."""
+        time, enters = F.col(self.time), F.col("_enters")
+        # Each instant appears twice: when it enters the window, and at the last moment that it is inside.
+        timeline = (
+            rows.groupBy(*self.keys, time)
+            .agg(moments.summarize(self.amount).alias("_amounts"))
+            .withColumn("_enters", F.explode(F.lit([True, False])))
+            .withColumn(self.time, F.when(enters, time).otherwise(time + duration_ms(self.length)))
+            .select("*", self.slot)
+        )
+        in_slot = Window.partitionBy(*self.keys, SLOT)
+        timeline = _accumulate(timeline, enters, in_slot.orderBy(time), "_newest")
+        return _accumulate(timeline, ~enters, in_slot.orderBy(time.desc()), "_oldest").where(enters)
 
 
 def _accumulate(timeline: DataFrame, chosen: Column, so_far: WindowSpec, name: str) -> DataFrame:

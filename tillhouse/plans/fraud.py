@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import moments
 from tillhouse.functions.times import from_millis
-from tillhouse.operators.trailing import with_trailing_summary
+from tillhouse.operators.trailing import TrailingWindow
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,19 @@ def transactions(order_changes: DataFrame) -> DataFrame:
     return inserts.select("order_id", "lsn", *(f"row_after.{name}" for name in fields)).dropna(subset=fields)
 
 
-def score_outliers(placed: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFrame:
-    """The z-score of each distinct transaction within its own trailing window; null if all amounts are equal."""
+def recent_amounts(length: timedelta) -> TrailingWindow:
+    """The window over a user's transactions that both rules look at."""
+    return TrailingWindow(["user_id"], "created_at", "total_amount", length)
+
+
+def score_outliers(placed: DataFrame, rule: OutlierRule = OutlierRule(), slots: DataFrame | None = None) -> DataFrame:
+    """The z-score of each distinct transaction within its own trailing window; null if all amounts are equal.
+
+    For ``slots``, which stand in for most of the history, see ``TrailingWindow.summarize``.
+    """
     z_score = F.try_divide(F.col("total_amount") - F.col("recent.mean"), moments.deviation(F.col("recent")))
     return (
-        _with_recent(placed, rule.window)
+        _with_recent(placed, rule.window, slots)
         .withColumns({"window_count": F.col("recent.n"), "z_score": z_score})
         # Rounding keeps a score of exactly the threshold from alerting through floating-point noise.
         .withColumn("is_alert", F.coalesce(F.round(F.abs("z_score"), 6) > rule.threshold, F.lit(False)))
@@ -58,6 +66,6 @@ def find_bursts(placed: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
     )
 
 
-def _with_recent(placed: DataFrame, window: timedelta) -> DataFrame:
-    scored = with_trailing_summary(placed.distinct(), ["user_id"], "created_at", "total_amount", window, "recent")
-    return scored.select(*placed.columns, "recent").withColumn("created_at", from_millis("created_at"))
+def _with_recent(placed: DataFrame, length: timedelta, slots: DataFrame | None = None) -> DataFrame:
+    summarized = recent_amounts(length).summarize(placed.distinct(), "recent", slots)
+    return summarized.withColumn("created_at", from_millis("created_at"))

@@ -1,58 +1,37 @@
 """Each user's best products, and the products that most users like."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordered import number_rows
 from tillhouse.recommend import kernels
 from tillhouse.recommend.model import FactorModel
+from tillhouse.session import materialize, task_count
 from tillhouse.storage.tables import replace_table
 
 DEFAULT_COUNT = 5
 
-# A task holds about this many product vectors, and users who together want this many products.
-PRODUCTS_PER_BLOCK = 200_000
-RESULTS_PER_BLOCK = 500_000
+PRODUCTS_PER_SHELF = 20_000
 
-# Blocks of users are made smaller, down to this size, while there are idle cores.
-MIN_RESULTS_PER_BLOCK = 10_000
+# The fewest and the most products that the users of one task want together.
+RESULTS_PER_TASK = (10_000, 500_000)
 
 
 def best_products(model: FactorModel, wanted: DataFrame | int = DEFAULT_COUNT) -> DataFrame:
     """The exact best products per user: ``user_id``, ``item_rank``, ``product_id`` and ``score``.
 
     ``wanted`` is a number of products for all users, or rows of ``user_id`` and ``wanted`` for some.
-    Users and products are hashed into blocks of bounded size, and a task multiplies one block of each and
-    lets out only the winners. So pairs never become rows, and no side is broadcast or collected.
+    A task multiplies some users with one shelf of products and lets out only the winners, so pairs never
+    become rows and no side is broadcast or collected.
     """
     if isinstance(wanted, int):
         users = model.users.withColumn("wanted", F.lit(wanted))
     else:
         users = model.users.join(wanted, "user_id")
-    results = users.agg(F.sum("wanted")).first()[0] or 1
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    user_blocks = math.ceil(max(results / RESULTS_PER_BLOCK, min(cores, results / MIN_RESULTS_PER_BLOCK)))
-    product_blocks = max(1, math.ceil(model.products.count() / PRODUCTS_PER_BLOCK))
-
-    def one_of(blocks: int, column: str) -> Column:
-        return F.pmod(F.hash(column), F.lit(blocks))
-
-    def each_of(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def in_blocks(rows: DataFrame, user_block: Column, product_block: Column):
-        cut = rows.withColumn("user_block", user_block).withColumn("product_block", product_block)
-        return cut.repartition(user_blocks * product_blocks, "user_block", "product_block").groupBy(
-            "user_block", "product_block"
-        )
-
-    winners = (
-        in_blocks(users, one_of(user_blocks, "user_id"), each_of(product_blocks))
-        .cogroup(in_blocks(model.products, each_of(user_blocks), one_of(product_blocks, "product_id")))
-        .applyInArrow(kernels.best_in_block, "user_id string, wanted int, product_id string, score double")
-    )
+    if model.products.count() <= PRODUCTS_PER_SHELF:
+        winners = _best_per_shelf(*(side.withColumn("shelf", F.lit(0)) for side in (users, model.products)))
+    else:
+        winners = _search_shelves(users, model.products)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
         winners.withColumn("item_rank", F.row_number().over(best_first))
@@ -74,3 +53,55 @@ def popular_products(pairs: DataFrame) -> DataFrame:
     # Whole-number arithmetic rounds the exact ratio half up; a double could land just below the half.
     thousandths = F.expr(f"(2000 * user_count + {users}) div {2 * max(users, 1)}")
     return ranked.withColumns({"item_rank": F.col("item_rank").cast("int"), "confidence_score": thousandths / 1000})
+
+
+def _search_shelves(users: DataFrame, products: DataFrame) -> DataFrame:
+    """The winners of every shelf that may hold one of a user's best products.
+
+    No score exceeds the product of the two vectors' lengths (Teflioudi, Gemulla and Mykytiuk, 2015). So the
+    longest vectors go on the first shelf, and the last of a user's winners there rules out all shelves of
+    vectors too short to reach its score. Those are the many products that few users know.
+    """
+    ranked = number_rows(products.withColumn("length", _length("product_vector")), [], [F.desc("length")], "shelf")
+    shelves = materialize(ranked.withColumn("shelf", ((F.col("shelf") - 1) / PRODUCTS_PER_SHELF).cast("int")))
+    longest = _per_shelf(shelves, F.max("length"))
+    first = materialize(_best_per_shelf(users.withColumn("shelf", F.lit(0)), shelves))
+
+    full = F.count("*") == F.max("wanted")
+    bars = first.groupBy("user_id").agg(F.when(full, F.min("score")).otherwise(float("-inf")).alias("bar"))
+    # The margin keeps rounding from ruling out a product that ties with the bar.
+    reach = _length("user_vector") * (1 + 1e-9)
+    hopeful = F.filter(F.lit(longest), lambda length: length * F.col("reach") >= F.col("bar"))
+    visits = (
+        users.join(bars, "user_id")
+        .withColumn("reach", reach)
+        .select(*users.columns, F.posexplode(hopeful).alias("shelf", "length"))
+        .where(F.col("shelf") > 0)
+    )
+    return first.unionByName(_best_per_shelf(visits, shelves))
+
+
+def _best_per_shelf(visits: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The ``wanted`` best products of the ``shelf`` that each user visits. A busy shelf is copied to more tasks."""
+    demand = _per_shelf(visits, F.sum("wanted"))
+    lanes = [task_count(visits.sparkSession, results, *RESULTS_PER_TASK) for results in demand]
+    lane_count = F.get(F.lit(lanes), "shelf")
+
+    def in_lanes(rows: DataFrame, lane: Column) -> GroupedData:
+        return rows.withColumn("lane", lane).repartition(sum(lanes), "shelf", "lane").groupBy("shelf", "lane")
+
+    return (
+        in_lanes(visits, F.pmod(F.hash("user_id"), lane_count))
+        .cogroup(in_lanes(shelves, F.explode(F.sequence(F.lit(0), lane_count - 1))))
+        .applyInArrow(kernels.best_in_block, "user_id string, wanted int, product_id string, score double")
+    )
+
+
+def _per_shelf(rows: DataFrame, measure: Column) -> list:
+    """One number for each shelf up to the last that has rows; 0 for one that has none."""
+    measured = dict(rows.groupBy("shelf").agg(measure).collect())
+    return [measured.get(shelf, 0) for shelf in range(max(measured, default=0) + 1)]
+
+
+def _length(vector: str) -> Column:
+    return F.aggregate(vector, F.lit(0.0), F.hypot)

@@ -1,6 +1,5 @@
 """Fitting factor models with MLlib's alternating least squares."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -12,16 +11,15 @@ from tillhouse.recommend.indexing import build_index, extend_index, of_kind
 from tillhouse.recommend.interactions import ALPHA
 from tillhouse.recommend.model import VECTORS, AlsSettings, FactorModel
 from tillhouse.recommend.registry import ModelRegistry
-from tillhouse.session import materialize
+from tillhouse.session import materialize, task_count
 
 RATING_SETTINGS = AlsSettings()
 
 # A confidence is some forty times the weight of a rating, so this model needs a stronger penalty.
 INTEREST_SETTINGS = AlsSettings(reg_param=1.0, implicit=True)
 
-# The ratings in one of MLlib's blocks. Blocks are made smaller, down to the minimum, while there are idle cores.
-RATINGS_PER_BLOCK = 2_000_000
-MIN_RATINGS_PER_BLOCK = 20_000
+# The fewest and the most ratings in one of MLlib's blocks.
+RATINGS_PER_BLOCK = (20_000, 2_000_000)
 
 
 @dataclass(frozen=True)
@@ -48,7 +46,6 @@ class TrainingSet:
         spark = self.ratings.sparkSession
         if not self.size:
             return FactorModel(from_records(spark, [], VECTORS), settings)
-        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(self.size / MIN_RATINGS_PER_BLOCK))
         fitted = (
             ALS(
                 rank=settings.rank,
@@ -58,7 +55,7 @@ class TrainingSet:
                 alpha=ALPHA,
                 seed=settings.seed,
             )
-            .setNumBlocks(max(busy_cores, math.ceil(self.size / RATINGS_PER_BLOCK)))
+            .setNumBlocks(task_count(spark, self.size, *RATINGS_PER_BLOCK))
             .fit(self.ratings)
         )
         factors = union_labelled({"user": fitted.userFactors, "product": fitted.itemFactors}, "kind")

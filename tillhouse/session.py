@@ -1,5 +1,6 @@
 """The Spark session and the few services that jobs need from it."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -40,6 +41,16 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, size: int, fewest: int, most: int) -> int:
+    """Enough tasks that none gets over ``most`` of ``size`` rows, and up to one per core if each gets ``fewest``."""
+    return max(1, math.ceil(size / most), min(spark.sparkContext.defaultParallelism, math.ceil(size / fewest)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext

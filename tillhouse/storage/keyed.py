@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.operators.dedup import greatest_per_key
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage import files
 
 BUCKET = "key_bucket"
@@ -79,18 +80,15 @@ class KeyedTable:
     def keep_greatest(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Per key, keep the greatest by ``order`` of the stored row and ``rows``, whichever came first."""
         candidates = self.buckets_of(rows).unionByName(rows, allowMissingColumns=True)
-        self.replace_buckets(greatest_per_key(candidates, self.keys, order))
+        # The aggregate shuffles by the same hash as the buckets. If their numbers fit, no second shuffle is needed.
+        clustered = shuffle_partitions(self.spark) % self.buckets == 0
+        self.replace_buckets(greatest_per_key(candidates, self.keys, order), clustered)
 
-    def replace_buckets(self, rows: DataFrame) -> None:
+    def replace_buckets(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the whole content of each bucket that one of them falls into."""
-        (
-            rows.select(*map(self._typed, self.schema.names), self._bucket().alias(BUCKET))
-            .hint("rebalance", BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        stored = rows.select(*map(self._typed, self.schema.names), self._bucket().alias(BUCKET))
+        writer = (stored if clustered else stored.hint("rebalance", BUCKET)).write.partitionBy(BUCKET)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         if self.is_new():
             # Without a file, other Parquet readers could not tell the columns of the empty table.
             self.read().write.parquet(f"{self.path}/{BUCKET}=0")
@@ -103,7 +101,7 @@ class KeyedTable:
         return F.col(f"`{name}`").cast(self.schema[name].dataType.simpleString())
 
     def _bucket(self) -> Column:
-        hashed = F.xxhash64(*map(self._typed, self.keys)) if self.keys else F.lit(0)
+        hashed = F.hash(*map(self._typed, self.keys)) if self.keys else F.lit(0)
         return F.pmod(hashed, F.lit(self.buckets)).cast("int")
 
     def _save_layout(self) -> "KeyedTable":

@@ -2,21 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import duration_ms, from_millis
-from tillhouse.plans.fraud import BurstRule, OutlierRule, score_outliers, transactions
-from tillhouse.storage.live import LiveTable
+from tillhouse.operators.frames import scalar
+from tillhouse.operators.trailing import SLOT
+from tillhouse.plans.fraud import BurstRule, OutlierRule, recent_amounts, score_outliers, transactions
+from tillhouse.session import materialize
+from tillhouse.storage.live import SIGN, LiveTable
 from tillhouse.storage.tables import read_table
 from tillhouse.streaming import sinks
 from tillhouse.streaming.runtime import StreamRun
 
 OUTLIER_ALERT = (
     "order_id string, lsn bigint, user_id string, created_at timestamp, total_amount double, "
-    "window_count bigint, z_score double, severity string, period bigint"
+    f"window_count bigint, z_score double, severity string, {SLOT} bigint"
 )
 
 
@@ -54,21 +57,31 @@ def flag_outliers(
     A transaction is scored in the batch that brings it. A late one also changes the windows of those after
     it, which are scored again: an alert that no longer holds is retracted.
 
-    Transactions are kept in periods one window long. A batch reads only the periods next to its own and
-    only its own users, and scores them with the batch operator, so a busy user is spread over tasks.
+    Next to the transactions lies a summary per user and hour. So a batch that is on time reads two hours of
+    its users' transactions and not the whole window, and the batch operator spreads a busy user over tasks.
     """
-    period = F.floor(F.col("created_at") / duration_ms(rule.window))
-    placed, keys = transactions(order_changes).withColumn("period", period), ["period", "user_id", "order_id", "lsn"]
-    history = LiveTable.open(placed.sparkSession, run.folder("transactions"), placed.schema, keys)
-    alerts = LiveTable.open(placed.sparkSession, path, StructType.fromDDL(OUTLIER_ALERT), keys)
+    spark, window = order_changes.sparkSession, recent_amounts(rule.window)
+    placed, user_slot = transactions(order_changes).select("*", window.slot), [SLOT, "user_id"]
+    history = LiveTable.open(spark, run.folder("transactions"), placed.schema, [*user_slot, "order_id", "lsn"])
+    summaries = LiveTable.open(spark, run.folder("summaries"), window.summarize_slots(placed).schema, user_slot)
+    alerts = LiveTable.open(spark, path, StructType.fromDDL(OUTLIER_ALERT), history.keys)
+    slot, span = F.col(SLOT), window.slot_count
+    last_window = Window.partitionBy("user_id").orderBy(slot).rangeBetween(-span, 0)
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        arrived = history.put(batch_id, batch)
-        changed, needed = _shifted_periods(arrived, [0, 1]), _shifted_periods(arrived, [-1, 0, 1])
-        nearby = F.col("period").isin(*needed.agg(F.collect_set("period")).first())
-        scored = score_outliers(history.after(batch_id, matching=needed, where=nearby), rule)
-        raised = scored.where("is_alert").join(changed, changed.columns, "left_semi")
-        outdated = alerts.before(batch_id, matching=changed, where=nearby)
+        touched = history.put(batch_id, batch).select(*user_slot)
+        recent = slot >= scalar(touched, F.min(slot) - span)
+        refreshed = summaries.put(batch_id, window.summarize_slots(history.after(batch_id, touched, recent)))
+
+        slots = summaries.after(batch_id, refreshed.select("user_id"), recent)
+        slots = slots.join(refreshed.select(*user_slot, SIGN), user_slot, "left")
+        slots = materialize(slots.withColumn("changed", F.count(SIGN).over(last_window) > 0))
+        changed = slots.where("changed").select(*user_slot)
+        edges = changed.withColumn(SLOT, F.explode(F.array(slot, slot - span)))
+
+        scored = score_outliers(history.after(batch_id, edges, recent), rule, slots)
+        raised = scored.where("is_alert").join(changed, user_slot, "left_semi")
+        outdated = alerts.before(batch_id, changed, recent)
         alerts.put(batch_id, raised.withColumn("severity", F.lit("CRITICAL")), retracted=outdated)
 
     return run.for_each_batch(placed, rescore)
@@ -76,10 +89,4 @@ def flag_outliers(
 
 def read_outlier_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts that stand."""
-    return read_table(spark, path).drop("period")
-
-
-def _shifted_periods(placed: DataFrame, shifts: list[int]) -> DataFrame:
-    """Per user, the periods that lie one of the ``shifts`` away from a transaction."""
-    shifted = placed.withColumn("shift", F.explode(F.lit(shifts)))
-    return shifted.select((F.col("period") + F.col("shift")).alias("period"), "user_id").distinct()
+    return read_table(spark, path).drop(SLOT)

@@ -1,5 +1,7 @@
 """Live figures about orders: user features and daily revenue, following every change of an order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions import money
 from tillhouse.functions.times import from_millis, utc_day
 from tillhouse.operators.dedup import greatest_per_key
+from tillhouse.operators.frames import scalar
 from tillhouse.plans.change_capture import row_versions
 from tillhouse.storage.tables import read_table
 from tillhouse.streaming.rollups import Details, Totals, maintain_rollup
@@ -16,7 +19,7 @@ from tillhouse.streaming.runtime import StreamRun
 def maintain_user_features(order_changes: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep purchase features current from the stream of order changes. See ``read_user_features``."""
     versions = row_versions(order_changes, "order_id").select("order_id", "lsn", "deleted", "user_id", "total_amount")
-    newest_versions = Details(["order_id"], lambda rows: greatest_per_key(rows, ["order_id"], ["lsn"]))
+    newest_versions = _per_order(lambda rows: greatest_per_key(rows, ["order_id"], ["lsn"]))
     per_user = Totals(
         groups={"user_id": F.col("user_id")},
         count="total_purchases",
@@ -71,7 +74,7 @@ def maintain_revenue(order_changes: DataFrame, payments: DataFrame, path: str, r
         counted=~F.col("order.deleted"),
     )
     news = orders.unionByName(paid, allowMissingColumns=True)
-    return maintain_rollup(news, Details(["order_id"], newest_with_payments), per_day, path, run)
+    return maintain_rollup(news, _per_order(newest_with_payments), per_day, path, run)
 
 
 def read_revenue(spark: SparkSession, path: str) -> DataFrame:
@@ -79,3 +82,8 @@ def read_revenue(spark: SparkSession, path: str) -> DataFrame:
     amounts = [F.col(name).cast("double") for name in ("net_revenue", "gross_revenue")]
     days = read_table(spark, path).where(F.col("total_orders") > 0)
     return days.select("revenue_date", "total_orders", *amounts).fillna(0.0)
+
+
+def _per_order(combine: Callable[[DataFrame], DataFrame]) -> Details:
+    """One detail per order. Where ids rise with time, a batch does not read the orders before its oldest."""
+    return Details(["order_id"], combine, lambda batch: F.col("order_id") >= scalar(batch, F.min("order_id")))

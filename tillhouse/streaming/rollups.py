@@ -22,14 +22,14 @@ class Details:
     """How the rows of a stream become details, which have the same columns.
 
     ``combine`` reduces the stored details of some ``keys``, together with new rows, to their new details.
-    If a key can have several, the ``time`` column tells them apart, and ``within_reach`` may give a
-    condition on those that a batch can change, so that older ones are not read.
+    ``within_reach`` gives a condition that all details meet which a batch can change, so that most others
+    are not read. If a key can have several details, the ``time`` column tells them apart.
     """
 
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
+    within_reach: Callable[[DataFrame], Column]
     time: str | None = None
-    within_reach: Callable[[DataFrame], Column] | None = None
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,7 @@ def maintain_rollup(rows: DataFrame, details: Details, totals: Totals, path: str
     total_table = LiveTable.open(spark, path, shape, list(totals.groups))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        reach = details.within_reach(batch) if details.within_reach else None
-        before = detail_table.before(batch_id, matching=batch.select(*details.keys), where=reach)
+        before = detail_table.before(batch_id, matching=batch.select(*details.keys), where=details.within_reach(batch))
         changes = detail_table.put(batch_id, details.combine(before.unionByName(batch)), retracted=before)
         total_table.add(batch_id, totals.corrections(changes))
 

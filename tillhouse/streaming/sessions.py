@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import duration_ms, from_millis, utc_hour
+from tillhouse.operators.frames import scalar
 from tillhouse.operators.sessions import merge_spans
 from tillhouse.storage.tables import read_table
 from tillhouse.streaming.rollups import Details, Totals, maintain_rollup
@@ -30,10 +31,9 @@ def maintain_session_stats(
     )
 
     def not_long_over(batch: DataFrame) -> Column:
-        (earliest,) = batch.agg(F.min("start_ms") - duration_ms(gap)).first()
-        return F.col("end_ms") >= F.lit(earliest)
+        return F.col("end_ms") >= scalar(batch, F.min("start_ms") - duration_ms(gap))
 
-    sessions = Details(keys, lambda rows: merge_spans(rows, keys, gap), time="start_ms", within_reach=not_long_over)
+    sessions = Details(keys, lambda rows: merge_spans(rows, keys, gap), not_long_over, time="start_ms")
     per_hour_and_device = Totals(
         groups={"hour_start": utc_hour(from_millis("start_ms")), "device_type": F.col("device_type")},
         count="session_count",
