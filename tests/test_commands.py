@@ -4,10 +4,11 @@ import shlex
 
 import pytest
 
-from tests.helpers import assert_matches_sql, connect
+from tests.helpers import assert_matches_sql, assert_rows, connect
 from tillhouse import commands
 from tillhouse.queries import plain_sql
 from tillhouse.recommend.registry import ModelRegistry
+from tillhouse.storage import topic_policies
 from tillhouse.storage.tables import read_table
 
 
@@ -58,6 +59,7 @@ def test_lake_layers_run_one_by_one_or_together(spark, call, stored, assert_resu
         ("contract --domain orders --table IN/order_events", 1),
         ("freshness --domain finance --table IN/raw_payments --column created_at --as-of 2026-02-16", 0),
         ("freshness --domain finance --table IN/raw_payments --column created_at --as-of 2026-03-01", 1),
+        ("enforce-schema --topic orders --messages IN/order_log --records OUT/good --dead-letters OUT/bad", 1),
         ("screen --topic orders --messages IN/order_log --target OUT/good --dead-letters OUT/bad", 1),
     ],
     ids=lambda value: str(value).split()[0],
@@ -94,7 +96,45 @@ def test_named_query_is_printed(call, capsys, odd_dir):
     assert "recency_days" in capsys.readouterr().out
 
 
-def test_model_is_trained_and_then_served(spark, call, stored, tmp_path):
-    call("train-interest --events IN/raw_web_events --registry OUT/registry")
+def test_raw_files_are_loaded_flattened_and_merged(call, stored, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/1.json").write_text('{"event_id": "v1", "items": [{"quantity": 2}]}')
+    call("load-files --raw OUT/raw --schema 'event_id string' --target OUT/ids --checkpoint OUT/loads --load-no 1")
+    assert_rows(stored("ids"), [("v1", 1)])
+
+    call("order-items --documents OUT/raw --target OUT/items")
+    for _ in range(2):
+        call("merge --source OUT/items --target OUT/sums --keys event_id --updates 'quantity=t.quantity + s.quantity'")
+    assert_rows(stored("sums").select("event_id", "quantity"), [("v1", 4)])
+
+
+def test_topics_are_compacted_and_pruned(spark, call, stored, assert_result, tmp_path):
+    call("compact --topic IN/order_log --target OUT/compacted --keyless OUT/keyless")
+    assert_result(stored("compacted").select("msg_key", "log_offset", "received_at", "payload"), "compact_latest")
+    topic_policies.append_to_topic(stored("compacted"), f"{tmp_path}/topic")
+    call("prune --topic OUT/topic --retention-days 1 --as-of 2030-01-01")
+    assert topic_policies.read_stored_topic(spark, f"{tmp_path}/topic").isEmpty()
+
+
+@pytest.mark.parametrize("training", ["train-interest", "train-purchases --max-sweeps 2"])
+def test_model_is_trained_extended_and_served(spark, call, stored, odd_dir, tmp_path, training):
+    events = spark.read.parquet(f"{odd_dir}/raw_web_events.parquet")
+    events.where("user_id <> 'ann'").write.parquet(f"{tmp_path}/earlier")
+    call(f"{training} --events OUT/earlier --registry OUT/registry")
+    call("fold-in --events IN/raw_web_events --registry OUT/registry")
     call("precompute --registry OUT/registry --target OUT/best --count 2")
-    assert stored("best").count() == 2 * ModelRegistry(spark, f"{tmp_path}/registry").load().users.count()
+    assert stored("best").where("user_id = 'ann'").count() == 2
+
+    call("activate --registry OUT/registry --version 1")
+    outputs = "--responses OUT/responses --refused OUT/refused"
+    call(f"serve --requests IN/rec_requests --events OUT/earlier --registry OUT/registry {outputs}")
+    assert_rows(stored("responses").where("user_id = 'ann'").select("serving_mode").distinct(), [("fallback",)])
+
+
+def test_rating_model_is_trained_tuned_and_left_alone_without_drift(spark, call, tmp_path):
+    inputs = "--order-events IN/order_events --registry OUT/registry"
+    call(f"train-ratings {inputs}")
+    call(f"tune {inputs} --holdout-from 2026-02-01")
+    call("silver --bronze IN/raw_orders --silver OUT/silver --quarantine OUT/bad")
+    call(f"retrain {inputs} --silver OUT/silver --alerts OUT/alerts --watch-from 2030-01-01 --holdout-from 2026-02-01")
+    assert ModelRegistry(spark, f"{tmp_path}/registry").active_version() == 2

@@ -6,15 +6,17 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import T0, arrow_table, assert_rows, forget_last_commit, frame, instant, rows_of
+from tests.helpers import DAY, T0, arrow_table, assert_rows, forget_last_commit, frame, instant, rows_of
 from tillhouse.recommend import top_k, weighted
 from tillhouse.recommend.indexing import extend_index
 from tillhouse.recommend.interactions import interaction_pairs
 from tillhouse.recommend.live import maintain_live_lists, read_live_lists
 from tillhouse.recommend.model import VECTORS, AlsSettings, FactorModel
 from tillhouse.recommend.registry import ModelRegistry
+from tillhouse.recommend.retraining import retrain_on_drift
 from tillhouse.recommend.serving import serve
 from tillhouse.recommend.training import fit_on_interest
+from tillhouse.schemas import ORDER_EVENT
 from tillhouse.storage.tables import read_table
 from tillhouse.streaming.runtime import StreamRun, await_all
 
@@ -119,6 +121,24 @@ def test_registry_keeps_versions_and_rolls_back(spark, tmp_path, alphabetical):
     assert_rows(registry.runs().select("model_version", "is_active"), [(1, True), (2, False), (3, False)])
 
 
+@pytest.mark.parametrize(("earlier_guess", "active_version"), [(2.0, 1), (50.0, 2)])
+def test_drift_retrains_and_only_a_better_model_is_activated(spark, tmp_path, earlier_guess, active_version):
+    amounts = [(instant(T0), 9.0), (instant(T0), 11.0), (instant(T0 + DAY), 90.0)]
+    orders = frame(spark, amounts, "created_at timestamp, total_amount double")
+    purchases = [("ann", "lamp", 10), ("bo", "lamp", 10), ("bo", "rug", 10), ("ann", "rug", 20)]
+    events = [
+        (f"v{number}", "order.created", f"2026-01-{day}T00:00:00Z", user, None, None, [(product, 2, 1.0)], None)
+        for number, (user, product, day) in enumerate(purchases)
+    ]
+    registry, since = ModelRegistry(spark, f"{tmp_path}/registry"), instant(T0 + DAY)
+    registry.register(model_of(spark, {"ann": [1]}, {"rug": [earlier_guess]}), "trial", {})
+
+    days = retrain_on_drift(orders, frame(spark, events, ORDER_EVENT), registry, f"{tmp_path}/alerts", since, since)
+    assert_rows(days.select("drifted", "candidate_version", "holdout_count"), [(True, 2, 1)])
+    assert registry.active_version() == active_version
+    assert read_table(spark, f"{tmp_path}/alerts").count() == 1
+
+
 def test_session_and_model_take_turns_and_strangers_get_popular_products(spark, as_if_large, tmp_path, alphabetical):
     seen = [("ann", "s", "f", 1), ("ann", "s", "b", 2), ("ann", "s", "e", 3), ("ann", "s", "f", 4)]
     events = frame(spark, views(*seen, *(("bo", "t", name, 10 + at) for at, name in enumerate("acde"))), EVENT)

@@ -10,9 +10,10 @@ from tillhouse.plans.features import rebuild_features
 from tillhouse.plans.lake import LakePaths, ingest_bronze, refine_silver, run_lake
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.extraction import SourceStream, sync_streams
+from tillhouse.sources.order_events import event_items, read_event_documents
 from tillhouse.sources.raw_files import load_new_files
 from tillhouse.storage import topic_policies
-from tillhouse.storage.tables import read_table
+from tillhouse.storage.tables import read_table, replace_table
 from tillhouse.storage.upsert import upsert
 
 
@@ -32,6 +33,11 @@ def load_files(
     load_new_files(spark, raw, file_format, schema, target, checkpoint, load_no)
 
 
+def order_items(spark: SparkSession, documents: str, target: str) -> None:
+    """Flatten a folder of order events, written as JSON documents, to one row per item."""
+    replace_table(event_items(read_event_documents(spark, documents)), target)
+
+
 def bronze(spark: SparkSession, raw: str, bronze: str, quarantine: str, infer_schema: bool = False) -> None:
     """Upsert a folder of JSON order lines into the bronze table."""
     ingest_bronze(spark, raw, bronze, quarantine, infer_schema)

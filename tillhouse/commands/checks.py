@@ -49,7 +49,8 @@ def promote(spark: SparkSession, silver: str, target: str, verdicts: str) -> boo
 
 def enforce_schema(spark: SparkSession, topic: str, messages: str, records: str, dead_letters: str) -> bool:
     """Split the stored messages of the topic orders or web_events into typed records and dead letters."""
-    return enforce_schemas({topic: read_table(spark, messages)}, records, dead_letters).isEmpty()
+    rejected = enforce_schemas({topic: read_table(spark, messages)}, records, dead_letters)
+    return all_pass(rejected.groupBy("problem", "field_name").count().withColumn("passed", F.lit(False)))
 
 
 def screen(spark: SparkSession, topic: str, messages: str, target: str, dead_letters: str) -> bool:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tillhouse.recommend import evaluation, serving, training
+from tillhouse.recommend import evaluation, serving, training, weighted
 from tillhouse.recommend.interactions import hold_out, interaction_pairs, purchase_ratings
 from tillhouse.recommend.live import maintain_live_lists
 from tillhouse.recommend.registry import ModelRegistry
@@ -28,6 +28,21 @@ def train_interest(spark: SparkSession, events: str, registry: str) -> None:
     print("Registered version", training.train_on_interest(pairs, ModelRegistry(spark, registry)))
 
 
+def train_purchases(
+    spark: SparkSession, events: str, registry: str, max_sweeps: int = 15, tolerance: float = 0.01
+) -> None:
+    """Fit the confidence-weighted model of purchases until its cost stops falling, and activate it."""
+    pairs = interaction_pairs(read_table(spark, events))
+    print(*weighted.train_on_purchases(pairs, ModelRegistry(spark, registry), max_sweeps, tolerance), sep="\n")
+
+
+def fold_in(spark: SparkSession, events: str, registry: str) -> None:
+    """Activate a version of the ranking model that also knows the new users, without retraining it."""
+    versions = ModelRegistry(spark, registry)
+    extended = weighted.fold_in_users(versions.load(), interaction_pairs(read_table(spark, events)))
+    print("Registered version", versions.register(extended, "fold_in_users", {}))
+
+
 def tune(spark: SparkSession, order_events: str, registry: str, holdout_from: datetime) -> None:
     """Compare settings of the rating model on held-out purchases, and activate the best."""
     ratings = materialize(purchase_ratings(read_table(spark, order_events)))

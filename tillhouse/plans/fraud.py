@@ -1,5 +1,6 @@
 """Fraud signals over the history of transactions: outlying amounts and bursts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import moments
 from tillhouse.functions.times import from_millis
+from tillhouse.operators.ordered import as_of_join
 from tillhouse.operators.trailing import TrailingWindow
 
 
@@ -35,37 +37,53 @@ def transactions(order_changes: DataFrame) -> DataFrame:
     return inserts.select("order_id", "lsn", *(f"row_after.{name}" for name in fields)).dropna(subset=fields)
 
 
-def recent_amounts(length: timedelta) -> TrailingWindow:
-    """The window over a user's transactions that both rules look at."""
-    return TrailingWindow(["user_id"], "created_at", "total_amount", length)
+def recent_amounts(length: timedelta, keys: Sequence[str] = ("user_id",)) -> TrailingWindow:
+    """The window of transactions that the rules look at."""
+    return TrailingWindow(keys, "created_at", "total_amount", length)
 
 
 def score_outliers(placed: DataFrame, rule: OutlierRule = OutlierRule(), slots: DataFrame | None = None) -> DataFrame:
-    """The z-score of each distinct transaction within its own trailing window; null if all amounts are equal.
+    """The z-score of each distinct transaction within its user's trailing window; null if all amounts are equal.
 
     For ``slots``, which stand in for most of the history, see ``TrailingWindow.summarize``.
     """
-    z_score = F.try_divide(F.col("total_amount") - F.col("recent.mean"), moments.deviation(F.col("recent")))
-    return (
-        _with_recent(placed, rule.window, slots)
-        .withColumns({"window_count": F.col("recent.n"), "z_score": z_score})
-        # Rounding keeps a score of exactly the threshold from alerting through floating-point noise.
-        .withColumn("is_alert", F.coalesce(F.round(F.abs("z_score"), 6) > rule.threshold, F.lit(False)))
-        .drop("recent")
-    )
+    return _with_z_score(_with_recent(placed, recent_amounts(rule.window), slots), rule)
+
+
+def score_session_outliers(
+    placed: DataFrame, events: DataFrame, rule: OutlierRule = OutlierRule(), idle: timedelta = timedelta(minutes=30)
+) -> DataFrame:
+    """The z-score of each distinct transaction among those of the browsing session that it was made in.
+
+    That is the session of the user's last web event, unless that lies more than ``idle`` back. A transaction
+    outside any session gives no row.
+    """
+    sessions = events.select("user_id", F.col("timestamp_ms").alias("created_at"), "session_id")
+    matched = as_of_join(placed, sessions, ["user_id"], "created_at", idle, "active")
+    in_session = matched.where(F.isnotnull("active")).select(*placed.columns, "active.session_id")
+    return _with_z_score(_with_recent(in_session, recent_amounts(rule.window, ["user_id", "session_id"])), rule)
 
 
 def find_bursts(placed: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
     """The distinct large transactions that complete or continue a burst, with the burst's size and sum."""
     count = F.col("recent.n")
     return (
-        _with_recent(placed.where(F.col("total_amount") > rule.large_amount), rule.window)
+        _with_recent(placed.where(F.col("total_amount") > rule.large_amount), recent_amounts(rule.window))
         .where(count >= rule.min_count)
         .withColumns({"burst_count": count, "burst_amount": count * F.col("recent.mean")})
         .drop("recent")
     )
 
 
-def _with_recent(placed: DataFrame, length: timedelta, slots: DataFrame | None = None) -> DataFrame:
-    summarized = recent_amounts(length).summarize(placed.distinct(), "recent", slots)
-    return summarized.withColumn("created_at", from_millis("created_at"))
+def _with_recent(placed: DataFrame, window: TrailingWindow, slots: DataFrame | None = None) -> DataFrame:
+    return window.summarize(placed.distinct(), "recent", slots).withColumn("created_at", from_millis("created_at"))
+
+
+def _with_z_score(summarized: DataFrame, rule: OutlierRule) -> DataFrame:
+    z_score = F.try_divide(F.col("total_amount") - F.col("recent.mean"), moments.deviation(F.col("recent")))
+    return (
+        summarized.withColumns({"window_count": F.col("recent.n"), "z_score": z_score})
+        # Rounding keeps a score of exactly the threshold from alerting through floating-point noise.
+        .withColumn("is_alert", F.coalesce(F.round(F.abs("z_score"), 6) > rule.threshold, F.lit(False)))
+        .drop("recent")
+    )

@@ -45,6 +45,12 @@ def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.score_outliers(fraud.transactions(Shop(spark, data_dir).table("order_changes")))
 
 
+def session_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction made during a browsing session, scored against the others of that session."""
+    shop = Shop(spark, data_dir)
+    return fraud.score_session_outliers(fraud.transactions(shop.table("order_changes")), shop.table("raw_web_events"))
+
+
 def rapid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The large transactions that are at least the third of their user within an hour."""
     return fraud.find_bursts(fraud.transactions(Shop(spark, data_dir).table("order_changes")))

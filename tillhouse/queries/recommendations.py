@@ -1,6 +1,6 @@
 """Training, evaluating and serving the recommender."""
 
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,17 +105,15 @@ def als_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every interaction pair with its score by the confidence-weighted model of purchases."""
     shop = Shop(spark, data_dir)
     pairs, registry = _pairs(shop.table("raw_web_events")), _registry(shop)
-    model, sweeps = weighted.fit_weighted(pairs)
-    version = registry.register(model, "fit_weighted", {"loss": sweeps[-1].loss})
-    return registry.load(version).score(pairs.select("user_id", "product_id", "preference", "confidence"), "score")
+    weighted.train_on_purchases(pairs, registry)
+    return registry.load().score(pairs.select("user_id", "product_id", "preference", "confidence"), "score")
 
 
 def als_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of the confidence-weighted model after each sweep, until it falls by less than 1%."""
     shop = Shop(spark, data_dir)
-    settings = replace(weighted.WEIGHTED_SETTINGS, max_iter=15)
-    model, sweeps = weighted.fit_weighted(interaction_pairs(shop.table("raw_web_events")), settings, tolerance=0.01)
-    _registry(shop).register(model, "fit_weighted", {"loss": sweeps[-1].loss})
+    pairs = interaction_pairs(shop.table("raw_web_events"))
+    sweeps = weighted.train_on_purchases(pairs, _registry(shop), max_sweeps=15, tolerance=0.01)
     return replace_table(from_records(spark, list(map(asdict, sweeps)), weighted.SWEEP), shop.output("sweeps"))
 
 
@@ -123,8 +121,9 @@ def als_user_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's product vectors, and vectors for the users who are new since it was trained."""
     shop = Shop(spark, data_dir)
     model = _stored_interest_model(shop, _pairs(_earlier_events(shop)))
-    newcomers = weighted.fold_in_users(model, interaction_pairs(_later_events(shop)))
-    return model.vectors.where(F.col("kind") == "product").unionByName(newcomers).select("kind", "source_id", "factors")
+    extended = weighted.fold_in_users(model, interaction_pairs(_later_events(shop)))
+    earlier_users = model.vectors.where(F.col("kind") == "user")
+    return extended.vectors.join(earlier_users, ["kind", "source_id"], "left_anti").drop("id_index")
 
 
 def recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_labelled
 from tillhouse.recommend import kernels
 from tillhouse.recommend.model import AlsSettings, FactorModel
+from tillhouse.recommend.registry import ModelRegistry
 from tillhouse.session import materialize
 
-WEIGHTED_SETTINGS = AlsSettings(implicit=True)
 SWEEP = "sweep int, loss double, zero_loss double, converged boolean"
 
 # Vectors are broadcast while they hold fewer numbers than this (32 MB), and shuffled beyond it.
@@ -58,7 +58,7 @@ class _Side:
 
 
 def fit_weighted(
-    pairs: DataFrame, settings: AlsSettings = WEIGHTED_SETTINGS, tolerance: float | None = None
+    pairs: DataFrame, settings: AlsSettings, tolerance: float | None = None
 ) -> tuple[FactorModel, list[Sweep]]:
     """Fit pairs that have a ``preference`` and a ``confidence``. Returns the model and every sweep.
 
@@ -81,15 +81,25 @@ def fit_weighted(
     return FactorModel(_as_vectors(users, products), replace(settings, max_iter=len(sweeps))), sweeps
 
 
-def fold_in_users(model: FactorModel, pairs: DataFrame, reg_param: float = 0.01) -> DataFrame:
-    """Model vectors for the users of ``pairs`` whom ``model`` does not know. Its products stay as they are.
+def train_on_purchases(
+    pairs: DataFrame, registry: ModelRegistry, max_sweeps: int = 5, tolerance: float | None = None
+) -> list[Sweep]:
+    """Fit the model in which purchases are preferences, and register and activate it with its cost."""
+    model, sweeps = fit_weighted(pairs, AlsSettings(max_iter=max_sweeps, implicit=True), tolerance)
+    registry.register(model, "train_on_purchases", {"loss": sweeps[-1].loss, "zero_loss": sweeps[-1].zero_loss})
+    return sweeps
+
+
+def fold_in_users(model: FactorModel, pairs: DataFrame, reg_param: float = 0.01) -> FactorModel:
+    """``model`` with vectors for the users of ``pairs`` whom it does not know. Its own vectors stay as they are.
 
     As in the model that ranks products, every pair is liked. Pairs with unknown products are left out.
     """
     settings = replace(model.settings, reg_param=reg_param)
     newcomers = pairs.join(model.users, "user_id", "left_anti").withColumn("preference", F.lit(1))
     products = _store("product", model.products.toDF("source_id", "factors").withColumn("gain", F.lit(0.0)), settings)
-    return _as_vectors(_refit("user", newcomers, products, settings))
+    added = _as_vectors(_refit("user", newcomers, products, settings))
+    return replace(model, vectors=model.vectors.unionByName(added))
 
 
 def _start(pairs: DataFrame, settings: AlsSettings) -> _Side:

@@ -67,6 +67,8 @@ def flag_outliers(
     alerts = LiveTable.open(spark, path, StructType.fromDDL(OUTLIER_ALERT), history.keys)
     slot, span = F.col(SLOT), window.slot_count
     last_window = Window.partitionBy("user_id").orderBy(slot).rangeBetween(-span, 0)
+    # Among n amounts no z-score exceeds the root of n - 1, so most users need not be scored at all.
+    due = (F.count(SIGN).over(last_window) > 0) & (F.sum("amounts.n").over(last_window) - 1 >= rule.threshold**2)
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         touched = history.put(batch_id, batch).select(*user_slot)
@@ -74,9 +76,8 @@ def flag_outliers(
         refreshed = summaries.put(batch_id, window.summarize_slots(history.after(batch_id, touched, recent)))
 
         slots = summaries.after(batch_id, refreshed.select("user_id"), recent)
-        slots = slots.join(refreshed.select(*user_slot, SIGN), user_slot, "left")
-        slots = materialize(slots.withColumn("changed", F.count(SIGN).over(last_window) > 0))
-        changed = slots.where("changed").select(*user_slot)
+        slots = materialize(slots.join(refreshed.select(*user_slot, SIGN), user_slot, "left").withColumn("due", due))
+        changed = slots.where("due").select(*user_slot)
         edges = changed.withColumn(SLOT, F.explode(F.array(slot, slot - span)))
 
         scored = score_outliers(history.after(batch_id, edges, recent), rule, slots)
