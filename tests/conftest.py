@@ -12,9 +12,9 @@ TEST_SETTINGS = {
     "spark.driver.memory": "3g",
     # Thousands of tiny jobs finish sooner with only the quick compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets the many sessions and streams of a test run share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.log.level": "ERROR",
     # Far from UTC and off the full hour, so that any day or hour taken in local time fails a test.
     "spark.sql.session.timeZone": "Pacific/Chatham",

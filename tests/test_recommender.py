@@ -163,8 +163,9 @@ def test_session_and_model_take_turns_and_strangers_get_popular_products(spark,
     assert_rows(read_table(spark, outputs[1]).select("request_id"), [(99,)])
 
 
-def test_live_list_follows_the_latest_session_across_stops_and_a_crash(spark, tmp_path, alphabetical):
-    inbox, run = tmp_path / "events", StreamRun(f"{tmp_path}/checkpoint")
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_live_list_follows_the_latest_session_across_stops_and_a_crash(spark, tmp_path, alphabetical, horizon):
+    inbox, run = tmp_path / "events", StreamRun(f"{tmp_path}/checkpoint", horizon=horizon)
     inbox.mkdir()
 
     def after(name, *seen):

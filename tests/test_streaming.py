@@ -109,6 +109,17 @@ def test_horizon_gives_up_only_on_events_beyond_it(spark, arrive, tmp_path, targ
     assert_rows(read_table(spark, target).select("id"), zip("abc"))
 
 
+def test_horizon_frees_the_state_of_old_windows_and_keeps_their_flags(spark, arrive, configure, tmp_path, target):
+    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
+    times = [T0, T0 + 1, T0 + 2, T0 + 9 * DAY]
+    changes = arrive(CHANGE, *((at, f"o{at}", "c", ("ann", at, 600.0)) for at in times))
+    query = fraud.flag_burst_windows(changes, target, StreamRun(f"{tmp_path}/checkpoint", horizon="1 day"))
+    await_all(query)
+
+    assert_rows(read_table(spark, target).select("large_count"), [(3,)] * 4)
+    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 4]
+
+
 def test_console_is_a_sink_and_the_session_keeps_its_settings(spark, arrive, run):
     query = sinks.publish_json(arrive("id string", ("a",)), sinks.CONSOLE, run)
     await_all(query)

@@ -1,5 +1,6 @@
 """What the warehouse publishes, beyond the rows of each model."""
 
+import os
 from datetime import date
 
 import pytest
@@ -27,6 +28,12 @@ def test_run_publishes_three_views_and_three_tables_and_can_be_repeated(spark, o
     assert published("team_marts") == dict.fromkeys(["mart_orders", "mart_revenue", "mart_campaigns"], "EXTERNAL")
 
 
+def test_relative_root_starts_at_the_working_folder(spark, tmp_path):
+    marts = Warehouse.open(spark, os.path.relpath(tmp_path), "near_staging", "near_marts").marts
+    marts.replace_table("numbers", spark.range(3))
+    assert spark.read.parquet(f"{tmp_path}/near_marts/numbers").count() == 3
+
+
 def test_revenue_comes_newest_first_with_the_undated_last(spark, odd_dir):
     *days, undated = [row.revenue_date for row in warehouse.mart_revenue(spark, odd_dir).collect()]
     assert days == sorted(days, reverse=True) and undated is None

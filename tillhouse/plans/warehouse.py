@@ -75,7 +75,7 @@ class Warehouse:
         return replace_table(_report(built), f"{self.root}/run_report")
 
     def _stage(self, name: str, model: Sequence[models.Staged], source: str) -> DataFrame:
-        relation = relation_of(source)
+        relation = relation_of(self.spark, source)
         return self.staging.replace_view(name, models.staging_sql(model, self.spark.table(relation).schema), relation)
 
 

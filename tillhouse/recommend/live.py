@@ -11,7 +11,7 @@ from tillhouse.recommend.model import FactorModel
 from tillhouse.recommend.top_k import DEFAULT_COUNT, best_products
 from tillhouse.storage.live import LiveTable
 from tillhouse.storage.tables import read_table, replace_table
-from tillhouse.streaming.runtime import StreamRun
+from tillhouse.streaming.runtime import EVENT_TIME, StreamRun
 
 # What interest in the live session adds to the model's score. Each further event adds less.
 SESSION_WEIGHT = 0.5
@@ -34,11 +34,11 @@ def maintain_live_lists(
     shown = interest_events(events).select("event_id", *session, "product_id", "timestamp_ms")
     interest = (
         run.first_arrivals(shown, ["event_id"], "timestamp_ms")
-        .groupBy(*session, "product_id")
+        .groupBy(*session, "product_id", F.window(EVENT_TIME, "1 day"))
         .agg(F.count("*").alias("session_events"), F.max(F.struct("timestamp_ms", "event_id")).alias("last_event"))
     )
     favourites = replace_table(best_products(model, count).drop("item_rank"), run.folder("favourites"))
-    sessions = LiveTable.open(spark, run.folder("sessions"), interest.schema, [*session, "product_id"])
+    sessions = LiveTable.open(spark, run.folder("sessions"), interest.schema, [*session, "product_id", "window"])
     lists = LiveTable.open(spark, path, StructType.fromDDL(LIVE_LIST), ["user_id"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +66,7 @@ def _best_items(candidates: DataFrame, count: int) -> DataFrame:
     item = F.struct("item_rank", "product_id", "session_events", "batch_score", "score")
     return (
         candidates.groupBy("user_id", "product_id")
-        .agg(F.max("session_events").alias("session_events"), F.max("score").alias("batch_score"))
+        .agg(F.sum("session_events").alias("session_events"), F.max("score").alias("batch_score"))
         .withColumn("score", F.col("batch_score") + SESSION_WEIGHT * F.log1p("session_events"))
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= count)

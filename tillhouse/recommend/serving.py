@@ -93,7 +93,7 @@ def _follow_sessions(requests: DataFrame, events: DataFrame) -> tuple[DataFrame,
         interest_events(events)
         .groupBy(*_SESSION, "product_id")
         .agg(F.min(from_millis("timestamp_ms")).alias("time"), F.lit(1).alias("discovered"))
-        .join(requests, _SESSION, "left_semi")
+        .join(requests.select(*_SESSION).distinct(), _SESSION, "left_semi")
     )
     asks = requests.withColumnRenamed("requested_at", "time").withColumn("discovered", F.lit(0))
     in_order = ["time", F.asc_nulls_last("product_id"), "request_id"]

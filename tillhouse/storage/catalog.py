@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.storage import files
+
 
 def quoted(identifier: str) -> str:
     """Any text as one SQL identifier."""
@@ -23,7 +25,7 @@ class Schema:
     def open(cls, spark: SparkSession, name: str, root: str) -> "Schema":
         """The schema ``name``, without outer spaces, stored under ``root``. It is created if missing."""
         name = name.strip()
-        location = f"{root}/{name}"
+        location = files.full_name(spark, f"{root}/{name}")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION :location", {"location": location})
         return cls(spark, name, location)
 

@@ -1,4 +1,4 @@
-"""Small questions to, and small text files on, whichever file system Spark reads a path from."""
+"""Listings and small text files, on whichever file system Spark reads a path from."""
 
 import json
 
@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that it means the same wherever it is used."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -74,4 +80,4 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    return full_name(spark, path)

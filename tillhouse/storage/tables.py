@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.storage import files
 from tillhouse.storage.catalog import quoted
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.live import LiveTable
@@ -16,14 +17,16 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     of the catalog, or a format followed by a path in backticks.
     """
     if location.startswith(NAME_PREFIX):
-        return spark.table(relation_of(location))
+        return spark.table(relation_of(spark, location))
     table = KeyedTable.find(spark, location) or LiveTable.find(spark, location)
     return table.read() if table else spark.read.parquet(location)
 
 
-def relation_of(location: str) -> str:
+def relation_of(spark: SparkSession, location: str) -> str:
     """The name by which SQL, and so a view, reads ``table:<name>`` or a Parquet path."""
-    return location.removeprefix(NAME_PREFIX) if location.startswith(NAME_PREFIX) else f"parquet.{quoted(location)}"
+    if location.startswith(NAME_PREFIX):
+        return location.removeprefix(NAME_PREFIX)
+    return f"parquet.{quoted(files.full_name(spark, location))}"
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.functions.times import from_millis, utc_day, utc_hour
 from tillhouse.operators.frames import scalar
+from tillhouse.operators.joins import null_safe_join
 from tillhouse.schemas import MESSAGE, WEB_EVENT, pick
 from tillhouse.session import concurrently
 from tillhouse.sources.messages import parse_messages
@@ -97,6 +98,6 @@ def route_late_events(
 
 def _first_sightings(events: DataFrame, batch_id: int, sightings: LiveTable) -> DataFrame:
     """Store and return the sessions that are new to their hour and device. Streams have no distinct count."""
-    seen = events.select(*sightings.keys)
-    recent = F.col("hour_start") >= scalar(seen, F.min("hour_start"))
-    return sightings.put(batch_id, seen.subtract(sightings.before(batch_id, where=recent)))
+    known = sightings.before(batch_id, where=F.col("hour_start") >= scalar(events, F.min("hour_start")))
+    seen = events.select(*sightings.keys).distinct()
+    return sightings.put(batch_id, null_safe_join(seen, known, sightings.keys, "left_anti"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.times import duration_ms, from_millis
+from tillhouse.functions.times import duration_ms
 from tillhouse.operators.frames import scalar
 from tillhouse.operators.trailing import SLOT
 from tillhouse.plans.fraud import BurstRule, OutlierRule, recent_amounts, score_outliers, transactions
@@ -15,13 +15,15 @@ from tillhouse.session import materialize
 from tillhouse.storage.live import SIGN, LiveTable
 from tillhouse.storage.tables import read_table
 from tillhouse.streaming import sinks
-from tillhouse.streaming.runtime import StreamRun
+from tillhouse.streaming.runtime import EVENT_TIME, StreamRun
 
 OUTLIER_ALERT = (
     "order_id string, lsn bigint, user_id string, created_at timestamp, total_amount double, "
     f"window_count bigint, z_score double, severity string, {SLOT} bigint"
 )
 
+_USER_SLOT = [SLOT, "user_id"]
+
 
 def flag_burst_windows(
     order_changes: DataFrame,
@@ -35,8 +37,7 @@ def flag_burst_windows(
     large = transactions(order_changes).where(F.col("total_amount") > rule.large_amount)
     windows = (
         run.first_arrivals(large, ["order_id", "lsn"], "created_at")
-        .withColumn("created_at", from_millis("created_at"))
-        .groupBy("user_id", F.window("created_at", length, step))
+        .groupBy("user_id", F.window(EVENT_TIME, length, step))
         .agg(
             F.count("*").alias("large_count"),
             F.sum("total_amount").alias("large_amount"),
@@ -61,29 +62,24 @@ def flag_outliers(
     its users' transactions and not the whole window, and the batch operator spreads a busy user over tasks.
     """
     spark, window = order_changes.sparkSession, recent_amounts(rule.window)
-    placed, user_slot = transactions(order_changes).select("*", window.slot), [SLOT, "user_id"]
-    history = LiveTable.open(spark, run.folder("transactions"), placed.schema, [*user_slot, "order_id", "lsn"])
-    summaries = LiveTable.open(spark, run.folder("summaries"), window.summarize_slots(placed).schema, user_slot)
+    placed = transactions(order_changes).select("*", window.slot)
+    history = LiveTable.open(spark, run.folder("transactions"), placed.schema, [*_USER_SLOT, "order_id", "lsn"])
+    summaries = LiveTable.open(spark, run.folder("summaries"), window.summarize_slots(placed).schema, _USER_SLOT)
     alerts = LiveTable.open(spark, path, StructType.fromDDL(OUTLIER_ALERT), history.keys)
-    slot, span = F.col(SLOT), window.slot_count
-    last_window = Window.partitionBy("user_id").orderBy(slot).rangeBetween(-span, 0)
-    # Among n amounts no z-score exceeds the root of n - 1, so most users need not be scored at all.
-    due = (F.count(SIGN).over(last_window) > 0) & (F.sum("amounts.n").over(last_window) - 1 >= rule.threshold**2)
+    slot, slot_a_window_earlier = F.col(SLOT), F.col(SLOT) - window.slot_count
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        touched = history.put(batch_id, batch).select(*user_slot)
-        recent = slot >= scalar(touched, F.min(slot) - span)
+        touched = history.put(batch_id, batch).select(*_USER_SLOT)
+        recent = slot >= scalar(touched, F.min(slot_a_window_earlier))
         refreshed = summaries.put(batch_id, window.summarize_slots(history.after(batch_id, touched, recent)))
 
-        slots = summaries.after(batch_id, refreshed.select("user_id"), recent)
-        slots = materialize(slots.join(refreshed.select(*user_slot, SIGN), user_slot, "left").withColumn("due", due))
-        changed = slots.where("due").select(*user_slot)
-        edges = changed.withColumn(SLOT, F.explode(F.array(slot, slot - span)))
+        slots = _mark_due(summaries.after(batch_id, refreshed.select("user_id"), recent), refreshed, rule)
+        due = slots.where("due").select(*_USER_SLOT)
+        edges = due.withColumn(SLOT, F.explode(F.array(slot, slot_a_window_earlier)))
 
         scored = score_outliers(history.after(batch_id, edges, recent), rule, slots)
-        raised = scored.where("is_alert").join(changed, user_slot, "left_semi")
-        outdated = alerts.before(batch_id, changed, recent)
-        alerts.put(batch_id, raised.withColumn("severity", F.lit("CRITICAL")), retracted=outdated)
+        raised = scored.where("is_alert").join(due, _USER_SLOT, "left_semi").withColumn("severity", F.lit("CRITICAL"))
+        alerts.put(batch_id, raised, retracted=alerts.before(batch_id, due, recent))
 
     return run.for_each_batch(placed, rescore)
 
@@ -91,3 +87,13 @@ def flag_outliers(
 def read_outlier_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts that stand."""
     return read_table(spark, path).drop(SLOT)
+
+
+def _mark_due(slots: DataFrame, refreshed: DataFrame, rule: OutlierRule) -> DataFrame:
+    """Add ``due``: whether a slot's windows reach a ``refreshed`` slot and are full enough for an alert.
+
+    Among n amounts no z-score exceeds the root of n - 1, so most users need not be scored at all.
+    """
+    reach = Window.partitionBy("user_id").orderBy(SLOT).rangeBetween(-recent_amounts(rule.window).slot_count, 0)
+    due = (F.count(SIGN).over(reach) > 0) & (F.sum("amounts.n").over(reach) - 1 >= rule.threshold**2)
+    return materialize(slots.join(refreshed.select(*_USER_SLOT, SIGN), _USER_SLOT, "left").withColumn("due", due))

@@ -17,6 +17,8 @@ from tillhouse.storage import files
 BatchHandler = Callable[[DataFrame, int], object]
 """Takes a micro-batch and its id. It is called again for a batch that a crash cut short."""
 
+EVENT_TIME = "event_time"
+
 # State lives on disk, so it is not limited by the heap, and a batch uploads only what it changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,13 +59,16 @@ class StreamRun:
         return f"{self.checkpoint}/tables/{name}"
 
     def first_arrivals(self, rows: DataFrame, ids: list[str], millis_column: str) -> DataFrame:
-        """A stream without the rows whose ``ids`` it has had before. The horizon follows ``millis_column``."""
-        rows = thin_out_copies(rows)
+        """A stream without the rows whose ``ids`` it has had before, and with ``millis_column`` as ``EVENT_TIME``.
+
+        With a horizon that column carries the watermark, so windows over it give up their state in time too.
+        """
+        rows = thin_out_copies(rows).withColumn(EVENT_TIME, from_millis(millis_column))
         if self.horizon is None:
             return rows.dropDuplicates(ids)
         # A device whose clock runs ahead must not push the watermark past everybody else's events.
-        timed = rows.withColumn("_seen_at", F.least(from_millis(millis_column), F.current_timestamp()))
-        return timed.withWatermark("_seen_at", self.horizon).dropDuplicatesWithinWatermark(ids).drop("_seen_at")
+        timed = rows.withColumn(EVENT_TIME, F.least(EVENT_TIME, F.current_timestamp()))
+        return timed.withWatermark(EVENT_TIME, self.horizon).dropDuplicatesWithinWatermark(ids)
 
     def start(self, rows: DataFrame, launch: Callable[[DataStreamWriter], StreamingQuery]) -> StreamingQuery:
         """Start a query. ``launch`` gets a writer with checkpoint and trigger, and chooses the sink."""
