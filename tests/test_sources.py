@@ -15,6 +15,7 @@ from tillhouse.sources.raw_files import load_new_files
 from tillhouse.sources.topics import from_kafka, kafka_address, stream_table
 from tillhouse.storage import files
 from tillhouse.streaming.runtime import StreamRun
+from tillhouse.streaming.sinks import append_to_folder
 
 
 @pytest.fixture
@@ -98,6 +99,13 @@ def test_backfill_of_one_file_comes_in_several_batches(spark, tmp_path, row_coun
     assert seen == sizes
 
 
+def test_streamed_table_keeps_its_partition_columns(spark, tmp_path):
+    frame(spark, [(1, "a"), (2, "b")], "id int, part string").write.parquet(f"{tmp_path}/t.parquet", partitionBy="part")
+    rows, run = stream_table(spark, f"{tmp_path}/t.parquet"), StreamRun(f"{tmp_path}/run")
+    append_to_folder(rows, f"{tmp_path}/copy", run).awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/copy"), [(1, "a"), (2, "b")])
+
+
 def test_inference_tells_numbers_from_text_that_looks_like_them(spark):
     payloads = [
         '{"n10": 100, "x": 1, "mixed": 1, "text": "12", "void": null, "deep": {"n10": 0.5}}',

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,7 +107,7 @@ def test_tables_refuse_foreign_files_and_other_keys(spark, orders, path, kind):
 
 def test_live_table_stays_right_through_merges_reused_folders_and_replays(spark, orders, path, monkeypatch):
     monkeypatch.setattr(live, "MERGED_AT_ONCE", 2)
-    table, expected, draw = LiveTable.open(spark, path, StructType.fromDDL(ORDER), ["id"]), {}, random.Random(3)
+    table, expected, draw = LiveTable.open(spark, path, ORDER, ["id"]), {}, random.Random(3)
     assert_rows(table.read(), [])
     for batch_id in range(13):
         earlier = list(expected.values())
@@ -119,8 +120,17 @@ def test_live_table_stays_right_through_merges_reused_folders_and_replays(spark,
         assert_rows(read_table(spark, path), expected.values())
 
 
+def test_summed_table_counts_each_batch_once_through_merges_and_replays(spark, path, monkeypatch):
+    monkeypatch.setattr(live, "MERGED_AT_ONCE", 2)
+    schema = "day int, orders bigint, amount decimal(38,10)"
+    table = LiveTable.open(spark, path, schema, ["day"], summed=True)
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5):
+        table.put(batch_id, frame(spark, [(None, 1, Decimal("0.1")), (batch_id % 2, -batch_id, None)], schema))
+    assert_rows(read_table(spark, path), [(None, 6, Decimal("0.6")), (0, -6, None), (1, -9, None)])
+
+
 def test_live_table_refuses_the_batches_of_another_checkpoint(spark, orders, path):
-    table = LiveTable.open(spark, path, StructType.fromDDL(ORDER), ["id"])
+    table = LiveTable.open(spark, path, ORDER, ["id"])
     with pytest.raises(ValueError, match="expects batch 0"):
         table.put(5, orders())
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.recommend.interactions import interest_events
@@ -39,7 +38,7 @@ def maintain_live_lists(
     )
     favourites = replace_table(best_products(model, count).drop("item_rank"), run.folder("favourites"))
     sessions = LiveTable.open(spark, run.folder("sessions"), interest.schema, [*session, "product_id", "window"])
-    lists = LiveTable.open(spark, path, StructType.fromDDL(LIVE_LIST), ["user_id"])
+    lists = LiveTable.open(spark, path, LIVE_LIST, ["user_id"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         touched = sessions.put(batch_id, batch).select(*session, "last_event")

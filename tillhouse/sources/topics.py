@@ -1,7 +1,6 @@
 """Streams of messages and of table rows."""
 
 import math
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import MESSAGE
 from tillhouse.session import scratch_folder
+from tillhouse.storage import files
 
 KAFKA_PREFIX = "kafka://"
 BACKFILL_ROWS_PER_FILE = 50_000
@@ -61,4 +61,4 @@ def stream_table(spark: SparkSession, path: str, batches: int = 1) -> DataFrame:
             table = spark.read.schema(table.schema).parquet(path)
         reader = reader.option("maxFilesPerTrigger", math.ceil(len(table.inputFiles()) / batches))
     # A file stream refuses the name of a single file, but takes a pattern that matches it.
-    return reader.parquet(re.sub(r"\.parquet$", ".parque[t]", path))
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path)

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` belongs to the operating system's own file system."""
     file_system, _ = _locate(spark, path)

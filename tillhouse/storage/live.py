@@ -9,7 +9,7 @@ marker file is there. So a crash at any point leaves the table whole, and a repl
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +31,17 @@ _MARKER = "_stored_batch_"
 
 @dataclass(frozen=True)
 class LiveTable:
-    """One row per value of ``keys``: the greatest by ``order`` and, among equals, that of the latest batch."""
+    """One row per value of ``keys``: the greatest by ``order`` and, among equals, that of the latest batch.
+
+    In a ``summed`` table it is the sum of all the key's rows, so a batch adds to a total without reading it.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: list[str]
     order: list[str]
+    summed: bool
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> "LiveTable | None":
@@ -47,20 +51,26 @@ class LiveTable:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence[str] = ()
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        summed: bool = False,
     ) -> "LiveTable":
         """The table at ``path``, created empty if it is missing.
 
         Files are sorted by ``keys``. Put a time first, and a condition on that time skips most of the data.
         """
-        table = cls(spark, path, schema.toNullable(), list(keys), list(order))
-        stored = cls.find(spark, path)
+        schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        layout = {"keys": list(keys), "order": list(order), "summed": summed}
+        table, stored = cls(spark, path, schema, **layout), cls.find(spark, path)
         if stored is None:
             if files.any_match(spark, f"{path}/[^_.]*"):
                 raise ValueError(f"{path} holds files that do not belong to a live table.")
-            layout = {"schema": table.schema.jsonValue(), "keys": table.keys, "order": table.order}
-            files.write_json(spark, f"{path}/{_LAYOUT_FILE}", layout)
-        elif (stored.schema.names, stored.keys, stored.order) != (schema.names, table.keys, table.order):
+            files.write_json(spark, f"{path}/{_LAYOUT_FILE}", {"schema": schema.jsonValue(), **layout})
+        elif stored.schema.names != schema.names or replace(stored, schema=schema) != table:
             raise ValueError(f"{path} is kept by another kind of job: it has other columns or keys.")
         return table
 
@@ -83,7 +93,7 @@ class LiveTable:
             versions = versions.where(where)
         if matching is not None:
             versions = null_safe_join(versions, matching.distinct(), matching.columns, "left_semi")
-        return self._last_words(versions).where(F.col(SIGN) > 0).select(*self.schema.names)
+        return self._one_per_key(versions).where(F.col(SIGN) > 0).select(*self.schema.names)
 
     def put(self, batch_id: int, rows: DataFrame, retracted: DataFrame | None = None) -> DataFrame:
         """Store a micro-batch: ``retracted`` rows go and ``rows`` come. Returns both as stored, with ``SIGN``."""
@@ -101,25 +111,22 @@ class LiveTable:
         files.write_text(self.spark, f"{self._folder(batch)}/{_MARKER}{batch_id}", "")
         return self._scan([batch]).drop(_BATCH)
 
-    def add(self, batch_id: int, amounts: DataFrame) -> None:
-        """Add the other columns of ``amounts`` to those of the stored rows with the same keys."""
-        totals = self.before(batch_id, matching=amounts.select(*self.keys)).unionByName(amounts)
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        self.put(batch_id, totals.groupBy(*self.keys).agg(*sums))
-
     def _merge_earlier(self, batch_id: int) -> None:
         """Write the merged folder, if any, that readers will look for once ``batch_id`` is stored."""
         if batch_id and batch_id % MERGED_AT_ONCE == 0:
             *_, merged, _ = _stretches(batch_id + 1)
             parts = (stretch for stretch in _stretches(batch_id) if stretch.start in merged)
-            self._write(self._last_words(self._scan(parts)), merged)
+            self._write(self._one_per_key(self._scan(parts)), merged)
 
     def _last_batch(self) -> int:
         markers = files.matching_names(self.spark, f"{self.path}/batches_1/*/{_MARKER}*")
         return max((int(name.removeprefix(_MARKER)) for name in markers), default=-1)
 
-    def _last_words(self, versions: DataFrame) -> DataFrame:
-        return greatest_per_key(versions, self.keys, [*self.order, _BATCH, SIGN])
+    def _one_per_key(self, versions: DataFrame) -> DataFrame:
+        if not self.summed:
+            return greatest_per_key(versions, self.keys, [*self.order, _BATCH, SIGN])
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        return versions.groupBy(*self.keys).agg(*sums, F.max(SIGN).alias(SIGN), F.max(_BATCH).alias(_BATCH))
 
     def _folder(self, stretch: range) -> str:
         # Twice the names that are in use at once, so that a slow reader can finish after a merge.

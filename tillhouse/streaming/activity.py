@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.functions.times import from_millis, utc_day, utc_hour
@@ -72,8 +71,8 @@ def route_late_events(
         .withColumns({"hour_start": utc_hour("event_time"), "late": F.when(is_late, F.struct(*MESSAGE.names))})
         .select(*keys, "session_id", "late")
     )
-    hours = LiveTable.open(spark, dashboard, StructType.fromDDL(HOURLY_ACTIVITY), keys)
-    sightings = LiveTable.open(spark, run.folder("sightings"), StructType.fromDDL(SIGHTING), [*keys, "session_id"])
+    hours = LiveTable.open(spark, dashboard, HOURLY_ACTIVITY, keys, summed=True)
+    sightings = LiveTable.open(spark, run.folder("sightings"), SIGHTING, [*keys, "session_id"])
 
     def count(batch: DataFrame, batch_id: int) -> None:
         newcomers = _first_sightings(batch.where(F.isnull("late") & F.isnotnull("session_id")), batch_id, sightings)
@@ -87,7 +86,7 @@ def route_late_events(
                 F.count("session_id").alias("active_sessions"),
             )
         )
-        hours.add(batch_id, gains)
+        hours.put(batch_id, gains)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         late = batch.where(F.isnotnull("late")).select("late.*")

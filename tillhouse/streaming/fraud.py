@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import duration_ms
 from tillhouse.operators.frames import scalar
@@ -65,7 +64,7 @@ def flag_outliers(
     placed = transactions(order_changes).select("*", window.slot)
     history = LiveTable.open(spark, run.folder("transactions"), placed.schema, [*_USER_SLOT, "order_id", "lsn"])
     summaries = LiveTable.open(spark, run.folder("summaries"), window.summarize_slots(placed).schema, _USER_SLOT)
-    alerts = LiveTable.open(spark, path, StructType.fromDDL(OUTLIER_ALERT), history.keys)
+    alerts = LiveTable.open(spark, path, OUTLIER_ALERT, history.keys)
     slot, slot_a_window_earlier = F.col(SLOT), F.col(SLOT) - window.slot_count
 
     def rescore(batch: DataFrame, batch_id: int) -> None:

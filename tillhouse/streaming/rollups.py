@@ -45,12 +45,12 @@ class Totals:
     counted: Column | None = None
 
     def corrections(self, changes: DataFrame) -> DataFrame:
-        """What each stored detail adds to its total, and each retracted one takes back."""
+        """Per group, what the stored details add to its totals, less what the retracted ones take back."""
         stored = F.col(SIGN) > 0
-        return (changes if self.counted is None else changes.where(self.counted)).select(
-            *(group.alias(name) for name, group in self.groups.items()),
-            F.col(SIGN).cast("bigint").alias(self.count),
-            *(F.when(stored, value).otherwise(-value).alias(name) for name, value in self.sums.items()),
+        counted = changes if self.counted is None else changes.where(self.counted)
+        return counted.groupBy(*(group.alias(name) for name, group in self.groups.items())).agg(
+            F.sum(SIGN).alias(self.count),
+            *(F.sum(F.when(stored, value).otherwise(-value)).alias(name) for name, value in self.sums.items()),
         )
 
 
@@ -59,11 +59,11 @@ def maintain_rollup(rows: DataFrame, details: Details, totals: Totals, path: str
     spark, identity = rows.sparkSession, [details.time, *details.keys] if details.time else details.keys
     detail_table = LiveTable.open(spark, run.folder("details"), rows.schema, identity)
     shape = totals.corrections(rows.withColumn(SIGN, F.lit(1))).schema
-    total_table = LiveTable.open(spark, path, shape, list(totals.groups))
+    total_table = LiveTable.open(spark, path, shape, list(totals.groups), summed=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         before = detail_table.before(batch_id, matching=batch.select(*details.keys), where=details.within_reach(batch))
         changes = detail_table.put(batch_id, details.combine(before.unionByName(batch)), retracted=before)
-        total_table.add(batch_id, totals.corrections(changes))
+        total_table.put(batch_id, totals.corrections(changes))
 
     return run.for_each_stored_batch(rows, apply)
