@@ -1,12 +1,14 @@
 """The command line, as a scheduler would use it."""
 
 import shlex
+from pathlib import Path
 
 import pytest
 
 from tests.helpers import assert_matches_sql, assert_rows, connect
 from tillhouse import commands
 from tillhouse.queries import plain_sql
+from tillhouse.queries.catalogue import all_queries
 from tillhouse.recommend.registry import ModelRegistry
 from tillhouse.storage import topic_policies
 from tillhouse.storage.tables import read_table
@@ -96,6 +98,11 @@ def test_named_query_is_printed(call, capsys, odd_dir):
     assert "recency_days" in capsys.readouterr().out
 
 
+def test_every_named_query_is_documented():
+    document = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in document] == []
+
+
 def test_raw_files_are_loaded_flattened_and_merged(call, stored, tmp_path):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw/1.json").write_text('{"event_id": "v1", "items": [{"quantity": 2}]}')

@@ -1,7 +1,7 @@
 """The lake: raw JSON orders to bronze, bronze to silver, silver to user features.
 
 Each layer reads only what the one before it has stored and can be repeated without effect, so a run that
-stopped anywhere is finished by running it again.
+was stopped is finished by running it again.
 """
 
 from dataclasses import dataclass

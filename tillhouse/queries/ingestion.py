@@ -47,6 +47,7 @@ def crm_incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the CRM's records after three syncs, the first of which catches half a mass update."""
     shop = Shop(spark, data_dir)
     records = shop.table("crm_records").select("stream_name", "record_id", "system_modstamp", "payload")
+    # A stream is a table of the CRM, so their number does not grow with the records.
     names = {"accounts", "opportunities", *(name for (name,) in records.select("stream_name").distinct().collect())}
     stamp = F.col("system_modstamp")
     mid_update = (stamp < FIRST_RUN) | ((stamp == FIRST_RUN) & F.col("record_id").rlike(r"[0-9]\z"))

@@ -62,7 +62,8 @@ def _search_shelves(users: DataFrame, products: DataFrame) -> DataFrame:
     longest vectors go on the first shelf, and the last of a user's winners there rules out all shelves of
     vectors too short to reach its score. Those are the many products that few users know.
     """
-    ranked = number_rows(products.withColumn("length", _length("product_vector")), [], [F.desc("length")], "shelf")
+    measured = products.withColumn("length", _length("product_vector"))
+    ranked = number_rows(measured, [], [F.desc("length"), "product_id"], "shelf")
     shelves = materialize(ranked.withColumn("shelf", ((F.col("shelf") - 1) / PRODUCTS_PER_SHELF).cast("int")))
     longest = _per_shelf(shelves, F.max("length"))
     first = materialize(_best_per_shelf(users.withColumn("shelf", F.lit(0)), shelves))
