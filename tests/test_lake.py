@@ -60,12 +60,12 @@ def test_first_night_may_be_empty(spark, paths):
     assert_rows(run_lake(spark, paths).drop("features_updated_at"), [("ann", 1, 2.0, 2.0)])
 
 
-def test_inferred_fields_become_columns_of_bronze_and_silver(spark, paths):
-    for name, line in (("1.json", order("a", 1)), ("2.json", order("b", 1, gift=True))):
-        deliver(paths, name, line)
+def test_inferred_fields_become_columns_of_bronze_and_silver_and_keep_their_type(spark, paths):
+    for line in (order("a", 1), order("b", 1, gift=True), order("c", 1, gift="perhaps", key_bucket=1)):
+        deliver(paths, f"{line['order_id']}.json", line)
         ingest_bronze(spark, paths.raw, paths.bronze, paths.quarantine, infer_schema=True)
         silver = refine_silver(spark, paths.bronze, paths.silver, paths.quarantine)
-    assert_rows(silver.select("order_id", "gift"), [("a", None), ("b", True)])
+    assert_rows(silver.select("order_id", "gift"), [("a", None), ("b", True), ("c", None)])
 
 
 def test_evolved_bronze_has_a_column_for_every_field_of_the_log(spark, data_dir):

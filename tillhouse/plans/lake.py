@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import from_millis
 from tillhouse.operators.dedup import greatest_per_key
@@ -18,7 +19,7 @@ from tillhouse.session import cached, concurrently
 from tillhouse.sources.inference import extend_schema
 from tillhouse.sources.messages import READABLE, parse_messages, unreadable_cause
 from tillhouse.sources.raw_files import LINE, stream_lines
-from tillhouse.storage.keyed import KeyedTable
+from tillhouse.storage.keyed import BUCKET, KeyedTable
 from tillhouse.storage.tables import append_batch, read_table, replace_table
 from tillhouse.streaming.runtime import StreamRun
 
@@ -50,22 +51,26 @@ def ingest_bronze(spark: SparkSession, raw: str, bronze: str, quarantine: str, i
 
     Bronze remembers which files it has taken, so a night parses only what that day has added. Lines that
     are unreadable or have no order id go to ``quarantine``. With ``infer_schema``, fields beyond the order
-    schema become new columns of the table.
+    schema become new columns of the table. A column keeps its first type: a value of another kind is null.
     """
     rejected = F.isnull("order_id")
     cause = F.when(F.col(READABLE), "no_order_id").otherwise(unreadable_cause(LINE))
 
+    def table(schema: StructType = ORDER) -> KeyedTable:
+        return KeyedTable.open(spark, bronze, schema, ["order_id"])
+
     def load(lines: DataFrame, batch_id: int) -> None:
-        schema = extend_schema(ORDER, lines, LINE) if infer_schema else ORDER
+        schema = table().schema
+        if infer_schema:
+            schema = extend_schema(schema, lines, LINE, reserved=[BUCKET])
         parsed = parse_messages(lines, schema, text=LINE).withColumn(LINE, F.when(rejected, F.col(LINE)))
         with cached(parsed):
             set_aside = parsed.where(rejected).select(F.col(LINE).alias("line"), cause.alias("cause"))
             append_batch(set_aside, batch_id, f"{quarantine}/raw_orders")
-            table = KeyedTable.open(spark, bronze, schema, ["order_id"])
-            table.keep_greatest(parsed.where(~rejected).select(*schema.names), ["updated_at"])
+            table(schema).keep_greatest(parsed.where(~rejected).select(*schema.names), ["updated_at"])
 
     StreamRun(f"{bronze}/_loads").for_each_batch(stream_lines(spark, raw), load).awaitTermination()
-    return KeyedTable.open(spark, bronze, ORDER, ["order_id"]).read()
+    return table().read()
 
 
 def tidy_orders(orders: DataFrame) -> DataFrame:

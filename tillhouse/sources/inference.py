@@ -47,12 +47,15 @@ def infer_fields(messages: DataFrame, by: Sequence[str] = (), text: str = "paylo
     )
 
 
-def extend_schema(schema: StructType, messages: DataFrame, text: str = "payload") -> StructType:
-    """``schema`` plus the other fields of the messages whose names can be column names.
+def extend_schema(
+    schema: StructType, messages: DataFrame, text: str = "payload", reserved: Sequence[str] = ()
+) -> StructType:
+    """``schema`` plus the other fields of the messages whose names can be column names and are not ``reserved``.
 
     Arrays, objects and fields of mixed kinds become string columns that hold JSON text.
     """
-    usable = infer_fields(messages, text=text).where(F.col("field_name").rlike(COLUMN_NAME))
+    name = F.col("field_name")
+    usable = infer_fields(messages, text=text).where(name.rlike(COLUMN_NAME) & ~F.lower(name).isin(*reserved))
     found = usable.orderBy("field_name").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The messages have more than {MAX_COLUMNS} fields. Declare a schema.")
