@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +10,22 @@ import pytest
 
 from tests.helpers import connect
 from tests.odd_shop import FEBRUARY
-from tillhouse.queries import plain_sql, recommendations
+from tillhouse.queries import names_with_sql, plain_sql, recommendations
+from tillhouse.queries.catalogue import all_queries
+
+
+@pytest.fixture(scope="module")
+def result(spark, data_dir):
+    """The rows of a query by name. The queries run side by side, as each mostly waits for small jobs."""
+
+    def run(name):
+        return all_queries()[name](spark.newSession(), data_dir).collect()
+
+    names = [name for name in all_queries() if hasattr(recommendations, name) and name not in names_with_sql()]
+    pool = ThreadPoolExecutor(4)
+    running = {name: pool.submit(run, name) for name in names}
+    yield lambda name: running[name].result()
+    pool.shutdown(cancel_futures=True)
 
 
 def interest(data_dir):
@@ -69,8 +85,8 @@ def rmse(errors):
     return math.sqrt(np.mean(np.square(list(errors))))
 
 
-def test_id_index_is_dense_and_earlier_ids_come_first(spark, data_dir):
-    rows = recommendations.stable_id_index(spark, data_dir).collect()
+def test_id_index_is_dense_and_earlier_ids_come_first(result, data_dir):
+    rows = result("stable_id_index")
     for kind in ("user", "product"):
         first_runs = connect(data_dir).execute(
             f"""SELECT {kind}_id, if(min(timestamp_ms) < {FEBRUARY}, 1, 2) FROM raw_web_events
@@ -82,31 +98,31 @@ def test_id_index_is_dense_and_earlier_ids_come_first(spark, data_dir):
         assert all(left.first_run <= right.first_run for left, right in pairwise(entries))
 
 
-def test_training_reproduces_its_ratings(spark, data_dir):
-    rows = recommendations.recommender_training(spark, data_dir).collect()
+def test_training_reproduces_its_ratings(result, data_dir):
+    rows = result("recommender_training")
     assert sorted(row[:3] for row in rows) == sorted((*pair, rated[0]) for pair, rated in ratings(data_dir).items())
     assert rmse(row.rating - row.prediction for row in rows) <= np.std([row.rating for row in rows]) / 2
 
 
-def test_holdout_error_is_measured_on_unseen_ratings(spark, data_dir):
+def test_holdout_error_is_measured_on_unseen_ratings(result, data_dir):
     training, test = training_and_test_ratings(data_dir)
-    rows = recommendations.als_holdout_rmse(spark, data_dir).collect()
+    rows = result("als_holdout_rmse")
     assert sorted(row[:3] for row in rows) == sorted((*pair, rating) for pair, rating in test.items())
     mean = np.mean(list(training.values()))
     errors = rmse(row.rating - row.prediction for row in rows), rmse(row.rating - mean for row in rows)
     assert all((row.rmse, row.baseline_rmse) == pytest.approx(errors) for row in rows)
 
 
-def test_parameter_search_picks_the_lowest_error(spark, data_dir):
+def test_parameter_search_picks_the_lowest_error(result, data_dir):
     training, test = training_and_test_ratings(data_dir)
-    rows = sorted(recommendations.als_parameter_search(spark, data_dir).collect())
+    rows = sorted(result("als_parameter_search"))
     grid = [(rank, penalty, len(training), len(test)) for rank in (5, 10) for penalty in (0.01, 0.1, 1.0)]
     assert [row[:4] for row in rows] == grid
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.rmse)]
 
 
-def test_registry_gives_back_each_version(spark, data_dir):
-    rows = sorted(recommendations.model_registry_roundtrip(spark, data_dir).collect())
+def test_registry_gives_back_each_version(result, data_dir):
+    rows = sorted(result("model_registry_roundtrip"))
     trained_on = ratings(data_dir, f"epoch_ms(event_time) < {FEBRUARY}"), ratings(data_dir)
     for version, (row, rated) in enumerate(zip(rows, trained_on, strict=True), 1):
         users, products = map(set, zip(*rated))
@@ -114,18 +130,18 @@ def test_registry_gives_back_each_version(spark, data_dir):
         assert row.reloaded_rmse == pytest.approx(row.train_rmse, abs=1e-9)
 
 
-def test_weighted_model_halves_the_cost_of_its_pairs(spark, data_dir):
+def test_weighted_model_halves_the_cost_of_its_pairs(result, data_dir):
     bought = {event[:2] for event in interest(data_dir) if event[2] == "checkout"}
-    rows = recommendations.als_implicit(spark, data_dir).collect()
+    rows = result("als_implicit")
     expected = [(*pair, pair in bought, 1 + 40 * count) for pair, count in pair_counts(data_dir).items()]
     assert sorted(row[:4] for row in rows) == sorted(expected)
     cost = sum(row.confidence * (row.preference - row.score) ** 2 for row in rows)
     assert cost <= sum(row.confidence * row.preference for row in rows) / 2
 
 
-def test_training_stops_at_the_first_small_gain(spark, data_dir):
+def test_training_stops_at_the_first_small_gain(result, data_dir):
     counts, bought = pair_counts(data_dir), {event[:2] for event in interest(data_dir) if event[2] == "checkout"}
-    sweeps = sorted(recommendations.als_until_converged(spark, data_dir).collect())
+    sweeps = sorted(result("als_until_converged"))
     assert [row.sweep for row in sweeps] == list(range(1, len(sweeps) + 1))
     assert {row.zero_loss for row in sweeps} == {sum(1 + 40 * counts[pair] for pair in bought)}
     assert [row.converged for row in sweeps] == [False, *(b.loss > 0.99 * a.loss for a, b in pairwise(sweeps))]
@@ -133,9 +149,9 @@ def test_training_stops_at_the_first_small_gain(spark, data_dir):
     assert 0 < sweeps[-1].loss <= sweeps[-1].zero_loss / 2
 
 
-def test_new_users_get_the_vector_that_minimises_their_cost(spark, data_dir):
+def test_new_users_get_the_vector_that_minimises_their_cost(result, data_dir):
     earlier, later = earlier_and_later_pairs(data_dir)
-    rows = recommendations.als_user_fold_in(spark, data_dir).collect()
+    rows = result("als_user_fold_in")
     users, products = ({row.source_id: row.factors for row in rows if row.kind == kind} for kind in ("user", "product"))
     assert set(products) == {product for _, product in earlier}
     assert set(users) == {user for user, product in later if product in products} - {user for user, _ in earlier}
@@ -149,9 +165,9 @@ def test_new_users_get_the_vector_that_minimises_their_cost(spark, data_dir):
         assert vector == pytest.approx(best, abs=1e-8)
 
 
-def test_top_five_fit_users_better_than_the_best_sellers(spark, data_dir):
+def test_top_five_fit_users_better_than_the_best_sellers(result, data_dir):
     pairs = pair_counts(data_dir)
-    rows = recommendations.recommend_top_k(spark, data_dir).collect()
+    rows = result("recommend_top_k")
     users = lists_by_user(rows)
     assert set(users) == {user for user, _ in pairs}
     assert all(row.score == round(row.score, 3) for row in rows)
@@ -161,9 +177,9 @@ def test_top_five_fit_users_better_than_the_best_sellers(spark, data_dir):
         assert hits > sum(product in best_sellers for _, product in pairs)
 
 
-def test_top_five_foresee_later_interest_better_than_the_best_sellers(spark, data_dir):
+def test_top_five_foresee_later_interest_better_than_the_best_sellers(result, data_dir):
     earlier, later = earlier_and_later_pairs(data_dir)
-    rows = recommendations.recommender_ranking_eval(spark, data_dir).collect()
+    rows = result("recommender_ranking_eval")
     assert sorted(row.user_id for row in rows) == sorted({user for user, _ in earlier} & {user for user, _ in later})
     best_sellers = set(by_popularity(earlier)[:5])
     for row in rows:
@@ -174,14 +190,14 @@ def test_top_five_foresee_later_interest_better_than_the_best_sellers(spark, dat
         assert sum(row.model_hits for row in rows) > sum(row.popular_hits for row in rows)
 
 
-def test_every_valid_request_is_served_in_the_right_mode(spark, data_dir):
+def test_every_valid_request_is_served_in_the_right_mode(result, data_dir):
     events, pairs = interest(data_dir), pair_counts(data_dir)
     catalogue, known = by_popularity(pairs), {user for user, _ in pairs}
     requests = connect(data_dir).execute(
         """SELECT request_id, user_id, coalesce(num_recommendations, 5) AS asked, session_id, epoch_us(requested_at)
            FROM rec_requests WHERE asked >= 0 ORDER BY 1"""
     )
-    responses = sorted(recommendations.recommendation_serving(spark, data_dir).collect())
+    responses = sorted(result("recommendation_serving"))
     for response, (request, user, asked, session, micros) in zip(responses, requests.fetchall(), strict=True):
         live = any(event[0] == user and event[3] == session and event[4] * 1000 <= micros for event in events)
         mode = "hybrid" if live else "batch_only" if user in known else "fallback"
@@ -196,11 +212,11 @@ def test_every_valid_request_is_served_in_the_right_mode(spark, data_dir):
     assert {response.serving_mode for response in responses} == {"hybrid", "batch_only", "fallback"}
 
 
-def test_live_lists_follow_the_latest_session(spark, data_dir):
+def test_live_lists_follow_the_latest_session(result, data_dir):
     earlier, later = earlier_and_later_pairs(data_dir)
     streamed = [event for event in interest(data_dir) if event[4] >= FEBRUARY]
     modelled = {product for _, product in earlier}
-    lists = lists_by_user(recommendations.recommend_hybrid_stream(spark, data_dir).collect())
+    lists = lists_by_user(result("recommend_hybrid_stream"))
     assert set(lists) == {user for user, _ in earlier} & {user for user, _ in later}
     for user, items in lists.items():
         own = [event for event in streamed if event[0] == user]
@@ -211,8 +227,8 @@ def test_live_lists_follow_the_latest_session(spark, data_dir):
             assert item.product_id in modelled or (item.session_events > 0 and item.batch_score == 0)
 
 
-def test_retraining_follows_the_drift_verdicts(spark, data_dir):
-    days = recommendations.drift_triggered_retrain(spark, data_dir).collect()
+def test_retraining_follows_the_drift_verdicts(result, data_dir):
+    days = result("drift_triggered_retrain")
     (decision,) = {day[4:] for day in days}
     retrained, previous, candidate, holdout_count, previous_rmse, candidate_rmse, active = decision
     assert retrained == any(day.drifted for day in days)
