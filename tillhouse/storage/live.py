@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tillhouse.operators.dedup import greatest_per_key
+from tillhouse.operators.frames import from_records
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.storage import files
 
@@ -135,8 +136,9 @@ class LiveTable:
     def _scan(self, stretches: Iterable[range]) -> DataFrame:
         stored = StructType([*self.schema, StructField(SIGN, IntegerType()), StructField(_BATCH, LongType())])
         folders = [self._folder(stretch) for stretch in stretches]
-        versions = self.spark.read.schema(stored).parquet(*folders)
-        return versions if folders else versions.limit(0)
+        if not folders:
+            return from_records(self.spark, [], stored.toDDL()).limit(0)
+        return self.spark.read.schema(stored).parquet(*folders)
 
     def _write(self, versions: DataFrame, stretch: range) -> None:
         versions.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(self._folder(stretch))
