@@ -5,7 +5,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -61,10 +61,19 @@ def code_points(text: str) -> np.ndarray:
 
 
 @cache
-def character_table(character_class: str) -> np.ndarray:
-    """For every code point, whether it is in a class of a regular expression."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    table = np.zeros(len(everything), bool)
-    for run in regex.finditer(f"{character_class}+", everything):
-        table[run.start() : run.end()] = True
-    return table
+def character_table(test: str) -> np.ndarray:
+    """For every code point, the outcome of one of Arrow's character tests, such as ``utf8_is_alpha``."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "replace").encode()
+    characters = binary_array(everything, np.append(character_starts(everything), len(everything)))
+    return pc.call_function(test, [characters.cast(pa.large_string())]).to_numpy(zero_copy_only=False)
+
+
+def character_starts(utf8: bytes) -> np.ndarray:
+    """The offset of each character's first byte."""
+    return np.flatnonzero(np.frombuffer(utf8, np.uint8) & 0xC0 != 0x80)
+
+
+def binary_array(content: bytes, bounds: np.ndarray) -> pa.Array:
+    """Sequences of bytes as an Arrow column, without copying them."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

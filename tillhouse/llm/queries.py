@@ -1,36 +1,115 @@
 """Each corpus operator as a function of ``(spark, data_dir)`` that applies it to a whole table.
 
 ``data_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic) and ``pages``
-(page_id, url, html), each as ``<name>.parquet``.
+(page_id, url, html), each as ``<name>.parquet``. Tokenizer files are taken from $TOKENIZER_DIR.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.mixing import cyclic_weights, plan_mix
+from tillhouse.llm.bpe import round_trip
+from tillhouse.llm.language import train_language_model
+from tillhouse.llm.main_text import main_text
+from tillhouse.llm.mixing import Mix, cyclic_weights, plan_mix
+from tillhouse.llm.passages import remove_repeated_passages
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.simhash import near_duplicate_groups
+from tillhouse.llm.token_counts import count_tokens
+from tillhouse.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
+from tillhouse.llm.vocabulary import read_tokenizer
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
+COUNTING_TOKENIZER = "word_bpe_49k.json"
+ENCODING_TOKENIZER = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 2_048
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the tables in ``data_dir``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document lies in one of several folds, which the CRC-32 of its id decides."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model learned from the labels of three quarters of the documents. The rest are held out to judge it."""
+    return train_toxicity_model(docs, labels.where(~in_fold(2, 4)))
+
+
+def weighted_mix(docs: DataFrame) -> Mix:
+    """A mix as large as the corpus, with the sources weighted 1, 2, 3 in turn."""
+    return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the first document of its group of near duplicates."""
     groups = near_duplicate_groups(corpus_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document has, and what was removed."""
+    cleaned = remove_repeated_passages(corpus_table(spark, data_dir).select("doc_id", "text"))
+    words = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return cleaned.select("doc_id", "text", words.alias("removed_words"), "has_repeats", "removed")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics, and whether it is typical enough of its language and source to keep."""
     return judge_quality(corpus_table(spark, data_dir))
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes from every document, with sources weighted 1, 2, 3 in turn."""
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was held out."""
     docs = corpus_table(spark, data_dir)
-    return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).shares()
+    model = toxicity_model(docs, corpus_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", in_fold(2, 4).alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that ``weighted_mix`` takes from every document."""
+    return weighted_mix(corpus_table(spark, data_dir)).shares()
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = corpus_table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it exceeds a model's context."""
+    counted = corpus_table(spark, data_dir).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        count_tokens("text", read_tokenizer(COUNTING_TOKENIZER)).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of the text decoded from them."""
+    coded = round_trip("text", read_tokenizer(ENCODING_TOKENIZER)).alias("coded")
+    return (
+        corpus_table(spark, data_dir)
+        .select("doc_id", coded)
+        .select(
+            "doc_id",
+            F.size("coded.ids").cast("long").alias("n_tokens"),
+            F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+            F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        )
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by a model learned from four fifths of them, and whether it was held out."""
+    docs, held_out = corpus_table(spark, data_dir), in_fold(0, 5)
+    model = train_language_model(docs.where(~held_out))
+    judged = docs.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("best"))
+    return judged.select("doc_id", "held_out", F.col("best.language").alias("lang_pred"), "best.score")
