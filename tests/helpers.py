@@ -78,11 +78,11 @@ def messages(spark: SparkSession, payloads: Iterable[dict | str | None], first_o
 
 
 def forget_last_commit(checkpoint: str | Path) -> None:
-    """Leave a stream's checkpoint as a crash would just after the last batch wrote its output."""
-    commits = Path(checkpoint) / "commits"
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    """Leave the checkpoints of a job's streams as a crash would just after the last batch wrote its output."""
+    for commits in Path(checkpoint).rglob("commits"):
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 def data_files(folder: str | Path) -> set[Path]:

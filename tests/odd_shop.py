@@ -20,6 +20,8 @@ _ORDER_ROW = (
 )
 _ITEM_ROW = "struct<order_id:string,product_id:string,quantity:bigint,unit_price:double>"
 
+COMMIT = "commit_id bigint, consumer_group string, committed_at timestamp, committed_offset bigint"
+
 SCHEMAS = {
     "raw_orders": ORDER,
     "order_log": MESSAGE,
@@ -46,6 +48,8 @@ SCHEMAS = {
         "request_id bigint, user_id string, num_recommendations int, session_id string, requested_at timestamp"
     ),
     "product_stock": "product_id string, category string, opening_quantity bigint",
+    "order_commits": COMMIT,
+    "web_event_commits": COMMIT,
 }
 
 FEBRUARY = T0 + 22 * DAY
@@ -105,6 +109,8 @@ class OddShop:
             "crm_records": self.repeated(self.crm_record, 120),
             "rec_requests": [self.request(number) for number in range(120)],
             "product_stock": [(name, "toys", self.pick([None, 0, 1, 3, 500])) for name in [*"abcdez", ""]],
+            "order_commits": [self.commit(number) for number in range(30)],
+            "web_event_commits": [self.commit(number) for number in range(30)],
         }
 
     def repeated(self, row: Callable[[int], tuple], count: int) -> list[tuple]:
@@ -168,6 +174,10 @@ class OddShop:
         after = None if op == "d" or self.random.random() < 0.05 else row
         return lsn, self.pick(ORDERS[:-1]), op, self.time(), None, after
 
+    def commit(self, number: int) -> tuple:
+        position = self.pick([None, 0, 5_000, 20_000, self.random.randrange(10_000)])
+        return number, self.pick(["archive", "Archive"]), instant(self.time()), position
+
     def item_change(self, lsn: int) -> tuple:
         op = self.pick("rccud")
         order, quantity = self.pick(ORDERS + [None, "gone"]), self.pick([None, 0, 1, 1, 2])

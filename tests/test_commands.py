@@ -85,12 +85,14 @@ def test_sync_takes_streams_cursors_and_a_prefix(call, stored, assert_result):
     assert_result(stored("provider_charges").drop("sync_no"), "payments_full_refresh")
 
 
-def test_kept_tables_are_exported_as_plain_parquet(call, stored, assert_result):
+def test_kept_tables_are_exported_as_plain_parquet_and_published_as_views(spark, call, stored, assert_result):
     call("mirror --changes IN/order_changes --key order_id --target OUT/nightly")
     call("live-mirror --changes IN/order_changes --key order_id --target OUT/live --checkpoint OUT/checkpoint")
-    for table, job in (("nightly", "mirror"), ("live", "live-mirror")):
-        call(f"export --table OUT/{table} --kept-by {job} --target OUT/orders")
-        assert_result(stored("orders").drop("lsn"), "orders_cdc_apply")
+    for table in ("nightly", "live"):
+        call(f"export --table OUT/{table} --target OUT/orders")
+        call(f"view --table OUT/{table} --name mirrored_orders")
+        for orders in (stored("orders"), spark.table("mirrored_orders")):
+            assert_result(orders.drop("lsn"), "orders_cdc_apply")
 
 
 def test_named_query_is_printed(call, capsys, odd_dir):

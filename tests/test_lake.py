@@ -6,12 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import DAY, T0, assert_rows, data_files, forget_last_commit, frame, instant, rows_of
+from tests.helpers import DAY, T0, assert_rows, data_files, forget_last_commit, frame, instant, messages, rows_of
 from tillhouse.plans import change_capture, features
-from tillhouse.plans.lake import LakePaths, clean_orders, ingest_bronze, refine_silver, run_lake
+from tillhouse.plans.click_lake import run_click_lake
+from tillhouse.plans.lake import LakePaths, clean_orders, ingest_bronze, reconcile_silver, refine_silver, run_lake
 from tillhouse.queries import ingestion, lake
 from tillhouse.schemas import ORDER
+from tillhouse.sources import inference
+from tillhouse.storage import files
 from tillhouse.storage.tables import read_table
+from tillhouse.storage.upsert import upsert
 
 CHANGE = "lsn bigint, order_id string, op string, ts_ms bigint, row_after struct<user_id:string,total_amount:double>"
 
@@ -68,10 +72,77 @@ def test_inferred_fields_become_columns_of_bronze_and_silver_and_keep_their_type
     assert_rows(silver.select("order_id", "gift"), [("a", None), ("b", True), ("c", None)])
 
 
+def test_no_inferred_field_is_lost_for_its_name_or_for_the_width_of_the_table(spark, paths, monkeypatch):
+    monkeypatch.setattr(inference, "WIDEST_TABLE", len(ORDER) + 5)
+    columns = {"gift-wrap": True, "_source": "app", "prénom": "Zoé", "a.b": 1, "`tick`": 2.5}
+    others = {"": 1, "STATUS": "x", "load_no": 7, "zzz": [1, {"deep": None}]}
+    for name in "ab":
+        deliver(paths, f"{name}.json", order(name, 1, **columns, **others))
+        ingest_bronze(spark, paths.raw, paths.bronze, paths.quarantine, infer_schema=True)
+        silver = refine_silver(spark, paths.bronze, paths.silver, paths.quarantine)
+    rows = silver.collect()
+    assert [{name: row[name] for name in columns} for row in rows] == [columns] * 2
+    assert [json.loads(row.other_fields) for row in rows] == [others] * 2
+
+
+def test_night_rewrites_only_the_days_in_which_an_order_changes(spark, paths):
+    settled, moving = order("a", 1, created_at=T0), order("b", 2, created_at=T0 + DAY)
+    deliver(paths, "1.json", settled, moving)
+    run_lake(spark, paths)
+    first_day = [file for file in data_files(paths.bronze) | data_files(paths.silver) if "2026-01-10" in str(file)]
+
+    news = (order(f"new{number}", 1, created_at=T0 + 2 * DAY) for number in range(1_000))
+    deliver(paths, "2.json", settled, order("b", 5, T0 + 1, created_at=T0 + 2 * DAY), *news)
+    assert_rows(run_lake(spark, paths).select("total_purchases", "lifetime_value"), [(1_002, 1_006.0)])
+    assert len(first_day) == 2 and all(file.exists() for file in first_day)
+    assert_rows(spark.read.parquet(paths.silver).where("order_id = 'b'").select("order_date"), [(date(2026, 1, 12),)])
+
+
+def test_correction_that_is_merged_into_bronze_reaches_silver(spark, paths):
+    deliver(paths, "1.json", order("a", 1))
+    run_lake(spark, paths)
+    correction = frame(spark, [("a", 7.0)], "order_id string, total_amount double")
+    upsert(correction, paths.bronze, "t.order_id = s.order_id")
+    assert_rows(run_lake(spark, paths).select("user_id", "lifetime_value"), [("ann", 7.0)])
+
+
+def test_silver_follows_bronze_where_trimming_reverses_a_tie(spark, paths):
+    for user in (" bo", "ann"):
+        deliver(paths, f"{user.strip()}.json", order("a", 1, user_id=user))
+        stored = run_lake(spark, paths)
+    assert_rows(stored.select("user_id"), [("ann",)])
+
+
+def test_newest_version_wins_even_if_its_time_is_in_the_wrong_unit(spark, paths):
+    times = [("a", T0), ("a", T0 * 10**3), ("b", T0), ("b", T0 * 10**6)]
+    rows = [(name, "ann", float(at > T0), None, None, None, at, at) for name, at in times]
+    frame(spark, rows, ORDER).write.parquet(paths.bronze)
+    silver = refine_silver(spark, paths.bronze, paths.silver, paths.quarantine)
+    assert_rows(silver.selectExpr("total_amount", "unix_millis(updated_at)"), [(1.0, T0 * 10**3), (1.0, None)])
+    set_aside = read_table(spark, f"{paths.quarantine}/bronze_orders")
+    assert_rows(set_aside.select("order_id", "quarantine_cause"), [("b", "time_out_of_range")])
+
+
+def test_click_lake_counts_a_repeated_load_once_and_spares_other_days(spark, tmp_path):
+    def night(first_offset, *events):
+        fields = dict.fromkeys(("session_id", "event_type", "ip_address", "device_type"), "x")
+        payloads = [{"event_id": name, "timestamp": at, **fields} for name, at in events]
+        messages(spark, [*payloads, "{"], first_offset).write.parquet(f"{tmp_path}/raw", "append")
+        return run_click_lake(spark, f"{tmp_path}/raw", str(tmp_path)).select("event_id", "log_offset", "deliveries")
+
+    night(10, ("a", T0), ("b", T0 + DAY))
+    first_day, progress = min(data_files(tmp_path / "silver")), tmp_path / "silver/web_events/_last_load.json"
+    before_the_crash = progress.read_text()
+    night(0, (" b", T0 + 2 * DAY))
+    files.write_text(spark, str(progress), before_the_crash)
+    assert_rows(night(20, ("b", T0 + 3 * DAY)), [("a", 10, 1), ("b", 0, 3)])
+    assert first_day.exists() and read_table(spark, f"{tmp_path}/quarantine/web_events").count() == 3
+
+
 def test_evolved_bronze_has_a_column_for_every_field_of_the_log(spark, data_dir):
     columns = {row.column_name: row for row in lake.bronze_schema_evolution(spark, data_dir).collect()}
     fields = ingestion.raw_schema_inference(spark, data_dir).where("topic = 'orders'").collect()
-    assert set(columns) == {field.field_name.lower() for field in fields} > set(ORDER.names)
+    assert set(columns) - {"other_fields"} == {field.field_name.lower() for field in fields} > set(ORDER.names)
 
     declared = lake.bronze_ingestion(spark, data_dir)
     for (name, kind), values in zip(declared.dtypes, zip(*rows_of(declared))):
@@ -103,7 +174,7 @@ def test_silver_quarantines_rows_without_an_id(spark, paths):
     keyless = (None, "ann", 1.0, None, None, None, T0, T0)
     frame(spark, [keyless, ("  ", *keyless[1:])], ORDER).write.parquet(paths.bronze)
     assert_rows(refine_silver(spark, paths.bronze, paths.silver, paths.quarantine).select("order_id"), [("",)])
-    assert_rows(read_table(spark, f"{paths.quarantine}/bronze_orders"), [keyless])
+    assert_rows(read_table(spark, f"{paths.quarantine}/bronze_orders").drop("batch_id"), [(*keyless, "no_order_id")])
 
 
 def test_recency_counts_calendar_days(spark):
@@ -118,12 +189,12 @@ def test_late_change_neither_overwrites_nor_revives_a_mirrored_row(spark, tmp_pa
     older = [(1, "a", "c", T0, ("ann", 1.0)), (2, "b", "c", T0, ("bo", 1.0)), (8, "c", "c", T0, None)]
     for batch in (newer, older, older):
         change_capture.apply_changes(frame(spark, batch, CHANGE), "order_id", str(tmp_path))
-    assert_rows(change_capture.read_mirror(spark, str(tmp_path)), [("a", 5, "ann", 2.0), ("c", 8, None, None)])
+    assert_rows(read_table(spark, str(tmp_path)), [("a", 5, "ann", 2.0), ("c", 8, None, None)])
 
 
 def test_features_of_the_past_know_nothing_of_what_came_later(spark):
     changes = [(1, "a", "c", T0, ("ann", 0.1)), (2, "a", "u", T0 + DAY, ("bo", 0.3)), (3, "a", "d", T0 + 2 * DAY, None)]
-    history = change_capture.version_history(frame(spark, changes, CHANGE), "order_id", "user_id", "total_amount")
+    history = change_capture.effective_history(frame(spark, changes, CHANGE), "order_id", "user_id", "total_amount")
     expected = [
         ("ann", instant(T0 - 1), 0, 0.0),
         ("ann", instant(T0), 1, 0.1),
@@ -133,3 +204,23 @@ def test_features_of_the_past_know_nothing_of_what_came_later(spark):
     ]
     requests = frame(spark, [row[:2] for row in expected], "user_id string, at timestamp")
     assert_rows(features.features_as_of(requests, "at", history), expected)
+
+
+def test_clock_that_runs_backwards_gives_each_order_once(spark):
+    times = [T0, T0 + 3 * DAY, T0 + DAY]
+    changes = [(lsn, "a", "u", at, ("ann", 10.0**(15 * lsn))) for lsn, at in enumerate(times)]
+    history = change_capture.effective_history(frame(spark, changes, CHANGE), "order_id", "user_id", "total_amount")
+    assert_rows(change_capture.rows_as_of(history, instant(T0 + 2 * DAY)).select("lsn"), [(2,)])
+    expected = [("ann", instant(T0), 1, 1.0), ("ann", instant(T0 + 2 * DAY), 1, 1e30)]
+    requests = frame(spark, [row[:2] for row in expected], "user_id string, at timestamp")
+    assert_rows(features.features_as_of(requests, "at", history), expected)
+
+
+def test_reconciliation_ignores_padding_and_sees_a_changed_time(spark):
+    row = (" ann", 1.0, "created", "card", "here", T0, T0)
+    raw = [(" same", *row), ("late", *row[:-1], T0 + 9 * DAY), ("gone", *row), ("stray", *row)]
+    captured = [(" same", "c", row), ("late", "c", row), ("gone", "d", None), ("lost", "c", row)]
+    changes = frame(spark, captured, f"order_id string, op string, row_after {ORDER[1:].simpleString()}")
+    issues = reconcile_silver(clean_orders(frame(spark, raw, ORDER)), changes.selectExpr("*", "1L AS lsn"))
+    expected = [("late", "differs", "updated_at"), ("gone", "deleted", None), ("stray", "unknown", None)]
+    assert_rows(issues.drop("lsn"), [*expected, ("lost", "missing", None)])

@@ -12,11 +12,11 @@ from tests.helpers import HOUR, MINUTE, T0, assert_rows, frame
 from tillhouse.functions import moments
 from tillhouse.operators import joins
 from tillhouse.operators.compare import count_differences
-from tillhouse.operators.dedup import greatest_per_key, thin_out_copies
+from tillhouse.operators.dedup import greatest_per_key, thin_out
 from tillhouse.operators.joins import null_safe_join, salted_join
 from tillhouse.operators.ordered import as_of_join, number_rows, running_totals, with_next_row
-from tillhouse.operators.sessions import merge_spans
 from tillhouse.operators.trailing import TrailingWindow
+from tillhouse.streaming.sessions import merge_spans
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -38,8 +38,8 @@ def test_greatest_row_wins_whatever_the_order_and_nulls_are_lowest(spark):
 def test_thinning_keeps_every_distinct_row(spark):
     rows = [("a", 1.0)] * 500 + [("a", None), (None, None), ("", 1.0)] * 2
     copies = frame(spark, rows, "id string, amount double").coalesce(1)
-    assert_rows(thin_out_copies(copies), set(rows))
-    assert thin_out_copies(copies.where("id = 'none'")).isEmpty()
+    assert_rows(thin_out(copies, copies.columns), set(rows))
+    assert thin_out(copies.where("id = 'none'"), copies.columns).isEmpty()
 
 
 @pytest.mark.parametrize("crowded", ["left", "right"])
@@ -117,11 +117,10 @@ def test_trailing_window_must_be_whole_minutes():
         TrailingWindow(["key"], "at", "amount", timedelta(seconds=90))
 
 
-def test_spans_merge_up_to_and_including_the_gap(spark):
-    spans = [("a", 0, 0, 1), ("a", MINUTE, 9 * MINUTE, 4), ("a", 3 * MINUTE, 3 * MINUTE, 1), ("b", 0, 0, 1)]
-    spans += [("a", 10 * MINUTE, 10 * MINUTE, 1), ("a", 11 * MINUTE + 1, 11 * MINUTE + 1, 1)]
-    table = frame(spark, spans, "key string, start_ms bigint, end_ms bigint, events bigint")
-    assert_rows(merge_spans(table, ["key"], timedelta(minutes=1)), [("a", 0, 10 * MINUTE, 7), spans[3], spans[5]])
+def test_spans_at_most_a_gap_apart_are_one_session():
+    minutes = [(11.001, 11.001, 1), (0, 0, 1), (1, 9, 4), (3, 3, 1), (10, 10, 1)]
+    spans = [{"start_ms": start * MINUTE, "end_ms": end * MINUTE, "events": events} for start, end, events in minutes]
+    assert merge_spans(spans, MINUTE) == [{"start_ms": 0, "end_ms": 10 * MINUTE, "events": 7}, spans[0]]
 
 
 def test_count_differences_treats_nulls_as_equal(spark, pick):

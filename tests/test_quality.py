@@ -91,7 +91,7 @@ def test_drifted_and_out_of_range_days_get_one_alert_each(spark, tmp_path):
     assert_rows(titles, [(date(2026, 1, 11), "ORDER_AMOUNT_OUT_OF_RANGE"), (date(2026, 1, 12), "ORDER_AMOUNT_DRIFT")])
 
 
-def test_gate_publishes_a_batch_once_it_passes_and_never_twice(spark, tmp_path):
+def test_gate_publishes_a_batch_while_it_passes_and_never_twice(spark, tmp_path):
     def promote(user):
         rows = [("a", "ann", 1.0, None), ("b", "bo", 1.0, 1), ("c", user, 1.0, 1)]
         batches = frame(spark, rows, f"{ORDER}, day int")
@@ -101,6 +101,8 @@ def test_gate_publishes_a_batch_once_it_passes_and_never_twice(spark, tmp_path):
     assert_rows(promote(user=None), [(None, True, 1), (1, False, 0)])
     assert_rows(promote(user="cy"), [(None, True, 1), (1, True, 2)])
     assert_rows(read_table(spark, f"{tmp_path}/verdicts").select("day", "promoted"), [(None, True), (1, True)])
+    assert_rows(promote(user=None), [(None, True, 1), (1, False, 0)])
+    assert spark.read.parquet(f"{tmp_path}/gold").count() == 1
 
 
 def test_messages_become_typed_records_or_dead_letters_with_their_payloads(spark, tmp_path):

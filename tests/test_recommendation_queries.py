@@ -227,6 +227,24 @@ def test_live_lists_follow_the_latest_session(result, data_dir):
             assert item.product_id in modelled or (item.session_events > 0 and item.batch_score == 0)
 
 
+def test_every_user_of_the_topic_gets_a_list_for_the_latest_session(result, data_dir):
+    events = connect(data_dir).execute(
+        f"""WITH {plain_sql("shared/topic_events")}
+            SELECT user_id, session_id, product_id FROM topic_events
+            WHERE event_type IN ('view_item', 'add_to_cart', 'checkout') AND user_id || product_id IS NOT NULL
+            ORDER BY timestamp_ms, event_id"""
+    ).fetchall()
+    latest, counts = {user: session for user, session, _ in events}, Counter(events)
+    buyers, rated = map(set, zip(*ratings(data_dir)))
+    lists = lists_by_user(result("clickstream_to_recommendations"))
+    assert set(lists) == set(latest) and set(lists) - buyers
+    for user, items in lists.items():
+        for item in items:
+            assert (item.session_id, item.session_events) == (latest[user], counts[user, latest[user], item.product_id])
+            assert item.product_id in rated or item.session_events > 0
+            assert item.batch_score == 0 or (user in buyers and item.product_id in rated)
+
+
 def test_retraining_follows_the_drift_verdicts(result, data_dir):
     days = result("drift_triggered_retrain")
     (decision,) = {day[4:] for day in days}

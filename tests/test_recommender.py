@@ -10,12 +10,12 @@ from tests.helpers import DAY, T0, arrow_table, assert_rows, forget_last_commit,
 from tillhouse.recommend import top_k, weighted
 from tillhouse.recommend.indexing import extend_index
 from tillhouse.recommend.interactions import interaction_pairs
-from tillhouse.recommend.live import maintain_live_lists, read_live_lists
+from tillhouse.recommend.live import maintain_live_lists
 from tillhouse.recommend.model import VECTORS, AlsSettings, FactorModel
 from tillhouse.recommend.registry import ModelRegistry
 from tillhouse.recommend.retraining import retrain_on_drift
 from tillhouse.recommend.serving import serve
-from tillhouse.recommend.training import fit_on_interest
+from tillhouse.recommend.training import TrainingSet, fit_on_interest
 from tillhouse.schemas import ORDER_EVENT
 from tillhouse.storage.tables import read_table
 from tillhouse.streaming.runtime import StreamRun, await_all
@@ -96,6 +96,18 @@ def test_model_finds_the_hidden_product_of_each_taste(spark):
     assert len(recommended & set(hidden.items())) > 0.9 * len(hidden)
 
 
+def test_product_that_every_user_has_is_fitted_by_aggregates_and_the_model_says_so(spark):
+    def fit(*bought_by_all):
+        pairs = [(user, product) for user in range(60) for product in (user % 20, *bought_by_all)]
+        rated = [(str(user), str(product), 1.0 + user % 3) for user, product in pairs]
+        ratings = frame(spark, rated, "user_id string, product_id string, rating double")
+        model = TrainingSet.of(ratings).fit(AlsSettings(rank=4, max_iter=3))
+        assert model.rmse(ratings)[0] < 0.1
+        return model.settings.blocks
+
+    assert (fit(), fit("best seller")) == (AlsSettings.blocks, 0)
+
+
 def test_rerun_changes_no_index(spark, tmp_path):
     def extend(run_no, *pairs):
         rows = frame(spark, pairs, "user_id string, product_id string")
@@ -163,16 +175,15 @@ def test_session_and_model_take_turns_and_strangers_get_popular_products(spark,
     assert_rows(read_table(spark, outputs[1]).select("request_id"), [(99,)])
 
 
-@pytest.mark.parametrize("horizon", [None, "1 day"])
-def test_live_list_follows_the_latest_session_across_stops_and_a_crash(spark, tmp_path, alphabetical, horizon):
-    inbox, run = tmp_path / "events", StreamRun(f"{tmp_path}/checkpoint", horizon=horizon)
+def test_live_list_follows_the_latest_session_across_stops_and_a_crash(spark, tmp_path, alphabetical):
+    inbox, run = tmp_path / "events", StreamRun(f"{tmp_path}/checkpoint")
     inbox.mkdir()
 
     def after(name, *seen):
         pq.write_table(arrow_table(views(*seen), EVENT), inbox / f"{name}.parquet")
         events = spark.readStream.schema(EVENT).parquet(str(inbox))
         await_all(maintain_live_lists(events, alphabetical, f"{tmp_path}/lists", run, count=2))
-        return read_live_lists(spark, f"{tmp_path}/lists").drop("user_id", "batch_score", "score")
+        return read_table(spark, f"{tmp_path}/lists").drop("user_id", "batch_score", "score")
 
     assert_rows(after("1", ("ann", "s", "c", 5), ("cy", "t", "c", 6)), [(1, "s", "c", 1), (2, "s", "a", 0)])
     assert_rows(after("2", ("ann", "next", "b", 8), ("ann", "s", "c", 5)), [(1, "next", "b", 1), (2, "next", "a", 0)])

@@ -123,7 +123,7 @@ def test_inference_tells_numbers_from_text_that_looks_like_them(spark):
     assert_rows(infer_fields(messages(spark, payloads)), expected)
 
 
-def test_schema_is_extended_only_by_names_that_can_be_columns(spark):
+def test_schema_is_extended_by_any_name_that_is_not_taken(spark):
     payloads = messages(spark, [{"id": 1, "ID": 2, "gift": True, "a.b": 1, "tags": []}]).select(F.col("payload"))
     extended = extend_schema(StructType.fromDDL("id string"), payloads)
-    assert extended == StructType.fromDDL("id string, gift boolean, tags string")
+    assert extended == StructType.fromDDL("id string, `a.b` bigint, gift boolean, tags string")

@@ -1,20 +1,23 @@
-"""Upserts, live tables, stored topics and reading tables by name."""
+"""Upserts, replacing tables, stored topics and reading tables by name."""
 
-import random
 from datetime import timedelta
-from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.helpers import DAY, HOUR, T0, assert_rows, data_files, frame, instant
+from tillhouse.operators.merge import merge_rows
 from tillhouse.schemas import MESSAGE
-from tillhouse.storage import live, topic_policies
-from tillhouse.storage.keyed import KeyedTable
-from tillhouse.storage.live import LiveTable
-from tillhouse.storage.tables import read_table
+from tillhouse.sources.topics import read_topic
+from tillhouse.storage import topic_policies
+from tillhouse.storage.catalog import Schema
+from tillhouse.storage.keyed import KeyedTable, Partitioning
+from tillhouse.storage.tables import read_table, replace_table
 from tillhouse.storage.upsert import AmbiguousUpsertError, upsert, upsert_unless_ambiguous
+from tillhouse.streaming.runtime import StreamRun
+from tillhouse.streaming.sinks import append_to_folder
 
 ORDER = "id string, status string, amount double"
 STORED = [("a", "new", 1.0), ("a", "old", 2.0), ("b", "new", 3.0), (None, "new", 4.0)]
@@ -94,45 +97,51 @@ def test_keyed_table_is_plain_parquet_and_takes_new_columns(spark, orders, path)
     assert_rows(widened, [(*STORED[0], None), (*STORED[2], True)])
 
 
-@pytest.mark.parametrize("kind", [KeyedTable, LiveTable])
-def test_tables_refuse_foreign_files_and_other_keys(spark, orders, path, kind):
+def test_keyed_table_refuses_foreign_files_and_other_keys(spark, orders, path):
     schema = StructType.fromDDL(ORDER)
     orders(*STORED).write.parquet(f"{path}_plain")
     with pytest.raises(ValueError, match="do not belong"):
-        kind.open(spark, f"{path}_plain", schema, ["id"])
-    kind.open(spark, path, schema, ["id"])
+        KeyedTable.open(spark, f"{path}_plain", schema, ["id"])
+    KeyedTable.open(spark, path, schema, ["id"])
     with pytest.raises(ValueError, match="key"):
-        kind.open(spark, path, schema, ["status"])
+        KeyedTable.open(spark, path, schema, ["status"])
 
 
-def test_live_table_stays_right_through_merges_reused_folders_and_replays(spark, orders, path, monkeypatch):
-    monkeypatch.setattr(live, "MERGED_AT_ONCE", 2)
-    table, expected, draw = LiveTable.open(spark, path, ORDER, ["id"]), {}, random.Random(3)
-    assert_rows(table.read(), [])
-    for batch_id in range(13):
-        earlier = list(expected.values())
-        gone = [expected.pop(key) for key in list(expected) if draw.random() < 0.25]
-        stored = {key: (key, "new", draw.random()) for key in draw.sample([None, *"abcdefgh"], 2)}
-        expected |= stored
-        for _ in range(2 if batch_id % 4 == 0 else 1):
-            table.put(batch_id, orders(*stored.values()), retracted=orders(*gone))
-        assert_rows(table.before(batch_id), earlier)
-        assert_rows(read_table(spark, path), expected.values())
+@any_match
+def test_any_match_works_on_a_table_by_day_and_moves_a_row_to_its_new_day(spark, path, on):
+    def rows(*values):
+        return frame(spark, values, "id string, at bigint")
+
+    stored = [("a", T0), ("b", T0 + DAY), ("c", T0 + 2 * DAY)]
+    KeyedTable.open(spark, path, rows().schema, ["id"], Partitioning.by_day("day", "at")).put(rows(*stored))
+    untouched = max(data_files(path))
+    assert_rows(upsert(rows(("a", T0 + DAY), ("d", None)), path, on), [("a", T0 + DAY), *stored[1:], ("d", None)])
+    assert untouched in data_files(path)
+
 
+def test_table_made_by_a_condition_has_several_buckets_and_takes_keys_later(orders, path):
+    stored = [(str(number), "new", 1.0) for number in range(100)]
+    upsert(orders(*stored), path, "t.id = s.id")
+    assert len({file.parent for file in data_files(path)}) > 1
+    assert_rows(upsert(orders(("0", "paid", 2.0)), path, ["id"]), [("0", "paid", 2.0), *stored[1:]])
 
-def test_summed_table_counts_each_batch_once_through_merges_and_replays(spark, path, monkeypatch):
-    monkeypatch.setattr(live, "MERGED_AT_ONCE", 2)
-    schema = "day int, orders bigint, amount decimal(38,10)"
-    table = LiveTable.open(spark, path, schema, ["day"], summed=True)
-    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5):
-        table.put(batch_id, frame(spark, [(None, 1, Decimal("0.1")), (batch_id % 2, -batch_id, None)], schema))
-    assert_rows(read_table(spark, path), [(None, 6, Decimal("0.6")), (0, -6, None), (1, -9, None)])
 
+@pytest.mark.usefixtures("as_if_large")
+def test_null_keys_are_not_gathered_in_one_task(spark):
+    source = spark.range(3_000, numPartitions=6).selectExpr("if(id % 3 = 0, NULL, id) AS id")
+    merged = merge_rows(spark.range(100), source, ["id"])
+    assert merged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
 
-def test_live_table_refuses_the_batches_of_another_checkpoint(spark, orders, path):
-    table = LiveTable.open(spark, path, ORDER, ["id"])
-    with pytest.raises(ValueError, match="expects batch 0"):
-        table.put(5, orders())
+
+def test_rebuild_that_fails_leaves_the_published_rows(spark, orders, path):
+    schema = Schema.open(spark, "rebuilt", f"{path}_warehouse")
+    for publish in (partial(replace_table, path=path), partial(schema.replace_table, "orders")):
+        publish(orders(*STORED[:2]))
+        assert_rows(publish(orders(*STORED[2:])), STORED[2:])
+        with pytest.raises(Exception, match="out of luck"):
+            publish(spark.range(1).select(F.raise_error(F.lit("out of luck")).cast("string").alias("id")))
+    for location in (path, "table:rebuilt.orders"):
+        assert_rows(read_table(spark, location), STORED[2:])
 
 
 def test_compaction_keeps_the_last_message_and_honours_deletes(spark, path):
@@ -154,10 +163,32 @@ def test_retention_is_exact_removes_payloads_and_spares_later_days(spark, path):
     assert topic_policies.enforce_retention(spark, path, topic_policies.KEEP_FOREVER, as_of).count() == 4
     for _ in range(2):
         assert_rows(topic_policies.enforce_retention(spark, path, 3, as_of).select("log_offset"), [(2,), (3,)])
-    assert_rows(spark.read.parquet(path).select("payload").dropna(), [("2",), ("3",)])
+    assert_rows(spark.read.parquet(path).select("payload"), [("2",), ("3",)])
     assert newest in data_files(path)
 
 
+@pytest.mark.parametrize("by_day", [True, False], ids=["by_day", "flat"])
+def test_retention_prunes_any_layout_and_no_consumer_repeats_a_message(spark, path, by_day):
+    topic = f"{path} with 100% odd name"
+
+    def publish(*log):
+        rows = frame(spark, [(offset, instant(at), None, "") for offset, at in log], MESSAGE).coalesce(1)
+        topic_policies.append_to_topic(rows, topic) if by_day else rows.write.parquet(topic, "append")
+
+    def consume(name):
+        append_to_folder(read_topic(spark, topic), f"{path}_{name}", StreamRun(f"{path}_{name}_run")).awaitTermination()
+        return read_table(spark, f"{path}_{name}").select("log_offset")
+
+    publish((0, T0 - DAY))
+    publish((1, T0 + HOUR), (2, T0 + 3 * HOUR))
+    consume("resumed")
+    topic_policies.enforce_retention(spark, topic, 1, instant(T0 + DAY + 2 * HOUR))
+    publish((3, T0 + 4 * HOUR))
+    assert_rows(spark.read.parquet(topic).select("log_offset"), [(2,), (3,)])
+    assert_rows(consume("new"), [(2,), (3,)])
+    assert_rows(consume("resumed"), zip(range(4)))
+
+
 def test_tables_of_any_format_are_read_by_name(spark, orders, path):
     orders(*STORED).write.saveAsTable("orc_orders", "orc", path=path)
     assert_rows(read_table(spark, "table:orc_orders"), STORED)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_rows, connect, forget_last_commit
 from tillhouse.commands import streams
-from tillhouse.commands.results import READERS
+from tillhouse.functions.times import utc_hour
 from tillhouse.queries import plain_sql
 from tillhouse.queries import streams as unbroken
 from tillhouse.schemas import MESSAGE
 from tillhouse.storage.tables import read_table
+from tillhouse.streaming.patterns import PATTERN_ALERT
+from tillhouse.streaming.products import read_popular_products
 from tillhouse.streaming.runtime import StreamRun
 
 PIECES = 3
@@ -31,13 +34,15 @@ class RoughRide:
     def path(self, name: str) -> str:
         return str(self.folder / name)
 
-    def drive(self, job: Callable[[StreamRun], None], *tables: str) -> None:
+    def drive(self, job: Callable[[StreamRun], None], *tables: str, in_order: bool = False) -> None:
         run = StreamRun(self.path("checkpoint"))
         for piece in range(PIECES):
             for name in tables:
                 rows = pq.read_table(f"{self.data_dir}/{name}.parquet")
                 (self.folder / name).mkdir(exist_ok=True)
-                pq.write_table(rows[piece::PIECES], self.path(f"{name}/{piece}.parquet"))
+                start, end = (len(rows) * border // PIECES for border in (piece, piece + 1))
+                arriving = rows.sort_by("log_offset")[start:end] if in_order else rows[piece::PIECES]
+                pq.write_table(arriving, self.path(f"{name}/{piece}.parquet"))
             job(run)
             if piece == 1:
                 forget_last_commit(run.checkpoint)
@@ -101,15 +106,13 @@ def test_rules_publish_each_result_once_with_all_its_fields(spark, ride, command
 )
 def test_kept_tables(spark, ride, query, command, tables):
     ride.drive(lambda run: command(spark, *map(ride.path, tables), ride.path("target"), run), *tables)
-
-    read = READERS.get(command.__name__.replace("_", "-"), read_table)
-    ride.assert_result(read(spark, ride.path("target")), query)
+    ride.assert_result(read_table(spark, ride.path("target")), query)
 
 
 @pytest.mark.parametrize(
     ("query", "command", "read"),
     [
-        (unbroken.approx_popular_products, streams.live_popular, READERS["live-popular"]),
+        (unbroken.approx_popular_products, streams.live_popular, read_popular_products),
         (unbroken.approx_active_sessions, streams.live_visitors, read_table),
     ],
 )
@@ -121,7 +124,7 @@ def test_sketches_equal_those_of_an_unbroken_run(spark, ride, query, command, re
 def test_items_mirror(spark, ride):
     changes, target = ride.path("order_item_changes"), ride.path("target")
     ride.drive(lambda run: streams.live_mirror(spark, changes, "item_id", target, run), "order_item_changes")
-    ride.assert_result(READERS["live-mirror"](spark, target), "order_items_cdc_stream")
+    ride.assert_result(read_table(spark, target), "order_items_cdc_stream")
 
 
 def test_stock(spark, ride):
@@ -177,3 +180,50 @@ def test_dashboard_and_its_late_messages(spark, ride):
     ride.assert_result(dashboard, "late_event_routing")
     assert set_aside.count() == dashboard.agg(F.sum("late_events")).first()[0] > 0
     assert set_aside.exceptAll(spark.read.parquet(topic)).isEmpty()
+
+
+def test_stock_from_the_topic_and_its_dead_letters(spark, ride):
+    topic, target, rejected = map(ride.path, ("web_event_log", "target", "rejected"))
+    stock = f"{ride.data_dir}/product_stock.parquet"
+    ride.drive(partial(streams.topic_stock, spark, topic, stock, target, rejected), "web_event_log", in_order=True)
+
+    ride.assert_result(read_table(spark, target), "clickstream_to_stock")
+    others = "SELECT log_offset FROM web_event_log ANTI JOIN complete_messages USING (log_offset)"
+    expected = connect(ride.data_dir).sql(f"WITH {plain_sql('shared/topic_events')} {others}").fetchall()
+    assert_rows(read_table(spark, rejected).select("log_offset"), expected)
+
+
+def test_sessions_from_the_topic_agree_with_their_statistics(spark, ride):
+    paths = [ride.path(name) for name in ("web_event_log", "sessions", "statistics", "rejected")]
+    ride.drive(partial(streams.topic_sessions, spark, *paths), "web_event_log", in_order=True)
+
+    sessions, statistics = (read_table(spark, path) for path in paths[1:3])
+    ride.assert_result(sessions, "clickstream_to_sessions")
+    totals = F.count("*"), F.sum("event_count"), F.avg("duration_seconds")
+    assert_rows(statistics, sessions.groupBy("device_type", utc_hour("session_start")).agg(*totals))
+
+
+def test_pattern_alerts_reach_both_outputs_once_and_share_the_sink_of_high_values(spark, ride):
+    topic, sink, outbox = map(ride.path, ("order_log", "sink", "outbox"))
+    ride.drive(lambda run: streams.fraud_patterns(spark, topic, outbox, run, sink), "order_log", in_order=True)
+    streams.fraud_alerts(spark, topic, StreamRun(ride.path("other_checkpoint")), sink)
+
+    alerts, connection = spark.read.json(sink, PATTERN_ALERT).drop("job", "batch_id"), connect(ride.data_dir)
+    expected = connection.sql(plain_sql("fraud_patterns_to_outbox")).fetchall()
+    assert_rows(alerts.where("observed IS NOT NULL"), [row[:-1] for row in expected])
+    assert_rows(spark.read.json(outbox, "text string").select("text"), [row[-1:] for row in expected])
+    ride.assert_result(alerts.where("observed IS NULL"), "fraud_detection_stream")
+
+
+def test_every_order_is_passed_replayed_or_parked_once(spark, ride):
+    topic, orders, letters, outcomes = map(ride.path, ("order_log", "orders", "letters", "outcomes"))
+
+    def both_jobs(run):
+        streams.check_orders(spark, topic, orders, letters, run.part("check"))
+        streams.repair_orders(spark, letters, orders, outcomes, run.part("repair"))
+
+    ride.drive(both_jobs, "order_log")
+    ride.assert_result(read_table(spark, outcomes), "dead_letter_replay")
+    parked = read_table(spark, outcomes).where("outcome = 'parked'").select("log_offset")
+    accounted_for = read_table(spark, orders).select("log_offset").union(parked)
+    assert_rows(accounted_for, read_table(spark, topic).select("log_offset"))

@@ -1,5 +1,11 @@
 """Message rules, and how stateful jobs take late news. The damaged messages are made up for the tests."""
 
+import json
+import math
+import os
+import random
+import statistics
+import time
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -10,8 +16,11 @@ from pyspark.sql.types import StructType
 
 from tests.helpers import DAY, HOUR, MINUTE, T0, arrow_table, assert_rows, connect, frame, instant, messages
 from tillhouse.queries import plain_sql, streams
+from tillhouse.schemas import MESSAGE
+from tillhouse.sources.change_messages import change_records, unusable_changes
+from tillhouse.sources.topics import read_topic, stream_table
 from tillhouse.storage.tables import read_table
-from tillhouse.streaming import fraud, products, rules, sessions, sinks
+from tillhouse.streaming import activity, fraud, mirrors, orders, patterns, products, rules, sessions, sinks
 from tillhouse.streaming.runtime import STATE_SETTINGS, StreamRun, await_all
 
 CLICK = "event_id string, session_id string, device_type string, timestamp_ms bigint"
@@ -44,6 +53,10 @@ def arrive(spark, tmp_path):
     return add
 
 
+def message(offset, **fields):
+    return offset, instant(T0), None, json.dumps(fields)
+
+
 def test_only_numbers_above_the_threshold_raise_an_alert(spark):
     amounts = [1500.0, 50.0, 1200, 1200.01, "1500", None, float("nan")]
     payloads = [{"order_id": f"o{n}", "user_id": "ann", "total_amount": amount} for n, amount in enumerate(amounts)]
@@ -73,7 +86,7 @@ def test_late_event_joins_two_sessions(spark, arrive, run, target):
     def after(*minutes):
         events = arrive(CLICK, *((f"e{minute}", "s", "mobile", T0 + minute * MINUTE) for minute in minutes))
         await_all(sessions.maintain_session_stats(events, target, run))
-        return sessions.read_session_stats(spark, target).drop("device_type")
+        return read_table(spark, target).drop("device_type")
 
     assert_rows(after(10, 70), [(instant(T0), 1, 1, 0.0), (instant(T0 + HOUR), 1, 1, 0.0)])
     assert_rows(after(40, 10), [(instant(T0), 1, 3, 3600.0)])
@@ -83,7 +96,7 @@ def test_late_transactions_raise_and_retract_the_alert_of_a_later_one(spark, arr
     def after(*transactions):
         changes = arrive(CHANGE, *((at, f"o{at}", "c", ("ann", T0 + at, amount)) for at, amount in transactions))
         await_all(fraud.flag_outliers(changes, target, run))
-        return fraud.read_outlier_alerts(spark, target).select("total_amount", "window_count", "z_score")
+        return read_table(spark, target).select("total_amount", "window_count", "z_score")
 
     assert_rows(after((7 * DAY, 900.0), *((at, 10.0) for at in range(1, 10))), [])
     assert_rows(after((0, 10.0)), [(900.0, 11, 10**0.5)])
@@ -101,23 +114,94 @@ def test_restart_takes_up_a_changed_catalogue(spark, arrive, run, target):
     assert_rows(after("e2", ("lamp", 2), ("rug", 1)), [("lamp", 2, 2, 0, False), ("rug", 1, 0, 1, False)])
 
 
-def test_horizon_gives_up_only_on_events_beyond_it(spark, arrive, tmp_path, target):
-    run = StreamRun(f"{tmp_path}/checkpoint", horizon="1 day")
-    for batch in ([("a", T0), ("b", T0 + 9 * DAY)], [("b", T0 + 9 * DAY), ("c", T0 + 9 * DAY - HOUR), ("d", T0)]):
-        firsts = run.first_arrivals(arrive("id string, at bigint", *batch), ["id"], "at")
-        await_all(sinks.append_to_folder(firsts, target, run))
-    assert_rows(read_table(spark, target).select("id"), zip("abc"))
+@pytest.mark.parametrize("read", [read_topic, stream_table])
+def test_file_that_is_much_older_than_the_newest_is_still_read(spark, arrive, run, target, tmp_path, read):
+    for offset, age_days in enumerate((0, 400)):
+        arrive(MESSAGE.toDDL(), message(offset))
+        os.utime(f"{tmp_path}/inbox/{offset}.parquet", (time.time() - age_days * 86_400,) * 2)
+        await_all(sinks.append_to_folder(read(spark, f"{tmp_path}/inbox"), target, run))
+    assert_rows(read_table(spark, target).select("log_offset"), [(0,), (1,)])
 
 
-def test_horizon_frees_the_state_of_old_windows_and_keeps_their_flags(spark, arrive, configure, tmp_path, target):
-    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
-    times = [T0, T0 + 1, T0 + 2, T0 + 9 * DAY]
-    changes = arrive(CHANGE, *((at, f"o{at}", "c", ("ann", at, 600.0)) for at in times))
-    query = fraud.flag_burst_windows(changes, target, StreamRun(f"{tmp_path}/checkpoint", horizon="1 day"))
-    await_all(query)
+def test_times_in_the_wrong_unit_still_order_versions_and_count(spark, arrive, run, target):
+    times = enumerate((T0 * 10**6, T0 * 10**3, T0))
+    sent = (message(offset, order_id="a", total_amount=offset, updated_at=at, timestamp=at) for offset, at in times)
+    topic = arrive(MESSAGE.toDDL(), *sent)
+    await_all(
+        mirrors.mirror_orders_topic(topic, f"{target}/orders", run.part("orders")),
+        activity.route_late_events(topic, f"{target}/hours", f"{target}/late", run.part("hours")),
+    )
+    assert_rows(read_table(spark, f"{target}/orders").select("total_amount"), [(0.0,)])
+    assert_rows(read_table(spark, f"{target}/hours").agg(F.sum("on_time_events"), F.count("hour_start")), [(3, 2)])
+
 
-    assert_rows(read_table(spark, target).select("large_count"), [(3,)] * 4)
-    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 4]
+def test_amounts_of_any_size_are_summed_and_taken_back_without_a_trace(spark, arrive, run, target):
+    def after(*changes):
+        await_all(orders.maintain_user_features(arrive(CHANGE, *changes), target, run))
+        return read_table(spark, target)
+
+    amounts = [("ann", 10.1), ("ann", 1e30), ("bo", 10.1), ("bo", math.inf)]
+    created = after(*((lsn, f"o{lsn}", "c", (user, T0, amount)) for lsn, (user, amount) in enumerate(amounts)))
+    assert_rows(created, [("ann", 2, 1e30, 5e29), ("bo", 2, math.inf, math.inf)])
+    assert_rows(after((8, "o1", "d", None), (9, "o3", "d", None)), [("ann", 1, 10.1, 10.1), ("bo", 1, 10.1, 10.1)])
+
+
+def test_busy_order_is_folded_before_the_shuffle_and_a_batch_stores_only_its_own_news(spark, arrive, run, target):
+    versions = [(lsn, "busy", "u", ("ann", T0, float(lsn))) for lsn in range(5_000)]
+    for changes in (versions, [(1, "other", "c", ("bo", T0, 1.0)), versions[7]]):
+        query = orders.maintain_user_features(arrive(CHANGE, *changes), target, run)
+        await_all(query)
+        assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert_rows(read_table(spark, target).select("user_id", "lifetime_value"), [("ann", 4_999.0), ("bo", 1.0)])
+    assert_rows(spark.read.parquet(target).select("batch_id", "user_id"), [(0, "ann"), (1, "bo")])
+
+
+def test_table_of_a_stream_refuses_other_jobs_checkpoints_and_files(spark, arrive, run, target, tmp_path):
+    for lsn in range(2):
+        changes = arrive(CHANGE, (lsn, "a", "c", None))
+        await_all(mirrors.mirror_changes(changes, "order_id", target, run))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        await_all(mirrors.mirror_changes(changes, "order_id", target, run.part("new")))
+    with pytest.raises(ValueError, match="another kind of job"):
+        orders.maintain_user_features(changes, target, run)
+    with pytest.raises(ValueError, match="do not belong"):
+        orders.maintain_user_features(changes, f"{tmp_path}/inbox", run)
+
+
+def test_order_is_judged_by_exactly_what_had_arrived_before_it(spark, arrive, run, target):
+    draw = random.Random(5)
+    placed = [
+        (offset, T0 + draw.randrange(80) * 4 * HOUR + draw.choice([0, 0, 1, HOUR]), draw.choice([10] * 14 + [600]))
+        for offset in range(900)
+    ]
+    for batch in (placed[:400], placed[400:]):
+        sent = [message(n, order_id=f"o{n}", user_id="ann", created_at=at, total_amount=x) for n, at, x in batch]
+        alerts = patterns.pattern_alerts(arrive(MESSAGE.toDDL(), *draw.sample(sent, len(sent))))
+        await_all(patterns.publish_alerts(alerts, f"{target}/sink", f"{target}/outbox", run))
+
+    expected = []
+    for offset, at, amount in placed:
+        week, hour = ([x for _, t, x in placed[: offset + 1] if at - span <= t <= at] for span in (7 * DAY, HOUR))
+        if amount > 500 and hour.count(600) >= 3:
+            expected.append((offset, patterns.BURST, float(hour.count(600))))
+        if len(set(week)) > 1 and round(z := (amount - statistics.mean(week)) / statistics.pstdev(week), 6) > 3:
+            expected.append((offset, patterns.OUTLIER, z))
+    assert {kind for _, kind, _ in expected} == {patterns.BURST, patterns.OUTLIER}
+    assert_rows(spark.read.json(f"{target}/sink").select("log_offset", "alert_type", "observed"), expected)
+
+
+def test_change_messages_become_records_or_dead_letters(spark):
+    change = {"after": {"quantity": 2**62}, "op": "c", "ts_ms": T0, "source": {"table": "order_items", "lsn": 7}}
+    sent = [('{"item_id": 1}', json.dumps(change)), ('{"item_id": 1}', None), ("{}", json.dumps(change)), (None, "{")]
+    topic = frame(spark, [(offset, instant(T0), *texts) for offset, texts in enumerate(sent)], MESSAGE)
+    assert_rows(change_records(topic, "order_items").select("lsn", "item_id", "row_after.quantity"), [(7, 1, 2**62)])
+    assert change_records(topic, "orders").isEmpty()
+    assert_rows(unusable_changes(topic).select("log_offset", "cause"), [(2, "incomplete"), (3, "not_json")])
+
+
+def test_popular_products_below_the_kept_share_are_refused(spark, target):
+    with pytest.raises(ValueError, match="share"):
+        products.read_popular_products(spark, target, min_share=0.005)
 
 
 def test_console_is_a_sink_and_the_session_keeps_its_settings(spark, arrive, run):

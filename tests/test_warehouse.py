@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.helpers import T0, assert_rows, instant, rows_of
 from tillhouse.plans import models
+from tillhouse.plans.change_capture import apply_changes, current_rows
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.suites import load_suite, validate
 from tillhouse.queries import warehouse
 from tillhouse.queries.shop import Shop
+from tillhouse.streaming.mirrors import mirror_changes
 
 
 def test_run_publishes_three_views_and_three_tables_and_can_be_repeated(spark, odd_dir, tmp_path):
@@ -55,3 +57,12 @@ def test_revenue_of_an_id_that_floods_both_tables_needs_no_pairs(spark):
     payments = rows.withColumns({"amount_paid": F.lit(1.0), "payment_status": F.lit("succeeded")})
     revenue = models.revenue_mart(models.condensed_orders_mart(orders, payments))
     assert_rows(revenue, [(date(2026, 1, 10), 1, 1.0 * count**2, 2.0 * count**2)])
+
+
+def test_staging_shows_only_the_remaining_orders_of_either_kind_of_mirror(spark, odd_dir, tmp_path):
+    shop, target = Shop(spark, odd_dir), Warehouse.open(spark, str(tmp_path), "mirror_staging", "mirror_marts")
+    apply_changes(shop.table("order_changes"), "order_id", f"{tmp_path}/nightly")
+    mirror_changes(shop.stream("order_changes"), "order_id", f"{tmp_path}/live", shop.stream_run()).awaitTermination()
+    remaining = current_rows(shop.table("order_changes"), "order_id", "total_amount").drop("lsn")
+    for kind in ("nightly", "live"):
+        assert_rows(target.stage_orders(f"{tmp_path}/{kind}").select(remaining.columns), remaining)

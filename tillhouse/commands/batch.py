@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.commands.report import all_pass
 from tillhouse.plans.change_capture import apply_changes
+from tillhouse.plans.click_lake import run_click_lake
 from tillhouse.plans.features import rebuild_features
 from tillhouse.plans.lake import LakePaths, ingest_bronze, refine_silver, run_lake
 from tillhouse.plans.warehouse import Warehouse
@@ -43,9 +44,9 @@ def bronze(spark: SparkSession, raw: str, bronze: str, quarantine: str, infer_sc
     ingest_bronze(spark, raw, bronze, quarantine, infer_schema)
 
 
-def silver(spark: SparkSession, bronze: str, silver: str, quarantine: str) -> None:
-    """Upsert the cleaned bronze orders into the silver table."""
-    refine_silver(spark, bronze, silver, quarantine)
+def silver(spark: SparkSession, bronze: str, silver: str, quarantine: str, report: str | None = None) -> None:
+    """Upsert the cleaned bronze orders into the silver table, and report what that changes per day."""
+    refine_silver(spark, bronze, silver, quarantine, report)
 
 
 def features(spark: SparkSession, silver: str, features: str) -> None:
@@ -58,6 +59,11 @@ def lake(spark: SparkSession, root: str, raw: str | None = None) -> None:
     run_lake(spark, LakePaths.under(root, raw))
 
 
+def click_lake(spark: SparkSession, raw: str, root: str) -> None:
+    """Carry the new files of the archived web events topic through bronze into silver."""
+    run_click_lake(spark, raw, root)
+
+
 def warehouse(spark: SparkSession, root: str, orders: str, payments: str, web_events: str) -> bool:
     """Publish the staging views and the marts from three raw tables, then run the model tests."""
     return all_pass(Warehouse.open(spark, root).run(orders, payments, web_events))

@@ -1,31 +1,37 @@
 """Commands for training and serving the recommender. Give each kind of model a registry of its own."""
 
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tillhouse.recommend import evaluation, serving, training, weighted
 from tillhouse.recommend.interactions import hold_out, interaction_pairs, purchase_ratings
 from tillhouse.recommend.live import maintain_live_lists
+from tillhouse.recommend.model import AlsSettings
 from tillhouse.recommend.registry import ModelRegistry
 from tillhouse.recommend.retraining import retrain_on_drift
 from tillhouse.recommend.top_k import DEFAULT_COUNT, publish_best_products
 from tillhouse.session import materialize
-from tillhouse.sources.topics import stream_table
+from tillhouse.sources.topics import read_topic, stream_table
 from tillhouse.storage.tables import read_table
+from tillhouse.streaming.landing import follow_web_events
 from tillhouse.streaming.runtime import StreamRun, await_all
 
 
-def train_ratings(spark: SparkSession, order_events: str, registry: str) -> None:
+def train_ratings(spark: SparkSession, order_events: str, registry: str, blocks: int = AlsSettings.blocks) -> None:
     """Fit, register and activate the model of purchase ratings."""
     ratings = materialize(purchase_ratings(read_table(spark, order_events)))
-    print("Registered version", training.train_on_ratings(ratings, ModelRegistry(spark, registry)))
+    settings = replace(training.RATING_SETTINGS, blocks=blocks)
+    print("Registered version", training.train_on_ratings(ratings, ModelRegistry(spark, registry), settings))
 
 
-def train_interest(spark: SparkSession, events: str, registry: str) -> None:
+def train_interest(spark: SparkSession, events: str, registry: str, blocks: int = AlsSettings.blocks) -> None:
     """Fit, register and activate the model that ranks products."""
     pairs = materialize(interaction_pairs(read_table(spark, events)))
-    print("Registered version", training.train_on_interest(pairs, ModelRegistry(spark, registry)))
+    settings = replace(training.INTEREST_SETTINGS, blocks=blocks)
+    print("Registered version", training.train_on_interest(pairs, ModelRegistry(spark, registry), settings))
 
 
 def train_purchases(
@@ -83,3 +89,11 @@ def serve(spark: SparkSession, requests: str, events: str, registry: str, respon
 def live_recommendations(spark: SparkSession, events: str, registry: str, target: str, run: StreamRun) -> None:
     """Keep each active user's list current from the active model and the user's session."""
     await_all(maintain_live_lists(stream_table(spark, events), ModelRegistry(spark, registry).load(), target, run))
+
+
+def topic_recommendations(
+    spark: SparkSession, topic: str, registry: str, target: str, dead_letters: str, run: StreamRun
+) -> None:
+    """Keep the list of every user in the web events topic current, known to the active model or not."""
+    job = partial(maintain_live_lists, model=ModelRegistry(spark, registry).load(), path=target, with_strangers=True)
+    await_all(*follow_web_events(read_topic(spark, topic), job, dead_letters, run))

@@ -1,26 +1,12 @@
-"""Commands that print a result or store it as plain Parquet."""
+"""Commands that print a result, store it as plain Parquet or give it a name."""
 
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.change_capture import read_mirror
 from tillhouse.queries.catalogue import all_queries
-from tillhouse.recommend.live import read_live_lists
-from tillhouse.storage.tables import read_table, replace_table
-from tillhouse.streaming import fraud, orders, products, sessions
-
-# The jobs whose table also holds their bookkeeping, and how to get the figures out of it.
-READERS = {
-    "mirror": read_mirror,
-    "live-mirror": read_mirror,
-    "live-features": orders.read_user_features,
-    "live-revenue": orders.read_revenue,
-    "live-sessions": sessions.read_session_stats,
-    "live-popular": products.read_popular_products,
-    "live-outliers": fraud.read_outlier_alerts,
-    "live-recommendations": read_live_lists,
-}
+from tillhouse.storage.tables import publish_view, read_table, replace_table
+from tillhouse.streaming.products import read_popular_products
 
 
 def query(spark: SparkSession, name: Literal[*all_queries()], data_dir: str, target: str | None = None) -> None:
@@ -28,9 +14,19 @@ def query(spark: SparkSession, name: Literal[*all_queries()], data_dir: str, tar
     _deliver(all_queries()[name](spark, data_dir), target)
 
 
-def export(spark: SparkSession, table: str, kept_by: Literal[*READERS] = None, target: str | None = None) -> None:
-    """Read the present rows of a table that another job keeps."""
-    _deliver(READERS.get(kept_by, read_table)(spark, table), target)
+def export(spark: SparkSession, table: str, target: str | None = None) -> None:
+    """Read the current rows of a table that another job keeps."""
+    _deliver(read_table(spark, table), target)
+
+
+def popular(spark: SparkSession, table: str, min_share: float = 0.015, target: str | None = None) -> None:
+    """Read each day's products above a share of its cart additions from the table of live-popular."""
+    _deliver(read_popular_products(spark, table, min_share), target)
+
+
+def view(spark: SparkSession, table: str, name: str) -> None:
+    """Publish the current rows of a table that another job keeps as a view in the catalog."""
+    publish_view(spark, table, name)
 
 
 def _deliver(rows: DataFrame, target: str | None) -> None:

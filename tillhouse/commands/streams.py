@@ -4,12 +4,17 @@ A ``topic`` is ``kafka://host:port/name`` or a folder of Parquet messages. ``eve
 ``payments`` are Parquet folders to which files are added. A ``sink`` may also be ``console``.
 """
 
+from functools import partial
+from typing import Literal
+
 from pyspark.sql import SparkSession
 
+from tillhouse.sources.change_messages import CAPTURED_TABLES, change_records
 from tillhouse.sources.topics import read_topic, stream_table
 from tillhouse.storage.catalog import Schema
 from tillhouse.storage.tables import read_table
-from tillhouse.streaming import activity, fraud, landing, mirrors, orders, products, rules, sessions, sinks
+from tillhouse.streaming import activity, fraud, landing, mirrors, orders, patterns, products, rules, sessions, sinks
+from tillhouse.streaming.dead_letters import publish_dead_letters, replay_orders, screen_orders
 from tillhouse.streaming.runtime import StreamRun, await_all
 
 
@@ -25,6 +30,11 @@ def fraud_outbox(spark: SparkSession, topic: str, outbox: str, run: StreamRun) -
     await_all(sinks.append_to_folder(rules.fraud_notifications(read_topic(spark, topic)), outbox, run))
 
 
+def fraud_patterns(spark: SparkSession, topic: str, outbox: str, run: StreamRun, sink: str = sinks.CONSOLE) -> None:
+    """Publish an alert and a chat notification for every order that completes a burst or is an outlier."""
+    await_all(patterns.publish_alerts(patterns.pattern_alerts(read_topic(spark, topic)), sink, outbox, run))
+
+
 def stock_deductions(spark: SparkSession, topic: str, run: StreamRun, sink: str = sinks.CONSOLE) -> None:
     """Publish a stock deduction for every addition to a cart."""
     await_all(sinks.publish_json(rules.stock_deductions(read_topic(spark, topic)), sink, run))
@@ -50,12 +60,53 @@ def stage_web_events(spark: SparkSession, topic: str, target: str, dead_letters:
     await_all(landing.stage_web_events(read_topic(spark, topic), target, dead_letters, run))
 
 
+def stage_changes(
+    spark: SparkSession, topic: str, table: Literal[*CAPTURED_TABLES], target: str, run: StreamRun
+) -> None:
+    """Append one table's typed change records from the change topic, as input for the other change jobs."""
+    await_all(sinks.append_to_folder(change_records(read_topic(spark, topic), table), target, run))
+
+
 def split_dead_letters(spark: SparkSession, topics: list[str], target: str, dead_letters: str, run: StreamRun) -> None:
     """Route unreadable messages to dead letters. Each topic is given as NAME=LOCATION."""
     named = {name: read_topic(spark, location) for name, location in (topic.split("=", 1) for topic in topics)}
     await_all(landing.split_dead_letters(named, target, dead_letters, run))
 
 
+def forward_dead_letters(spark: SparkSession, dead_letters: str, topic: str, run: StreamRun) -> None:
+    """Publish the rows of a dead-letter table to a dead-letter topic."""
+    await_all(publish_dead_letters(stream_table(spark, dead_letters), topic, run))
+
+
+def check_orders(spark: SparkSession, topic: str, target: str, dead_letter_topic: str, run: StreamRun) -> None:
+    """Append the order messages that fit their schema to a table, and publish the others as dead letters."""
+    await_all(*screen_orders(read_topic(spark, topic), target, dead_letter_topic, run))
+
+
+def repair_orders(spark: SparkSession, dead_letter_topic: str, target: str, outcomes: str, run: StreamRun) -> None:
+    """Append the repairable orders of the dead-letter topic to the table of check-orders."""
+    await_all(replay_orders(read_topic(spark, dead_letter_topic), target, outcomes, run))
+
+
+def topic_mirrors(spark: SparkSession, topic: str, root: str, dead_letters: str, run: StreamRun) -> None:
+    """Keep the mirrors of orders and order items from the topic of JSON change messages."""
+    await_all(*mirrors.mirror_change_topic(read_topic(spark, topic), root, dead_letters, run))
+
+
+def topic_stock(spark: SparkSession, topic: str, stock: str, target: str, dead_letters: str, run: StreamRun) -> None:
+    """Keep each product's stock level from the web events topic."""
+    job = partial(products.track_stock, stock=read_table(spark, stock), path=target)
+    await_all(*landing.follow_web_events(read_topic(spark, topic), job, dead_letters, run))
+
+
+def topic_sessions(
+    spark: SparkSession, topic: str, target: str, statistics: str, dead_letters: str, run: StreamRun
+) -> None:
+    """Keep all sessions, and their statistics per device and hour, from the web events topic."""
+    job = partial(sessions.maintain_session_stats, path=statistics, sessions=target)
+    await_all(*landing.follow_web_events(read_topic(spark, topic), job, dead_letters, run))
+
+
 def live_orders(spark: SparkSession, topic: str, target: str, run: StreamRun) -> None:
     """Keep one row per order of the orders topic."""
     await_all(mirrors.mirror_orders_topic(read_topic(spark, topic), target, run))

@@ -10,3 +10,9 @@ NOTIFICATION_FORMAT = "🚨 *%s* [Severity: %s]\n%s"
 def alert_text(title: Column | str, message: Column | str, severity: Column | str = "high") -> Column:
     """The text of a chat notification. Each part is a column or fixed text."""
     return F.format_string(NOTIFICATION_FORMAT, F.lit(title), F.upper(F.lit(severity)), F.lit(message))
+
+
+def order_alert_text() -> Column:
+    """The notification for a row with ``alert_type``, ``severity``, ``order_id`` and ``user_id``."""
+    order_id, user_id = (F.coalesce(name, F.lit("unknown")) for name in ("order_id", "user_id"))
+    return alert_text(F.col("alert_type"), F.format_string("order %s, user %s", order_id, user_id), F.col("severity"))

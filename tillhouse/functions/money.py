@@ -1,10 +1,18 @@
 """Amounts of money, which the shop records as doubles in main currency units."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HALF_CENT = 0.005
+
+# Ordinary amounts are summed as decimals, which leave room for a hundred billion of the largest.
 EXACT = "decimal(38,10)"
+LARGEST_ORDINARY = 1e16
+
+# Larger amounts are summed as doubles in this unit, so that a total that passes the largest double can come back.
+HUGE_UNIT = 2.0**40
 
 
 def total(amount: Column | str) -> Column:
@@ -17,6 +25,26 @@ def differs(left: str, right: str) -> Column:
     return F.abs(F.col(left) - F.col(right)) > HALF_CENT
 
 
-def exact(amount: str) -> Column:
-    """An amount as a decimal, so that adding it to a total and taking it back later leaves no residue."""
-    return F.col(amount).try_cast(EXACT)
+def reversible_parts(amount: Column | str, name: str) -> dict[str, Column]:
+    """An amount as columns that can be added to totals and taken back later without leaving a residue.
+
+    The column ``name`` is the amount as a decimal. What no decimal can hold is carried beside it: huge amounts
+    with their number, and the numbers of infinities of either sign, of which a NaN is both.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    is_huge = (F.abs(amount) > LARGEST_ORDINARY) & (F.abs(amount) < math.inf)
+    return {
+        name: F.when(F.abs(amount) <= LARGEST_ORDINARY, amount).cast(EXACT),
+        f"{name}_huge": F.when(is_huge, amount / HUGE_UNIT),
+        f"{name}_huge_count": is_huge.cast("bigint"),
+        f"{name}_plus_infinities": (amount >= math.inf).cast("bigint"),
+        f"{name}_minus_infinities": (-amount >= math.inf).cast("bigint"),
+    }
+
+
+def from_parts_sql(name: str) -> str:
+    """SQL for the double that the totals of the ``reversible_parts`` of ``name`` stand for; 0 without any amount."""
+    return (
+        f"coalesce(double({name}), 0D) + IF({name}_huge_count > 0, {name}_huge * {HUGE_UNIT}D, 0D)"
+        f" + IF({name}_plus_infinities > 0, double('inf'), 0D) - IF({name}_minus_infinities > 0, double('inf'), 0D)"
+    )

@@ -6,10 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
 
-# The years 1 to 9999 in epoch milliseconds.
-EARLIEST_MS = -62_135_596_800_000
-LATEST_MS = 253_402_300_799_999
+# A timestamp is a long of microseconds. This is its range in milliseconds, less room to round to days and windows.
+TIMESTAMP_RANGE_MS = 2**63 // 1000 - 366 * DAY_MS
+
+END_OF_9999_MS = 253_402_300_799_999
 
 ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
@@ -26,18 +28,23 @@ def epoch_ms(instant: datetime) -> int:
 
 def from_millis_sql(column: str) -> str:
     """``from_millis`` as SQL text, for the definitions of views."""
-    return f"IF({column} BETWEEN {EARLIEST_MS} AND {LATEST_MS}, timestamp_millis({column}), NULL)"
+    return f"IF({column} BETWEEN -{TIMESTAMP_RANGE_MS} AND {TIMESTAMP_RANGE_MS}, timestamp_millis({column}), NULL)"
 
 
 def from_millis(column: str) -> Column:
-    """Epoch milliseconds as a timestamp. A value off the calendar gives null and cannot fail a job."""
+    """Epoch milliseconds as a timestamp. Beyond some 290,000 years it gives null, so compare times before this."""
     return F.expr(from_millis_sql(column))
 
 
-def from_iso(column: str) -> Column:
+def folder_day_sql(millis: str) -> str:
+    """SQL for the UTC day under which a table files a time. Times outside 1970 to 9999 share the folder of null."""
+    return f"IF({millis} BETWEEN 0 AND {END_OF_9999_MS}, date_from_unix_date(int({millis} div {DAY_MS})), NULL)"
+
+
+def from_iso(column: Column | str) -> Column:
     """The instant of ISO-8601 text that ends in Z or an offset; null for any other text."""
     with_seconds = F.regexp_replace(column, r"(T\d\d:\d\d)([Z+-])", "$1:00$2")
-    return F.when(F.col(column).rlike(ISO_INSTANT), with_seconds.try_cast("timestamp_ltz"))
+    return F.when(F.rlike(column, F.lit(ISO_INSTANT)), with_seconds.try_cast("timestamp_ltz"))
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -2,31 +2,55 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import quoted
+from tillhouse.session import ship_library, shuffle_partitions
+
+# A task looks for the first rows in this many separate parts of its share of a micro-batch.
+LANES_PER_TASK = 8
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order``, then by the other columns; nulls are lowest.
 
     The survivor never depends on row order. As an aggregate, this sends one row per key and input
-    partition through the shuffle, however many copies a key has.
+    partition through the shuffle, however many copies a key has. On a stream, run it in update mode.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_greatest"))
-    return greatest.select(*keys, "_greatest.*").select(*rows.columns)
+    greatest = rows.groupBy(*map(quoted, keys)).agg(F.max(F.struct(*map(quoted, (*order, *others)))).alias("_greatest"))
+    return greatest.select(*map(quoted, keys), "_greatest.*").select(*map(quoted, rows.columns))
 
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the exact copies within each run of some thousand rows, without a shuffle or any state.
-
-    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would all go to
-    one task. After this step only a few of them do.
-    """
+def thin_out(rows: DataFrame, ids: Sequence[str], order: str | None = None) -> DataFrame:
+    """Keep the first row per ``ids`` within each run of some thousand rows, without a shuffle or any state."""
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+            yield from _firsts(pa.table(batch), ids, order).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(thinned, rows.schema)
+
+
+def first_arrivals(rows: DataFrame, ids: Sequence[str], order: str | None = None) -> DataFrame:
+    """A stream without the rows whose ``ids`` it has had before, however long ago.
+
+    Within a micro-batch the lowest ``order`` comes first; without one, rows with equal ids must be copies.
+    ``dropDuplicates`` combines nothing before its shuffle, so a flood of repeats is thinned out beforehand.
+    """
+    rows = thin_out(rows, ids, order)
+    if order:
+        lane_count = LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        lanes = rows.withColumn("_lane", F.pmod(F.xxhash64(*ids), lane_count))
+        rows = lanes.groupBy("_lane").applyInArrow(lambda lane: _firsts(lane, ids, order), lanes.schema).drop("_lane")
+    return rows.dropDuplicates(list(ids))
+
+
+def _firsts(rows: pa.Table, ids: Sequence[str], order: str | None) -> pa.Table:
+    rows = rows.sort_by(order) if order else rows
+    numbered = rows.select(ids).append_column("_row", [np.arange(len(rows))])
+    return rows.take(numbered.group_by(ids, use_threads=False).aggregate([("_row", "min")])["_row_min"])

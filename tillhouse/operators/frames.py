@@ -4,11 +4,21 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
+def quoted(identifier: str) -> str:
+    """Any text as one SQL identifier, or as the name of a column even if it holds dots."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that needs no Python worker."""
+    return spark.range(0, numPartitions=1).select(F.inline(F.array().cast(ArrayType(schema.toNullable()))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
@@ -23,8 +33,3 @@ def from_records(spark: SparkSession, records: Sequence[Mapping], schema: str) -
     """A few records, such as the outcome of a run, as a DataFrame that needs no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(records, default=str)), ArrayType(StructType.fromDDL(schema)))
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
-def scalar(rows: DataFrame, aggregate: Column) -> Column:
-    """An aggregate over ``rows`` as a literal, which Spark can hold against the statistics of Parquet files."""
-    return F.lit(rows.agg(aggregate).toArrow()[0][0].as_py())

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import quoted
+
 MERGE_ACTION = "merge_action"
 AMBIGUOUS_MATCH = "ambiguous_match"
 
@@ -27,22 +29,28 @@ def merge_rows(
     unknown = set(updates or ()) - set(target.columns)
     if unknown:
         raise ValueError(f"The target has no column {sorted(unknown)}.")
-    updates = updates or {name: F.col(f"s.`{name}`") for name in target.columns}
+    shared = [name for name in target.columns if name in source.columns]
+    updates = updates or {name: F.col(f"s.{quoted(name)}") for name in shared}
     matched = F.col("s._matched")
 
     def merged(name: str) -> Column:
-        old = F.col(f"t.`{name}`")
+        old = F.col(f"t.{quoted(name)}")
         if name not in updates:
             return old
         return F.when(matched, _column(updates[name]).cast(target.schema[name].dataType)).otherwise(old)
 
-    existing = _pair(target, source.withColumn("_matched", F.lit(True)), on).select(
+    paired = target.alias("t").join(source.withColumn("_matched", F.lit(True)).alias("s"), _condition(on), "left")
+    existing = paired.select(
         *(merged(name).alias(name) for name in target.columns),
         F.when(matched, "updated").otherwise("kept").alias(MERGE_ACTION),
     )
-    taken = target if isinstance(on, Expression) else target.select(*on).distinct()
-    inserted = source.alias("s").join(taken.alias("t"), _condition(on), "left_anti")
-    return existing.unionByName(inserted.select(*target.columns, F.lit("inserted").alias(MERGE_ACTION)))
+    inserted = _unmatched(source, target, on).select(*map(quoted, shared), F.lit("inserted").alias(MERGE_ACTION))
+    return existing.unionByName(inserted, allowMissingColumns=True)
+
+
+def matched_rows(target: DataFrame, source: DataFrame, on: Match) -> DataFrame:
+    """The target rows that some source row matches."""
+    return target.alias("t").join(source.alias("s"), _condition(on), "left_semi")
 
 
 def find_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,21 +73,25 @@ def find_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def is_ambiguous(target: DataFrame, source: DataFrame, on: Match) -> bool:
-    """Whether some target row is matched by more than one source row."""
-    if isinstance(on, Expression):
-        return _pair(target, source, on).count() > target.count()
-    return not find_conflicts(target, source.select(*on), on).where(F.col("conflict") == AMBIGUOUS_MATCH).isEmpty()
+def is_ambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some target row has the keys of more than one source row."""
+    conflicts = find_conflicts(target, source.select(*keys), keys)
+    return not conflicts.where(F.col("conflict") == AMBIGUOUS_MATCH).isEmpty()
 
 
-def _pair(target: DataFrame, source: DataFrame, on: Match) -> DataFrame:
-    return target.alias("t").join(source.alias("s"), _condition(on), "left")
+def _unmatched(source: DataFrame, target: DataFrame, on: Match) -> DataFrame:
+    """Null keys match nothing, so they go round the join instead of all meeting in one of its tasks."""
+    if isinstance(on, Expression):
+        return source.alias("s").join(target.alias("t"), _condition(on), "left_anti")
+    keyless = reduce(Column.__or__, (F.isnull(quoted(key)) for key in on))
+    new_keys = source.where(~keyless).join(target.select(*on).distinct(), list(on), "left_anti")
+    return new_keys.unionByName(source.where(keyless))
 
 
 def _condition(on: Match) -> Column:
     if isinstance(on, Expression):
         return _column(on)
-    return reduce(Column.__and__, (F.col(f"t.`{key}`") == F.col(f"s.`{key}`") for key in on))
+    return reduce(Column.__and__, (F.col(f"t.{quoted(key)}") == F.col(f"s.{quoted(key)}") for key in on))
 
 
 def _column(expression: Expression) -> Column:

@@ -34,8 +34,15 @@ def with_next_row(
     rows: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str], name: str
 ) -> DataFrame:
     """Add the struct ``name`` with ``position`` and ``columns`` of the group's next row; null for the last."""
+    return with_least_of_later_rows(rows, keys, position, F.struct(position, *columns), name)
+
+
+def with_least_of_later_rows(
+    rows: DataFrame, keys: Sequence[str], position: str, value: Column, name: str
+) -> DataFrame:
+    """Add ``name``, the least ``value`` among the group's rows with a higher ``position``; null for the last."""
     backwards = [F.desc(position)]
-    blocks = _balanced_blocks(rows, keys, backwards).withColumn(name, F.struct(position, *columns))
+    blocks = _balanced_blocks(rows, keys, backwards).withColumn(name, value)
     return _fold(blocks, keys, backwards, [name], F.min, until=_PREVIOUS_ROW)
 
 

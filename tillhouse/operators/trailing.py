@@ -19,24 +19,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tillhouse.functions import moments
-from tillhouse.functions.times import HOUR_MS, duration_ms
+from tillhouse.functions.times import duration_ms
 from tillhouse.operators.joins import salted_join
 from tillhouse.session import materialize
 
 SLOT = "slot"
+ROLE = "role"
 
 
 @dataclass(frozen=True)
 class TrailingWindow:
     """Each key's ``amount`` over the ``length`` up to a row's ``time``, which is in epoch milliseconds.
 
-    The window includes both ends, so also the row itself and its ties.
+    The window includes both ends, so also the row itself and its ties. Slots are the longest stretches that divide
+    both the window and ``longest_slot``.
     """
 
     keys: Sequence[str]
     time: str
     amount: str
     length: timedelta
+    longest_slot: timedelta = timedelta(hours=1)
 
     def __post_init__(self) -> None:
         if self.length <= timedelta(0) or self.length % timedelta(minutes=1):
@@ -44,35 +47,72 @@ class TrailingWindow:
 
     @property
     def slot_count(self) -> int:
-        """The number of slots, of an hour at most, that make up the window."""
-        return duration_ms(self.length) // math.gcd(duration_ms(self.length), HOUR_MS)
+        """The number of slots that make up the window."""
+        return duration_ms(self.length) // math.gcd(duration_ms(self.length), duration_ms(self.longest_slot))
 
     @property
     def slot(self) -> Column:
         """The number of the slot that a row lies in."""
-        return F.floor(F.col(self.time) / (duration_ms(self.length) // self.slot_count)).alias(SLOT)
+        return F.floor(F.col(self.time) / (duration_ms(self.length) // self.slot_count))
 
-    def summarize_slots(self, rows: DataFrame) -> DataFrame:
-        """The ``moments`` summary of each key and slot, as ``amounts``."""
-        return rows.groupBy(self.slot, *self.keys).agg(moments.summarize(self.amount).alias("amounts"))
-
-    def summarize(self, rows: DataFrame, name: str, slots: DataFrame | None = None) -> DataFrame:
-        """Add ``name``, the ``moments`` summary of each row's window.
-
-        With the ``slots`` of the whole history at hand, a row's result needs only two slots among ``rows``:
-        its own and the one a window earlier.
-        """
+    def summarize(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``name``, the ``moments`` summary of each row's window."""
         rows = materialize(rows)
         windows, parts = self._edges(rows), ["_newest", "_oldest"]
         if self.slot_count > 1:
             between = Window.partitionBy(*self.keys).orderBy(SLOT).rangeBetween(1 - self.slot_count, -1)
-            slots = self.summarize_slots(rows) if slots is None else slots
+            slots = rows.groupBy(self.slot.alias(SLOT), *self.keys).agg(moments.summarize(self.amount).alias("amounts"))
             slots = slots.withColumn("_between", moments.pool(F.collect_list("amounts").over(between)))
             windows = windows.join(slots, [*self.keys, SLOT])
             parts.append("_between")
         summaries = windows.select(*self.keys, self.time, moments.pool(F.array(*parts)).alias(name))
         return salted_join(rows, summaries, [*self.keys, self.time], "left").select(*rows.columns, name)
 
+    def places(self) -> Column:
+        """A struct for every ``SLOT`` whose windows reach a row, so that a stream can keep its state per slot.
+
+        The row's ``ROLE`` is "newest" in its own slot, "oldest" one window later, and otherwise "between". The third
+        field is its time, which for the oldest is moved on by the window's length.
+        """
+        time, length = F.col(self.time), duration_ms(self.length)
+        moved_on = F.least(time, F.lit(2**63 - 1 - length)) + length
+
+        def place(age: Column) -> Column:
+            is_oldest = age == self.slot_count
+            return F.struct(
+                (self.slot + age).alias(SLOT),
+                F.when(age == 0, "newest").when(is_oldest, "oldest").otherwise("between").alias(ROLE),
+                F.when(is_oldest, moved_on).otherwise(time).alias(self.time),
+            )
+
+        return F.transform(F.sequence(F.lit(0), F.lit(self.slot_count)), place)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """An aggregate, fit for a stream, with all that the windows of a slot need: ``edges`` and ``between``."""
+        between = F.col(ROLE) == "between"
+        edge = F.struct(ROLE, *(name for name in rows.columns if name not in self.keys))
+        return (
+            rows.select(*rows.drop(self.time).columns, F.inline(self.places()))
+            .groupBy(*self.keys, SLOT)
+            .agg(
+                F.collect_list(F.when(~between, edge)).alias("edges"),
+                moments.summarize(F.when(between, F.col(self.amount))).alias("between"),
+            )
+        )
+
+    def summarize_gathered(self, slots: DataFrame, name: str) -> DataFrame:
+        """The rows of ``gather``ed slots, with their ``SLOT`` and ``name`` as ``summarize`` gives it."""
+        amount = F.col(self.amount)
+        timeline = slots.select(*self.keys, SLOT, "between", F.inline("edges")).withColumns(
+            {
+                "_enters": F.col(ROLE) == "newest",
+                "_amounts": moments.summary(F.lit(1).cast("bigint"), amount, F.lit(0.0), amount, amount),
+            }
+        )
+        parts = ["_newest", "_oldest", "between"]
+        summarized = self._cut_slots(timeline).withColumn(name, moments.pool(F.array(*parts)))
+        return summarized.drop(ROLE, "_enters", "_amounts", *parts)
+
     def _edges(self, rows: DataFrame) -> DataFrame:
         """Per instant, the summaries of the ``_newest`` and the ``_oldest`` slot that its window cuts through."""
         time, enters = F.col(self.time), F.col("_enters")
@@ -82,9 +122,12 @@ class TrailingWindow:
             .agg(moments.summarize(self.amount).alias("_amounts"))
             .withColumn("_enters", F.explode(F.lit([True, False])))
             .withColumn(self.time, F.when(enters, time).otherwise(time + duration_ms(self.length)))
-            .select("*", self.slot)
+            .withColumn(SLOT, self.slot)
         )
-        in_slot = Window.partitionBy(*self.keys, SLOT)
+        return self._cut_slots(timeline)
+
+    def _cut_slots(self, timeline: DataFrame) -> DataFrame:
+        time, enters, in_slot = F.col(self.time), F.col("_enters"), Window.partitionBy(*self.keys, SLOT)
         timeline = _accumulate(timeline, enters, in_slot.orderBy(time), "_newest")
         return _accumulate(timeline, ~enters, in_slot.orderBy(time.desc()), "_oldest").where(enters)
 

@@ -40,26 +40,26 @@ def features_as_of(requests: DataFrame, instant: str, history: DataFrame) -> Dat
     """Add the purchase count and value that each row's user had at the time in its column ``instant``.
 
     This is the lookup for training data, which must not know of later orders, amendments or deletions.
-    Each version of the orders' ``version_history`` is added when it becomes valid and taken back when it
+    Each version of the orders' ``effective_history`` is added when it becomes valid and taken back when it
     ends, so a request reads a running total and is never paired with the user's orders.
     """
-    amount = money.exact("total_amount")
-    steps = F.stack(F.lit(2), "valid_from", F.lit(1), amount, "valid_to", F.lit(-1), -amount)
+    totals = {"total_purchases": F.lit(1), **money.reversible_parts("total_amount", "lifetime_value")}
+    steps = F.stack(F.lit(2), "valid_from", F.lit(True), "valid_to", F.lit(False))
     ever_valid = F.col("is_current") | (F.col("valid_to") > F.col("valid_from"))
     changes = (
         history.where(ever_valid & F.isnotnull("user_id"))
-        .select("user_id", steps.alias(instant, "orders", "amount"))
+        .select("user_id", "total_amount", steps.alias(instant, "begins"))
         .where(F.isnotnull(instant))
         .groupBy("user_id", instant)
-        .agg(F.sum("orders").alias("total_purchases"), F.sum("amount").alias("lifetime_value"))
+        .agg(*(F.sum(F.when(F.col("begins"), part).otherwise(-part)).alias(name) for name, part in totals.items()))
     )
     timeline = requests.withColumn("_asked", F.xxhash64("*")).unionByName(changes, allowMissingColumns=True)
-    totals = ["total_purchases", "lifetime_value"]
+    value = F.expr(money.from_parts_sql("lifetime_value")).alias("lifetime_value")
     return (
         running_totals(timeline, ["user_id"], [instant, F.asc_nulls_first("_asked")], *totals)
         .where(F.isnotnull("_asked"))
-        .select(*requests.columns, "total_purchases", F.col("lifetime_value").cast("double"))
-        .fillna(0, totals)
+        .select(*requests.columns, "total_purchases", value)
+        .fillna(0, "total_purchases")
     )
 
 

@@ -42,12 +42,9 @@ def recent_amounts(length: timedelta, keys: Sequence[str] = ("user_id",)) -> Tra
     return TrailingWindow(keys, "created_at", "total_amount", length)
 
 
-def score_outliers(placed: DataFrame, rule: OutlierRule = OutlierRule(), slots: DataFrame | None = None) -> DataFrame:
-    """The z-score of each distinct transaction within its user's trailing window; null if all amounts are equal.
-
-    For ``slots``, which stand in for most of the history, see ``TrailingWindow.summarize``.
-    """
-    return _with_z_score(_with_recent(placed, recent_amounts(rule.window), slots), rule)
+def score_outliers(placed: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFrame:
+    """The z-score of each distinct transaction within its user's trailing window; null if all amounts are equal."""
+    return with_z_score(_with_recent(placed, recent_amounts(rule.window)), rule)
 
 
 def score_session_outliers(
@@ -61,7 +58,7 @@ def score_session_outliers(
     sessions = events.select("user_id", F.col("timestamp_ms").alias("created_at"), "session_id")
     matched = as_of_join(placed, sessions, ["user_id"], "created_at", idle, "active")
     in_session = matched.where(F.isnotnull("active")).select(*placed.columns, "active.session_id")
-    return _with_z_score(_with_recent(in_session, recent_amounts(rule.window, ["user_id", "session_id"])), rule)
+    return with_z_score(_with_recent(in_session, recent_amounts(rule.window, ["user_id", "session_id"])), rule)
 
 
 def find_bursts(placed: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
@@ -75,11 +72,8 @@ def find_bursts(placed: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
     )
 
 
-def _with_recent(placed: DataFrame, window: TrailingWindow, slots: DataFrame | None = None) -> DataFrame:
-    return window.summarize(placed.distinct(), "recent", slots).withColumn("created_at", from_millis("created_at"))
-
-
-def _with_z_score(summarized: DataFrame, rule: OutlierRule) -> DataFrame:
+def with_z_score(summarized: DataFrame, rule: OutlierRule) -> DataFrame:
+    """Replace ``recent``, the summary of a transaction's window, by ``window_count``, ``z_score`` and ``is_alert``."""
     z_score = F.try_divide(F.col("total_amount") - F.col("recent.mean"), moments.deviation(F.col("recent")))
     return (
         summarized.withColumns({"window_count": F.col("recent.n"), "z_score": z_score})
@@ -87,3 +81,7 @@ def _with_z_score(summarized: DataFrame, rule: OutlierRule) -> DataFrame:
         .withColumn("is_alert", F.coalesce(F.round(F.abs("z_score"), 6) > rule.threshold, F.lit(False)))
         .drop("recent")
     )
+
+
+def _with_recent(placed: DataFrame, window: TrailingWindow) -> DataFrame:
+    return window.summarize(placed.distinct(), "recent").withColumn("created_at", from_millis("created_at"))

@@ -12,19 +12,6 @@ def cart_additions(events: DataFrame) -> DataFrame:
     return events.where((F.col("event_type") == "add_to_cart") & F.isnotnull("product_id"))
 
 
-def stock_levels(products: DataFrame) -> DataFrame:
-    """What remains of each product's ``opening_quantity`` after its ``quantity_deducted``."""
-    deducted = F.coalesce("quantity_deducted", F.lit(0))
-    remaining = F.col("opening_quantity") - deducted
-    return products.select(
-        "product_id",
-        "opening_quantity",
-        deducted.alias("quantity_deducted"),
-        remaining.alias("remaining_quantity"),
-        F.coalesce(remaining < 0, F.lit(False)).alias("oversold"),
-    )
-
-
 def oversold_additions(events: DataFrame, stock: DataFrame) -> DataFrame:
     """The distinct cart additions made after a counted product ran out, and how many units it was short."""
     counted = stock.select("product_id", "opening_quantity").dropna()

@@ -1,5 +1,6 @@
 """The lake: raw JSON orders to bronze, bronze to silver, silver to user features.
 
+Bronze and silver are laid out by order day, and a night rewrites only the days in which it changes an order.
 Each layer reads only what the one before it has stored and can be repeated without effect, so a run that
 was stopped is finished by running it again.
 """
@@ -7,22 +8,43 @@ was stopped is finished by running it again.
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.times import from_millis
+from tillhouse.functions import money
+from tillhouse.functions.times import from_millis, utc_day
 from tillhouse.operators.dedup import greatest_per_key
+from tillhouse.operators.frames import quoted
+from tillhouse.plans.change_capture import reconcile_copy, row_versions
 from tillhouse.plans.features import rebuild_features
 from tillhouse.schemas import ORDER
 from tillhouse.session import cached, concurrently
-from tillhouse.sources.inference import extend_schema
+from tillhouse.sources.inference import extend_schema, other_fields
 from tillhouse.sources.messages import READABLE, parse_messages, unreadable_cause
 from tillhouse.sources.raw_files import LINE, stream_lines
-from tillhouse.storage.keyed import BUCKET, KeyedTable
-from tillhouse.storage.tables import append_batch, read_table, replace_table
+from tillhouse.storage import files
+from tillhouse.storage.keyed import KeyedTable, Partitioning, Revision
+from tillhouse.storage.tables import NAME_PREFIX, append_batch, read_table
+from tillhouse.storage.upsert import last_upsert
 from tillhouse.streaming.runtime import StreamRun
 
+# Bronze stamps each row with the load that last changed it, and keeps inferred fields that have no column as JSON.
+LOAD = "load_no"
+OTHER_FIELDS = "other_fields"
+ORDER_DATE = "order_date"
+
+DAY_CHANGES = (
+    f"{LOAD} int, {ORDER_DATE} date, added bigint, updated bigint, removed bigint, "
+    "order_count bigint, amount_sum double"
+)
+
+_TIMES = ("created_at", "updated_at")
+_RESERVED_NAMES = (LOAD, OTHER_FIELDS, ORDER_DATE, LINE, READABLE, "_greatest", "_age", "_right_order_id")
+
+# In bronze this names the last load that is complete, and in silver the last one that it has taken.
+_PROGRESS_FILE = "_last_load.json"
+
 
 @dataclass(frozen=True)
 class LakePaths:
@@ -47,57 +69,94 @@ class LakePaths:
 
 
 def ingest_bronze(spark: SparkSession, raw: str, bronze: str, quarantine: str, infer_schema: bool = False) -> DataFrame:
-    """Upsert the folder of JSON order lines into bronze, where the newest version wins, and return bronze.
+    """Upsert the folder of JSON order lines into bronze, where the newest version wins, and return its orders.
 
     Bronze remembers which files it has taken, so a night parses only what that day has added. Lines that
     are unreadable or have no order id go to ``quarantine``. With ``infer_schema``, fields beyond the order
-    schema become new columns of the table. A column keeps its first type: a value of another kind is null.
+    schema become new columns of the table or, failing that, members of ``other_fields``. A column keeps its
+    first type: a value of another kind is null.
     """
     rejected = F.isnull("order_id")
     cause = F.when(F.col(READABLE), "no_order_id").otherwise(unreadable_cause(LINE))
 
     def table(schema: StructType = ORDER) -> KeyedTable:
-        return KeyedTable.open(spark, bronze, schema, ["order_id"])
+        return KeyedTable.open(spark, bronze, schema, ["order_id"], Partitioning.by_day(ORDER_DATE, "created_at"))
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        schema = table().schema
+        fields = StructType([field for field in table().schema if field.name not in (LOAD, OTHER_FIELDS)])
+        added = [F.lit(batch_id + 1).alias(LOAD)]
         if infer_schema:
-            schema = extend_schema(schema, lines, LINE, reserved=[BUCKET])
-        parsed = parse_messages(lines, schema, text=LINE).withColumn(LINE, F.when(rejected, F.col(LINE)))
+            fields = extend_schema(fields, lines, LINE, _RESERVED_NAMES)
+            added.append(other_fields(fields, LINE).alias(OTHER_FIELDS))
+        parsed = parse_messages(lines, fields, text=LINE).select(
+            *map(quoted, fields.names), *added, READABLE, F.when(rejected, F.col(LINE)).alias(LINE)
+        )
         with cached(parsed):
             set_aside = parsed.where(rejected).select(F.col(LINE).alias("line"), cause.alias("cause"))
             append_batch(set_aside, batch_id, f"{quarantine}/raw_orders")
-            table(schema).keep_greatest(parsed.where(~rejected).select(*schema.names), ["updated_at"])
+            orders = parsed.where(~rejected).drop(READABLE, LINE)
+            table(orders.schema).revise(orders, partial(_newest_versions, orders)).store()
+        files.write_json(spark, f"{bronze}/{_PROGRESS_FILE}", {LOAD: batch_id + 1})
 
     StreamRun(f"{bronze}/_loads").for_each_batch(stream_lines(spark, raw), load).awaitTermination()
-    return table().read()
+    return table().read().drop(LOAD)
 
 
 def tidy_orders(orders: DataFrame) -> DataFrame:
-    """The order rows that have an id, with ids free of outer spaces and with real timestamps."""
+    """The order rows that have an id, with ids free of outer spaces and the amount as a number."""
     return orders.where(F.isnotnull("order_id")).withColumns(
         {
             "order_id": F.trim("order_id"),
             "user_id": F.trim("user_id"),
             "total_amount": F.col("total_amount").try_cast("double"),
-            "created_at": from_millis("created_at"),
-            "updated_at": from_millis("updated_at"),
         }
     )
 
 
+def with_timestamps(orders: DataFrame) -> DataFrame:
+    """Orders with real timestamps. Versions are compared before this, as not every long is a timestamp."""
+    return orders.withColumns({name: from_millis(name) for name in _TIMES})
+
+
 def clean_orders(bronze: DataFrame) -> DataFrame:
     """The current orders: the newest tidied row per order id."""
-    return greatest_per_key(tidy_orders(bronze), ["order_id"], ["updated_at"])
+    return with_timestamps(greatest_per_key(tidy_orders(bronze), ["order_id"], ["updated_at"]))
+
 
+def refine_silver(
+    spark: SparkSession, bronze: str, silver: str, quarantine: str, report: str | None = None
+) -> DataFrame:
+    """Upsert the current orders of bronze into silver, and return silver.
 
-def refine_silver(spark: SparkSession, bronze: str, silver: str, quarantine: str) -> DataFrame:
-    """Upsert the current orders of bronze into silver, and return silver. Rows without an id are quarantined."""
-    orders = read_table(spark, bronze)
-    tidied = tidy_orders(orders)
-    table = KeyedTable.open(spark, silver, tidied.schema, ["order_id"])
-    set_aside = partial(replace_table, orders.where(F.isnull("order_id")), f"{quarantine}/bronze_orders")
-    concurrently(spark, [set_aside, partial(table.put, tidied, ["updated_at"])])
+    Of the lake's own bronze only the orders of new loads are looked at; any other table is read whole. Rows without
+    an id are quarantined. So is a copy of each row with a time too large for a timestamp, which is null in silver.
+    With a ``report`` table, the ``DAY_CHANGES`` of the load are stored there.
+    """
+    loaded = None if bronze.startswith(NAME_PREFIX) else files.read_json(spark, f"{bronze}/{_PROGRESS_FILE}")
+    # Another bronze, or one that was changed by other means than a load, is a new source.
+    source = f"{files.full_name(spark, bronze)} {last_upsert(spark, bronze)}" if loaded else bronze
+    taken = (files.read_json(spark, f"{silver}/{_PROGRESS_FILE}") or {}).get(source, 0)
+    load_no, fresh = loaded[LOAD] if loaded else 0, read_table(spark, bronze)
+    layout = Partitioning.by_day(ORDER_DATE, "unix_millis(created_at)")
+    table = KeyedTable.open(spark, silver, clean_orders(fresh.drop(LOAD)).schema, ["order_id"], layout)
+    if loaded and load_no == taken:
+        return table.read()
+
+    versions = fresh
+    if 0 < taken < load_no:
+        fresh = fresh.where(F.col(LOAD) > taken)
+        versions = _with_namesakes(fresh, KeyedTable.find(spark, bronze))
+
+    def upsert() -> None:
+        revision = table.revise(tidy_orders(fresh).select("order_id"), lambda _: clean_orders(versions.drop(LOAD)))
+        # A rerun finds less to change, so the first report of a load is the true one.
+        if report and not (loaded and files.exists(spark, f"{report}/{LOAD}={load_no}/_SUCCESS")):
+            _day_changes(revision).write.parquet(f"{report}/{LOAD}={load_no}", "overwrite")
+        revision.store()
+
+    set_aside = fresh.drop(LOAD).withColumn("quarantine_cause", _flaw()).where(F.isnotnull("quarantine_cause"))
+    concurrently(spark, [upsert, partial(append_batch, set_aside, load_no, f"{quarantine}/bronze_orders")])
+    files.write_json(spark, f"{silver}/{_PROGRESS_FILE}", {source: load_no})
     return table.read()
 
 
@@ -106,3 +165,51 @@ def run_lake(spark: SparkSession, paths: LakePaths) -> DataFrame:
     ingest_bronze(spark, paths.raw, paths.bronze, paths.quarantine)
     refine_silver(spark, paths.bronze, paths.silver, paths.quarantine)
     return rebuild_features(spark, paths.silver, paths.features)
+
+
+def reconcile_silver(silver: DataFrame, order_changes: DataFrame) -> DataFrame:
+    """Where silver departs in any field from the captured orders table, once that is tidied in the same way."""
+    newest = greatest_per_key(row_versions(order_changes, "order_id"), ["order_id"], ["lsn"])
+    return reconcile_copy(silver, with_timestamps(tidy_orders(newest)), *ORDER.names)
+
+
+def _newest_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """A line that only repeats the stored row leaves its stamp alone, and so its day's files."""
+    versions = stored.unionByName(incoming, allowMissingColumns=True).withColumn("_age", -F.col(LOAD)).drop(LOAD)
+    return greatest_per_key(versions, ["order_id"], ["updated_at"]).withColumn(LOAD, -F.col("_age"))
+
+
+def _with_namesakes(fresh: DataFrame, bronze: KeyedTable) -> DataFrame:
+    """All bronze rows whose id is that of a fresh row once trimmed. Only ids are read to find their days."""
+    ids = fresh.select(F.trim("order_id").alias("_right_order_id"))
+
+    def namesakes(rows: DataFrame) -> DataFrame:
+        return rows.join(ids, F.trim("order_id") == F.col("_right_order_id"), "left_semi")
+
+    return namesakes(bronze.read(bronze.partitions_for(namesakes(bronze.read()))))
+
+
+def _flaw() -> Column:
+    too_large = [F.isnotnull(name) & from_millis(name).isNull() for name in _TIMES]
+    return F.when(F.isnull("order_id"), "no_order_id").when(too_large[0] | too_large[1], "time_out_of_range")
+
+
+def _day_changes(revision: Revision) -> DataFrame:
+    """Per day that changes: the orders that come, stay in another state or leave, and its totals afterwards."""
+    old_day, new_day = utc_day("before.created_at"), utc_day("after.created_at")
+    stays = F.isnotnull("before") & old_day.eqNullSafe(new_day)
+    arrivals = revision.changes.select(new_day, F.when(stays, "updated").otherwise("added"), F.lit(None))
+    departures = revision.changes.where(F.isnotnull("before") & ~stays).select(old_day, F.lit("removed"), F.lit(None))
+    afterwards = revision.rows.select(utc_day("created_at"), F.lit("present"), "total_amount")
+    return (
+        afterwards.union(arrivals)
+        .union(departures)
+        .toDF(ORDER_DATE, "fate", "amount")
+        .groupBy(ORDER_DATE)
+        .agg(
+            *(F.count_if(F.col("fate") == fate).alias(fate) for fate in ("added", "updated", "removed")),
+            F.count_if(F.col("fate") == "present").alias("order_count"),
+            money.total("amount").alias("amount_sum"),
+        )
+        .where("added + updated + removed > 0")
+    )

@@ -76,7 +76,8 @@ class Warehouse:
 
     def _stage(self, name: str, model: Sequence[models.Staged], source: str) -> DataFrame:
         relation = relation_of(self.spark, source)
-        return self.staging.replace_view(name, models.staging_sql(model, self.spark.table(relation).schema), relation)
+        columns = self.spark.sql(f"SELECT * FROM {relation}").schema
+        return self.staging.replace_view(name, models.staging_sql(model, columns), relation)
 
 
 def _report(built: dict[str, DataFrame]) -> DataFrame:

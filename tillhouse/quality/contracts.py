@@ -56,10 +56,11 @@ def load_contracts(file: str | None = None) -> dict[str, Contract]:
     }
 
 
-def check_contract(rows: DataFrame, contract: Contract) -> DataFrame:
+def check_contract(rows: DataFrame, contract: Contract, stand_in: DataFrame | None = None) -> DataFrame:
     """One row per promised column and check: ``present``, ``type`` and each constraint.
 
-    Presence and types come from the schema. Data is read only for the constraints of columns that exist.
+    Presence and types come from the schema. Data is read only for the constraints of columns that exist, and
+    from ``stand_in`` if the same rows can be had more cheaply in a condensed form.
     """
     from_schema, rules = [], []
     for column in contract.columns:
@@ -78,7 +79,8 @@ def check_contract(rows: DataFrame, contract: Contract) -> DataFrame:
     results = from_records(rows.sparkSession, from_schema, CHECK_RESULT)
     if not rules:
         return results
-    return results.unionByName(validate(rows, Suite(contract.domain, tuple(rules))).select(*results.columns))
+    checked = validate(rows if stand_in is None else stand_in, Suite(contract.domain, tuple(rules)))
+    return results.unionByName(checked.select(*results.columns))
 
 
 def check_freshness(times: Mapping[str, DataFrame], contracts: Mapping[str, Contract], as_of: datetime) -> DataFrame:

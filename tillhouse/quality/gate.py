@@ -1,11 +1,15 @@
 """Promotion of data to the next layer, batch by batch, only after it has passed its suite."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.quality.suites import Suite, validate
 from tillhouse.session import materialize
+from tillhouse.storage import files
+from tillhouse.storage.folders import overwrite_partitions, write_empty_partitions
 from tillhouse.storage.keyed import KeyedTable
 
 
@@ -13,8 +17,9 @@ def promote_batches(rows: DataFrame, batch: str, suite: Suite, target: str, verd
     """Publish the groups of the column ``batch`` that pass ``suite``, and store the verdict of each.
 
     A batch moves whole or not at all, and replaces its own partition of the target, so a rerun publishes
-    nothing twice. The rows are fixed first: what is published is exactly what was validated. Returns per
-    batch the failing rows of every rule, ``promoted``, and the ``published_rows`` counted in the target.
+    nothing twice, and a batch that no longer passes is withdrawn. The rows are fixed first: what is published is
+    exactly what was validated. Returns per batch the failing rows of every rule, ``promoted``, and the
+    ``published_rows`` counted in the target.
     """
     spark = rows.sparkSession
     rows = materialize(rows)
@@ -30,11 +35,17 @@ def promote_batches(rows: DataFrame, batch: str, suite: Suite, target: str, verd
     stored = KeyedTable.open(spark, verdicts_path, verdicts.schema, [batch])
     stored.put(verdicts)
 
+    def published() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(target)
+
+    if files.exists(spark, target):
+        folders = published().select(batch, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
+        failing = null_safe_join(folders.distinct(), verdicts.where("NOT promoted").select(batch), [batch], "left_semi")
+        write_empty_partitions(spark, [unquote(row.folder) for row in failing.collect()], rows.drop(batch).schema)
+
     # Read from their table, the verdicts have a known size, so Spark broadcasts them while they are few.
     passing = null_safe_join(rows, stored.read().where("promoted").select(batch), [batch], "left_semi")
-    writer = passing.hint("rebalance", batch).write.mode("overwrite").partitionBy(batch)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(target)
+    overwrite_partitions(passing.hint("rebalance", batch), target, batch)
 
-    published = spark.read.schema(rows.schema).parquet(target)
-    counts = published.groupBy(batch).agg(F.count("*").alias("published_rows"))
+    counts = published().groupBy(batch).agg(F.count("*").alias("published_rows"))
     return null_safe_join(verdicts, counts, [batch], "left").fillna(0, "published_rows")

@@ -1,14 +1,15 @@
-"""The health of stored topics: how late their messages arrive, and how many cannot be read."""
+"""The health of stored topics: how late messages arrive, how far readers are behind, and what cannot be read."""
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tillhouse.functions.times import from_millis, utc_day, utc_hour
+from tillhouse.functions.times import HOUR_MS, epoch_ms, from_millis, utc_day, utc_hour
 from tillhouse.operators.frames import union_labelled
+from tillhouse.operators.ordered import running_totals
 from tillhouse.session import cached
 from tillhouse.sources.messages import UNREADABLE_CAUSES, parse_messages, split_readable
 from tillhouse.storage.tables import replace_table
@@ -42,6 +43,42 @@ def delivery_lag(topics: Mapping[str, DataFrame], prompt: timedelta = timedelta(
     )
 
 
+def consumer_backlog(messages: DataFrame, commits: DataFrame, until: datetime) -> DataFrame:
+    """Per ``topic``, consumer group and hour from its first commit ``until`` a time: its position at the hour's end.
+
+    ``unread_count`` is the number of messages received by then less those below the position, and at least 0. A
+    group that falls silent keeps its position, so its backlog grows. A cleared position gives null.
+    """
+
+    def hour_of(instant: str) -> Column:
+        return F.floor(F.unix_millis(instant) / HOUR_MS).alias("hour")
+
+    group, end = ["topic", "consumer_group"], F.lit(epoch_ms(until) // HOUR_MS)
+    last_position = F.max_by("committed_offset", "commit_id").alias("at")
+    positions = commits.groupBy(*group, hour_of("committed_at")).agg(last_position)
+    offsets = messages.select("topic", F.col("log_offset").alias("at"), F.lit(1).alias("read"))
+    in_log = positions.where(F.col("hour") < end).unionByName(offsets, allowMissingColumns=True)
+    counted = running_totals(in_log, ["topic"], ["at", F.asc_nulls_first("read"), "consumer_group", "hour"], "read")
+    hourly = (
+        counted.where(F.isnotnull("hour"))
+        .withColumn("next", F.coalesce(F.lead("hour").over(Window.partitionBy(*group).orderBy("hour")), end))
+        .withColumn("hour", F.explode(F.sequence("hour", F.col("next") - 1)))
+    )
+    arrivals = messages.groupBy("topic", hour_of("received_at")).agg(F.count("*").alias("received"))
+    timeline = hourly.unionByName(arrivals, allowMissingColumns=True)
+    unread = F.greatest(F.coalesce("received", F.lit(0)) - F.coalesce("read", F.lit(0)), F.lit(0))
+    return (
+        running_totals(timeline, ["topic"], ["hour", F.asc_nulls_first("consumer_group")], "received")
+        .where(F.isnotnull("consumer_group"))
+        .select(
+            *group,
+            F.timestamp_millis(F.col("hour") * HOUR_MS).alias("hour_start"),
+            F.col("at").alias("committed_offset"),
+            F.when(F.isnotnull("at"), unread).alias("unread_count"),
+        )
+    )
+
+
 def split_stored_topics(topics: Mapping[str, DataFrame], passed: str, dead_letters: str) -> DataFrame:
     """The dead-letter split for stored topics: replace both tables, and return the post-mortem of the run.
 

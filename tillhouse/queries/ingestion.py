@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.frames import union_all, union_labelled
 from tillhouse.plans import change_capture
+from tillhouse.plans.lake import reconcile_silver
 from tillhouse.queries.shop import FIRST_RUN, PRESENT, SECOND_RUN, Shop, before
 from tillhouse.schemas import MESSAGE
 from tillhouse.session import concurrently
@@ -17,6 +18,7 @@ from tillhouse.sources.inference import infer_fields
 from tillhouse.sources.order_events import event_items
 from tillhouse.sources.raw_files import load_new_files
 from tillhouse.storage import topic_policies
+from tillhouse.storage.tables import read_table
 from tillhouse.streaming.rules import high_value_alerts
 
 
@@ -47,12 +49,12 @@ def crm_incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the CRM's records after three syncs, the first of which catches half a mass update."""
     shop = Shop(spark, data_dir)
     records = shop.table("crm_records").select("stream_name", "record_id", "system_modstamp", "payload")
-    # A stream is a table of the CRM, so their number does not grow with the records.
-    names = {"accounts", "opportunities", *(name for (name,) in records.select("stream_name").distinct().collect())}
+    name, known = F.col("stream_name"), ("accounts", "opportunities")
+    streams = {crm_stream(stream): name == stream for stream in known} | {crm_stream("others"): ~name.isin(*known)}
     stamp = F.col("system_modstamp")
     mid_update = (stamp < FIRST_RUN) | ((stamp == FIRST_RUN) & F.col("record_id").rlike(r"[0-9]\z"))
     for offered in (records.where(mid_update), records, records):
-        sources = {crm_stream(name): offered.where(F.col("stream_name") == name) for name in names}
+        sources = {stream: offered.where(belongs) for stream, belongs in streams.items()}
         targets = sync_streams(sources, shop.output("crm_"))
     return union_all(targets.values())
 
@@ -86,7 +88,7 @@ def orders_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     changes, mirror = shop.table("order_changes"), shop.output("orders")
     for captured in (before("ts_ms", FIRST_RUN), ~before("ts_ms", FIRST_RUN)):
         change_capture.apply_changes(changes.where(captured), "order_id", mirror)
-    return change_capture.read_mirror(spark, mirror).drop("lsn")
+    return read_table(spark, mirror).drop("lsn")
 
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +99,15 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table as it stood when February began, read from its history."""
-    return change_capture.rows_as_of(order_version_history(spark, data_dir), FIRST_RUN)
+    changes = Shop(spark, data_dir).table("order_changes")
+    history = change_capture.effective_history(changes, "order_id", "user_id", "status", "total_amount")
+    return change_capture.rows_as_of(history, FIRST_RUN)
 
 
 def lake_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the lake has lost, kept after their deletion, or holds in another state than the shop."""
     shop = Shop(spark, data_dir)
-    compared = ["user_id", "total_amount", "status", "payment_method", "shipping_address"]
-    return change_capture.reconcile_copy(shop.current_orders(), shop.table("order_changes"), "order_id", *compared)
+    return reconcile_silver(shop.current_orders(), shop.table("order_changes"))
 
 
 def order_items_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """The lake's layers, the shared upsert and user features."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import utc_day
 from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.plans import features
-from tillhouse.plans.change_capture import version_history
-from tillhouse.plans.lake import LakePaths, clean_orders, ingest_bronze, refine_silver, run_lake
+from tillhouse.plans.change_capture import effective_history
+from tillhouse.plans.click_lake import run_click_lake
+from tillhouse.plans.lake import DAY_CHANGES, LakePaths, clean_orders, ingest_bronze, refine_silver, run_lake
 from tillhouse.queries.shop import FIRST_RUN, PRESENT, SECOND_RUN, Shop, before
 from tillhouse.storage.tables import replace_table
 from tillhouse.storage.upsert import upsert, upsert_unless_ambiguous
@@ -49,6 +53,31 @@ def lake_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_features
 
 
+def lake_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of four loads changed in silver, per order day. The last load brings nothing."""
+    shop = Shop(spark, data_dir)
+    paths, report = LakePaths.under(shop.scratch), shop.output("report")
+    received, last_day = F.col("received_at"), PRESENT - timedelta(days=1)
+    for arriving in (received < FIRST_RUN, (received >= FIRST_RUN) & (received < last_day), received >= last_day, None):
+        if arriving is not None:
+            shop.table("order_log").where(arriving).select("payload").write.mode("append").text(paths.raw)
+        ingest_bronze(spark, paths.raw, paths.bronze, paths.quarantine)
+        refine_silver(spark, paths.bronze, paths.silver, paths.quarantine, report)
+    return spark.read.schema(DAY_CHANGES).parquet(report).selectExpr("load_no", "* EXCEPT (load_no)")
+
+
+def clickstream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver web events, each with its number of deliveries, after three nights of the lake job for clicks."""
+    shop = Shop(spark, data_dir)
+    raw, first_night = shop.output("raw/web_events"), F.col("received_at") < FIRST_RUN
+    for arriving in (first_night, ~first_night, None):
+        if arriving is not None:
+            shop.table("web_event_log").where(arriving).write.mode("append").parquet(raw)
+        silver = run_click_lake(spark, raw, shop.scratch)
+    fields = silver.drop("log_offset", "deliveries").columns
+    return silver.select(*fields, utc_day("event_timestamp").alias("event_date"), "log_offset", "deliveries")
+
+
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommendation request with the stored features of its user."""
     shop = Shop(spark, data_dir)
@@ -60,7 +89,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommendation request with the purchases that its user had at that moment."""
     shop = Shop(spark, data_dir)
     requests = shop.table("rec_requests").select("request_id", "user_id", "requested_at")
-    history = version_history(shop.table("order_changes"), "order_id", "user_id", "total_amount")
+    history = effective_history(shop.table("order_changes"), "order_id", "user_id", "total_amount")
     return features.features_as_of(requests, "requested_at", history)
 
 

@@ -14,7 +14,7 @@ from tillhouse.quality.contracts import check_contract, check_freshness, load_co
 from tillhouse.quality.gate import promote_batches
 from tillhouse.quality.records import enforce_schemas
 from tillhouse.quality.suites import failing_rows_by, load_suite, run_suite
-from tillhouse.quality.topics import delivery_lag, split_stored_topics
+from tillhouse.quality.topics import consumer_backlog, delivery_lag, split_stored_topics
 from tillhouse.queries.shop import PRESENT, Shop
 from tillhouse.session import materialize
 
@@ -44,12 +44,12 @@ def mart_orders_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marts and the order events, checked against the data contracts of their domains."""
     shop, contracts = Shop(spark, data_dir), load_contracts()
-    mart_orders = shop.orders_mart()
+    mart_orders, condensed = models.orders_mart(*map(shop.staged, ("raw_orders", "raw_payments"))), shop.orders_mart()
     mart_campaigns = models.campaigns_mart(shop.staged("raw_web_events"), shop.staged("raw_orders"))
     checks = {
-        "mart_orders": check_contract(mart_orders, contracts["orders"]),
+        "mart_orders": check_contract(mart_orders, contracts["orders"], stand_in=condensed),
         "order_events": check_contract(shop.table("order_events"), contracts["orders"]),
-        "mart_revenue": check_contract(models.revenue_mart(mart_orders), contracts["finance"]),
+        "mart_revenue": check_contract(models.revenue_mart(condensed), contracts["finance"]),
         "mart_campaigns": check_contract(mart_campaigns, contracts["marketing"]),
     }
     return union_labelled(checks, "dataset")
@@ -108,3 +108,10 @@ def dead_letter_postmortem(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and hour, the traffic and how long messages took from their sender to the topic."""
     return delivery_lag(Shop(spark, data_dir).topics())
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each consumer group of both topics had yet to read at the end of every hour."""
+    shop = Shop(spark, data_dir)
+    commits = {"orders": shop.table("order_commits"), "web_events": shop.table("web_event_commits")}
+    return consumer_backlog(union_labelled(shop.topics(), "topic"), union_labelled(commits, "topic"), PRESENT)

@@ -1,6 +1,7 @@
 """Training, evaluating and serving the recommender."""
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,13 @@ from tillhouse.queries.shop import FIRST_RUN, SECOND_RUN, SEVERAL_BATCHES, Shop,
 from tillhouse.recommend import evaluation, serving, training, weighted
 from tillhouse.recommend.indexing import extend_index
 from tillhouse.recommend.interactions import hold_out, interaction_pairs, purchase_ratings
-from tillhouse.recommend.live import maintain_live_lists, read_live_lists
+from tillhouse.recommend.live import maintain_live_lists
 from tillhouse.recommend.model import FactorModel
 from tillhouse.recommend.registry import ModelRegistry
 from tillhouse.recommend.retraining import retrain_on_drift
 from tillhouse.recommend.top_k import publish_best_products
 from tillhouse.session import materialize
-from tillhouse.storage.tables import replace_table
+from tillhouse.storage.tables import read_table, replace_table
 
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,16 @@ def recommend_hybrid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _stored_interest_model(shop, _pairs(_earlier_events(shop)))
     events = shop.stream("raw_web_events", SEVERAL_BATCHES).where(~before("timestamp_ms", FIRST_RUN))
     maintain_live_lists(events, model, shop.output("lists"), shop.stream_run()).awaitTermination()
-    return read_live_lists(spark, shop.output("lists"))
+    return read_table(spark, shop.output("lists"))
+
+
+def clickstream_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products for each user in the web events topic, from the purchase model and the latest session."""
+    shop = Shop(spark, data_dir)
+    registry, lists = _registry(shop), shop.output("lists")
+    training.train_on_ratings(_ratings(shop), registry)
+    shop.follow_web_events(partial(maintain_live_lists, model=registry.load(), path=lists, with_strangers=True))
+    return read_table(spark, lists)
 
 
 def _registry(shop: Shop) -> ModelRegistry:

@@ -1,18 +1,21 @@
 """The folder of the shop's raw tables, and the dates at which the queries cut its history."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import epoch_ms
 from tillhouse.plans import models
 from tillhouse.plans.lake import clean_orders
 from tillhouse.session import scratch_folder
-from tillhouse.sources.topics import stream_table
-from tillhouse.streaming.runtime import StreamRun
+from tillhouse.sources.topics import replay_topic, stream_table
+from tillhouse.streaming.landing import follow_web_events
+from tillhouse.streaming.runtime import StreamRun, await_all
 
 # The first and the second run of incremental jobs, and the end of the history.
 FIRST_RUN = datetime(2026, 2, 1, tzinfo=UTC)
@@ -58,6 +61,10 @@ class Shop:
         """A raw table as a stream."""
         return stream_table(self.spark, self.path(name), batches)
 
+    def replay(self, log: str) -> DataFrame:
+        """The messages of a topic's table as a stream of several batches, in the order of their offsets."""
+        return replay_topic(self.spark, self.path(log), SEVERAL_BATCHES)
+
     def topics(self) -> dict[str, DataFrame]:
         """The stored messages of both topics, by the topic's name."""
         return {"orders": self.table("order_log"), "web_events": self.table("web_event_log")}
@@ -81,3 +88,7 @@ class Shop:
     def stream_run(self) -> StreamRun:
         """The checkpoint of the run's stream, which stops when it has caught up."""
         return StreamRun(self.output("checkpoint"))
+
+    def follow_web_events(self, job: Callable[..., StreamingQuery]) -> None:
+        """Run a job on the events of the whole web events topic, whose other messages become dead letters."""
+        await_all(*follow_web_events(self.replay("web_event_log"), job, self.output("dead_letters"), self.stream_run()))

@@ -1,23 +1,25 @@
 """The streaming jobs, each run until it has caught up. The result is what the job has stored by then."""
 
-import json
 import uuid
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tillhouse.functions import strict_json
+from tillhouse.functions.alerts import order_alert_text
 from tillhouse.operators.compare import count_differences
-from tillhouse.plans.change_capture import read_mirror
 from tillhouse.queries.shop import FIRST_RUN, SEVERAL_BATCHES, Shop, before
 from tillhouse.schemas import MESSAGE, ORDER
 from tillhouse.sources.messages import DEAD_LETTER
-from tillhouse.sources.topics import stream_table
+from tillhouse.sources.topics import read_topic, stream_table
 from tillhouse.storage.catalog import Schema
 from tillhouse.storage.tables import read_table
-from tillhouse.streaming import activity, fraud, landing, mirrors, orders, products, rules, sessions, sinks
+from tillhouse.streaming import activity, fraud, landing, mirrors, orders, patterns, products, rules, sessions, sinks
+from tillhouse.streaming.dead_letters import replay_orders, screen_orders
 from tillhouse.streaming.latency import measure_alert_latency
 from tillhouse.streaming.runtime import await_all
 
@@ -52,23 +54,38 @@ def fraud_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Throughput and alert delay of fraud detection while the whole order log is published to it."""
+    """Throughput and alert delay of fraud detection while it works through the whole order log."""
     shop = Shop(spark, data_dir)
-    return measure_alert_latency(shop.table("order_log"), shop.scratch)
+    return measure_alert_latency(spark, shop.path("order_log"), shop.scratch)
 
 
-def record_rule_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session and device of every checkout, picked from the web events by a rule in plain Python."""
+def fraud_patterns_to_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published burst and outlier alerts with their notifications, from a job that is restarted twice."""
+    shop = Shop(spark, data_dir)
+    topic, sink, outbox = map(shop.output, ("orders", "alerts", "outbox"))
+    log, offset = shop.table("order_log"), F.col("log_offset")
+    first_stop, second_stop = log.agg(F.percentile_approx(offset, [1 / 3, 2 / 3])).first()[0] or (0, 0)
+    for arriving in (offset < first_stop, offset.between(first_stop, second_stop), offset > second_stop):
+        log.where(arriving).write.mode("append").parquet(topic)
+        alerts = patterns.pattern_alerts(read_topic(spark, topic))
+        patterns.publish_alerts(alerts, sink, outbox, shop.stream_run()).awaitTermination()
+    published = spark.read.json(sink, patterns.PATTERN_ALERT).withColumn("alert_text", order_alert_text())
+    notified = spark.read.json(outbox, "text string").select(F.col("text").alias("alert_text"))
+    return published.join(notified, "alert_text", "left_semi").select(*alerts.columns, "alert_text")
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON.")
 
-    def checkout_session(payload: str) -> str | None:
-        event = json.loads(payload, parse_constant=refuse)
-        return "|".join((event["session_id"], event["device_type"])) if event["event_type"] == "checkout" else None
+def record_rule_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session and device of every checkout, picked from the web events by a caller's rule."""
 
-    shop = Shop(spark, data_dir)
-    return _appended(shop, rules.apply_rule(shop.stream("web_event_log"), checkout_session))
+    def checkout_session(event: Column) -> Column:
+        session, device = (strict_json.as_string(event[name]) for name in ("session_id", "device_type"))
+        return F.when(event["event_type"] == "checkout", F.concat(session, F.lit("|"), device))
+
+    shop, payload = Shop(spark, data_dir), F.col("payload")
+    fields = StructType.fromDDL("event_type string, session_id variant, device_type variant")
+    outcome = F.transform(F.array(strict_json.parse_object(payload, fields)), checkout_session)[0]
+    rule = F.when(strict_json.may_mention(payload, "checkout"), outcome)
+    return _appended(shop, rules.apply_rule(shop.stream("web_event_log"), rule))
 
 
 def web_events_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +115,16 @@ def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("topic", "log_offset", "payload", "cause", "error_message", "rejected_at")
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order message that went to the dead-letter topic, and whether it was repaired and replayed or parked."""
+    shop = Shop(spark, data_dir)
+    main, topic, outcomes = map(shop.output, ("orders", "dead_letter_queue", "outcomes"))
+    await_all(*screen_orders(shop.stream("order_log"), main, topic, shop.stream_run().part("screening")))
+    await_all(replay_orders(read_topic(spark, topic), main, outcomes, shop.stream_run().part("replay")))
+    letter = ["log_offset", "msg_key", "payload", "cause", "error_message", "rejected_at", "outcome"]
+    return read_table(spark, outcomes).select(*letter, "order_id", "total_amount", "created_at", "updated_at")
+
+
 def idempotent_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order of the at-least-once topic once, in its newest version."""
     shop = Shop(spark, data_dir)
@@ -107,32 +134,40 @@ def idempotent_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_items_cdc_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mirror of the order items table, kept from its stream of change records."""
     shop = Shop(spark, data_dir)
-    items = read_mirror(spark, _maintained(shop, partial(mirrors.mirror_changes, key="item_id"), "order_item_changes"))
+    items = read_table(spark, _maintained(shop, partial(mirrors.mirror_changes, key="item_id"), "order_item_changes"))
     return items.select("item_id", "order_id", "product_id", "quantity", "unit_price", "lsn")
 
 
 def user_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """User features that have followed every amendment, move and deletion of an order."""
     shop = Shop(spark, data_dir)
-    return orders.read_user_features(spark, _maintained(shop, orders.maintain_user_features, "order_changes"))
+    return read_table(spark, _maintained(shop, orders.maintain_user_features, "order_changes"))
 
 
 def revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue kept from the two streams of order changes and payments."""
     shop = Shop(spark, data_dir)
-    return orders.read_revenue(spark, _maintained(shop, orders.maintain_revenue, "order_changes", "raw_payments"))
+    return read_table(spark, _maintained(shop, orders.maintain_revenue, "order_changes", "raw_payments"))
 
 
 def session_stats_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, events and mean duration per device and hour."""
     shop = Shop(spark, data_dir)
-    return sessions.read_session_stats(spark, _maintained(shop, sessions.maintain_session_stats, "raw_web_events"))
+    return read_table(spark, _maintained(shop, sessions.maintain_session_stats, "raw_web_events"))
+
+
+def clickstream_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session in the web events topic, from the job that also keeps their statistics per device."""
+    shop = Shop(spark, data_dir)
+    job = partial(sessions.maintain_session_stats, path=shop.output("statistics"), sessions=shop.output("sessions"))
+    shop.follow_web_events(job)
+    return read_table(spark, shop.output("sessions"))
 
 
 def stream_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts for amounts that are outliers in their user's trailing week."""
     shop = Shop(spark, data_dir)
-    return fraud.read_outlier_alerts(spark, _maintained(shop, fraud.flag_outliers, "order_changes"))
+    return read_table(spark, _maintained(shop, fraud.flag_outliers, "order_changes"))
 
 
 def sliding_fraud_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +183,13 @@ def live_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, _maintained(shop, job, "raw_web_events"))
 
 
+def clickstream_to_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's stock level after the cart additions in the web events topic."""
+    shop = Shop(spark, data_dir)
+    shop.follow_web_events(partial(products.track_stock, stock=shop.table("product_stock"), path=shop.output("stock")))
+    return read_table(spark, shop.output("stock"))
+
+
 def approx_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's most added products, from a sketch."""
     shop = Shop(spark, data_dir)
@@ -183,7 +225,7 @@ def _published(shop: Shop, topic: str, rule: Callable[[DataFrame], DataFrame]) -
     """Publish what a rule makes of a topic as JSON, and read it back."""
     rows = rule(shop.stream(topic))
     sinks.publish_json(rows, shop.output("published"), shop.stream_run()).awaitTermination()
-    return shop.spark.read.schema(rows.schema).json(shop.output("published"))
+    return shop.spark.read.schema(rows.schema).json(shop.output("published")).select(*rows.columns)
 
 
 def _appended(shop: Shop, rows: DataFrame) -> DataFrame:

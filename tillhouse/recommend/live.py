@@ -1,74 +1,91 @@
 """Recommendations that follow each active user's live session."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.recommend.interactions import interest_events
 from tillhouse.recommend.model import FactorModel
 from tillhouse.recommend.top_k import DEFAULT_COUNT, best_products
-from tillhouse.storage.live import LiveTable
-from tillhouse.storage.tables import read_table, replace_table
-from tillhouse.streaming.runtime import EVENT_TIME, StreamRun
+from tillhouse.sources.web_events import distinct_events
+from tillhouse.storage.tables import replace_table
+from tillhouse.storage.views import BATCH, ROWS
+from tillhouse.streaming.runtime import StreamRun
+from tillhouse.streaming.sinks import batch_table
+from tillhouse.streaming.state import fold_by_key
 
 # What interest in the live session adds to the model's score. Each further event adds less.
 SESSION_WEIGHT = 0.5
 
-LIVE_LIST = (
-    "user_id string, session_id string, last_event struct<timestamp_ms:bigint,event_id:string>, "
-    "items array<struct<item_rank:int,product_id:string,session_events:bigint,batch_score:double,score:double>>"
-)
+# A list is stored for every session that a batch changes. A user's is that of the session with the last event.
+LIVE_LISTS = f"""SELECT user_id, item_rank, latest.session_id, product_id, session_events, batch_score, score
+FROM (
+    SELECT user_id, max_by(struct(session_id, items), struct(last_event, {BATCH})) AS latest
+    FROM {ROWS} GROUP BY user_id
+) LATERAL VIEW inline(latest.items) item"""
+
+_SESSION = ["user_id", "session_id"]
 
 
 def maintain_live_lists(
-    events: DataFrame, model: FactorModel, path: str, run: StreamRun, count: int = DEFAULT_COUNT
+    events: DataFrame,
+    model: FactorModel,
+    path: str,
+    run: StreamRun,
+    count: int = DEFAULT_COUNT,
+    with_strangers: bool = False,
 ) -> StreamingQuery:
-    """Keep the ``count`` best products of each user whom ``model`` knows. See ``read_live_lists``.
+    """Keep the ``count`` best products of each active user, by the model's score and the events of the latest session.
 
-    Interest in the user's latest session only ever raises a score. So the winners are among the model's own
-    best, which are computed once, and the session's products; no batch scores the catalogue again.
+    Interest in the session only ever raises a score. So the winners are among the model's own best, which are
+    computed once, and the session's products; no batch scores the catalogue again. Users whom the model does not
+    know get a list only ``with_strangers``, and for them it scores every product 0.
     """
-    spark, session = events.sparkSession, ["user_id", "session_id"]
-    shown = interest_events(events).select("event_id", *session, "product_id", "timestamp_ms")
-    interest = (
-        run.first_arrivals(shown, ["event_id"], "timestamp_ms")
-        .groupBy(*session, "product_id", F.window(EVENT_TIME, "1 day"))
-        .agg(F.count("*").alias("session_events"), F.max(F.struct("timestamp_ms", "event_id")).alias("last_event"))
-    )
-    favourites = replace_table(best_products(model, count).drop("item_rank"), run.folder("favourites"))
-    sessions = LiveTable.open(spark, run.folder("sessions"), interest.schema, [*session, "product_id", "window"])
-    lists = LiveTable.open(spark, path, LIVE_LIST, ["user_id"])
+    shown = distinct_events(events, [*_SESSION, "event_type", "product_id", "timestamp_ms"], interest_events)
+    touches = shown.select(*_SESSION, "timestamp_ms", "event_id", "product_id", F.lit(1).cast("bigint").alias("events"))
+    sessions = fold_by_key(touches, _SESSION, _per_product).drop("before")
+
+    best = best_products(model, count).groupBy("user_id").agg(F.collect_list("product_id").alias("favourites"))
+    favourites = replace_table(best, run.folder("favourites"))
+    first_products = model.products.select("product_id").orderBy("product_id").take(count) if with_strangers else []
+    usual = F.coalesce("favourites", F.lit([row.product_id for row in first_products]).cast("array<string>"))
+
+    def lists(changed: DataFrame) -> DataFrame:
+        touched = F.col("after")
+        candidates = F.arrays_zip(F.array_union(touched["product_id"], usual), touched["events"])
+        offers = changed.join(favourites, "user_id", "left" if with_strangers else "inner").select(
+            *_SESSION,
+            F.array_max(touched).dropFields("product_id", "events").alias("last_event"),
+            F.inline(candidates).alias("product_id", "session_events"),
+        )
+        return _best_items(model.score(offers.fillna(0, "session_events"), "batch_score", unknown=0.0), count)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = sessions.put(batch_id, batch).select(*session, "last_event")
-        sightings = lists.before(batch_id, matching=touched.select("user_id")).drop("items").unionByName(touched)
-        latest = greatest_per_key(sightings, ["user_id"], ["last_event"]).join(model.users, "user_id", "left_semi")
-        active = replace_table(latest, run.folder("active_users"))
+    write = batch_table(lists(sessions), path, LIVE_LISTS)
 
-        in_session = sessions.after(batch_id, matching=active.select(*session))
-        candidates = model.score(in_session.select("user_id", "product_id", "session_events"), "score", unknown=0.0)
-        usual = favourites.join(active, "user_id", "left_semi").withColumn("session_events", F.lit(0))
-        lists.put(batch_id, _best_items(candidates.unionByName(usual), count).join(active, "user_id"))
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        # Outside the stateful plan, adaptive execution can split the joins on a busy user or a best seller.
+        changed.write.parquet(run.folder("changed_sessions"), "overwrite")
+        write(lists(events.sparkSession.read.schema(changed.schema).parquet(run.folder("changed_sessions"))), batch_id)
 
-    return run.for_each_batch(interest, refresh, mode="update")
+    return run.for_each_batch(sessions, refresh, mode="update")
 
 
-def read_live_lists(spark: SparkSession, path: str) -> DataFrame:
-    """One row per user and rank, with the model's score, the events of the session and the blend of both."""
-    items = read_table(spark, path).select("user_id", "session_id", F.inline("items"))
-    return items.select("user_id", "item_rank", "session_id", "product_id", "session_events", "batch_score", "score")
+def _per_product(touches: list[dict]) -> list[dict]:
+    """Each product's last touch, with the number of all its events."""
+    products = {}
+    for touch in sorted(touches, key=lambda touch: (touch["timestamp_ms"], touch["event_id"])):
+        earlier = products.get(touch["product_id"], {"events": 0})
+        products[touch["product_id"]] = touch | {"events": earlier["events"] + touch["events"]}
+    return [products[product] for product in sorted(products)]
 
 
 def _best_items(candidates: DataFrame, count: int) -> DataFrame:
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    best_first = Window.partitionBy(*_SESSION).orderBy(F.desc("score"), "product_id")
     item = F.struct("item_rank", "product_id", "session_events", "batch_score", "score")
     return (
-        candidates.groupBy("user_id", "product_id")
-        .agg(F.sum("session_events").alias("session_events"), F.max("score").alias("batch_score"))
-        .withColumn("score", F.col("batch_score") + SESSION_WEIGHT * F.log1p("session_events"))
+        candidates.withColumn("score", F.col("batch_score") + SESSION_WEIGHT * F.log1p("session_events"))
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= count)
-        .groupBy("user_id")
+        .groupBy(*_SESSION, "last_event")
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
     )

@@ -14,13 +14,18 @@ VECTORS = "kind string, source_id string, id_index int, factors array<double>"
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """The parameters of alternating least squares."""
+    """The parameters of alternating least squares.
+
+    MLlib deals users and products into ``blocks``, each with its own random start. Give it one per two million
+    ratings or so. A model that was fitted by joins and aggregates has no blocks, and is stored with 0.
+    """
 
     rank: int = 10
     max_iter: int = 5
     reg_param: float = 0.01
     implicit: bool = False
     seed: int = 0
+    blocks: int = 6
 
 
 @dataclass(frozen=True)

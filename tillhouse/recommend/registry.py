@@ -13,7 +13,7 @@ from tillhouse.storage import files
 
 RUN = (
     "job string, model_version int, metrics map<string,double>, "
-    "settings struct<rank:int,max_iter:int,reg_param:double,implicit:boolean,seed:bigint>"
+    "settings struct<rank:int,max_iter:int,reg_param:double,implicit:boolean,seed:bigint,blocks:int>"
 )
 
 

@@ -104,8 +104,10 @@ def _follow_sessions(requests: DataFrame, events: DataFrame) -> tuple[DataFrame,
 
 
 def _popular_items(requests: DataFrame, pairs: DataFrame) -> DataFrame:
-    ranking = materialize(popular_products(pairs))
-    return _places(requests, F.least("item_count", F.lit(ranking.count()))).join(ranking, "item_rank")
+    """Nearly all places have one of the first few ranks, so that join is salted."""
+    longest = requests.agg(F.max("item_count")).first()[0] or 0
+    ranking = materialize(popular_products(pairs, longest))
+    return salted_join(_places(requests, F.least("item_count", F.lit(ranking.count()))), ranking, ["item_rank"])
 
 
 def _model_items(requests: DataFrame, model: FactorModel) -> DataFrame:

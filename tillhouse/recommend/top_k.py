@@ -45,11 +45,17 @@ def publish_best_products(model: FactorModel, path: str, count: int = DEFAULT_CO
     return replace_table(best_products(model, count).withColumn("score", F.round("score", 3)), path)
 
 
-def popular_products(pairs: DataFrame) -> DataFrame:
-    """Products ranked by their ``user_count``, with the share of all users as ``confidence_score``."""
+def popular_products(pairs: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` products by their ``user_count``, with the share of all users as ``confidence_score``."""
     users = pairs.select("user_id").distinct().count()
     counts = pairs.groupBy("product_id").agg(F.count("*").alias("user_count"))
-    ranked = number_rows(counts, [], [F.desc("user_count"), "product_id"], "item_rank")
+    order = [F.desc("user_count"), "product_id"]
+    if count <= PRODUCTS_PER_SHELF:
+        leaders = F.sort_array(F.collect_list(F.struct(-F.col("user_count"), "product_id", "user_count")))
+        ranked = counts.orderBy(*order).limit(count).agg(leaders.alias("leaders")).select(F.posexplode("leaders"))
+        ranked = ranked.select("col.product_id", "col.user_count", (F.col("pos") + 1).alias("item_rank"))
+    else:
+        ranked = number_rows(counts, [], order, "item_rank").where(F.col("item_rank") <= count)
     # Whole-number arithmetic rounds the exact ratio half up; a double could land just below the half.
     thousandths = F.expr(f"(2000 * user_count + {users}) div {2 * max(users, 1)}")
     return ranked.withColumns({"item_rank": F.col("item_rank").cast("int"), "confidence_score": thousandths / 1000})
@@ -73,7 +79,7 @@ def _search_shelves(users: DataFrame, products: DataFrame) -> DataFrame:
     # The margin keeps rounding from ruling out a product that ties with the bar.
     reach = _length("user_vector") * (1 + 1e-9)
     hopeful = F.filter(F.lit(longest), lambda length: length * F.col("reach") >= F.col("bar"))
-    visits = (
+    visits = materialize(
         users.join(bars, "user_id")
         .withColumn("reach", reach)
         .select(*users.columns, F.posexplode(hopeful).alias("shelf", "length"))

@@ -1,6 +1,6 @@
-"""Fitting factor models with MLlib's alternating least squares."""
+"""Fitting factor models by alternating least squares: with MLlib, unless one id would overload its block."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -11,24 +11,26 @@ from tillhouse.recommend.indexing import build_index, extend_index, of_kind
 from tillhouse.recommend.interactions import ALPHA
 from tillhouse.recommend.model import VECTORS, AlsSettings, FactorModel
 from tillhouse.recommend.registry import ModelRegistry
-from tillhouse.session import materialize, task_count
+from tillhouse.recommend.weighted import fit_ratings
+from tillhouse.session import materialize
 
 RATING_SETTINGS = AlsSettings()
 
 # A confidence is some forty times the weight of a rating, so this model needs a stronger penalty.
 INTEREST_SETTINGS = AlsSettings(reg_param=1.0, implicit=True)
 
-# The fewest and the most ratings in one of MLlib's blocks.
-RATINGS_PER_BLOCK = (20_000, 2_000_000)
+# MLlib solves a user or product in one task. It may have at most this many times a block's share of the ratings.
+BUSIEST_ID_IN_BLOCKS = 1.25
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings under integer ids, prepared once for any number of fits."""
+    """Ratings under integer ids, prepared once for any number of fits, with their number and the most of one id."""
 
     ratings: DataFrame
     index: DataFrame
     size: int
+    busiest: int
 
     @classmethod
     def of(cls, ratings: DataFrame, index: DataFrame | None = None) -> "TrainingSet":
@@ -39,31 +41,35 @@ class TrainingSet:
             .join(of_kind(index, "product", "id_index", "item"), "product_id")
             .select("user", "item", "rating")
         )
-        return cls(indexed, index, indexed.count())
+        per_id = indexed.select(F.posexplode(F.array("user", "item"))).groupBy("pos", "col").count()
+        ends, busiest = per_id.agg(F.sum("count"), F.max("count")).first()
+        return cls(indexed, index, (ends or 0) // 2, busiest or 0)
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Fit a model. With ``settings.implicit`` every pair is liked, with confidence 1 + ALPHA * rating."""
         spark = self.ratings.sparkSession
         if not self.size:
             return FactorModel(from_records(spark, [], VECTORS), settings)
-        fitted = (
-            ALS(
-                rank=settings.rank,
-                maxIter=settings.max_iter,
-                regParam=settings.reg_param,
-                implicitPrefs=settings.implicit,
-                alpha=ALPHA,
-                seed=settings.seed,
-            )
-            .setNumBlocks(task_count(spark, self.size, *RATINGS_PER_BLOCK))
-            .fit(self.ratings)
-        )
-        factors = union_labelled({"user": fitted.userFactors, "product": fitted.itemFactors}, "kind")
-        vectors = self.index.join(factors.withColumnRenamed("id", "id_index"), ["kind", "id_index"]).select(
-            "kind", "source_id", "id_index", F.col("features").cast("array<double>").alias("factors")
+        if self.busiest * settings.blocks > BUSIEST_ID_IN_BLOCKS * self.size:
+            settings = replace(settings, blocks=0)
+        factors = self._fit_in_blocks(settings) if settings.blocks else fit_ratings(self.ratings, settings)
+        vectors = self.index.join(factors.toDF("kind", "id_index", "factors"), ["kind", "id_index"]).select(
+            "kind", "source_id", "id_index", F.col("factors").cast("array<double>")
         )
         return FactorModel(materialize(vectors), settings)
 
+    def _fit_in_blocks(self, settings: AlsSettings) -> DataFrame:
+        solver = ALS(
+            rank=settings.rank,
+            maxIter=settings.max_iter,
+            regParam=settings.reg_param,
+            implicitPrefs=settings.implicit,
+            alpha=ALPHA,
+            seed=settings.seed,
+        )
+        fitted = solver.setNumBlocks(settings.blocks).fit(self.ratings)
+        return union_labelled({"user": fitted.userFactors, "product": fitted.itemFactors}, "kind")
+
 
 def train_on_ratings(ratings: DataFrame, registry: ModelRegistry, settings: AlsSettings = RATING_SETTINGS) -> int:
     """The weekly job: fit on stored purchase ratings, and register and activate the model with its error."""

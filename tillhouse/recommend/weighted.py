@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_labelled
 from tillhouse.recommend import kernels
+from tillhouse.recommend.interactions import ALPHA
 from tillhouse.recommend.model import AlsSettings, FactorModel
 from tillhouse.recommend.registry import ModelRegistry
 from tillhouse.session import materialize
@@ -57,6 +58,14 @@ class _Side:
     gain: float
 
 
+@dataclass(frozen=True)
+class _Cost:
+    """Whether absent combinations count, and whether a vector is penalised once for each of its pairs."""
+
+    absent_pairs: bool = True
+    penalty_per_pair: bool = False
+
+
 def fit_weighted(
     pairs: DataFrame, settings: AlsSettings, tolerance: float | None = None
 ) -> tuple[FactorModel, list[Sweep]]:
@@ -67,7 +76,7 @@ def fit_weighted(
     # With each user's pairs side by side, every sweep sums them before the shuffle instead of after it.
     pairs = materialize(pairs.select("user_id", "product_id", "preference", "confidence").hint("rebalance", "user_id"))
     zero_loss = pairs.agg(F.sum(F.col("confidence") * F.col("preference") ** 2)).first()[0] or 0.0
-    products = _start(pairs, settings)
+    products = _start("product", pairs, settings)
     sweeps = []
     for number in range(1, settings.max_iter + 1):
         users = _refit("user", pairs, products, settings)
@@ -78,7 +87,25 @@ def fit_weighted(
         sweeps.append(Sweep(number, loss, zero_loss, converged))
         if converged:
             break
-    return FactorModel(_as_vectors(users, products), replace(settings, max_iter=len(sweeps))), sweeps
+    return FactorModel(_as_vectors(users, products), replace(settings, max_iter=len(sweeps), blocks=0)), sweeps
+
+
+def fit_ratings(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
+    """Minimise MLlib's cost for (user, product, rating) rows, without its limit of one task per user or product.
+
+    Returns the kind, id and factors of every vector.
+    """
+    pairs, rating = ratings.toDF("user_id", "product_id", "rating"), F.col("rating")
+    preference, confidence = (F.lit(1.0), 1 + ALPHA * rating) if settings.implicit else (rating, F.lit(1.0))
+    pairs = materialize(pairs.hint("rebalance", "user_id")).withColumns(
+        {"preference": preference, "confidence": confidence}
+    )
+    cost = _Cost(absent_pairs=settings.implicit, penalty_per_pair=True)
+    users = _start("user", pairs, settings, length=1.0)
+    for _ in range(settings.max_iter):
+        products = _refit("product", pairs, users, settings, cost)
+        users = _refit("user", pairs, products, settings, cost)
+    return _as_vectors(users, products).drop("id_index")
 
 
 def train_on_purchases(
@@ -102,15 +129,18 @@ def fold_in_users(model: FactorModel, pairs: DataFrame, reg_param: float = 0.01)
     return replace(model, vectors=model.vectors.unionByName(added))
 
 
-def _start(pairs: DataFrame, settings: AlsSettings) -> _Side:
-    """Product vectors to begin with, made from hashes so that a retried task makes the same ones."""
-    entries = (f"xxhash64(source_id, {settings.seed}, {i}) / pow(2, 63)" for i in range(settings.rank))
-    products = pairs.select(F.col("product_id").alias("source_id")).distinct()
-    vectors = products.selectExpr("*", f"array({', '.join(entries)}) AS factors", "0d AS gain")
-    return _store("product", vectors, settings)
+def _start(kind: str, pairs: DataFrame, settings: AlsSettings, length: float | None = None) -> _Side:
+    """Vectors to begin with, made from hashes so that a retried task makes the same ones.
+
+    Their entries lie between -1 and 1, or are scaled to give vectors of about ``length``.
+    """
+    scale = 1.0 if length is None else length * (3 / settings.rank) ** 0.5
+    entries = (f"xxhash64(source_id, {settings.seed}, {i}) / pow(2, 63) * {scale}D" for i in range(settings.rank))
+    ids = pairs.select(F.col(f"{kind}_id").alias("source_id")).distinct()
+    return _store(kind, ids.selectExpr("*", f"array({', '.join(entries)}) AS factors", "0d AS gain"), settings)
 
 
-def _refit(kind: str, pairs: DataFrame, fixed: _Side, settings: AlsSettings) -> _Side:
+def _refit(kind: str, pairs: DataFrame, fixed: _Side, settings: AlsSettings, cost: _Cost = _Cost()) -> _Side:
     """The vectors of one side that minimise the cost, given the ``fixed`` side."""
     vectors = fixed.vectors.withColumnRenamed("source_id", f"{fixed.kind}_id")
     if fixed.count * settings.rank < MAX_BROADCAST_NUMBERS:
@@ -119,19 +149,25 @@ def _refit(kind: str, pairs: DataFrame, fixed: _Side, settings: AlsSettings) ->
     equations = (
         pairs.join(vectors, f"{fixed.kind}_id")
         .groupBy(F.col(f"{kind}_id").alias("source_id"))
-        .agg(F.expr(f"{_gram_sql(settings.rank, 'confidence - 1')} AS gram"), F.expr(f"array({target}) AS target"))
+        .agg(
+            F.expr(f"{_gram_sql(settings.rank, f'confidence - {int(cost.absent_pairs)}')} AS gram"),
+            F.expr(f"array({target}) AS target"),
+            (F.count("*") if cost.penalty_per_pair else F.lit(1)).alias("penalties"),
+        )
     )
-    shared = fixed.gram + settings.reg_param * _identity(settings.rank)
+    absent, penalty = fixed.gram * cost.absent_pairs, settings.reg_param * _identity(settings.rank)
     as_matrix, as_lists, solve_symmetric = kernels.as_matrix, kernels.as_lists, kernels.solve_symmetric
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             targets = as_matrix(batch["target"])
-            factors = solve_symmetric(as_matrix(batch["gram"]) + shared, targets)
+            grams = as_matrix(batch["gram"]) + absent + np.outer(batch["penalties"], penalty)
+            factors = solve_symmetric(grams, targets)
             gain = (factors * targets).sum(axis=1)
             yield pa.record_batch({"source_id": batch["source_id"], "factors": as_lists(factors), "gain": gain})
 
-    return _store(kind, equations.mapInArrow(solve, "source_id string, factors array<double>, gain double"), settings)
+    solved = f"source_id {dict(pairs.dtypes)[f'{kind}_id']}, factors array<double>, gain double"
+    return _store(kind, equations.mapInArrow(solve, solved), settings)
 
 
 def _store(kind: str, vectors: DataFrame, settings: AlsSettings) -> _Side:

@@ -1,14 +1,19 @@
 """The Spark session and the few services that jobs need from it."""
 
+import io
 import math
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage import files
@@ -28,6 +33,9 @@ SESSION_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SHIPPING = threading.Lock()
+_supplied_contexts: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(
     app_name: str = "tillhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not runs_locally(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
+        folder = files.make_temporary_folder(spark, f"file:{tempfile.gettempdir()}/tillhouse-{uuid.uuid4().hex}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -70,6 +78,22 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library where it runs from a source folder that they do not have."""
+    package = Path(__file__).parent
+    with _SHIPPING:
+        if spark.sparkContext in _supplied_contexts or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark)}/{package.name}-modules.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _supplied_contexts.add(spark.sparkContext)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType, TimestampTyp
 
 from tillhouse.session import concurrently
 from tillhouse.storage import files
+from tillhouse.storage.folders import overwrite_partitions, replace_folder
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,11 @@ def sync_stream(
 
     seen = Observation()
     rows = rows.observe(seen, _cursor_text(source, stream).alias("cursor"), F.count("*").alias("row_count"))
-    writer = rows.withColumn("sync_no", F.lit(sync_no)).write.mode("overwrite").partitionBy("sync_no")
-    writer.option("partitionOverwriteMode", "static" if full_refresh else "dynamic").parquet(target)
+    rows = rows.withColumn("sync_no", F.lit(sync_no))
+    if full_refresh:
+        replace_folder(rows, target, ["sync_no"])
+    else:
+        overwrite_partitions(rows, target, "sync_no")
 
     outcome = seen.get
     if not outcome.get("row_count"):

@@ -16,9 +16,10 @@ STRING_CONTENT = f"{UNESCAPED}(?:{ESCAPE}{UNESCAPED})*+"
 # Nothing that is wrong with a text is taken out, so its outline is valid JSON exactly if the text is.
 OUTLINE_PARTS = rf'("{STRING_CONTENT}"\s*+:?+\s*+)(?:("){STRING_CONTENT}(")|([1-9])\d++)?'
 
-COLUMN_NAME = r"\A[A-Za-z][A-Za-z0-9_]*\z"
 COLUMN_TYPES = {"long": LongType(), "double": DoubleType(), "boolean": BooleanType()}
-MAX_COLUMNS = 2_000
+
+# Spark and Parquet slow down on wider tables. Further fields are kept too, by ``other_fields``.
+WIDEST_TABLE = 500
 
 
 def infer_fields(messages: DataFrame, by: Sequence[str] = (), text: str = "payload") -> DataFrame:
@@ -50,20 +51,26 @@ def infer_fields(messages: DataFrame, by: Sequence[str] = (), text: str = "paylo
 def extend_schema(
     schema: StructType, messages: DataFrame, text: str = "payload", reserved: Sequence[str] = ()
 ) -> StructType:
-    """``schema`` plus the other fields of the messages whose names can be column names and are not ``reserved``.
+    """``schema`` plus a column for every other field of the messages that can have one, the commonest first.
 
-    Arrays, objects and fields of mixed kinds become string columns that hold JSON text.
+    Names may hold any characters. Since Spark ignores their case, a field gets no column if its name is empty,
+    ``reserved`` or another spelling of a column's. Arrays, objects and fields of mixed kinds become string columns
+    that hold JSON text.
     """
-    name = F.col("field_name")
-    usable = infer_fields(messages, text=text).where(name.rlike(COLUMN_NAME) & ~F.lower(name).isin(*reserved))
-    found = usable.orderBy("field_name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The messages have more than {MAX_COLUMNS} fields. Declare a schema.")
-    fields = {field.name.lower(): field for field in schema}
-    for row in found:
-        inferred = StructField(row.field_name, COLUMN_TYPES.get(row.inferred_type, StringType()))
-        fields.setdefault(row.field_name.lower(), inferred)
-    return StructType(list(fields.values()))
+    taken = {name.casefold() for name in (*schema.names, *reserved, "")}
+    fields = infer_fields(messages, text=text).where(~F.lower("field_name").isin(*taken))
+    added = []
+    for row in fields.orderBy(F.desc("present_count"), "field_name").take(max(WIDEST_TABLE - len(schema), 0)):
+        if row.field_name.casefold() not in taken:
+            taken.add(row.field_name.casefold())
+            added.append(StructField(row.field_name, COLUMN_TYPES.get(row.inferred_type, StringType())))
+    return StructType([*schema, *sorted(added, key=lambda field: field.name)])
+
+
+def other_fields(schema: StructType, text: str = "payload") -> Column:
+    """A JSON object of the top-level fields of a message that ``schema`` has no column for; null if there is none."""
+    others = F.map_filter(F.from_json(text, "map<string,variant>"), lambda name, _: ~name.isin(schema.names))
+    return F.nullif(F.to_json(others), F.lit("{}"))
 
 
 def _kind(value: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
 )
 
 from tillhouse.functions import strict_json
+from tillhouse.operators.frames import quoted
 from tillhouse.schemas import MESSAGE
 
 READABLE = "_readable"
@@ -67,7 +68,7 @@ def parse_messages(
         return (readers[field.dataType](value) if field.dataType in readers else value).alias(field.name)
 
     parsed = with_object(messages, wire, "_object", text)
-    return parsed.select(*messages.columns, F.isnotnull("_object").alias(READABLE), *map(typed, schema))
+    return parsed.select(*map(quoted, messages.columns), F.isnotnull("_object").alias(READABLE), *map(typed, schema))
 
 
 def has_key(field: str) -> Column:

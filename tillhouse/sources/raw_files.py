@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.topics import FILES_OF_ANY_AGE
 from tillhouse.streaming.runtime import StreamRun
 
 LINE = "_line"
 
-# By default a file stream ignores files that are a week older than the newest that it has seen.
-EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+EVERY_FILE = {"recursiveFileLookup": "true", **FILES_OF_ANY_AGE}
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:

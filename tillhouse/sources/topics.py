@@ -2,17 +2,24 @@
 
 import math
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import MESSAGE
-from tillhouse.session import scratch_folder
+from tillhouse.session import scratch_folder, shuffle_partitions
 from tillhouse.storage import files
 
 KAFKA_PREFIX = "kafka://"
 BACKFILL_ROWS_PER_FILE = 50_000
 
+# A micro-batch of a table takes no more than this for each shuffle partition, or else a single file.
+BATCH_BYTES_PER_TASK = 128 << 20
+
+# By default a file stream ignores files that are a week older than the newest that it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 def kafka_address(location: str) -> tuple[str, str] | None:
     """The servers and the topic of ``kafka://host:port/topic``; None for any other location."""
@@ -29,7 +36,8 @@ def read_topic(spark: SparkSession, location: str, options: Mapping[str, str] |
     """
     address = kafka_address(location)
     if address is None:
-        return spark.readStream.schema(MESSAGE).options(**(options or {})).parquet(location)
+        reader = spark.readStream.schema(MESSAGE).options(**{**FILES_OF_ANY_AGE, **(options or {})})
+        return reader.parquet(location, recursiveFileLookup=True)
     servers, topic = address
     subscription = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
     return from_kafka(spark.readStream.format("kafka").options(**{**subscription, **(options or {})}).load())
@@ -49,16 +57,37 @@ def stream_table(spark: SparkSession, path: str, batches: int = 1) -> DataFrame:
     """All rows of a Parquet file or folder as a stream, for a backfill in about ``batches`` micro-batches.
 
     The table is streamed where it lies, along with files that are added later. Only a table with too few
-    files to fill the batches is first copied into more files.
+    files to fill the batches is first copied into more files, and a very large one takes more batches.
     """
     table = spark.read.parquet(path)
-    reader = spark.readStream.schema(table.schema)
-    if batches > 1:
+    limit = {"maxBytesPerTrigger": _batch_bytes(spark)}
+    if batches > 1 and files.size_of(spark, path) <= batches * _batch_bytes(spark):
         if len(table.inputFiles()) < batches:
             path = f"{scratch_folder(spark)}/files"
             rows_per_file = min(math.ceil(table.count() / batches), BACKFILL_ROWS_PER_FILE)
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
             table = spark.read.schema(table.schema).parquet(path)
-        reader = reader.option("maxFilesPerTrigger", math.ceil(len(table.inputFiles()) / batches))
+        limit = {"maxFilesPerTrigger": math.ceil(len(table.inputFiles()) / batches)}
+    reader = spark.readStream.schema(table.schema).options(**FILES_OF_ANY_AGE, **limit)
     # A file stream refuses the name of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path)
+
+
+def replay_topic(spark: SparkSession, path: str, batches: int) -> DataFrame:
+    """The stored messages of a topic as a stream of ``batches`` or more micro-batches with rising offsets.
+
+    A file stream follows the age of files, so each range of offsets is copied in turn, into equally many files.
+    """
+    messages, copy = spark.read.schema(MESSAGE).parquet(path).select(*MESSAGE.names), f"{scratch_folder(spark)}/files"
+    batches = max(batches, math.ceil(files.size_of(spark, path) / _batch_bytes(spark)))
+    shares = [number / batches for number in range(batches)]
+    count, starts = messages.agg(F.count("*"), F.percentile_approx("log_offset", shares, 100 * batches)).first()
+    file_count = max(1, min(shuffle_partitions(spark), count // (batches * BACKFILL_ROWS_PER_FILE)))
+    for start, end in pairwise([*sorted(set(starts or [0])), 2**63]):
+        part = messages.where(F.col("log_offset").between(start, end - 1))
+        part.repartition(file_count).write.mode("append").parquet(copy)
+    return read_topic(spark, copy, {"maxFilesPerTrigger": str(file_count)})
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_TASK * shuffle_partitions(spark)

@@ -5,12 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import quoted
 from tillhouse.storage import files
-
-
-def quoted(identifier: str) -> str:
-    """Any text as one SQL identifier."""
-    return "`" + identifier.replace("`", "``") + "`"
+from tillhouse.storage.folders import replace_folder
 
 
 @dataclass(frozen=True)
@@ -50,6 +47,7 @@ class Schema:
         return self.spark.table(self.qualified(name))
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Publish ``rows`` as a Parquet table, and return it as stored."""
-        rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=self.folder(name))
-        return self.spark.table(self.qualified(name))
+        """Publish ``rows`` as a Parquet table, and return it as stored. If the job fails, the old table stays."""
+        table, folder = self.qualified(name), self.folder(name)
+        replace_folder(rows, folder, save=lambda writer: writer.saveAsTable(table, "parquet", path=folder))
+        return self.read(name)

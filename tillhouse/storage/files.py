@@ -1,6 +1,7 @@
 """Listings and small text files, on whichever file system Spark reads a path from."""
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in and below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` belongs to the operating system's own file system."""
     file_system, _ = _locate(spark, path)
@@ -84,6 +91,21 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
     write_text(spark, path, json.dumps(content))
 
 
+def put_in_place(spark: SparkSession, written: str, target: str) -> None:
+    """Give a newly written file or folder its lasting name. A file of that name gets the new content in one step."""
+    file_system, destination = _locate(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(hadoop.Path(written), destination, options)
+
+
+def make_staging_folder(spark: SparkSession, beside: str) -> str:
+    """Make a temporary folder that readers skip, next to ``beside`` and so on the same file system."""
+    return make_temporary_folder(spark, f"{full_name(spark, beside).rpartition('/')[0]}/_staging-{uuid.uuid4().hex}")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> str:
     """Make a folder that does not exist yet and goes away with the application. Returns its full name."""
     file_system, location = _locate(spark, path)

@@ -1,110 +1,224 @@
 """Parquet tables that batch jobs change by key.
 
-A keyed table is an ordinary Parquet folder, partitioned by a hash of its key. A change reads and rewrites
-only the buckets that it touches, through Spark's dynamic partition overwrite: new files replace old ones
-after every task has succeeded, so a failed job or a lost executor leaves the table as it was.
+A keyed table is an ordinary Parquet folder, partitioned by a day or by a hash of its key. A change reads the key
+column to find the partitions that hold its rows, and rewrites only those in which something differs. New files
+replace old ones after every task has succeeded, so a failed job or a lost executor leaves the table as it was.
 
 There is no transaction log. A table has one writer at a time, and a reader that overlaps a commit has to
-read again. Streams, whose many small changes would each rewrite most buckets, use ``LiveTable``.
+read again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
+from tillhouse.functions.times import folder_day_sql
 from tillhouse.operators.dedup import greatest_per_key
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.frames import no_rows, quoted
+from tillhouse.operators.joins import null_safe_join
+from tillhouse.session import materialize
 from tillhouse.storage import files
+from tillhouse.storage.folders import overwrite_partitions, write_empty_partitions
 
 BUCKET = "key_bucket"
 BUCKETS_SETTING = "spark.tillhouse.table.buckets"
 
+# How Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _LAYOUT_FILE = "_layout.json"
 
 
+class Partitioning(NamedTuple):
+    """The partition ``column`` of a table, and the SQL ``expression`` that derives it from a row."""
+
+    column: str
+    expression: str
+
+    @classmethod
+    def by_day(cls, column: str, millis: str) -> "Partitioning":
+        """By the UTC day of the SQL expression ``millis``. News mostly concerns recent days and spares the others."""
+        return cls(column, folder_day_sql(millis))
+
+    @classmethod
+    def by_hash(cls, spark: SparkSession, columns: Sequence[str]) -> "Partitioning":
+        """Into ``spark.tillhouse.table.buckets`` buckets, by default one per core."""
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+        return cls(BUCKET, f"pmod(hash({', '.join(map(quoted, columns))}), {buckets})")
+
+
+@dataclass(frozen=True)
+class Revision:
+    """A change that has been worked out but not yet stored.
+
+    ``changes`` has the structs ``before`` (null for a new key) and ``after`` of every row that differs. ``rows``
+    is the whole new content of the ``partitions`` concerned.
+    """
+
+    table: "KeyedTable"
+    changes: DataFrame
+    rows: DataFrame
+    partitions: set[str]
+
+    def store(self) -> None:
+        """Write the change."""
+        if self.partitions or self.table.is_new():
+            self.table.replace_partitions(self.partitions, self.rows)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table whose rows lie in ``buckets`` folders by the hash of their ``keys``."""
+    """A stored table and its layout. Partitions are named by their value as text, as their folders are."""
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: list[str]
-    buckets: int
+    partitioning: Partitioning
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
         """The keyed table at ``path``, if there is one."""
         layout = files.read_json(spark, f"{path}/{_LAYOUT_FILE}")
-        return cls(spark, path, StructType.fromJson(layout.pop("schema")), **layout) if layout else None
+        if not layout:
+            return None
+        schema = StructType.fromJson(layout["schema"])
+        return cls(spark, path, schema, layout["keys"], Partitioning(*layout["partitioning"]))
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> "KeyedTable":
-        """The table at ``path``, created empty if it is missing and widened by any new column of ``schema``.
-
-        A new table gets ``spark.tillhouse.table.buckets`` buckets, by default one per core.
+    def open(
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partitioning: Partitioning | None = None,
+    ) -> "KeyedTable":
+        """The table at ``path``, widened by any new column of ``schema``.
+
+        A missing table is created empty, by default with buckets of its keys or, without keys, of whole rows.
         """
         stored = cls.find(spark, path)
         if stored is None:
             if files.any_match(spark, f"{path}/[^_.]*"):
                 raise ValueError(f"{path} holds files that do not belong to a keyed table.")
-            buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-            return cls(spark, path, schema, list(keys), buckets)._save_layout()
+            hashable = [field.name for field in schema if "map<" not in field.dataType.simpleString()]
+            partitioning = partitioning or Partitioning.by_hash(spark, keys or hashable)
+            return cls(spark, path, schema.toNullable(), list(keys), partitioning)._save_layout()
         if stored.keys != list(keys):
             raise ValueError(f"{path} is keyed by {stored.keys}, not by {list(keys)}.")
-        added = [field for field in schema if field.name not in stored.schema.names]
-        return replace(stored, schema=StructType([*stored.schema, *added]))._save_layout() if added else stored
+        return stored.widened(schema)
+
+    def widened(self, schema: StructType) -> "KeyedTable":
+        """The table with those columns of ``schema`` added that it lacks. Stored rows have null there."""
+        added = [field for field in schema.toNullable() if field.name not in self.schema.names]
+        return replace(self, schema=StructType([*self.schema, *added]))._save_layout() if added else self
 
     def is_new(self) -> bool:
         """Whether nothing has been written to the table yet."""
-        return not files.any_match(self.spark, f"{self.path}/{BUCKET}=*")
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan().drop(BUCKET)
-
-    def buckets_of(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the buckets that ``rows`` fall into. Other folders are not read."""
+        return not files.any_match(self.spark, self._folder("*"))
+
+    def scan(self) -> DataFrame:
+        """All rows, with the partition column."""
+        partition = StructField(self.partitioning.column, IntegerType() if self._is_bucketed() else DateType())
+        return self.spark.read.schema(StructType([*self.schema, partition])).parquet(self.path)
+
+    def read(self, partitions: set[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. Other folders are not read."""
+        wanted = F.lit(True) if partitions is None else _as_name(F.col(self.partitioning.column)).isin(partitions)
+        return self.scan().where(wanted).drop(self.partitioning.column)
+
+    def all_partitions(self) -> set[str]:
+        """The partitions that exist."""
+        return {name.partition("=")[2] for name in files.matching_names(self.spark, self._folder("*"))}
+
+    def partitions_for(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in."""
+        return _distinct(self._typed(rows), self._partition_name())
+
+    def partitions_holding(self, values: DataFrame) -> set[str]:
+        """The partitions that may have a row which agrees with one of ``values`` in all of its columns."""
+        if self.is_bucketed_by(values.columns):
+            return self.partitions_for(values)
+        matches = null_safe_join(self.scan(), values.distinct(), values.columns, "left_semi")
+        return _distinct(matches, _as_name(F.col(self.partitioning.column)))
+
+    def is_bucketed_by(self, columns: Sequence[str]) -> bool:
+        """Whether these columns of a row decide its partition."""
+        return self._is_bucketed() and bool(self.keys) and set(self.keys) <= set(columns)
+
+    def revise(self, touched: DataFrame, revised: Callable[[DataFrame], DataFrame]) -> Revision:
+        """Work out a change of the keys in ``touched``. ``revised`` turns their stored rows into one row per key."""
+        before = F.lit(None).cast(self.schema).alias("before")
         if self.is_new():
-            return self.read().limit(0)
-        (touched,) = rows.agg(F.collect_set(self._bucket())).first()
-        return self._scan().where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-
-    def put(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Store ``rows`` in place of those with their keys. Of several for one key, the greatest by ``order``."""
-        self.keep_greatest(rows.withColumn("_incoming", F.lit(True)), ["_incoming", *order])
+            rows = self._typed(revised(no_rows(self.spark, self.schema)))
+            return Revision(self, rows.select(before, F.struct("*").alias("after")), rows, set())
+
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(F.struct(*self.keys).alias("key"), F.struct("*").alias(name), self._partition_name())
+
+        keys = self._typed(touched).select(*self.keys)
+        stored = null_safe_join(self.read(self.partitions_holding(keys)), keys.distinct(), self.keys, "left_semi")
+        # A key lies in two partitions if its row is moving, or if a job died between writing the two.
+        changes = materialize(
+            side(stored, "before")
+            .unionByName(side(self._typed(revised(stored)), "after"), allowMissingColumns=True)
+            .groupBy("key")
+            .agg(*(F.max(name).alias(name) for name in ("before", "after")), F.collect_set("name").alias("names"))
+            .where("before IS DISTINCT FROM after OR size(names) > 1")
+        )
+        partitions = _distinct(changes, F.explode("names"))
+        unchanged = null_safe_join(self.read(partitions), changes.select("key.*"), self.keys, "left_anti")
+        return Revision(self, changes.select("before", "after"), unchanged.union(changes.select("after.*")), partitions)
+
+    def put(self, rows: DataFrame) -> None:
+        """Store ``rows``, one per key, in place of those with their keys."""
+        self.revise(rows, lambda stored: rows).store()
 
     def keep_greatest(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Per key, keep the greatest by ``order`` of the stored row and ``rows``, whichever came first."""
-        candidates = self.buckets_of(rows).unionByName(rows, allowMissingColumns=True)
-        # The aggregate shuffles by the same hash as the buckets. If their numbers fit, no second shuffle is needed.
-        clustered = shuffle_partitions(self.spark) % self.buckets == 0
-        self.replace_buckets(greatest_per_key(candidates, self.keys, order), clustered)
-
-    def replace_buckets(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Make ``rows`` the whole content of each bucket that one of them falls into."""
-        stored = rows.select(*map(self._typed, self.schema.names), self._bucket().alias(BUCKET))
-        writer = (stored if clustered else stored.hint("rebalance", BUCKET)).write.partitionBy(BUCKET)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        if self.is_new():
-            # Without a file, other Parquet readers could not tell the columns of the empty table.
-            self.read().write.parquet(f"{self.path}/{BUCKET}=0")
-
-    def _scan(self) -> DataFrame:
-        stored = StructType([*self.schema, StructField(BUCKET, IntegerType())])
-        return self.spark.read.schema(stored).parquet(self.path)
-
-    def _typed(self, name: str) -> Column:
-        return F.col(f"`{name}`").cast(self.schema[name].dataType.simpleString())
-
-    def _bucket(self) -> Column:
-        hashed = F.hash(*map(self._typed, self.keys)) if self.keys else F.lit(0)
-        return F.pmod(hashed, F.lit(self.buckets)).cast("int")
+        self.revise(rows, lambda stored: greatest_per_key(stored.union(self._typed(rows)), self.keys, order)).store()
+
+    def replace_partitions(self, partitions: set[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``partitions``, and of any other that one of them falls into."""
+        column, seen = self.partitioning.column, Observation()
+        placed = self._typed(rows).withColumn(column, F.expr(self.partitioning.expression)).hint("rebalance", column)
+        written = F.collect_set(_as_name(F.col(column))).alias("names")
+        overwrite_partitions(placed.observe(seen, written), self.path, column)
+        # Without any file, other Parquet readers could not tell the columns of an empty table.
+        placeholder = {"0" if self._is_bucketed() else "1970-01-01"} if self.is_new() else set()
+        emptied = (partitions - set(seen.get.get("names") or ())) & self.all_partitions() if partitions else set()
+        write_empty_partitions(self.spark, map(self._folder, emptied | placeholder), self.schema)
+
+    def _is_bucketed(self) -> bool:
+        return self.partitioning.column == BUCKET
+
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.partitioning.column}={partition}"
+
+    def _partition_name(self) -> Column:
+        return _as_name(F.expr(self.partitioning.expression)).alias("name")
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's columns and types, and null in those that they lack."""
+        given = set(rows.columns)
+        values = (F.col(quoted(field.name)) if field.name in given else F.lit(None) for field in self.schema)
+        return rows.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, self.schema)))
 
     def _save_layout(self) -> "KeyedTable":
-        layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "buckets": self.buckets}
+        layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "partitioning": self.partitioning}
         files.write_json(self.spark, f"{self.path}/{_LAYOUT_FILE}", layout)
         return self
+
+
+def _as_name(partition: Column) -> Column:
+    return F.coalesce(partition.cast("string"), F.lit(NULL_PARTITION))
+
+
+def _distinct(rows: DataFrame, name: Column) -> set[str]:
+    """Partition names are as many as days or buckets, however many rows there are."""
+    return {value for (value,) in rows.select(name).distinct().collect()}

@@ -2,39 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import quoted
 from tillhouse.storage import files
-from tillhouse.storage.catalog import quoted
+from tillhouse.storage.folders import replace_folder
 from tillhouse.storage.keyed import KeyedTable
-from tillhouse.storage.live import LiveTable
+from tillhouse.storage.views import BATCH, ROWS, stored_view
 
 NAME_PREFIX = "table:"
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a keyed table, a live table or any other Parquet path, or of ``table:<name>``.
+    """The current rows of a Parquet path, by its view if it has one, or of ``table:<name>``.
 
     A name is anything that Spark SQL can select from, in any format: ``marts.mart_orders``, a JDBC table
     of the catalog, or a format followed by a path in backticks.
     """
     if location.startswith(NAME_PREFIX):
         return spark.table(relation_of(spark, location))
-    table = KeyedTable.find(spark, location) or LiveTable.find(spark, location)
-    return table.read() if table else spark.read.parquet(location)
+    keyed, view = KeyedTable.find(spark, location), stored_view(spark, location)
+    if view:
+        return spark.sql(view, rows=keyed.scan() if keyed else spark.read.parquet(location))
+    return keyed.read() if keyed else spark.read.parquet(location)
 
 
 def relation_of(spark: SparkSession, location: str) -> str:
-    """The name by which SQL, and so a view, reads ``table:<name>`` or a Parquet path."""
+    """What SQL, and so a view, selects from to get the current rows of ``table:<name>`` or of a Parquet path."""
     if location.startswith(NAME_PREFIX):
         return location.removeprefix(NAME_PREFIX)
-    return f"parquet.{quoted(files.full_name(spark, location))}"
+    rows, view = f"parquet.{quoted(files.full_name(spark, location))}", stored_view(spark, location)
+    return f"({view.replace(ROWS, rows)})" if view else rows
+
+
+def publish_view(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Give a table's current rows a name in the catalog. The view follows all later changes of the table."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {relation_of(spark, location)}")
+    return spark.table(name)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a plain Parquet table whole, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    """Replace a plain Parquet table whole, and return it as stored. If the job fails, the old rows stay."""
+    replace_folder(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
     """Append rows of a micro-batch to a Parquet table. They get a partition of their own, which a replay replaces."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")

@@ -1,14 +1,21 @@
 """Compaction and retention for topics that are stored as Parquet tables of messages."""
 
+import hashlib
+import io
+import re
 from datetime import UTC, datetime, timedelta
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.schemas import MESSAGE
+from tillhouse.storage import files
+from tillhouse.storage.folders import write_empty_partitions
 from tillhouse.storage.tables import replace_table
 
 KEEP_FOREVER = -1
@@ -38,31 +45,49 @@ def append_to_topic(messages: DataFrame, path: str) -> None:
 
 
 def read_stored_topic(spark: SparkSession, path: str) -> DataFrame:
-    """The messages of a stored topic, with their ``received_date``."""
-    stored = spark.read.schema(StructType([*MESSAGE, StructField(_DAY, DateType())])).parquet(path)
-    return stored.where(F.isnotnull("log_offset"))
+    """The messages of a stored topic, whether its files lie in one folder or in one per day."""
+    return spark.read.schema(MESSAGE).parquet(path, recursiveFileLookup=True)
 
 
 def enforce_retention(spark: SparkSession, path: str, retention_days: float, as_of: datetime) -> DataFrame:
-    """Remove the messages received more than ``retention_days`` before ``as_of``, and return the rest.
+    """Rewrite a topic without the messages received more than ``retention_days`` before ``as_of``, and return it.
 
-    Later days are neither read nor written. Spark replaces only the partitions that a write has rows for,
-    so each pruned day gets one blank row, which ``read_stored_topic`` skips.
+    Only files with an expired message are written. A day that has expired whole becomes an empty partition. Any
+    other file keeps its name, by which consumers remember it, so that none of them reads a message twice.
     """
     if retention_days == KEEP_FOREVER:
         return read_stored_topic(spark, path)
     if retention_days < 0:
         raise ValueError(f"Retention is a number of days or {KEEP_FOREVER}, not {retention_days}.")
+    if files.exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} is the output of a stream, whose log of files would no longer be true.")
 
     cutoff = as_of.astimezone(UTC) - timedelta(days=retention_days)
-    oldest = read_stored_topic(spark, path).where(F.col(_DAY) <= cutoff.date())
-    blanks = oldest.where(F.col("received_at") < cutoff).select(_DAY).distinct()
-    (
-        oldest.where((F.col(_DAY) == cutoff.date()) & (F.col("received_at") >= cutoff))
-        .unionByName(blanks, allowMissingColumns=True)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(_DAY)
-        .parquet(path)
-    )
+    expired = read_stored_topic(spark, path).where(F.col("received_at") < cutoff)
+    days, others = set(), []
+    for (file,) in expired.select("_metadata.file_path").distinct().collect():
+        day = re.fullmatch(rf"(.*/{_DAY}=(\d{{4}}-\d\d-\d\d))/[^/]+", unquote(file))
+        if day and day[2] < cutoff.date().isoformat():
+            days.add(day[1])
+        else:
+            others.append(file)
+    write_empty_partitions(spark, days, MESSAGE)
+    if others:
+        _keep_from(cutoff, others, files.make_staging_folder(spark, path), spark)
     return read_stored_topic(spark, path)
+
+
+def _keep_from(cutoff: datetime, message_files: list[str], staging: str, spark: SparkSession) -> None:
+    """Give each file, named by its URL, just those of its messages that were received at ``cutoff`` or later."""
+    messages = spark.read.parquet(*map(unquote, message_files))
+    kept = messages.withColumn("file", F.sha1("_metadata.file_path")).where(F.col("received_at") >= cutoff)
+    kept.repartition("file").write.option("maxRecordsPerFile", 0).partitionBy("file").parquet(staging, "append")
+
+    empty = io.BytesIO()
+    pq.write_table(to_arrow_schema(messages.schema).empty_table(), empty)
+    for file in message_files:
+        folder = f"{staging}/file={hashlib.sha1(file.encode()).hexdigest()}"
+        if not files.exists(spark, folder):
+            files.write_bytes(spark, f"{folder}/part-empty", empty.getvalue())
+        (written,) = files.matching_names(spark, f"{folder}/part-*")
+        files.put_in_place(spark, f"{folder}/{written}", unquote(file))

@@ -1,8 +1,9 @@
 """The general upsert into a stored table."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -13,12 +14,16 @@ from tillhouse.operators.merge import (
     Match,
     find_conflicts,
     is_ambiguous,
+    matched_rows,
     merge_rows,
 )
 from tillhouse.session import materialize
+from tillhouse.storage import files
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.tables import replace_table
 
+_UPSERT_FILE = "_last_upsert"
+
 
 class AmbiguousUpsertError(ValueError):
     """Several source rows match one target row, so the outcome would depend on their order."""
@@ -33,32 +38,63 @@ def upsert(
 ) -> DataFrame:
     """Merge ``source`` into the table at ``path`` (see ``merge_rows``) and return the table as stored.
 
-    A missing table is created from the source as it is. A table matched on key columns is bucketed by
-    them, and only the buckets that the source touches are rewritten. A free condition can match any row,
-    so it rewrites the table. So does ``audit``, which stores what happened to each row as ``merge_action``.
-    An ambiguous match is refused before anything is written.
+    A missing table is created from the source as it is. Any match works on any table, however it is laid out, and
+    only the partitions that the source touches are rewritten. ``audit`` rewrites all of them, to store what happened
+    to each row as ``merge_action``. An ambiguous match is refused before anything is written.
     """
-    spark = source.sparkSession
     keys = [] if isinstance(on, Expression) else list(on)
     if set(updates or ()) & set(keys):
         raise ValueError(f"An upsert on {keys} cannot change those columns.")
 
     source = materialize(source)
-    table = KeyedTable.open(spark, path, source.schema, keys)
-    target = (table.read() if audit else table.buckets_of(source)).drop(MERGE_ACTION)
-    if not table.is_new() and is_ambiguous(target, source, on):
-        raise AmbiguousUpsertError(f"Several source rows match one row of {path}.")
+    table = _open(source, path, keys)
+    partitions = table.all_partitions() if audit else _matched_partitions(table, source, on)
+    target = table.read(partitions).drop(MERGE_ACTION)
+    ambiguous = AmbiguousUpsertError(f"Several source rows match one row of {path}.")
+    if keys and partitions and is_ambiguous(target, source, keys):
+        raise ambiguous
+
+    merged = merge_rows(target, source, on, updates)
+    stays_in_place = audit or table.is_bucketed_by(keys)
+    if not table.is_new() and not (keys and stays_in_place):
+        seen = Observation()
+        merged = materialize(merged.observe(seen, F.count_if(F.col(MERGE_ACTION) != "inserted").alias("existing")))
+        if not keys and seen.get.get("existing", 0) > target.count():
+            raise ambiguous
+        neighbours = table.read(table.partitions_for(merged) - partitions).drop(MERGE_ACTION)
+        merged = merged.unionByName(neighbours, allowMissingColumns=True)
     if audit:
-        table = KeyedTable.open(spark, path, StructType([StructField(MERGE_ACTION, StringType())]), keys)
-    table.replace_buckets(merge_rows(target, source, on, updates))
+        table = table.widened(StructType([StructField(MERGE_ACTION, StringType())]))
+    files.write_text(table.spark, f"{path}/{_UPSERT_FILE}", uuid.uuid4().hex)
+    table.replace_partitions(partitions, merged)
     return table.read()
 
 
+def last_upsert(spark: SparkSession, path: str) -> str | None:
+    """A token that changes with every upsert of a table, for the jobs that follow it by other signs."""
+    return files.read_text(spark, f"{path}/{_UPSERT_FILE}")
+
+
 def upsert_unless_ambiguous(source: DataFrame, path: str, keys: Sequence[str], report: str) -> DataFrame:
     """Store and return the conflicts between ``source`` and the table, and upsert it if no match is ambiguous."""
     source = materialize(source)
-    target = KeyedTable.open(source.sparkSession, path, source.schema, keys).buckets_of(source)
+    table = _open(source, path, keys)
+    target = table.read(_matched_partitions(table, source, keys))
     conflicts = replace_table(find_conflicts(target, source, keys), report)
     if conflicts.where(F.col("conflict") == AMBIGUOUS_MATCH).isEmpty():
         upsert(source, path, keys)
     return conflicts
+
+
+def _open(source: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
+    """The stored table with its own layout, or a new one in buckets of ``keys``."""
+    stored = KeyedTable.find(source.sparkSession, path)
+    return stored.widened(source.schema) if stored else KeyedTable.open(source.sparkSession, path, source.schema, keys)
+
+
+def _matched_partitions(table: KeyedTable, source: DataFrame, on: Match) -> set[str]:
+    if table.is_new():
+        return set()
+    if isinstance(on, Expression):
+        return table.partitions_for(matched_rows(table.read(), source, on))
+    return table.partitions_holding(source.select(*on))

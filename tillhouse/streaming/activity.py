@@ -1,29 +1,22 @@
 """Live figures about visitors. Each is combined per partition before its shuffle, so no key is too busy."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.sketches import distinct_sketch
-from tillhouse.functions.times import from_millis, utc_day, utc_hour
-from tillhouse.operators.frames import scalar
-from tillhouse.operators.joins import null_safe_join
+from tillhouse.functions.times import duration_ms, from_millis, utc_day, utc_hour
+from tillhouse.operators.dedup import first_arrivals
 from tillhouse.schemas import MESSAGE, WEB_EVENT, pick
-from tillhouse.session import concurrently
+from tillhouse.session import cached
 from tillhouse.sources.messages import parse_messages
-from tillhouse.storage.live import LiveTable
 from tillhouse.storage.tables import append_batch
+from tillhouse.storage.views import summed_rows
 from tillhouse.streaming import sinks
 from tillhouse.streaming.runtime import StreamRun
 
-SIGHTING = "hour_start timestamp, device_type string, session_id string"
-HOURLY_ACTIVITY = (
-    "hour_start timestamp, device_type string, on_time_events bigint, late_events bigint, active_sessions bigint"
-)
-
 
 def track_user_activity(events: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep each user's number of events and cart additions, and when the user was first and last seen."""
@@ -57,46 +50,36 @@ def route_late_events(
     run: StreamRun,
     tolerance: timedelta = timedelta(minutes=10),
 ) -> StreamingQuery:
-    """Keep ``HOURLY_ACTIVITY`` at ``dashboard``, and append late messages unchanged to ``late_messages``.
+    """Keep events and sessions per hour and device at ``dashboard``, and append late messages to ``late_messages``.
 
     A message is late if it arrives more than ``tolerance`` after its event. Unlike a watermark, that does
-    not depend on the order of reading.
+    not depend on the order of reading. Times too large for a timestamp are counted under a null hour.
     """
-    spark, keys = messages.sparkSession, ["hour_start", "device_type"]
-    is_late = F.col("received_at") > F.col("event_time") + tolerance
+    keys = ["hour_start", "device_type"]
+    received_ms = F.ceil(F.unix_micros("received_at").cast("decimal(20,0)") / 1000)
+    is_late = received_ms - duration_ms(tolerance) > F.col("timestamp")
     events = (
         parse_messages(messages, pick(WEB_EVENT, "session_id", "timestamp", "device_type"))
-        .withColumn("event_time", from_millis("timestamp"))
-        .where(F.isnotnull("event_time"))
-        .withColumns({"hour_start": utc_hour("event_time"), "late": F.when(is_late, F.struct(*MESSAGE.names))})
-        .select(*keys, "session_id", "late")
+        .where(F.isnotnull("timestamp"))
+        .withColumns({"hour_start": utc_hour(from_millis("timestamp")), "is_late": is_late})
     )
-    hours = LiveTable.open(spark, dashboard, HOURLY_ACTIVITY, keys, summed=True)
-    sightings = LiveTable.open(spark, run.folder("sightings"), SIGHTING, [*keys, "session_id"])
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        newcomers = _first_sightings(batch.where(F.isnull("late") & F.isnotnull("session_id")), batch_id, sightings)
-        gains = (
-            batch.select(*keys, F.isnotnull("late").alias("is_late"))
-            .unionByName(newcomers, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(
-                F.count_if(~F.col("is_late")).alias("on_time_events"),
-                F.count_if("is_late").alias("late_events"),
-                F.count("session_id").alias("active_sessions"),
-            )
+    # Streams have no distinct count, so each session is counted when it is first seen in its hour and device.
+    sightings = events.where(~F.col("is_late") & F.isnotnull("session_id")).select(*keys, "session_id")
+    counted = events.select(*keys, "is_late", F.when(F.col("is_late"), F.struct(*MESSAGE.names)).alias("message"))
+    news = counted.unionByName(first_arrivals(sightings, sightings.columns), allowMissingColumns=True)
+
+    def gains(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.count_if(~F.col("is_late")).alias("on_time_events"),
+            F.count_if("is_late").alias("late_events"),
+            F.count("session_id").alias("active_sessions"),
         )
-        hours.put(batch_id, gains)
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        late = batch.where(F.isnotnull("late")).select("late.*")
-        concurrently(spark, [partial(append_batch, late, batch_id, late_messages), partial(count, batch, batch_id)])
 
-    return run.for_each_stored_batch(events, route)
+    write_gains = sinks.batch_table(gains(news), dashboard, summed_rows(gains(news).columns, keys))
 
+    def route(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            write_gains(gains(batch), batch_id)
+            append_batch(batch.where("is_late").select("message.*"), batch_id, late_messages)
 
-def _first_sightings(events: DataFrame, batch_id: int, sightings: LiveTable) -> DataFrame:
-    """Store and return the sessions that are new to their hour and device. Streams have no distinct count."""
-    known = sightings.before(batch_id, where=F.col("hour_start") >= scalar(events, F.min("hour_start")))
-    seen = events.select(*sightings.keys).distinct()
-    return sightings.put(batch_id, null_safe_join(seen, known, sightings.keys, "left_anti"))
+    return run.for_each_batch(news, route)

@@ -1,27 +1,19 @@
 """Fraud signals that need a user's recent transactions, on the stream of order changes."""
 
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import duration_ms
-from tillhouse.operators.frames import scalar
+from tillhouse.functions.times import duration_ms, from_millis
+from tillhouse.operators.dedup import first_arrivals
 from tillhouse.operators.trailing import SLOT
-from tillhouse.plans.fraud import BurstRule, OutlierRule, recent_amounts, score_outliers, transactions
-from tillhouse.session import materialize
-from tillhouse.storage.live import SIGN, LiveTable
-from tillhouse.storage.tables import read_table
+from tillhouse.plans.fraud import BurstRule, OutlierRule, recent_amounts, transactions, with_z_score
+from tillhouse.storage.views import latest_rows
 from tillhouse.streaming import sinks
-from tillhouse.streaming.runtime import EVENT_TIME, StreamRun
-
-OUTLIER_ALERT = (
-    "order_id string, lsn bigint, user_id string, created_at timestamp, total_amount double, "
-    f"window_count bigint, z_score double, severity string, {SLOT} bigint"
-)
-
-_USER_SLOT = [SLOT, "user_id"]
+from tillhouse.streaming.runtime import StreamRun
 
 
 def flag_burst_windows(
@@ -35,8 +27,9 @@ def flag_burst_windows(
     length, step = (f"{duration_ms(duration)} milliseconds" for duration in (rule.window, slide))
     large = transactions(order_changes).where(F.col("total_amount") > rule.large_amount)
     windows = (
-        run.first_arrivals(large, ["order_id", "lsn"], "created_at")
-        .groupBy("user_id", F.window(EVENT_TIME, length, step))
+        first_arrivals(large, ["order_id", "lsn"])
+        .withColumn("created_at", from_millis("created_at"))
+        .groupBy("user_id", F.window("created_at", length, step))
         .agg(
             F.count("*").alias("large_count"),
             F.sum("total_amount").alias("large_amount"),
@@ -50,49 +43,31 @@ def flag_burst_windows(
 
 
 def flag_outliers(
-    order_changes: DataFrame, path: str, run: StreamRun, rule: OutlierRule = OutlierRule()
+    order_changes: DataFrame,
+    path: str,
+    run: StreamRun,
+    rule: OutlierRule = OutlierRule(),
+    slot: timedelta = timedelta(hours=12),
 ) -> StreamingQuery:
-    """Keep the alerts for outlying amounts. See ``read_outlier_alerts``.
+    """Keep the alerts that stand for outlying amounts.
 
     A transaction is scored in the batch that brings it. A late one also changes the windows of those after
     it, which are scored again: an alert that no longer holds is retracted.
 
-    Next to the transactions lies a summary per user and hour. So a batch that is on time reads two hours of
-    its users' transactions and not the whole window, and the batch operator spreads a busy user over tasks.
-    """
-    spark, window = order_changes.sparkSession, recent_amounts(rule.window)
-    placed = transactions(order_changes).select("*", window.slot)
-    history = LiveTable.open(spark, run.folder("transactions"), placed.schema, [*_USER_SLOT, "order_id", "lsn"])
-    summaries = LiveTable.open(spark, run.folder("summaries"), window.summarize_slots(placed).schema, _USER_SLOT)
-    alerts = LiveTable.open(spark, path, OUTLIER_ALERT, history.keys)
-    slot, slot_a_window_earlier = F.col(SLOT), F.col(SLOT) - window.slot_count
-
-    def rescore(batch: DataFrame, batch_id: int) -> None:
-        touched = history.put(batch_id, batch).select(*_USER_SLOT)
-        recent = slot >= scalar(touched, F.min(slot_a_window_earlier))
-        refreshed = summaries.put(batch_id, window.summarize_slots(history.after(batch_id, touched, recent)))
-
-        slots = _mark_due(summaries.after(batch_id, refreshed.select("user_id"), recent), refreshed, rule)
-        due = slots.where("due").select(*_USER_SLOT)
-        edges = due.withColumn(SLOT, F.explode(F.array(slot, slot_a_window_earlier)))
-
-        scored = score_outliers(history.after(batch_id, edges, recent), rule, slots)
-        raised = scored.where("is_alert").join(due, _USER_SLOT, "left_semi").withColumn("severity", F.lit("CRITICAL"))
-        alerts.put(batch_id, raised, retracted=alerts.before(batch_id, due, recent))
-
-    return run.for_each_batch(placed, rescore)
-
-
-def read_outlier_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The alerts that stand."""
-    return read_table(spark, path).drop(SLOT)
-
-
-def _mark_due(slots: DataFrame, refreshed: DataFrame, rule: OutlierRule) -> DataFrame:
-    """Add ``due``: whether a slot's windows reach a ``refreshed`` slot and are full enough for an alert.
-
-    Among n amounts no z-score exceeds the root of n - 1, so most users need not be scored at all.
+    The state is an aggregate per user and ``slot`` with all that the slot's windows need, so a batch is scored in
+    one plan and reads no history. Shorter slots spread a busy user further, and keep more state per transaction.
     """
-    reach = Window.partitionBy("user_id").orderBy(SLOT).rangeBetween(-recent_amounts(rule.window).slot_count, 0)
-    due = (F.count(SIGN).over(reach) > 0) & (F.sum("amounts.n").over(reach) - 1 >= rule.threshold**2)
-    return materialize(slots.join(refreshed.select(*_USER_SLOT, SIGN), _USER_SLOT, "left").withColumn("due", due))
+    window = replace(recent_amounts(rule.window), longest_slot=slot)
+    slots = window.gather(first_arrivals(transactions(order_changes), ["order_id", "lsn"]))
+    created_at, severity = from_millis("created_at").alias("created_at"), F.lit("CRITICAL").alias("severity")
+    alert = F.struct("order_id", "lsn", "user_id", created_at, "total_amount", "window_count", "z_score", severity)
+
+    def alerts_per_slot(changed: DataFrame) -> DataFrame:
+        # Among n amounts no z-score exceeds the root of n - 1, so most users need not be scored at all.
+        full = changed.where(F.size("edges") + F.coalesce("between.n", F.lit(0)) - 1 >= rule.threshold**2)
+        scored = with_z_score(window.summarize_gathered(full, "recent"), rule)
+        return scored.groupBy("user_id", SLOT).agg(F.collect_list(F.when(F.col("is_alert"), alert)).alias("alerts"))
+
+    standing = f"SELECT inline(alerts) FROM ({latest_rows(['alerts'], ['user_id', SLOT])})"
+    write = sinks.batch_table(alerts_per_slot(slots), path, standing)
+    return run.for_each_batch(slots, lambda changed, batch_id: write(alerts_per_slot(changed), batch_id), "update")

@@ -1,9 +1,8 @@
 """Landing topics in the lake and the warehouse: archive, staging tables and dead letters."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,14 +10,8 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.times import from_millis, utc_day
 from tillhouse.operators.frames import union_labelled
 from tillhouse.schemas import MESSAGE, ORDER, WEB_EVENT, pick
-from tillhouse.sources.messages import (
-    READABLE,
-    as_dead_letters,
-    describe_cause,
-    parse_messages,
-    split_readable,
-    unreadable_cause,
-)
+from tillhouse.sources.messages import READABLE, parse_messages, split_readable
+from tillhouse.sources.web_events import complete_events, parse_web_events, rejected_events
 from tillhouse.storage.catalog import Schema
 from tillhouse.streaming import sinks
 from tillhouse.streaming.runtime import StreamRun
@@ -39,20 +32,22 @@ def stage_orders(messages: DataFrame, schema: Schema, table: str, run: StreamRun
 
 def stage_web_events(messages: DataFrame, staged: str, dead_letters: str, run: StreamRun) -> StreamingQuery:
     """Append the web events that have all required fields to ``staged``, and the rest to ``dead_letters``."""
-    required = [field.name for field in WEB_EVENT if not field.nullable]
-    complete = reduce(Column.__and__, map(F.isnotnull, required))
-    cause = F.when(F.col(READABLE), "incomplete").otherwise(unreadable_cause())
-    lacking = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in required))
-    error = F.coalesce(describe_cause(F.col("cause")), F.format_string("The event has no usable %s.", lacking))
-
-    def route(events: DataFrame) -> dict[str, DataFrame]:
-        return {
-            staged: events.where(complete).select("log_offset", *WEB_EVENT.names),
-            dead_letters: as_dead_letters(events.where(~complete), cause, error),
-        }
-
-    parsed = parse_messages(messages.withColumn("topic", F.lit("web_events")), WEB_EVENT)
-    return sinks.route_to_folders(parsed, route, run)
+
+    def route(parsed: DataFrame) -> dict[str, DataFrame]:
+        return {staged: complete_events(parsed), dead_letters: rejected_events(parsed)}
+
+    return sinks.route_to_folders(parse_web_events(messages), route, run)
+
+
+def follow_web_events(
+    messages: DataFrame, job: Callable[..., StreamingQuery], dead_letters: str, run: StreamRun
+) -> list[StreamingQuery]:
+    """Start ``job(events, run=...)`` on the complete events of the topic, and append the rest to ``dead_letters``."""
+    parsed = parse_web_events(messages)
+    return [
+        job(complete_events(parsed), run=run.part("events")),
+        sinks.append_to_folder(rejected_events(parsed), dead_letters, run.part("dead_letters")),
+    ]
 
 
 def split_dead_letters(

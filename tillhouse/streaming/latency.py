@@ -1,13 +1,12 @@
 """A load test of fraud detection: how many messages a second, and how long until an alert is out."""
 
-import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import MESSAGE
-from tillhouse.sources.topics import read_topic
+from tillhouse.operators.frames import from_records
+from tillhouse.sources.topics import stream_table
 from tillhouse.streaming import sinks
 from tillhouse.streaming.rules import high_value_alerts
 from tillhouse.streaming.runtime import StreamRun
@@ -17,63 +16,50 @@ DELAY_QUANTILES = {"p50_delay_seconds": 0.5, "p95_delay_seconds": 0.95, "p99_del
 
 
 def measure_alert_latency(
-    messages: DataFrame,
-    folder: str,
-    waves: int = 10,
-    pace: timedelta = timedelta(milliseconds=250),
-    target: timedelta = TARGET_DELAY,
+    spark: SparkSession, log: str, folder: str, batches: int = 10, target: timedelta = TARGET_DELAY
 ) -> DataFrame:
-    """Publish all ``messages`` to a topic in ``folder`` while the fraud job runs on it, and report one row.
+    """Run the fraud job flat out over the stored topic ``log``, with its output in ``folder``, and report one row.
 
-    The log is published in order, in ``waves`` that start at least ``pace`` apart. A delay runs from the
-    writing of a message to the writing of its alert, both by the clock of the file system.
+    The source's own rate limit deals the log into ``batches`` or more, and all times come from the query's progress.
+    Under such load a message may arrive just after a batch has begun, and then waits for the next. So an alert's
+    delay is counted from the start of the batch before its own to the commit that makes it visible.
     """
-    spark, topic, sink = messages.sparkSession, f"{folder}/topic", f"{folder}/alerts"
-    messages.limit(0).write.parquet(topic)
-    alerts = high_value_alerts(read_topic(spark, topic).withColumn("published_at", _written_at()), "published_at")
-    job = sinks.append_to_folder(alerts, sink, StreamRun(f"{folder}/checkpoint", interval="0 seconds"))
-    try:
-        # The topic's first file is empty. Once it is through, the job is warm, like one in production.
-        job.processAllAvailable()
-        _publish_in_waves(messages, topic, waves, pace)
-        job.processAllAvailable()
-    finally:
-        job.stop()
+    alerts = high_value_alerts(stream_table(spark, log, batches)).observe("raised", F.count("*").alias("alerts"))
+    job, reports = sinks.append_to_folder(alerts, f"{folder}/alerts", StreamRun(f"{folder}/checkpoint")), {}
+    finished = False
+    while not finished:
+        # Spark remembers only the last hundred batches.
+        finished = job.awaitTermination(5)
+        reports |= {report.batchId: report for report in job.recentProgress if "addBatch" in report.durationMs}
 
-    published = spark.read.schema(MESSAGE).parquet(topic).select(_written_at().alias("at"))
-    raised = spark.read.schema(alerts.schema).parquet(sink)
-    delays = raised.select(_written_at().alias("at"), (_written_at() - F.col("published_at")).alias("delay"))
-    return _report(published.unionByName(delays, allowMissingColumns=True), target.total_seconds())
+    starts = {number: datetime.fromisoformat(report.timestamp).timestamp() for number, report in reports.items()}
+    records = [
+        {
+            "messages": report.numInputRows,
+            "alerts": sum(row["alerts"] for row in report.observedMetrics.values()),
+            "waiting_since": starts.get(number - 1, starts[number]),
+            "committed": starts[number] + report.durationMs["triggerExecution"] / 1000,
+        }
+        for number, report in reports.items()
+    ]
+    progress = from_records(spark, records, "messages bigint, alerts bigint, waiting_since double, committed double")
+    return _report(progress, target.total_seconds())
 
 
-def _written_at() -> Column:
-    return F.unix_millis("_metadata.file_modification_time")
-
-
-def _publish_in_waves(messages: DataFrame, topic: str, waves: int, pace: timedelta) -> None:
-    shares = [(wave + 1) / waves for wave in range(waves)]
-    (ends,) = messages.agg(F.percentile_approx("log_offset", shares)).first()
-    unpublished, start = messages, time.monotonic()
-    for wave, end in enumerate(ends or ()):
-        time.sleep(max(0.0, start + wave * pace.total_seconds() - time.monotonic()))
-        unpublished.where(F.col("log_offset") <= end).write.mode("append").parquet(topic)
-        unpublished = messages.where(F.col("log_offset") > end)
-
-
-def _report(writes: DataFrame, target_seconds: float) -> DataFrame:
-    """Summarise the writes of messages (no ``delay``) and of alerts."""
-    message_count = F.count_if(F.isnull("delay"))
-    elapsed = (F.max("at") - F.min("at")) / 1000
-    delay = F.col("delay") / 1000
-    quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()))
-    return writes.agg(
-        message_count.alias("message_count"),
-        F.count("delay").alias("alert_count"),
+def _report(batches: DataFrame, target_seconds: float) -> DataFrame:
+    elapsed = F.max("committed") - F.min("waiting_since")
+    delay = F.when(F.col("alerts") > 0, F.col("committed") - F.col("waiting_since"))
+    quantiles = F.percentile(delay, list(DELAY_QUANTILES.values()), F.col("alerts"))
+    prompt_alerts = F.sum(F.when(delay <= target_seconds, F.col("alerts")).otherwise(0))
+    return batches.agg(
+        F.count("*").alias("batch_count"),
+        F.sum("messages").alias("message_count"),
+        F.sum("alerts").alias("alert_count"),
         elapsed.alias("elapsed_seconds"),
-        F.try_divide(message_count, elapsed).alias("messages_per_second"),
+        F.try_divide(F.sum("messages"), elapsed).alias("messages_per_second"),
         *(quantiles[position].alias(name) for position, name in enumerate(DELAY_QUANTILES)),
         F.max(delay).alias("max_delay_seconds"),
         F.lit(target_seconds).alias("target_seconds"),
-        F.avg((delay <= target_seconds).cast("double")).alias("share_within_target"),
+        F.try_divide(prompt_alerts, F.sum("alerts")).alias("share_within_target"),
         F.every(delay <= target_seconds).alias("target_met"),
     )

@@ -1,89 +1,76 @@
 """Live figures about orders: user features and daily revenue, following every change of an order."""
 
-from collections.abc import Callable
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import money
 from tillhouse.functions.times import from_millis, utc_day
-from tillhouse.operators.dedup import greatest_per_key
-from tillhouse.operators.frames import scalar
+from tillhouse.operators.dedup import first_arrivals
 from tillhouse.plans.change_capture import row_versions
-from tillhouse.storage.tables import read_table
-from tillhouse.streaming.rollups import Details, Totals, maintain_rollup
+from tillhouse.streaming.rollups import Totals, signed_changes
 from tillhouse.streaming.runtime import StreamRun
 
 
 def maintain_user_features(order_changes: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Keep purchase features current from the stream of order changes. See ``read_user_features``."""
+    """Keep the number, total value and mean value of the orders of each user who has any."""
     versions = row_versions(order_changes, "order_id").select("order_id", "lsn", "deleted", "user_id", "total_amount")
-    newest_versions = _per_order(lambda rows: greatest_per_key(rows, ["order_id"], ["lsn"]))
+    value = f"IF(priced_orders > 0, {money.from_parts_sql('value')}, NULL)"
     per_user = Totals(
         groups={"user_id": F.col("user_id")},
         count="total_purchases",
         sums={
             "priced_orders": F.isnotnull("total_amount").cast("bigint"),
-            "lifetime_value": money.exact("total_amount"),
+            **money.reversible_parts("total_amount", "value"),
         },
+        shown=[
+            "user_id",
+            "total_purchases",
+            f"{value} AS lifetime_value",
+            f"try_divide({value}, priced_orders) AS average_order_value",
+        ],
         counted=~F.col("deleted"),
     )
-    return maintain_rollup(versions, newest_versions, per_user, path, run)
-
-
-def read_user_features(spark: SparkSession, path: str) -> DataFrame:
-    """Number, total value and mean value of the orders of each user who has any."""
-    value = F.when(F.col("priced_orders") > 0, F.col("lifetime_value").cast("double"))
-    users = read_table(spark, path).where(F.col("total_purchases") > 0)
-    return users.select(
-        "user_id",
-        "total_purchases",
-        value.alias("lifetime_value"),
-        F.try_divide(value, "priced_orders").alias("average_order_value"),
-    )
+    changes = signed_changes(versions, ["order_id"], _newest_version)
+    return run.for_each_batch(changes, per_user.writer(changes, path), mode="update")
 
 
 def maintain_revenue(order_changes: DataFrame, payments: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Keep daily revenue current from the streams of order changes and of payments. See ``read_revenue``.
+    """Keep, per order day, the orders, the settled payments of completed orders, and the value of all orders.
 
-    Both meet in one detail row per order, so a payment waits there for as long as its order takes.
+    Both streams meet in one detail per order, so a payment waits there for as long as its order takes.
     """
-    order = F.struct(
-        "lsn",
-        "deleted",
-        utc_day(from_millis("created_at")).alias("day"),
-        "total_amount",
-        (F.col("status") == "completed").alias("completed"),
-    )
+    order = F.struct("lsn", "deleted", "created_at", "total_amount", (F.col("status") == "completed").alias("completed"))
     orders = row_versions(order_changes, "order_id").select("order_id", order.alias("order"))
     charge = ["payment_id", "order_id", "amount"]
-    settled = payments.where((F.col("status") == "succeeded") & F.isnotnull("order_id")).select(*charge, "created_at")
-    paid = run.first_arrivals(settled, charge, "created_at").select("order_id", money.exact("amount").alias("paid"))
-
-    def newest_with_payments(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_id").agg(F.max("order").alias("order"), F.sum("paid").alias("paid"))
+    settled = payments.where((F.col("status") == "succeeded") & F.isnotnull("order_id")).select(*charge)
+    paid = first_arrivals(settled, charge).select("order_id", F.col("amount").alias("paid"))
 
     per_day = Totals(
-        groups={"revenue_date": F.col("order.day")},
+        groups={"revenue_date": utc_day(from_millis("order.created_at"))},
         count="total_orders",
         sums={
-            "net_revenue": F.when(F.col("order.completed"), F.col("paid")),
-            "gross_revenue": money.exact("order.total_amount"),
+            **money.reversible_parts(F.when(F.col("order.completed"), F.col("paid")), "net"),
+            **money.reversible_parts("order.total_amount", "gross"),
         },
+        shown=[
+            "revenue_date",
+            "total_orders",
+            f"{money.from_parts_sql('net')} AS net_revenue",
+            f"{money.from_parts_sql('gross')} AS gross_revenue",
+        ],
         counted=~F.col("order.deleted"),
     )
-    news = orders.unionByName(paid, allowMissingColumns=True)
-    return maintain_rollup(news, _per_order(newest_with_payments), per_day, path, run)
+    changes = signed_changes(orders.unionByName(paid, allowMissingColumns=True), ["order_id"], _newest_with_payments)
+    return run.for_each_batch(changes, per_day.writer(changes, path), mode="update")
 
 
-def read_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Orders, the settled payments of completed orders, and the value of all orders, per order day."""
-    amounts = [F.col(name).cast("double") for name in ("net_revenue", "gross_revenue")]
-    days = read_table(spark, path).where(F.col("total_orders") > 0)
-    return days.select("revenue_date", "total_orders", *amounts).fillna(0.0)
+def _newest_version(versions: list[dict]) -> list[dict]:
+    return [max(versions, key=itemgetter("lsn"))]
 
 
-def _per_order(combine: Callable[[DataFrame], DataFrame]) -> Details:
-    """One detail per order. Where ids rise with time, a batch does not read the orders before its oldest."""
-    return Details(["order_id"], combine, lambda batch: F.col("order_id") >= scalar(batch, F.min("order_id")))
+def _newest_with_payments(news: list[dict]) -> list[dict]:
+    order = max((row["order"] for row in news if row["order"]), key=itemgetter("lsn"), default=None)
+    return [{"order": order, "paid": sum(float(row["paid"] or 0) for row in news)}]

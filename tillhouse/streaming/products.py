@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import from_millis, utc_day
-from tillhouse.operators.dedup import greatest_per_key
-from tillhouse.plans.inventory import cart_additions, stock_levels
-from tillhouse.storage.live import LiveTable
+from tillhouse.plans.inventory import cart_additions
+from tillhouse.sources.web_events import distinct_events
 from tillhouse.storage.tables import read_table
+from tillhouse.storage.views import BATCH, ROWS
 from tillhouse.streaming import sinks
 from tillhouse.streaming.runtime import StreamRun
 
@@ -18,32 +18,32 @@ TRACKED_PRODUCTS = 1_000
 # No more products than this can each hold 1% of a day's total.
 LISTED_PRODUCTS = 100
 
+# The stored rows are each product's deductions so far, which only grow, and editions of the catalogue.
+STOCK_LEVELS = f"""SELECT *, opening_quantity - quantity_deducted AS remaining_quantity,
+    coalesce(opening_quantity < quantity_deducted, false) AS oversold
+FROM (
+    SELECT product_id, max(opening_quantity) AS opening_quantity, coalesce(max(deducted), 0) AS quantity_deducted
+    FROM {ROWS}
+    WHERE deducted IS NOT NULL OR {BATCH} = (SELECT max({BATCH}) FROM {ROWS} WHERE deducted IS NULL)
+    GROUP BY product_id
+)"""
+
 
 def track_stock(events: DataFrame, stock: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep the level of every product that is stocked or in demand. Each distinct cart addition counts once.
 
-    The first batch after each start also brings the whole table in line with the catalogue ``stock``.
+    The first batch after each start also stores the catalogue ``stock`` as it is then.
     """
     opening = stock.select("product_id", "opening_quantity")
-    additions = cart_additions(events).select("event_id", "product_id", "timestamp_ms")
-    deducted = (
-        run.first_arrivals(additions, ["event_id"], "timestamp_ms")
-        .groupBy("product_id")
-        .agg(F.count("*").alias("quantity_deducted"))
-    )
-    shape = stock_levels(deducted.join(opening, "product_id", "left")).schema
-    table = LiveTable.open(events.sparkSession, path, shape, ["product_id"])
-    aligned = False
+    additions = distinct_events(events, ["event_type", "product_id"], cart_additions)
+    deducted = additions.groupBy("product_id").agg(F.count("*").alias("deducted"))
+    deducted = deducted.withColumn("opening_quantity", F.lit(None).cast(opening.schema[1].dataType))
+    write, has_catalogue = sinks.batch_table(deducted, path, STOCK_LEVELS), False
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        nonlocal aligned
-        if aligned:
-            products = changed.join(opening, "product_id", "left")
-        else:
-            counts = table.before(batch_id).select(*changed.columns).unionByName(changed)
-            products = greatest_per_key(counts, ["product_id"], []).join(opening, "product_id", "full")
-        table.put(batch_id, stock_levels(products))
-        aligned = True
+        nonlocal has_catalogue
+        write(changed if has_catalogue else changed.unionByName(opening, allowMissingColumns=True), batch_id)
+        has_catalogue = True
 
     return run.for_each_batch(deducted, store, mode="update")
 
@@ -66,6 +66,8 @@ def read_popular_products(spark: SparkSession, path: str, min_share: float = 0.0
 
     With the default, every product that truly has 2% is there, and none that has less than 1%.
     """
+    if min_share < 1 / LISTED_PRODUCTS:
+        raise ValueError(f"Only products with a share of {1 / LISTED_PRODUCTS} or more are sure to be kept.")
     return (
         read_table(spark, path)
         .select("event_date", F.inline("products").alias("product_id", "approx_cart_adds"), "day_total")

@@ -1,69 +1,61 @@
 """Totals that stay right when late news amends, moves or deletes what they have already counted.
 
-Spark cannot aggregate the updates of another streaming aggregate. So a job keeps its details (orders,
-sessions) in a live table, and for each micro-batch takes back what the changed details had contributed and
-adds what they contribute now. What is shuffled and written follows the size of the batch, not that of the
-day or user whose total changes, so a very large total costs no more than a small one.
+Spark cannot aggregate the updates of another streaming aggregate. So a job keeps its details (orders, sessions)
+as keyed state, and for each micro-batch takes back what the changed details had contributed and adds what they
+contribute now. What is read, shuffled and written follows the size of the batch, not that of the history or of
+the day or user whose total changes.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.storage.live import SIGN, LiveTable
-from tillhouse.streaming.runtime import StreamRun
+from tillhouse.storage.views import summed_rows
+from tillhouse.streaming.runtime import BatchHandler
+from tillhouse.streaming.sinks import batch_table
+from tillhouse.streaming.state import Fold, fold_by_key
 
+# 1 on a detail that a batch adds, -1 on one that it takes back.
+SIGN = "sign"
 
-@dataclass(frozen=True)
-class Details:
-    """How the rows of a stream become details, which have the same columns.
 
-    ``combine`` reduces the stored details of some ``keys``, together with new rows, to their new details.
-    ``within_reach`` gives a condition that all details meet which a batch can change, so that most others
-    are not read. If a key can have several details, the ``time`` column tells them apart.
-    """
+def signed_changes(rows: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
+    """The stream of details that ``fold`` makes of each key's rows, as they come and go. Needs update mode."""
 
-    keys: Sequence[str]
-    combine: Callable[[DataFrame], DataFrame]
-    within_reach: Callable[[DataFrame], Column]
-    time: str | None = None
+    def only_in(side: str, other: str, sign: int) -> Column:
+        return F.transform(F.array_except(side, other), lambda detail: detail.withField(SIGN, F.lit(sign)))
+
+    both = F.concat(only_in("before", "after", -1), only_in("after", "before", 1))
+    return fold_by_key(rows, keys, fold).select(*keys, F.inline(both))
 
 
 @dataclass(frozen=True)
 class Totals:
     """Per value of ``groups``, the number of details as the column ``count``, and their ``sums``.
 
-    With ``counted``, only the details that meet this condition contribute.
+    Readers see the groups that have details, as the SQL select list ``shown``. With ``counted``, only the details
+    that meet this condition contribute.
     """
 
     groups: Mapping[str, Column]
     count: str
     sums: Mapping[str, Column]
+    shown: Sequence[str]
     counted: Column | None = None
 
-    def corrections(self, changes: DataFrame) -> DataFrame:
-        """Per group, what the stored details add to its totals, less what the retracted ones take back."""
-        stored = F.col(SIGN) > 0
+    def writer(self, changes: DataFrame, path: str) -> BatchHandler:
+        """A handler that stores at ``path`` by how much each batch of ``signed_changes`` corrects the totals."""
+        shape = self._corrections(changes)
+        totals = summed_rows(shape.columns, list(self.groups))
+        write = batch_table(shape, path, f"SELECT {', '.join(self.shown)} FROM ({totals}) WHERE {self.count} > 0")
+        return lambda batch, batch_id: write(self._corrections(batch), batch_id)
+
+    def _corrections(self, changes: DataFrame) -> DataFrame:
+        added = F.col(SIGN) > 0
         counted = changes if self.counted is None else changes.where(self.counted)
         return counted.groupBy(*(group.alias(name) for name, group in self.groups.items())).agg(
             F.sum(SIGN).alias(self.count),
-            *(F.sum(F.when(stored, value).otherwise(-value)).alias(name) for name, value in self.sums.items()),
+            *(F.sum(F.when(added, value).otherwise(-value)).alias(name) for name, value in self.sums.items()),
         )
-
-
-def maintain_rollup(rows: DataFrame, details: Details, totals: Totals, path: str, run: StreamRun) -> StreamingQuery:
-    """Keep the live table of ``totals`` at ``path`` current from the stream ``rows``."""
-    spark, identity = rows.sparkSession, [details.time, *details.keys] if details.time else details.keys
-    detail_table = LiveTable.open(spark, run.folder("details"), rows.schema, identity)
-    shape = totals.corrections(rows.withColumn(SIGN, F.lit(1))).schema
-    total_table = LiveTable.open(spark, path, shape, list(totals.groups), summed=True)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        before = detail_table.before(batch_id, matching=batch.select(*details.keys), where=details.within_reach(batch))
-        changes = detail_table.put(batch_id, details.combine(before.unionByName(batch)), retracted=before)
-        total_table.put(batch_id, totals.corrections(changes))
-
-    return run.for_each_stored_batch(rows, apply)

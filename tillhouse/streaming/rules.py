@@ -6,10 +6,10 @@ Unreadable messages are dropped and never stop a job.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.alerts import alert_text
+from tillhouse.functions.alerts import order_alert_text
 from tillhouse.functions.strict_json import may_mention, to_json_object
 from tillhouse.schemas import ORDER, WEB_EVENT, pick
 from tillhouse.sources.messages import has_key, parse_messages
@@ -32,9 +32,7 @@ def high_value_alerts(messages: DataFrame, *carried: str, threshold: float = HIG
 
 def fraud_notifications(messages: DataFrame) -> DataFrame:
     """Per high-value alert its offset, its amount and the ``notification``: a JSON body for a chat channel."""
-    order_id, user_id = (F.coalesce(name, F.lit("unknown")) for name in ("order_id", "user_id"))
-    text = alert_text(F.col("alert_type"), F.format_string("order %s, user %s", order_id, user_id), F.col("severity"))
-    notification = to_json_object(text.alias("text")).alias("notification")
+    notification = to_json_object(order_alert_text().alias("text")).alias("notification")
     return high_value_alerts(messages, "log_offset").select("log_offset", "total_amount", notification)
 
 
@@ -54,12 +52,20 @@ def session_signals(messages: DataFrame) -> DataFrame:
     )
 
 
-def apply_rule(messages: DataFrame, rule: Callable[[str], str | None]) -> DataFrame:
-    """The text that a caller's Python ``rule`` makes of each payload, as ``rule_output`` by ``log_offset``.
+def apply_rule(messages: DataFrame, rule: Column | Callable[[str], str | None]) -> DataFrame:
+    """The text that a caller's ``rule`` makes of each payload, as ``rule_output`` by ``log_offset``.
 
-    A message is dropped if the rule gives nothing, fails, or gives anything but valid text.
+    A message is dropped if the rule gives nothing. A column over ``payload`` runs in the JVM, and should give null
+    instead of failing, as the ``try_`` functions do. A Python function may also fail, or give anything but valid
+    text, at the cost of only that message.
     """
+    text = rule.cast("string") if isinstance(rule, Column) else _in_python(rule)
+    # Filters are not pushed through a generator, so the rule runs once per message and not again for the filter.
+    outputs = messages.select("log_offset", F.explode_outer(F.array(text)).alias("rule_output"))
+    return outputs.where(F.isnotnull("rule_output"))
 
+
+def _in_python(rule: Callable[[str], str | None]) -> Column:
     def guarded(payload: str) -> bytes | None:
         try:
             output = rule(payload)
@@ -67,6 +73,4 @@ def apply_rule(messages: DataFrame, rule: Callable[[str], str | None]) -> DataFr
         except Exception:
             return None
 
-    # Declared non-deterministic, the rule runs once per message and not again for the filter.
-    text = F.udf(guarded, "binary", useArrow=True).asNondeterministic()("payload").cast("string")
-    return messages.select("log_offset", text.alias("rule_output")).where(F.isnotnull("rule_output"))
+    return F.udf(guarded, "binary", useArrow=True)("payload").cast("string")

@@ -3,22 +3,17 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.functions.times import from_millis
-from tillhouse.operators.dedup import thin_out_copies
 from tillhouse.session import runs_locally
 from tillhouse.storage import files
 
 BatchHandler = Callable[[DataFrame, int], object]
 """Takes a micro-batch and its id. It is called again for a batch that a crash cut short."""
 
-EVENT_TIME = "event_time"
-
 # State lives on disk, so it is not limited by the heap, and a batch uploads only what it changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,30 +40,18 @@ class StreamRun:
 
     Without an ``interval`` such as "10 seconds", the job processes what is there and stops. A checkpoint
     belongs to one job and its outputs: to start afresh, take a new checkpoint and new outputs.
-
-    By default an event counts once however late it or its repeat comes, so every event id is remembered.
-    A ``horizon`` such as "7 days" bounds that state, and gives up on events that lag further behind.
     """
 
     checkpoint: str
     interval: str | None = None
-    horizon: str | None = None
 
     def folder(self, name: str) -> str:
         """A folder for the job's own tables, kept with its checkpoint."""
         return f"{self.checkpoint}/tables/{name}"
 
-    def first_arrivals(self, rows: DataFrame, ids: list[str], millis_column: str) -> DataFrame:
-        """A stream without the rows whose ``ids`` it has had before, and with ``millis_column`` as ``EVENT_TIME``.
-
-        With a horizon that column carries the watermark, so windows over it give up their state in time too.
-        """
-        rows = thin_out_copies(rows).withColumn(EVENT_TIME, from_millis(millis_column))
-        if self.horizon is None:
-            return rows.dropDuplicates(ids)
-        # A device whose clock runs ahead must not push the watermark past everybody else's events.
-        timed = rows.withColumn(EVENT_TIME, F.least(EVENT_TIME, F.current_timestamp()))
-        return timed.withWatermark(EVENT_TIME, self.horizon).dropDuplicatesWithinWatermark(ids)
+    def part(self, name: str) -> "StreamRun":
+        """The run of one query of a job that has several."""
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def start(self, rows: DataFrame, launch: Callable[[DataStreamWriter], StreamingQuery]) -> StreamingQuery:
         """Start a query. ``launch`` gets a writer with checkpoint and trigger, and chooses the sink."""
@@ -85,16 +68,6 @@ class StreamRun:
         """Start a query whose ``handle`` reads each micro-batch once."""
         return self.start(rows, lambda writer: writer.outputMode(mode).foreachBatch(handle).start())
 
-    def for_each_stored_batch(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
-        """Start a query that hands each micro-batch over as a table: cheap to reread, and of a known size."""
-        incoming = self.folder("incoming")
-
-        def store_and_handle(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(incoming)
-            handle(rows.sparkSession.read.schema(rows.schema).parquet(incoming), batch_id)
-
-        return self.for_each_batch(rows, store_and_handle, mode)
-
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""

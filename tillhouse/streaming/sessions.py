@@ -1,49 +1,83 @@
-"""Live statistics of browsing sessions."""
+"""Live browsing sessions and their statistics."""
 
 from datetime import timedelta
+from functools import partial
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import duration_ms, from_millis, utc_hour
-from tillhouse.operators.frames import scalar
-from tillhouse.operators.sessions import merge_spans
-from tillhouse.storage.tables import read_table
-from tillhouse.streaming.rollups import Details, Totals, maintain_rollup
-from tillhouse.streaming.runtime import StreamRun
+from tillhouse.functions.times import duration_ms, from_millis, from_millis_sql, utc_hour
+from tillhouse.session import cached
+from tillhouse.sources.web_events import distinct_events
+from tillhouse.storage.views import latest_rows
+from tillhouse.streaming.rollups import SIGN, Totals, signed_changes
+from tillhouse.streaming.runtime import BatchHandler, StreamRun
+from tillhouse.streaming.sinks import batch_table
+
+_KEYS = ["session_id", "device_type"]
 
 
 def maintain_session_stats(
-    events: DataFrame, path: str, run: StreamRun, gap: timedelta = timedelta(minutes=30)
+    events: DataFrame, path: str, run: StreamRun, gap: timedelta = timedelta(minutes=30), sessions: str | None = None
 ) -> StreamingQuery:
-    """Keep session statistics current from the stream of web events. See ``read_session_stats``.
+    """Keep sessions, their events and their mean duration, per device and hour in which they began.
 
     A pause of more than ``gap`` ends a session. Open sessions count at once, and a late event may move the
-    start of a session or join two of them, neither of which Spark's ``session_window`` can report.
+    start of a session or join two of them, neither of which Spark's ``session_window`` can report. With the path
+    ``sessions``, a table of one row per session is kept there too.
     """
-    keys = ["session_id", "device_type"]
-    spans = run.first_arrivals(events.select("event_id", *keys, "timestamp_ms"), ["event_id"], "timestamp_ms").select(
-        *keys,
+    spans = distinct_events(events, [*_KEYS, "timestamp_ms"]).select(
+        *_KEYS,
         F.col("timestamp_ms").alias("start_ms"),
         F.col("timestamp_ms").alias("end_ms"),
         F.lit(1).cast("bigint").alias("events"),
     )
-
-    def not_long_over(batch: DataFrame) -> Column:
-        return F.col("end_ms") >= scalar(batch, F.min("start_ms") - duration_ms(gap))
-
-    sessions = Details(keys, lambda rows: merge_spans(rows, keys, gap), not_long_over, time="start_ms")
-    per_hour_and_device = Totals(
+    changes = signed_changes(spans, _KEYS, partial(merge_spans, gap_ms=duration_ms(gap)))
+    write_statistics = Totals(
         groups={"hour_start": utc_hour(from_millis("start_ms")), "device_type": F.col("device_type")},
         count="session_count",
         sums={"event_count": F.col("events"), "duration_ms": F.col("end_ms") - F.col("start_ms")},
-    )
-    return maintain_rollup(spans, sessions, per_hour_and_device, path, run)
+        shown=[
+            "device_type",
+            "hour_start",
+            "session_count",
+            "event_count",
+            "duration_ms / session_count / 1000 AS mean_duration_seconds",
+        ],
+    ).writer(changes, path)
+    if sessions is None:
+        return run.for_each_batch(changes, write_statistics, mode="update")
+
+    write_sessions = _session_table(changes, sessions)
+
+    def write_both(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            write_sessions(batch, batch_id)
+            write_statistics(batch, batch_id)
+
+    return run.for_each_batch(changes, write_both, mode="update")
+
+
+def merge_spans(spans: list[dict], gap_ms: int) -> list[dict]:
+    """Merge the spans (``start_ms``, ``end_ms``, ``events``) that lie at most ``gap_ms`` apart.
+
+    A single event is a span that ends where it starts, so known sessions and new events merge in one step.
+    """
+    merged = []
+    for span in sorted(spans, key=itemgetter("start_ms")):
+        if merged and span["start_ms"] - merged[-1]["end_ms"] <= gap_ms:
+            merged[-1]["end_ms"] = max(merged[-1]["end_ms"], span["end_ms"])
+            merged[-1]["events"] += span["events"]
+        else:
+            merged.append(dict(span))
+    return merged
 
 
-def read_session_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Sessions, their events and their mean duration, per device and hour in which they began."""
-    hours = read_table(spark, path).where(F.col("session_count") > 0)
-    mean_duration = (F.col("duration_ms") / F.col("session_count") / 1000).alias("mean_duration_seconds")
-    return hours.select("device_type", "hour_start", "session_count", "event_count", mean_duration)
+def _session_table(changes: DataFrame, path: str) -> BatchHandler:
+    view = f"""SELECT session_id, device_type,
+        {from_millis_sql("start_ms")} AS session_start, {from_millis_sql("end_ms")} AS session_end,
+        (end_ms - start_ms) / 1000 AS duration_seconds, events AS event_count
+    FROM ({latest_rows(changes.columns, [*_KEYS, "start_ms"], SIGN)}) WHERE {SIGN} > 0"""
+    return batch_table(changes, path, view)

@@ -6,25 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.strict_json import to_json_object
+from tillhouse.operators.frames import no_rows
 from tillhouse.session import cached
 from tillhouse.sources.topics import kafka_address
+from tillhouse.storage import files
 from tillhouse.storage.catalog import Schema
-from tillhouse.storage.live import LiveTable
 from tillhouse.storage.tables import append_batch
-from tillhouse.streaming.runtime import StreamRun
+from tillhouse.storage.views import BATCH, latest_rows, store_view, stored_view
+from tillhouse.streaming.runtime import BatchHandler, StreamRun
 
 CONSOLE = "console"
 
 
 def publish_json(rows: DataFrame, location: str, run: StreamRun) -> StreamingQuery:
     """Publish each row as a JSON object to the ``console``, to ``kafka://host:port/topic`` or to a folder."""
-    if location == CONSOLE:
-        sink = {"format": "console", "truncate": "false"}
-    elif address := kafka_address(location):
-        sink = {"format": "kafka", "kafka.bootstrap.servers": address[0], "topic": address[1]}
-    else:
-        sink = {"format": "text", "path": location}
-    return run.start(rows.select(to_json_object("*").alias("value")), lambda writer: writer.start(**sink))
+    return run.for_each_batch(rows, json_publisher(location))
+
+
+def json_publisher(location: str) -> BatchHandler:
+    """What ``publish_json`` does with a micro-batch. Jobs can share a folder, as each has its own partition."""
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        lines = rows.select(to_json_object("*").alias("value"))
+        if location == CONSOLE:
+            for (line,) in lines.toLocalIterator():
+                print(line, flush=True)
+        elif address := kafka_address(location):
+            lines.write.save(**_kafka_sink(*address))
+        else:
+            job = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            lines.write.mode("overwrite").text(f"{location}/job={job}/{BATCH}={batch_id}")
+
+    return publish
+
+
+def publish_messages(messages: DataFrame, topic: str, run: StreamRun) -> StreamingQuery:
+    """Publish ``MESSAGE`` rows to a topic that ``read_topic`` can read: ``kafka://host:port/name`` or a folder."""
+    address = kafka_address(topic)
+    if address is None:
+        return append_to_folder(messages, topic, run)
+    records = messages.selectExpr("msg_key AS key", "payload AS value")
+    return run.start(records, lambda writer: writer.start(**_kafka_sink(*address)))
 
 
 def append_to_folder(
@@ -52,7 +74,41 @@ def route_to_folders(
     return run.for_each_batch(rows, write)
 
 
-def keep_table_current(aggregate: DataFrame, path: str, keys: Sequence[str], run: StreamRun) -> StreamingQuery:
-    """Keep a live table equal to a streaming aggregate, by storing the groups that each batch changes."""
-    table = LiveTable.open(aggregate.sparkSession, path, aggregate.schema, keys)
-    return run.for_each_batch(aggregate, lambda changed, batch_id: table.put(batch_id, changed), mode="update")
+def batch_table(shape: DataFrame, path: str, view: str) -> BatchHandler:
+    """A writer of rows like those of ``shape`` to a plain Parquet table with one partition per micro-batch.
+
+    Nothing is ever read back or rewritten: ``view`` makes the current rows out of all the batches. An empty
+    partition before the first batch lets it be read from the start.
+    """
+    spark = shape.sparkSession
+
+    def is_stored(batch_id: int) -> bool:
+        return files.exists(spark, f"{path}/{BATCH}={batch_id}")
+
+    if stored_view(spark, path) is None and files.any_match(spark, f"{path}/[^_.]*"):
+        raise ValueError(f"{path} holds files that do not belong to a stream's table.")
+    store_view(spark, path, view)
+    if not is_stored(-1):
+        append_batch(no_rows(spark, shape.schema), -1, path)
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        if not is_stored(batch_id - 1) or is_stored(batch_id + 1):
+            raise ValueError(f"Batch {batch_id} is not the next one of {path}, which has another checkpoint.")
+        append_batch(rows, batch_id, path)
+
+    return write
+
+
+def keep_table_current(
+    aggregate: DataFrame, path: str, keys: Sequence[str], run: StreamRun, view: str = "{}"
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate, by storing the groups that each batch changes.
+
+    In ``view``, the braces stand for the latest row of each group.
+    """
+    write = batch_table(aggregate, path, view.format(latest_rows(aggregate.columns, keys)))
+    return run.for_each_batch(aggregate, write, mode="update")
+
+
+def _kafka_sink(servers: str, topic: str) -> dict[str, str]:
+    return {"format": "kafka", "kafka.bootstrap.servers": servers, "topic": topic}
