@@ -31,7 +31,7 @@ class Banding:
 
     @classmethod
     def tuned(cls, similarity: float, recall: float, max_hashes: int) -> "Banding":
-        """The longest bands, and so the fewest false candidates, that find ``recall`` of the pairs at ``similarity``."""
+        """The longest bands, with the fewest false candidates, that find ``recall`` of the pairs at ``similarity``."""
         for rows in range(max_hashes, 0, -1):
             for bands in range(1, max_hashes // rows + 1):
                 if cls(bands, rows).recall(similarity) >= recall:

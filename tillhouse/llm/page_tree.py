@@ -37,6 +37,9 @@ IMPLIED_ENDS = {
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses numbers of thousands of digits. Eight of them already lie beyond every character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True)
 class Node:
@@ -58,7 +61,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes of a page, the body first. Comments and whatever a browser would not show are left out."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     return builder.finish()
 

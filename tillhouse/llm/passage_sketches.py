@@ -15,6 +15,7 @@ CUT = "text string, removed array<struct<start: int, stop: int>>"
 
 # Odd, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 
 _IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
@@ -53,7 +54,7 @@ class HashedWords:
         self.line_bounds = np.concatenate([[0], np.searchsorted(starts, line_ends)])
 
         words = np.fromiter(map(xxh3_64_intdigest, content.split()), np.uint64, len(starts))
-        powers, self._inverse_powers = (np.full(len(words), base, np.uint64).cumprod() for base in _bases())
+        powers, self._inverse_powers = (np.full(len(words), base, np.uint64).cumprod() for base in (_BASE, _INVERSE))
         self._prefix_sums = np.concatenate([np.zeros(1, np.uint64), (words * powers).cumsum()])
 
     def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -79,7 +80,8 @@ def sketch_stretches(rows: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatc
     run_starts, run_stops, anchors = _anchored_runs(words, rules.min_words)
 
     starts, stops = np.concatenate([line_starts, run_starts]), np.concatenate([line_stops, run_stops])
-    paragraph, text_of = np.arange(len(starts)) < len(line_starts), np.searchsorted(words.text_bounds, starts, "right") - 1
+    paragraph = np.arange(len(starts)) < len(line_starts)
+    text_of = np.searchsorted(words.text_bounds, starts, "right") - 1
     buckets = np.concatenate([bands.ravel(), anchors]).view(np.int64)
     return pa.record_batch(
         {
@@ -129,10 +131,6 @@ def word_spans(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _bases() -> tuple[int, int]:
-    return _BASE, pow(_BASE, -1, 2**64)
-
-
 def _anchored_runs(words: HashedWords, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of windows with the same anchor, which is the smallest hash of a gram inside the window."""
     gram = max(window // 3, 1)

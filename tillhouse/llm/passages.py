@@ -69,7 +69,8 @@ def _repeated_spans(texts: DataFrame, rules: PassageRules) -> DataFrame:
     # Of all copies of a stretch, only the first is looked at more closely.
     wanted = F.collect_set(F.struct("start", "stop", "paragraph", "digest")).alias("wanted")
     requests = store(involved.where("contested AND id = owner").groupBy(*_ROW).agg(wanted))
-    details = store_and_release(flat_map_texts(texts.join(requests, _ROW), partial(detail_stretches, rules=rules), DETAILS))
+    details = flat_map_texts(texts.join(requests, _ROW), partial(detail_stretches, rules=rules), DETAILS)
+    details = store_and_release(details)
 
     node = F.col("digest").alias("node")
     shingles = details.where("paragraph").select(node, F.array_distinct("hashes").alias("elements"))

@@ -17,6 +17,7 @@ from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
 from tillhouse.llm.vocabulary import read_tokenizer
+from tillhouse.llm.winnowing import winnow
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
@@ -72,7 +73,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that ``weighted_mix`` takes from every document."""
+    """The words that a mix with the sources weighted 1, 2, 3 in turn takes from every document."""
     return weighted_mix(corpus_table(spark, data_dir)).shares()
 
 
@@ -82,6 +83,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's winnowed hashes with their positions."""
+    return corpus_table(spark, data_dir).select("doc_id", winnow("text").alias("marks"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds a model's context."""
     counted = corpus_table(spark, data_dir).select(

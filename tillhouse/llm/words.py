@@ -13,7 +13,7 @@ EDGE = ord(" ")
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``w`` is ``symbols[bounds[w]:bounds[w + 1]]``, and ``text_bounds`` cuts the words in ``index`` into texts."""
+    """Word ``w`` is ``symbols[bounds[w]:bounds[w + 1]]``, and ``text_bounds`` cuts ``index`` into texts."""
 
     symbols: np.ndarray
     bounds: np.ndarray
