@@ -42,7 +42,8 @@ def maintain_revenue(order_changes: DataFrame, payments: DataFrame, path: str, r
 
     Both streams meet in one detail per order, so a payment waits there for as long as its order takes.
     """
-    order = F.struct("lsn", "deleted", "created_at", "total_amount", (F.col("status") == "completed").alias("completed"))
+    completed = (F.col("status") == "completed").alias("completed")
+    order = F.struct("lsn", "deleted", "created_at", "total_amount", completed)
     orders = row_versions(order_changes, "order_id").select("order_id", order.alias("order"))
     charge = ["payment_id", "order_id", "amount"]
     settled = payments.where((F.col("status") == "succeeded") & F.isnotnull("order_id")).select(*charge)
