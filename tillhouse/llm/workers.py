@@ -27,8 +27,10 @@ def map_texts(compute: Callable[..., pa.Array], result_type: str, text: Column |
     """A column with one result per text. ``compute`` gets a slice of texts without nulls, and of ``others``."""
     ship_library(SparkSession.active())
 
-    def over_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in text_slices(columns[0])])
+    def over_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            yield from (compute(*(column[part] for column in columns)) for part in text_slices(columns[0]))
 
     return F.arrow_udf(over_slices, result_type)(text_or_empty(text), *others)
 
