@@ -96,7 +96,7 @@ def train_language_model(
     """Learn the languages of ``docs`` from whole texts: about ``documents_per_language`` each, drawn by text hash.
 
     A profile holds the n-grams that make up at least one in ``MAX_PROFILE_GRAMS`` of the language's. Rows with a
-    null language are ignored, null texts add nothing, and repeated rows count each time. An empty table gives a
+    null language are ignored, null texts add nothing, and a repeated text counts once. An empty table gives a
     model without languages. Languages are ordered by their number of documents, so the commoner one wins a tie.
     """
     name, text = F.col(language_column).cast("string").alias("name"), text_or_empty(text_column).alias("text")
@@ -108,7 +108,7 @@ def train_language_model(
     records = [{"name": name, "language": number, "size": size} for number, (name, size) in enumerate(sizes)]
     languages = from_records(docs.sparkSession, records, "name string, language int, size long")
     drawn = F.pmod(F.xxhash64("text"), F.col("size")) < documents_per_language
-    sample = labelled.join(F.broadcast(languages), "name").where(drawn).select("language", "text")
+    sample = labelled.join(F.broadcast(languages), "name").where(drawn).select("language", "text").distinct()
     counted = flat_map_texts(sample, _count_grams, "language int, gram long, uses double")
     counts = store(counted.groupBy("language", "gram").agg(F.sum("uses").alias("uses")))
 
