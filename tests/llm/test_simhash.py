@@ -70,7 +70,9 @@ def test_tiles_are_small_and_bring_every_open_member_together_with_every_other(s
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize(("name", "value"), [("enabled", "false"), ("advisoryPartitionSizeInBytes", "1")])
+def test_components_of_a_long_chain_and_a_hub_however_partitions_are_cut(spark, configure, name, value):
+    configure({f"spark.sql.adaptive.{name}": value})
     chain = random.Random(1).sample(range(-200, 200), 150)
     links = [*pairwise(chain), *((900, leaf) for leaf in range(300, 1_500)), (5_000, 5_000)]
     roots = components({node for link in links for node in link}, links)

@@ -19,13 +19,14 @@ LINKS_IN_MEMORY = 1_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest node of its component as ``root``. Roots themselves get no row.
 
-    ``links`` has the columns ``node`` and ``root``, in either direction. The two steps of Kiveris et al. (2014)
-    alternate until only stars are left, which takes a logarithmic number of passes. Neither step needs all the
-    links of a node in one task, so adaptive execution is free to split a hub.
+    ``links`` is a stored table of ``node`` and ``root``, in either direction. The two steps of Kiveris et al. (2014)
+    alternate until only stars are left, which takes a logarithmic number of passes. A hub fills no task: its links
+    to smaller nodes are merged before they are shuffled, and adaptive execution splits the join of the others.
     """
-    links = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
+    links = map_batches(links.select("node", "root"), _merge_into_stars, LINKS)
     while True:
-        links = materialize(map_batches(links.hint("rebalance", "node"), _merge_into_stars, LINKS))
+        by_node = links.repartition("node").sortWithinPartitions("node")
+        links = materialize(map_batches(by_node, _merge_into_stars, LINKS))
         parents = materialize(links.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("rival")))
         above = parents.select(F.col("node").alias("root"), F.col("root").alias("above"))
         if not parents.where("root != rival").count() and not parents.join(above, "root", "semi").count():
@@ -55,6 +56,8 @@ def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
 
 
 def _merge_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The link of the greatest node so far is held back, so that sorted links of one node always meet."""
+
     def merged(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         return stars(*(column.to_numpy() for column in pa.concat_batches(held).columns))
 
@@ -62,7 +65,8 @@ def _merge_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= LINKS_IN_MEMORY:
-            yield merged(held)
-            held = []
+            done = merged(held)
+            yield done[:-1]
+            held = [done[-1:]]
     if held:
         yield merged(held)

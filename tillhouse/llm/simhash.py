@@ -70,7 +70,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     tiled = deal_into_tiles(
         buckets(nodes).withColumn("settled", F.lit(False)), loads.withColumn("settled_load", F.lit(0))
     )
-    return connected_components(link_tiles(tiled, partial(_link_close, max_distance=max_distance)))
+    return connected_components(store(link_tiles(tiled, partial(_link_close, max_distance=max_distance))))
 
 
 def near_duplicate_groups(
