@@ -213,6 +213,7 @@ def test_pattern_alerts_reach_both_outputs_once_and_share_the_sink_of_high_value
     assert_rows(alerts.where("observed IS NOT NULL"), [row[:-1] for row in expected])
     assert_rows(spark.read.json(outbox, "text string").select("text"), [row[-1:] for row in expected])
     ride.assert_result(alerts.where("observed IS NULL"), "fraud_detection_stream")
+    assert len(list(Path(sink).glob("job=*"))) == 2
 
 
 def test_every_order_is_passed_replayed_or_parked_once(spark, ride):
