@@ -51,7 +51,7 @@ def model(spark):
 def test_kernel_is_the_normalised_sum_over_all_gapped_subsequences():
     texts = ["cat", "cart", "caaaaat", "carrot cart", "tac", "aaaaaaaa"]
     expected = [[kernel(text, landmark) for landmark in texts[:4]] for text in texts]
-    found = kernel_matrix(strings(texts).features(), strings(texts[:4]).features())
+    found = kernel_matrix(strings(texts), strings(texts[:4]).features())
     assert found == pytest.approx(np.array(expected), abs=1e-6)
 
 

@@ -21,7 +21,9 @@ def owners(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``starts[i]:starts[i] + lengths[i]``, end to end."""
     bounds = bounds_of(lengths)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+    positions = np.repeat(starts - bounds[:-1], lengths)
+    positions += np.arange(bounds[-1])
+    return positions
 
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

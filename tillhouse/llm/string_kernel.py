@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from tillhouse.llm.arrays import bounds_of, owners, ranges
+from tillhouse.llm.arrays import bounds_of, owners, ranges, run_bounds
 from tillhouse.llm.words import room_left
 
 SYMBOL_BITS = 7
@@ -25,7 +25,7 @@ DECAY = 0.6
 MAX_SKIPPED = 3
 
 NEWTON_STEPS = 20
-STRINGS_AT_ONCE = 5_000
+STRINGS_AT_ONCE = 2_500
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,11 @@ class Strings:
         bounds = np.concatenate([self.bounds, self.bounds[-1] + others.bounds[1:]])
         return Strings(np.concatenate([self.symbols, others.symbols]), bounds)
 
+    def in_parts(self) -> Iterator[tuple[int, "Strings"]]:
+        """A few thousand strings at a time, each part with the number of its first."""
+        for first in range(0, len(self), STRINGS_AT_ONCE):
+            yield first, self.take(np.arange(first, min(first + STRINGS_AT_ONCE, len(self))))
+
     def occurrences(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per way of skipping: the subsequence that starts at each position, and its weight (0 past a string's end)."""
         size, room = len(self.symbols), room_left(self.bounds)
@@ -85,16 +90,21 @@ class Strings:
         return np.sqrt(sum(count * DECAY ** (2 * skipped) for skipped, count in enumerate(ways)))
 
 
-def kernel_matrix(strings: Features, landmarks: Features) -> np.ndarray:
+def kernel_matrix(strings: Strings, landmarks: Features) -> np.ndarray:
     """The normalised kernel of every string with every landmark."""
     known, columns = np.unique(landmarks.subsequences, return_inverse=True)
     dense = np.zeros((len(known) + 1, len(landmarks.norms)), np.float32)
     dense[columns, landmarks.rows] = landmarks.values
     places = np.full(SUBSEQUENCES, len(known), np.int32)
     places[known] = np.arange(len(known))
-    at, values = places[strings.subsequences], strings.values.astype(np.float32)
-    bounds = np.searchsorted(strings.rows, np.arange(len(strings.norms) + 1))
-    return np.array([values[start:end] @ dense[at[start:end]] for start, end in pairwise(bounds)])
+
+    matrix = np.empty((len(strings), len(landmarks.norms)), np.float32)
+    for first, some in strings.in_parts():
+        features = some.features()
+        at, values = places[features.subsequences], features.values.astype(np.float32)
+        for row, (start, end) in enumerate(pairwise(run_bounds(features.rows)), start=first):
+            matrix[row] = values[start:end] @ dense[at[start:end]]
+    return matrix
 
 
 @dataclass(frozen=True)
@@ -109,10 +119,13 @@ class KernelMachine:
     def fit(cls, strings: Strings, signs: np.ndarray, costs: np.ndarray, landmarks: Strings) -> "KernelMachine":
         """Minimise the squared hinge loss of strings with ``signs`` of 1 and -1, each weighted by its cost."""
         basis = landmarks.features()
-        eigenvalues, eigenvectors = np.linalg.eigh(kernel_matrix(basis, basis).astype(float))
+        eigenvalues, eigenvectors = np.linalg.eigh(kernel_matrix(landmarks, basis).astype(float))
         independent = eigenvalues > 1e-4
         whitening = eigenvectors[:, independent] / np.sqrt(eigenvalues[independent])
-        *direction, bias = _solve_primal(kernel_matrix(strings.features(), basis) @ whitening, signs, costs)
+        points = np.ones((len(strings), whitening.shape[1] + 1), np.float32)
+        points[:, :-1] = kernel_matrix(strings, basis) @ whitening.astype(np.float32)
+        points *= signs[:, None]
+        *direction, bias = _solve_primal(points, costs.astype(np.float32)).tolist()
 
         coefficients = whitening @ direction
         subsequences, places = np.unique(basis.subsequences, return_inverse=True)
@@ -121,8 +134,7 @@ class KernelMachine:
     def margins(self, strings: Strings, floor: float) -> np.ndarray:
         """The decision value of each string, but at least ``floor``, which spares most strings their exact norm."""
         margins = np.full(len(strings), floor)
-        for first in range(0, len(strings), STRINGS_AT_ONCE):
-            some = strings.take(np.arange(first, min(first + STRINGS_AT_ONCE, len(strings))))
+        for first, some in strings.in_parts():
             per_position = sum(self._table.take(codes) * weights for codes, weights in some.occurrences())
             products = np.add.reduceat(per_position, some.bounds[:-1]).astype(float)
             open_ = np.flatnonzero(np.maximum(products, 0) / some.least_norms() + self.bias > floor)
@@ -139,18 +151,18 @@ class KernelMachine:
         return table
 
 
-def _solve_primal(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The weights and, last, the bias of a linear machine, by Newton steps on the points inside the margin."""
-    points = np.column_stack([points, np.ones(len(points))]) * signs[:, None]
+def _solve_primal(points: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The weights of a linear machine for points that carry their sign, by Newton steps on those inside the margin."""
 
     def loss(weights: np.ndarray) -> float:
         return weights @ weights + costs @ np.maximum(1 - points @ weights, 0) ** 2
 
-    weights = np.zeros(points.shape[1])
+    weights = np.zeros(points.shape[1], points.dtype)
     for _ in range(NEWTON_STEPS):
         inside = points @ weights < 1
-        scaled = points[inside] * np.sqrt(costs[inside])[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.eye(len(weights)), costs[inside] @ points[inside]) - weights
+        scaled, roots = points[inside], np.sqrt(costs[inside])
+        scaled *= roots[:, None]
+        step = np.linalg.solve(scaled.T @ scaled + np.eye(len(weights)), roots @ scaled).astype(points.dtype) - weights
         before, weights = loss(weights), min((weights + step / 2**halved for halved in range(6)), key=loss)
         if before - loss(weights) < 1e-3 * before:
             break

@@ -143,11 +143,8 @@ def fit_toxicity_model(
     the rest get no label. The worst word of a toxic sentence is a positive example, and every word of a clean
     one is a negative example.
     """
-    split = pc.split_pattern_regex(texts, SENTENCE_END)
-    letters = Words.of(split.flatten())
-    alphabet = np.sort(np.argsort(-np.bincount(letters.symbols), kind="stable")[:OWN_SYMBOLS])
-    sentences = _as_symbols(letters, alphabet)
-    sentence_bounds = bounds_of(split.value_lengths().to_numpy())
+    alphabet, sentences, sentence_bounds = _read_sentences(texts)
+    pa.default_memory_pool().release_unused()
     text_bounds = sentences.text_bounds[sentence_bounds]
 
     strings, in_toxic = Strings(sentences.symbols, sentences.bounds), np.repeat(toxic, np.diff(text_bounds))
@@ -163,6 +160,14 @@ def fit_toxicity_model(
     return ToxicityModel(alphabet, machine, _calibrate(_evidence(margins[sentences.index], text_bounds), toxic))
 
 
+def _read_sentences(texts: pa.Array) -> tuple[np.ndarray, Words, np.ndarray]:
+    """The commonest letters, the words of every sentence, and the bounds that cut the sentences into texts."""
+    split = pc.split_pattern_regex(texts, SENTENCE_END)
+    letters = Words.of(split.flatten())
+    alphabet = np.sort(np.argsort(-np.bincount(letters.symbols), kind="stable")[:OWN_SYMBOLS])
+    return alphabet, _as_symbols(letters, alphabet), bounds_of(split.value_lengths().to_numpy())
+
+
 def _fit_machine(
     words: Strings, toxic_uses: np.ndarray, clean_uses: np.ndarray, suspicion: np.ndarray, training: ToxicityTraining
 ) -> tuple[KernelMachine, np.ndarray]:
@@ -233,7 +238,10 @@ def _join_spelled_letters(words: Words) -> Words:
 def _in_new_context(index: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
     """Whether a word is seen for the first time between its two neighbours. Copied text is thus no new evidence."""
     contexts = gram_codes(np.pad(index, (1, 0)).astype(np.uint32), 3)[: len(index)]
-    return ~pd.Series(contexts << 1 | in_toxic).duplicated().to_numpy()
+    contexts = contexts << 1 | in_toxic
+    order, fresh = np.argsort(contexts, kind="stable"), np.zeros(len(index), bool)
+    fresh[order[run_bounds(contexts[order])[:-1]]] = True
+    return fresh
 
 
 def _clues(words: Strings, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
