@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, plan_of
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, with_words_replaced
 from tillhouse.llm import queries, simhash, tiles
 from tillhouse.llm.components import connected_components
@@ -80,11 +80,13 @@ def test_components_of_a_long_chain_and_a_hub_however_partitions_are_cut(spark,
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.usefixtures("as_if_large")
+def test_one_row_of_each_group_stays_with_all_its_columns_which_are_shuffled_once(spark):
     text = prose(1, 900)
     rows = [(7, text), (3, with_words_replaced(text, 899)), (None, text), (8, None), (9, ""), (None, "alone")] * 2
-    docs = documents(spark, rows)
-    assert_rows(simhash.drop_near_duplicates(docs), documents(spark, [rows[1], rows[3], rows[5]]))
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    assert plan_of(kept).count(") Exchange") == 2
+    assert_rows(kept, documents(spark, [rows[1], rows[3], rows[5]]))
 
 
 def test_empty_table_has_no_groups(spark):

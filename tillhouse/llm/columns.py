@@ -31,4 +31,6 @@ def row_key(id_column: str, *content: str) -> Column:
 
 def records_by_key(docs: DataFrame, key: Column) -> DataFrame:
     """One row per ``key``, as the columns ``row`` (the key) and ``record`` (a struct of all the row's columns)."""
+    # With the nullable fields of a stored key, a join on it needs no cast, and so no second shuffle of the texts.
+    key = key.cast(docs.select(key).schema.toNullable()[0].dataType)
     return docs.select(key.alias("row"), F.struct("*").alias("record")).dropDuplicates(["row"])
