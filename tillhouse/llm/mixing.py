@@ -84,7 +84,9 @@ class Mix:
             .select("row", "origin", "block", "epoch", "size", F.expr("taken - epoch * size").alias("words"))
         )
         block = F.explode(F.expr("sequence(first_block, first_block + blocks - 1)")).alias("block")
-        sharded = store(uses.join(self.seats.select("origin", "shard", block), ["origin", "block"]))
+        # Spark would judge the blocks by the size of the quotas that they come from, and broadcast them.
+        blocks = self.seats.select("origin", "shard", block).hint("merge")
+        sharded = store(uses.join(blocks, ["origin", "block"]))
 
         text = F.col("record")[self.columns.text]
         at_word_ends = F.split(text, f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
