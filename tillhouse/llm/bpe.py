@@ -19,8 +19,9 @@ from tillhouse.llm.vocabulary import WORD_END, Vocabulary
 from tillhouse.llm.workers import map_texts
 from tillhouse.session import ship_library
 
-# Each worker remembers the outcome for this many pieces, and for as many pairs of tokens.
-REMEMBERED = 2**17
+# Each worker remembers the outcome for so many pieces and pairs of tokens.
+REMEMBERED_PIECES = 2**17
+REMEMBERED_PAIRS = 2**15
 
 
 def encode(text: Column | str, tokenizer: str) -> Column:
@@ -82,8 +83,8 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        self._compatible = lru_cache(REMEMBERED)(vocabulary.compatible)
-        self._packed_ids = lru_cache(REMEMBERED)(self._encode_piece)
+        self._compatible = lru_cache(REMEMBERED_PAIRS)(vocabulary.compatible)
+        self._packed_ids = lru_cache(REMEMBERED_PIECES)(self._encode_piece)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""

@@ -13,14 +13,17 @@ from tillhouse.llm.columns import text_or_empty
 from tillhouse.session import ship_library
 
 # Working arrays are some tens of times larger than their text, so a batch is handled in slices of this size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
+def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between texts, into slices that hold at most ``SLICE_BYTES`` and one more text."""
     sizes = pc.binary_length(texts).to_numpy()
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        # Workers outlive their tasks, and Arrow would keep the most memory that any of them has needed.
+        pa.default_memory_pool().release_unused()
+        yield slice(start, end)
 
 
 def map_texts(compute: Callable[..., pa.Array], result_type: str, text: Column | str, *others: Column) -> Column:
