@@ -10,6 +10,7 @@ read again.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -122,15 +123,16 @@ class KeyedTable:
         """Whether nothing has been written to the table yet."""
         return not files.any_match(self.spark, self._folder("*"))
 
+    @cached_property
     def scan(self) -> DataFrame:
-        """All rows, with the partition column."""
+        """All rows, with the partition column. The folders are listed once, and again after this object writes."""
         partition = StructField(self.partitioning.column, IntegerType() if self._is_bucketed() else DateType())
         return self.spark.read.schema(StructType([*self.schema, partition])).parquet(self.path)
 
     def read(self, partitions: set[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Other folders are not read."""
         wanted = F.lit(True) if partitions is None else _as_name(F.col(self.partitioning.column)).isin(partitions)
-        return self.scan().where(wanted).drop(self.partitioning.column)
+        return self.scan.where(wanted).drop(self.partitioning.column)
 
     def all_partitions(self) -> set[str]:
         """The partitions that exist."""
@@ -144,7 +146,7 @@ class KeyedTable:
         """The partitions that may have a row which agrees with one of ``values`` in all of its columns."""
         if self.is_bucketed_by(values.columns):
             return self.partitions_for(values)
-        matches = null_safe_join(self.scan(), values.distinct(), values.columns, "left_semi")
+        matches = null_safe_join(self.scan, values.distinct(), values.columns, "left_semi")
         return _distinct(matches, _as_name(F.col(self.partitioning.column)))
 
     def is_bucketed_by(self, columns: Sequence[str]) -> bool:
@@ -163,6 +165,7 @@ class KeyedTable:
 
         keys = self._typed(touched).select(*self.keys)
         stored = null_safe_join(self.read(self.partitions_holding(keys)), keys.distinct(), self.keys, "left_semi")
+        seen = Observation()
         # A key lies in two partitions if its row is moving, or if a job died between writing the two.
         changes = materialize(
             side(stored, "before")
@@ -170,8 +173,9 @@ class KeyedTable:
             .groupBy("key")
             .agg(*(F.max(name).alias(name) for name in ("before", "after")), F.collect_set("name").alias("names"))
             .where("before IS DISTINCT FROM after OR size(names) > 1")
+            .observe(seen, F.flatten(F.collect_set("names")).alias("names"))
         )
-        partitions = _distinct(changes, F.explode("names"))
+        partitions = set(seen.get.get("names") or ())
         unchanged = null_safe_join(self.read(partitions), changes.select("key.*"), self.keys, "left_anti")
         return Revision(self, changes.select("before", "after"), unchanged.union(changes.select("after.*")), partitions)
 
@@ -193,6 +197,7 @@ class KeyedTable:
         placeholder = {"0" if self._is_bucketed() else "1970-01-01"} if self.is_new() else set()
         emptied = (partitions - set(seen.get.get("names") or ())) & self.all_partitions() if partitions else set()
         write_empty_partitions(self.spark, map(self._folder, emptied | placeholder), self.schema)
+        vars(self).pop("scan", None)
 
     def _is_bucketed(self) -> bool:
         return self.partitioning.column == BUCKET
@@ -205,9 +210,15 @@ class KeyedTable:
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns and types, and null in those that they lack."""
-        given = set(rows.columns)
-        values = (F.col(quoted(field.name)) if field.name in given else F.lit(None) for field in self.schema)
-        return rows.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, self.schema)))
+        given = dict(rows.dtypes)
+
+        def typed(field: StructField) -> Column | str:
+            if given.get(field.name) == field.dataType.simpleString():
+                return quoted(field.name)
+            value = F.col(quoted(field.name)) if field.name in given else F.lit(None)
+            return value.cast(field.dataType).alias(field.name)
+
+        return rows.select(*map(typed, self.schema))
 
     def _save_layout(self) -> "KeyedTable":
         layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "partitioning": self.partitioning}

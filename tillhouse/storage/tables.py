@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
         return spark.table(relation_of(spark, location))
     keyed, view = KeyedTable.find(spark, location), stored_view(spark, location)
     if view:
-        return spark.sql(view, rows=keyed.scan() if keyed else spark.read.parquet(location))
+        return spark.sql(view, rows=keyed.scan if keyed else spark.read.parquet(location))
     return keyed.read() if keyed else spark.read.parquet(location)
 
 
