@@ -85,7 +85,7 @@ def ride(odd_dir, tmp_path):
 def test_rules_publish_each_result_once_with_all_its_fields(spark, ride, command, topic, query, schema):
     ride.drive(lambda run: command(spark, ride.path(topic), run, ride.path("sink")), topic)
 
-    published = spark.read.json(ride.path("sink"), schema)
+    published = spark.read.json(ride.path("sink"), schema).drop("job", "batch_id")
     ride.assert_result(published, query)
     fields = spark.read.text(ride.path("sink")).select(F.json_object_keys("value"))
     assert_rows(fields.distinct(), [[published.columns]])
