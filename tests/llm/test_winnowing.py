@@ -55,6 +55,15 @@ def test_any_twelve_shared_words_are_found_where_they_lie(spark):
         assert matches and all(position - other == 30 and 31 <= position <= 38 for position, other in matches)
 
 
+def test_shared_marks_of_long_texts_point_to_their_first_occurrence(spark):
+    text = prose(1, 60_000)
+    pairs = [(text, f"{prose(2, 500)} {text} {text}"), ("tie " * 40, "tie " * 30), (text, None), (None, text)]
+    marked = frame(spark, pairs, "one string, other string").select(winnow("one"), winnow("other")).toDF("one", "other")
+    for own, others, shared in marked.select("*", shared_positions(F.col("one"), F.col("other"))).collect():
+        first = dict(reversed(others))
+        assert shared == [(position, first[value]) for value, position in own if value in first]
+
+
 def test_likeness_follows_the_shared_part(spark):
     text = prose(1, 4_000)
     others = [text, text, f"{prose(1, 3_000)} {prose(2, 1_000)}", prose(3, 4_000), None]

@@ -62,16 +62,24 @@ def likeness(marks: Column, other_marks: Column) -> Column:
 
 
 def shared_positions(marks: Column, other_marks: Column) -> Column:
-    """Where the first text has a gram of the second: structs of ``position`` and the first ``other_position``."""
+    """Where the first text has a gram of the second: structs of ``position`` and the first ``other_position``.
 
-    def locate(other_hashes: Column) -> Column:
+    Each mark is looked up by binary search, so two long texts do not cost the product of their lengths.
+    """
+    strides = F.lit([1 << bit for bit in reversed(range(_POSITION_BITS - 1))])
+
+    def locate(by_hash: Column) -> Column:
         def pair(mark: Column) -> Column:
-            other = F.get(other_marks, F.array_position(other_hashes, mark["hash"]).cast("int") - 1)
-            return F.struct(mark["position"].alias("position"), other["position"].alias("other_position"))
+            def skip_smaller(at: Column, stride: Column) -> Column:
+                return F.when(F.get(by_hash, at + stride - 1)["hash"] < mark["hash"], at + stride).otherwise(at)
+
+            nearest = F.get(by_hash, F.aggregate(strides, F.lit(0), skip_smaller))
+            other_position = bind(nearest, lambda other: F.when(other["hash"] == mark["hash"], other["position"]))
+            return F.struct(mark["position"].alias("position"), other_position.alias("other_position"))
 
         return F.filter(F.transform(marks, pair), lambda found: found["other_position"].isNotNull())
 
-    return bind(other_marks["hash"], locate)
+    return bind(F.sort_array(other_marks), locate)
 
 
 def as_text(marks: Column) -> Column:
