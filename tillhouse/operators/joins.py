@@ -1,12 +1,13 @@
 """Joins for keys that are null or crowded."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import cached, shuffle_partitions
 
 ROWS_PER_SLICE = 50_000
 
@@ -42,13 +43,7 @@ def salted_join(
     if slices is None:
         return left.join(right, list(keys), how)
 
-    # The partition number separates exact copies, and unlike a random salt it is the same on a retry.
-    salt = F.xxhash64(*dealt.columns, F.spark_partition_id())
-    slice_count = F.coalesce("_slices", F.lit(1))
-    dealt, copied = (null_safe_join(side, F.broadcast(slices), keys, "left") for side in (dealt, copied))
-    dealt = dealt.withColumns({"_slice": F.pmod(salt, slice_count), "_dealt": F.lit(True)}).drop("_slices")
-    copied = copied.withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
-
+    dealt, copied = _deal(dealt, slices, keys).withColumn("_dealt", F.lit(True)), _copy(copied, slices, keys)
     if crowded == "left":
         joined = dealt.join(copied, [*keys, "_slice"], how)
     else:
@@ -57,6 +52,38 @@ def salted_join(
     return joined.drop("_slice", "_slices", "_dealt")
 
 
+@contextmanager
+def repeated_join(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that gives the inner join of ``rows`` with any partner, and shuffles only the partner.
+
+    ``rows`` are shuffled and sorted once and stay on the executors, with frequent keys in slices as in
+    ``salted_join``. Lost parts are computed again.
+    """
+    slices = _slices_per_key(rows, keys)
+    dealt, on = (rows, list(keys)) if slices is None else (_deal(rows, slices, keys), [*keys, "_slice"])
+    with cached(dealt.repartition(shuffle_partitions(rows.sparkSession), *on).sortWithinPartitions(*on)) as laid_out:
+
+        def join(partner: DataFrame) -> DataFrame:
+            copied = partner if slices is None else _copy(partner, slices, keys)
+            return laid_out.join(copied.hint("merge"), on).drop("_slice", "_slices")
+
+        yield join
+
+
+def _deal(rows: DataFrame, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row with one ``_slice`` of its key."""
+    # The partition number separates exact copies, and unlike a random salt it is the same on a retry.
+    salt = F.xxhash64(*rows.columns, F.spark_partition_id())
+    counted = null_safe_join(rows, F.broadcast(slices), keys, "left")
+    return counted.withColumn("_slice", F.pmod(salt, F.coalesce("_slices", F.lit(1)))).drop("_slices")
+
+
+def _copy(rows: DataFrame, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once for every ``_slice`` of its key. ``_slices`` is null unless the key is frequent."""
+    counted = null_safe_join(rows, F.broadcast(slices), keys, "left")
+    return counted.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)))
+
+
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that need more than one slice, with their number of ``_slices``; None if there is none."""
     spark, probed = rows.sparkSession, min(1.0, PROBES_PER_SLICE / ROWS_PER_SLICE)

@@ -12,8 +12,10 @@ per id. That is an ordinary aggregate, so the pairs of a best seller are added u
 combinations together enter through one rank-by-rank matrix.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_labelled
+from tillhouse.operators.joins import repeated_join
 from tillhouse.recommend import kernels
 from tillhouse.recommend.interactions import ALPHA
 from tillhouse.recommend.model import AlsSettings, FactorModel
@@ -66,6 +69,10 @@ class _Cost:
     penalty_per_pair: bool = False
 
 
+_Pairing = Callable[[_Side], DataFrame]
+"""Gives every pair with the ``factors`` of its vector on one side."""
+
+
 def fit_weighted(
     pairs: DataFrame, settings: AlsSettings, tolerance: float | None = None
 ) -> tuple[FactorModel, list[Sweep]]:
@@ -78,15 +85,16 @@ def fit_weighted(
     zero_loss = pairs.agg(F.sum(F.col("confidence") * F.col("preference") ** 2)).first()[0] or 0.0
     products = _start("product", pairs, settings)
     sweeps = []
-    for number in range(1, settings.max_iter + 1):
-        users = _refit("user", pairs, products, settings)
-        products = _refit("product", pairs, users, settings)
-        # At the products' optimum, their part of the cost is that of zero vectors less their gain.
-        loss = zero_loss - products.gain + settings.reg_param * float(users.gram @ _identity(settings.rank))
-        converged = bool(sweeps and tolerance and sweeps[-1].loss - loss < tolerance * sweeps[-1].loss)
-        sweeps.append(Sweep(number, loss, zero_loss, converged))
-        if converged:
-            break
+    with _pairing(pairs, settings.rank) as paired:
+        for number in range(1, settings.max_iter + 1):
+            users = _refit("user", paired, products, settings)
+            products = _refit("product", paired, users, settings)
+            # At the products' optimum, their part of the cost is that of zero vectors less their gain.
+            loss = zero_loss - products.gain + settings.reg_param * float(users.gram @ _identity(settings.rank))
+            converged = bool(sweeps and tolerance and sweeps[-1].loss - loss < tolerance * sweeps[-1].loss)
+            sweeps.append(Sweep(number, loss, zero_loss, converged))
+            if converged:
+                break
     return FactorModel(_as_vectors(users, products), replace(settings, max_iter=len(sweeps), blocks=0)), sweeps
 
 
@@ -102,9 +110,10 @@ def fit_ratings(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
     )
     cost = _Cost(absent_pairs=settings.implicit, penalty_per_pair=True)
     users = _start("user", pairs, settings, length=1.0)
-    for _ in range(settings.max_iter):
-        products = _refit("product", pairs, users, settings, cost)
-        users = _refit("user", pairs, products, settings, cost)
+    with _pairing(pairs, settings.rank) as paired:
+        for _ in range(settings.max_iter):
+            products = _refit("product", paired, users, settings, cost)
+            users = _refit("user", paired, products, settings, cost)
     return _as_vectors(users, products).drop("id_index")
 
 
@@ -125,7 +134,8 @@ def fold_in_users(model: FactorModel, pairs: DataFrame, reg_param: float = 0.01)
     settings = replace(model.settings, reg_param=reg_param)
     newcomers = pairs.join(model.users, "user_id", "left_anti").withColumn("preference", F.lit(1))
     products = _store("product", model.products.toDF("source_id", "factors").withColumn("gain", F.lit(0.0)), settings)
-    added = _as_vectors(_refit("user", newcomers, products, settings))
+    with _pairing(newcomers, settings.rank) as paired:
+        added = _as_vectors(_refit("user", paired, products, settings))
     return replace(model, vectors=model.vectors.unionByName(added))
 
 
@@ -140,20 +150,33 @@ def _start(kind: str, pairs: DataFrame, settings: AlsSettings, length: float | N
     return _store(kind, ids.selectExpr("*", f"array({', '.join(entries)}) AS factors", "0d AS gain"), settings)
 
 
-def _refit(kind: str, pairs: DataFrame, fixed: _Side, settings: AlsSettings, cost: _Cost = _Cost()) -> _Side:
+@contextmanager
+def _pairing(pairs: DataFrame, rank: int) -> Iterator[_Pairing]:
+    """Few vectors are broadcast. For a side with more, the pairs are laid out once, and each sweep brings its own."""
+    with ExitStack() as layouts:
+
+        @cache
+        def join_on(key: str) -> Callable[[DataFrame], DataFrame]:
+            return layouts.enter_context(repeated_join(pairs, [key]))
+
+        def paired(side: _Side) -> DataFrame:
+            key = f"{side.kind}_id"
+            vectors = side.vectors.withColumnRenamed("source_id", key)
+            if side.count * rank < MAX_BROADCAST_NUMBERS:
+                return pairs.join(F.broadcast(vectors), key)
+            return join_on(key)(vectors)
+
+        yield paired
+
+
+def _refit(kind: str, paired: _Pairing, fixed: _Side, settings: AlsSettings, cost: _Cost = _Cost()) -> _Side:
     """The vectors of one side that minimise the cost, given the ``fixed`` side."""
-    vectors = fixed.vectors.withColumnRenamed("source_id", f"{fixed.kind}_id")
-    if fixed.count * settings.rank < MAX_BROADCAST_NUMBERS:
-        vectors = F.broadcast(vectors)
+    pairs = paired(fixed)
     target = ", ".join(f"sum(confidence * preference * factors[{i}])" for i in range(settings.rank))
-    equations = (
-        pairs.join(vectors, f"{fixed.kind}_id")
-        .groupBy(F.col(f"{kind}_id").alias("source_id"))
-        .agg(
-            F.expr(f"{_gram_sql(settings.rank, f'confidence - {int(cost.absent_pairs)}')} AS gram"),
-            F.expr(f"array({target}) AS target"),
-            (F.count("*") if cost.penalty_per_pair else F.lit(1)).alias("penalties"),
-        )
+    equations = pairs.groupBy(F.col(f"{kind}_id").alias("source_id")).agg(
+        F.expr(f"{_gram_sql(settings.rank, f'confidence - {int(cost.absent_pairs)}')} AS gram"),
+        F.expr(f"array({target}) AS target"),
+        (F.count("*") if cost.penalty_per_pair else F.lit(1)).alias("penalties"),
     )
     absent, penalty = fixed.gram * cost.absent_pairs, settings.reg_param * _identity(settings.rank)
     as_matrix, as_lists, solve_symmetric = kernels.as_matrix, kernels.as_lists, kernels.solve_symmetric
