@@ -14,6 +14,8 @@ PARAGRAPHS = [prose(1, 60), "Short.", prose(2, 90), prose(3, 45)]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 3)}</a>' for number in range(8)) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader</b> <a href=#>reply</a><p>{prose(seed, 25)}</p></div>" for seed in range(10, 13))
+SIDE = f"<div><h3>More</h3>{LINKS}<p>{prose(8, 20)}</p></div>"
+ADVERT = '<div><a href="/offer"><img src="offer.png">Buy now</a></div>'
 HEAD = '<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>a="</p>"</script></head><body>'
 SPLINTERS = "< > </ <p> </p> <div> </div> <a href> </a> <li> <td> <svg> <!-- <![ &# ; x 9".split()
 
@@ -29,6 +31,12 @@ LAYOUTS = {
         <div>{LINKS}</div><div class="part"><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div></div>""",
     "wrapped": f"""<form><div class="has-sidebar"><div id="menu">Home</div><div><h1>Title</h1>{BODY}
         <p hidden>no</p><div style="display: none">no</div><!-- no --><noscript>no</noscript></div></div></form>""",
+    "named header": f"""<div class="site-header"><h2>Site</h2></div><div class="post"><div class="post-header">
+        <h1>Title</h1></div><div class="post-body">{BODY}</div></div>{SIDE}""",
+    "split by an advert": f"""<div><h1>Title</h1><div class="lead"><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div>{ADVERT}
+        <div class="rest"><p>{PARAGRAPHS[2]}</p>{ADVERT}<p>{PARAGRAPHS[3]}</div></div>{SIDE}""",
+    "flat": f"<div><p>{prose(4, 20)}</p><button>OK</button></div><h1>Title</h1>{BODY}{SIDE}",
+    "site name as title": f"<div><h1>Site</h1><p>{prose(4, 8)}</p></div><div><h2>Title</h2>{BODY}</div>{SIDE}",
 }
 
 
@@ -37,6 +45,12 @@ def test_article_is_found_in_any_layout(layout):
     assert extract(HEAD + LAYOUTS[layout]).split("\n") == ["Title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize(("tag", "words"), [("article", 5), ("div", 30)])
+def test_short_article_under_the_title_wins_over_denser_comments(tag, words):
+    page = f"<div><{tag}><h1>Title</h1><p>{prose(1, words)}</p></{tag}><div>{COMMENTS * 5}</div></div>"
+    assert extract(HEAD + page).split("\n") == ["Title", prose(1, words)]
+
+
 def test_references_white_space_and_unclosed_markup():
     page = """<article><h1> Fish &amp; chips&#33; </h1><p><b>A &lt;b&gt;\n\t&eacute;<i>t</i>&#xE9;<br><p>
         See <a href="/x">this</a> </b>too<![odd]><ul><li>one<li>two</ul>end</article><footer>&copy;"""

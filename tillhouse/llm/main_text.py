@@ -3,7 +3,8 @@
 Articles have many characters per tag and few links. Every node gets such a link-adjusted density, and the node
 whose children's densities have the greatest sum is the heart of the article. The lowest density on the path from
 there to the body is the threshold that neighbouring blocks must reach to join it. What the markup itself
-declares to be a menu, advert, notice or comment counts like link text, and is never returned.
+declares to be a menu, advert, notice or comment counts like link text, and is never returned. As a short article
+can be less dense than the comments below it, the search is confined to the part under the title where one stands out.
 """
 
 import math
@@ -31,15 +32,19 @@ SURROUNDING_WORDS = frozenset(
 # A name with one of these before its last word describes the page, as "has-sidebar" or "tag-cookies" do.
 DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 
-# A header inside one of these heads that part and not the site.
+# A header inside one of these elements, or under one of these names, heads that part and not the site.
 SECTIONS = frozenset("article main section".split())
+SECTION_WORDS = frozenset("article entry post story".split())
 
-# A block of several links is a menu if this share of its text lies in them.
+# A block of several links is a menu if this share of its text lies in them. So is a box that is one link.
 MENU_LINK_SHARE = 0.7
 
 # An unnamed neighbour continues the article if its density sum is at least this share of the greatest.
 CONTINUATION_SHARE = 0.3
 
+# A block under the title with less than this share of the greatest density sum is the site's name and slogan.
+TITLED_SHARE = 0.25
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -79,6 +84,7 @@ class _Measures:
     has_title: bool = False
     has_main: bool = False
     excluded: bool = False
+    has_surroundings: bool = False
     density: float = 0.0
     density_sum: float = 0.0
 
@@ -97,9 +103,7 @@ class _Page:
 
     def article_parts(self) -> Iterator[int]:
         """The roots of the subtrees that make up the article."""
-        heart = max(range(len(self._nodes)), key=lambda number: self._measures[number].density_sum)
-        while self._nodes[heart].tag in TEXT_BLOCKS:
-            heart = self._nodes[heart].parent
+        heart = self._heart()
         path = [heart]
         while path[-1]:
             path.append(self._nodes[path[-1]].parent)
@@ -107,30 +111,81 @@ class _Page:
 
         # Where the markup says how far the article extends, its short lines belong to it as well.
         declared = next((step for step, number in enumerate(path) if self._nodes[number].tag == "article"), None)
-        yield path[declared or 0]
-        if declared is None:
-            for inner, outer in pairwise(path):
-                neighbours = (child for child in self._children(outer) if child != inner)
-                yield from (child for child in neighbours if self._joins(child, inner, heart, threshold))
+        if declared is not None:
+            yield path[declared]
+            return
+        yield from [heart] if heart else self._loose_parts()
+        for inner, outer in pairwise(path):
+            titled = outer > 0 and self._is_titled(outer)
+            neighbours = (child for child in self._children(outer) if child != inner)
+            yield from (child for child in neighbours if self._joins(child, inner, heart, threshold, titled))
 
     def lines(self, root: int) -> Iterator[str]:
         """The lines of a subtree, without those of its surroundings."""
         numbers = range(root, self._nodes[root].end)
         return (self._texts[n] for n in numbers if self._texts[n] and not self._measures[n].excluded)
 
-    def _joins(self, number: int, inner: int, heart: int, threshold: float) -> bool:
+    def _heart(self) -> int:
+        """The container with the greatest density sum, under the page's title if that heads an article."""
+        whole_page = self._densest(0)
+        best, number = None, 1
+        while number < len(self._nodes):
+            declared = self._nodes[number].tag == "article" and self._measures[number].has_title
+            if self._measures[number].excluded or not (declared or self._is_titled(number)):
+                number += 1
+                continue
+            own, found = self._measures[number], self._densest(number)
+            weighty = declared or self._sum(found) >= TITLED_SHARE * self._sum(whole_page)
+            if weighty and own.heading_chars < own.chars and (best is None or self._sum(found) > self._sum(best)):
+                best = found
+            number = self._nodes[number].end
+        heart = whole_page if best is None else best
+        while self._nodes[heart].tag in TEXT_BLOCKS:
+            heart = self._nodes[heart].parent
+        return heart
+
+    def _loose_parts(self) -> list[int]:
+        """Of a body that holds the article's paragraphs itself, the children from the first of them to the last."""
+        children = list(self._children(0))
+        loose = [child for child in children if self._is_text(child) and self._measures[child].density]
+        if not loose or sum(self._measures[child].density for child in loose) < CONTINUATION_SHARE * self._sum(0):
+            return children
+        first, last = loose[0], loose[-1] if self._nodes[loose[-1]].tag not in HEADINGS else children[-1]
+        return [child for child in children if first <= child <= last]
+
+    def _joins(self, number: int, inner: int, heart: int, threshold: float, titled: bool) -> bool:
         """Whether a neighbour of the path is the article's heading, loose text of it, or another of its sections."""
         node, measures, beside = self._nodes[number], self._measures[number], self._nodes[inner]
         if measures.heading_chars == measures.chars:
             return number < inner and not measures.link_chars and (inner == heart or node.parent > 0)
+        kinds = {self._nodes[child].tag for child in self._children(number)}
+        only_prose = "p" in kinds and kinds <= TEXT_BLOCKS and not measures.has_surroundings
+        if titled and only_prose and node.tag == beside.tag:
+            return True
         if measures.density < threshold:
             return False
-        if node.tag in TEXT_BLOCKS or node.tag == LINE:
+        if self._is_text(number) and node.tag != "tr":
             return node.parent > 0
-        weighty = measures.density_sum >= CONTINUATION_SHARE * self._measures[heart].density_sum
+        weighty = not measures.has_surroundings and measures.density_sum >= CONTINUATION_SHARE * self._sum(heart)
         same_kind = node.tag == "section" or (node.label == beside.label and (bool(node.label) or weighty))
         return node.tag == beside.tag and same_kind
 
+    def _is_titled(self, number: int) -> bool:
+        """Whether a node has text, and the page's title as a child: alone or with further headings, and no link."""
+        own, children = self._measures[number], (self._measures[child] for child in self._children(number))
+        titles = (child for child in children if child.has_title and child.heading_chars == child.chars)
+        has_text = own.has_title and own.heading_chars < own.chars
+        return has_text and any(not title.excluded and not title.link_chars for title in titles)
+
+    def _is_text(self, number: int) -> bool:
+        return self._nodes[number].tag in TEXT_BLOCKS or self._nodes[number].tag == LINE
+
+    def _densest(self, root: int) -> int:
+        return max(range(root, self._nodes[root].end), key=self._sum)
+
+    def _sum(self, number: int) -> float:
+        return self._measures[number].density_sum
+
     def _children(self, parent: int) -> Iterator[int]:
         child = parent + 1
         while child < self._nodes[parent].end:
@@ -156,20 +211,22 @@ class _Page:
         """Mark menus and declared surroundings. A wrapper of the whole article is none, whatever it is called."""
         in_section = [False] * len(self._nodes)
         for number, (node, own) in enumerate(zip(self._nodes[1:], self._measures[1:]), start=1):
-            in_section[number] = in_section[node.parent] or node.tag in SECTIONS
             words = _label_words(node.label)
+            in_section[number] = in_section[node.parent] or node.tag in SECTIONS or not SECTION_WORDS.isdisjoint(words)
             declared = node.tag in SURROUNDING_TAGS or not SURROUNDING_WORDS.isdisjoint(words)
             declared |= not in_section[number] and (node.tag == "header" or "header" in words)
             wraps_article = own.has_main or (own.has_title and 2 * own.chars > self._measures[0].chars)
             is_menu = node.tag not in ("p", LINE) and own.links > 1 and own.link_chars >= MENU_LINK_SHARE * own.chars
+            is_menu |= node.tag == "div" and 0 < own.chars == own.link_chars and not own.heading_chars
             is_menu &= not own.has_title
             own.excluded = self._measures[node.parent].excluded or ((declared or is_menu) and not wraps_article)
 
     def _weigh(self) -> None:
         noise = [own.link_chars if node.tag == LINE else 0 for node, own in zip(self._nodes, self._measures)]
         for number in range(len(self._nodes) - 1, 0, -1):
-            own = self._measures[number]
-            noise[self._nodes[number].parent] += own.chars if own.excluded else noise[number]
+            own, parent = self._measures[number], self._nodes[number].parent
+            noise[parent] += own.chars if own.excluded else noise[number]
+            self._measures[parent].has_surroundings |= own.has_surroundings or (own.excluded and own.chars > 0)
         page_share = noise[0] / max(self._measures[0].chars, 1)
         for node, own, noise_chars in zip(self._nodes, self._measures, noise):
             if not own.excluded:
