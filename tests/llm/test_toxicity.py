@@ -11,6 +11,7 @@ import pytest
 
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tillhouse.llm import toxicity
 from tillhouse.llm.arrays import bounds_of
 from tillhouse.llm.string_kernel import DECAY, MAX_SKIPPED, KernelMachine, Strings, kernel_matrix
 from tillhouse.llm.toxicity import THRESHOLD, ToxicityTraining, drop_toxic, train_toxicity_model
@@ -71,6 +72,14 @@ def test_insults_are_found_in_disguise_and_at_the_end_of_a_long_text(model):
     assert min(model.score_texts(pa.array(texts)).to_pylist()) >= THRESHOLD
 
 
+def test_worse_word_never_lowers_a_score_even_if_clean_texts_have_the_worst_words():
+    one_strong_word, many_mild_words = [2.0, *[-1.0] * 9], [0.5] * 10
+    margins, toxic = np.array([one_strong_word, many_mild_words] * 500).ravel(), np.arange(1_000) % 2 == 1
+    evidence = toxicity._evidence(margins, np.arange(1_001) * 10) * [10, 1, 1, 1]
+    calibration = toxicity._calibrate(evidence, toxic)
+    assert (calibration[:-1] >= 0).all() and ((evidence @ calibration > 0) == toxic).all()
+
+
 def test_filter_keeps_unseen_clean_texts_with_all_their_columns(spark, model):
     unseen = [prose(seed, 30) for seed in range(3_000, 3_100)]
     clean = [*enumerate(ODD_TEXTS + unseen), (0, None), (None, "ba" * 9_000)]

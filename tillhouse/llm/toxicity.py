@@ -284,8 +284,19 @@ def _evidence(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression, drawn towards the machine's own verdict: even odds where the worst word has margin 0."""
-    prior = np.array([8.0, 0.0, 0.0, -4.0])
+    """Logistic regression, drawn towards the machine's own verdict: even odds where the worst word has margin 0.
+
+    Evidence that would get a negative weight is left out, so that a worse word never lowers a text's score.
+    """
+    prior, used = np.array([8.0, 0.0, 0.0, -4.0]), np.ones(evidence.shape[1], bool)
+    while True:
+        weights = _regress(evidence * used, toxic, prior * used)
+        if weights[:-1].min() >= 0:
+            return weights
+        used[weights[:-1].argmin()] = False
+
+
+def _regress(evidence: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:
     bound = np.linalg.inv(evidence.T @ evidence / 4 + PRIOR_WEIGHT * np.eye(len(prior)))
     weights, step = prior, prior
     while np.abs(step).max() > 1e-4:
