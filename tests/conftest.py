@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_shop import write_odd_shop
+from tillhouse.operators import frames
 from tillhouse.session import build_session
 
 TEST_SETTINGS = {
@@ -46,8 +47,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
+def as_if_large(configure: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Plan small inputs like large ones: nothing is broadcast by size, and partitions are not merged."""
+    monkeypatch.setattr(frames, "TASK_BYTES", -1)
     configure(
         {
             "spark.sql.shuffle.partitions": "12",

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import DAY, T0, assert_rows, data_files, forget_last_commit, frame, instant, messages, rows_of
+from tillhouse.operators import frames
 from tillhouse.plans import change_capture, features
 from tillhouse.plans.click_lake import run_click_lake
 from tillhouse.plans.lake import LakePaths, clean_orders, ingest_bronze, reconcile_silver, refine_silver, run_lake
@@ -85,7 +86,9 @@ def test_no_inferred_field_is_lost_for_its_name_or_for_the_width_of_the_table(sp
     assert [json.loads(row.other_fields) for row in rows] == [others] * 2
 
 
-def test_night_rewrites_only_the_days_in_which_an_order_changes(spark, paths):
+@pytest.mark.parametrize("task_bytes", [frames.TASK_BYTES, -1], ids=["small", "large"])
+def test_night_rewrites_only_the_days_in_which_an_order_changes(spark, paths, monkeypatch, task_bytes):
+    monkeypatch.setattr(frames, "TASK_BYTES", task_bytes)
     settled, moving = order("a", 1, created_at=T0), order("b", 2, created_at=T0 + DAY)
     deliver(paths, "1.json", settled, moving)
     run_lake(spark, paths)

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import DAY, HOUR, T0, assert_rows, data_files, frame, instant
+from tests.helpers import DAY, HOUR, T0, assert_rows, data_files, frame, instant, plan_of
 from tillhouse.operators.merge import merge_rows
 from tillhouse.schemas import MESSAGE
 from tillhouse.sources.topics import read_topic
 from tillhouse.storage import topic_policies
 from tillhouse.storage.catalog import Schema
+from tillhouse.storage.folders import deal_by_partition
 from tillhouse.storage.keyed import KeyedTable, Partitioning
 from tillhouse.storage.tables import read_table, replace_table
 from tillhouse.storage.upsert import AmbiguousUpsertError, upsert, upsert_unless_ambiguous
@@ -193,3 +194,12 @@ def test_tables_of_any_format_are_read_by_name(spark, orders, path):
     orders(*STORED).write.saveAsTable("orc_orders", "orc", path=path)
     assert_rows(read_table(spark, "table:orc_orders"), STORED)
     assert_rows(read_table(spark, f"table:orc.`{path}`"), STORED)
+
+
+def test_small_write_is_shared_among_tasks_and_a_large_one_may_split_its_days(spark):
+    def dealt(count):
+        return deal_by_partition(spark.range(count).selectExpr("id % 40 AS day"), "day")
+
+    places = dealt(400).select("day", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(places) == 40 and len({place.task for place in places}) > 1
+    assert "REBALANCE" in plan_of(dealt(10**10))

@@ -1,4 +1,4 @@
-"""Small constructors of DataFrames and literals."""
+"""Small helpers for DataFrames and literals."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# What Spark gives a task after a shuffle by default.
+TASK_BYTES = 64 << 20
+
 
 def quoted(identifier: str) -> str:
     """Any text as one SQL identifier, or as the name of a column even if it holds dots."""
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of their size, which costs no job, shows ``rows`` to be little work."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= TASK_BYTES
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that needs no Python worker."""
     return spark.range(0, numPartitions=1).select(F.inline(F.array().cast(ArrayType(schema.toNullable()))))

@@ -9,7 +9,7 @@ from tillhouse.operators.joins import null_safe_join
 from tillhouse.quality.suites import Suite, validate
 from tillhouse.session import materialize
 from tillhouse.storage import files
-from tillhouse.storage.folders import overwrite_partitions, write_empty_partitions
+from tillhouse.storage.folders import deal_by_partition, overwrite_partitions, write_empty_partitions
 from tillhouse.storage.keyed import KeyedTable
 
 
@@ -45,7 +45,7 @@ def promote_batches(rows: DataFrame, batch: str, suite: Suite, target: str, verd
 
     # Read from their table, the verdicts have a known size, so Spark broadcasts them while they are few.
     passing = null_safe_join(rows, stored.read().where("promoted").select(batch), [batch], "left_semi")
-    overwrite_partitions(passing.hint("rebalance", batch), target, batch)
+    overwrite_partitions(deal_by_partition(passing, batch), target, batch)
 
     counts = published().groupBy(batch).agg(F.count("*").alias("published_rows"))
     return null_safe_join(verdicts, counts, [batch], "left").fillna(0, "published_rows")

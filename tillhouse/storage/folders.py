@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import no_rows
+from tillhouse.operators.frames import fits_one_task, no_rows
 from tillhouse.session import concurrently
 from tillhouse.storage import files
 
@@ -34,6 +34,16 @@ def replace_folder(
         files.put_in_place(spark, f"{staging}/{name}", f"{path}/{name}")
 
 
+def deal_by_partition(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle ``rows`` for a write that is partitioned by ``column``, so that each folder gets few files.
+
+    Adaptive execution splits the large partitions, but would leave all the files of a small write to one task.
+    """
+    if fits_one_task(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 def overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the partitions that ``rows`` fall into. Spark swaps them in after every task has succeeded."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)

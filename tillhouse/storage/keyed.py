@@ -19,11 +19,11 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from tillhouse.functions.times import folder_day_sql
 from tillhouse.operators.dedup import greatest_per_key
-from tillhouse.operators.frames import no_rows, quoted
+from tillhouse.operators.frames import fits_one_task, no_rows, quoted
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.session import materialize
 from tillhouse.storage import files
-from tillhouse.storage.folders import overwrite_partitions, write_empty_partitions
+from tillhouse.storage.folders import deal_by_partition, overwrite_partitions, write_empty_partitions
 
 BUCKET = "key_bucket"
 BUCKETS_SETTING = "spark.tillhouse.table.buckets"
@@ -164,7 +164,8 @@ class KeyedTable:
             return rows.select(F.struct(*self.keys).alias("key"), F.struct("*").alias(name), self._partition_name())
 
         keys = self._typed(touched).select(*self.keys)
-        stored = null_safe_join(self.read(self.partitions_holding(keys)), keys.distinct(), self.keys, "left_semi")
+        searched = self.read(None if fits_one_task(self.scan) else self.partitions_holding(keys))
+        stored = null_safe_join(searched, keys.distinct(), self.keys, "left_semi")
         seen = Observation()
         # A key lies in two partitions if its row is moving, or if a job died between writing the two.
         changes = materialize(
@@ -190,7 +191,7 @@ class KeyedTable:
     def replace_partitions(self, partitions: set[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, and of any other that one of them falls into."""
         column, seen = self.partitioning.column, Observation()
-        placed = self._typed(rows).withColumn(column, F.expr(self.partitioning.expression)).hint("rebalance", column)
+        placed = deal_by_partition(self._typed(rows).withColumn(column, F.expr(self.partitioning.expression)), column)
         written = F.collect_set(_as_name(F.col(column))).alias("names")
         overwrite_partitions(placed.observe(seen, written), self.path, column)
         # Without any file, other Parquet readers could not tell the columns of an empty table.

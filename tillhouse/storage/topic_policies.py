@@ -15,7 +15,7 @@ from tillhouse.functions.times import utc_day
 from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.schemas import MESSAGE
 from tillhouse.storage import files
-from tillhouse.storage.folders import write_empty_partitions
+from tillhouse.storage.folders import deal_by_partition, write_empty_partitions
 from tillhouse.storage.tables import replace_table
 
 KEEP_FOREVER = -1
@@ -41,7 +41,7 @@ def compact_topic(messages: DataFrame, compacted_path: str, keyless_path: str) -
 def append_to_topic(messages: DataFrame, path: str) -> None:
     """Add messages to a stored topic, which has one folder per UTC day of arrival."""
     by_day = messages.select(*MESSAGE.names, utc_day("received_at").alias(_DAY))
-    by_day.hint("rebalance", _DAY).write.mode("append").partitionBy(_DAY).parquet(path)
+    deal_by_partition(by_day, _DAY).write.mode("append").partitionBy(_DAY).parquet(path)
 
 
 def read_stored_topic(spark: SparkSession, path: str) -> DataFrame:
