@@ -69,8 +69,9 @@ def step_by_key(encoded: DataFrame, key: StructType, step: Step, output: StructT
         after, outputs = step(before, (row for frame in frames for row in frame["row"].tolist()))
         if after != before:
             state.update((after,))
-        if results := [f'{{"key":{group[0]},"output":{text}}}' for text in outputs]:
-            yield pd.DataFrame({"result": results})
+        # Spark holds finished keys back until they have given many rows, so a key without output gives a null.
+        results = [f'{{"key":{group[0]},"output":{text}}}' for text in outputs]
+        yield pd.DataFrame({"result": results or [None]})
 
     ship_library(encoded.sparkSession)
     stepped = encoded.groupBy("key").applyInPandasWithState(
@@ -78,4 +79,4 @@ def step_by_key(encoded: DataFrame, key: StructType, step: Step, output: StructT
     )
     # Behind a generator the text is parsed once, and not again for each field.
     parsed = F.inline(F.array(F.from_json("result", StructType().add("key", key).add("output", output))))
-    return stepped.select(parsed).select("key.*", "output.*")
+    return stepped.dropna().select(parsed).select("key.*", "output.*")
