@@ -8,12 +8,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import HOUR, MINUTE, T0, assert_rows, frame
+from tests.helpers import HOUR, MINUTE, T0, assert_rows, frame, plan_of
 from tillhouse.functions import moments
 from tillhouse.operators import joins
 from tillhouse.operators.compare import count_differences
 from tillhouse.operators.dedup import greatest_per_key, thin_out
-from tillhouse.operators.joins import null_safe_join, salted_join
+from tillhouse.operators.joins import null_safe_join, repeated_join, salted_join
 from tillhouse.operators.ordered import as_of_join, number_rows, running_totals, with_next_row
 from tillhouse.operators.trailing import TrailingWindow
 from tillhouse.streaming.sessions import merge_spans
@@ -51,6 +51,28 @@ def test_salted_join_equals_the_plain_join(spark, pick, monkeypatch, how, crowde
     assert_rows(salted_join(left, right, ["key"], how, crowded), left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("rows_per_slice", [4, joins.ROWS_PER_SLICE], ids=["crowded", "even"])
+def test_repeated_join_equals_the_plain_join_and_shuffles_only_the_partner(spark, pick, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", rows_per_slice)
+    rows = frame(spark, [(pick([*KEYS, "only left"]), number) for number in range(400)], "key string, x int")
+    with repeated_join(rows, ["key"]) as join:
+        for _ in range(2):
+            partner = frame(spark, [(key, pick(range(4))) for key in [*KEYS, "only right"]], "key string, y int")
+            joined = join(partner)
+            assert_rows(joined, rows.join(partner, "key"))
+        assert "Exchange" not in plan_of(joined).partition("InMemoryRelation")[0]
+        tasks = {task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == "hot"}
+        assert (len(tasks) > 1) == (rows_per_slice == 4)
+
+
+@pytest.mark.parametrize("count", [0, 3, 300])
+def test_rows_without_groups_are_numbered_by_a_single_shuffle(spark, pick, count):
+    scores = [pick(range(count // 2)) for _ in range(count)]
+    numbered = number_rows(frame(spark, zip(scores), "score int"), [], [F.desc("score")], "number")
+    assert_rows(numbered.select("number", "score"), enumerate(sorted(scores, reverse=True), start=1))
+    assert numbered.columns == ["score", "number"] and "Exchange" not in plan_of(numbered)
+
+
 def test_null_safe_join_matches_null_with_null(spark):
     left, right = frame(spark, [("a",), (None,), ("",)], "key string"), frame(spark, [(None, 1)], "key string, y int")
     assert_rows(null_safe_join(left, right, ["key"], "left"), [("a", None), (None, 1), ("", None)])

@@ -27,6 +27,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, *amounts:
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add the column ``name``, which numbers each group's rows from 1 in ``order``."""
+    if not keys:
+        return _number_all(rows, order, name)
     return running_totals(rows.withColumn(name, F.lit(1)), keys, order, name)
 
 
@@ -73,6 +75,18 @@ def _balanced_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
     return materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
 
 
+def _number_all(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Without groups one shuffle is enough: a row's number is its place in its block plus the rows of earlier ones."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = materialize(ranges.withColumns({"_block": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    summaries = sorted(blocks.groupBy("_block").agg(F.min(name), F.count("*")).collect())
+    shifts, earlier = [0] * (summaries[-1]["_block"] + 1 if summaries else 1), 0
+    for block, first, size in summaries:
+        shifts[block], earlier = earlier + 1 - first, earlier + size
+    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_block]")
+    return blocks.withColumn(name, F.col(name) + shift).drop("_block")
+
+
 def _fold(
     blocks: DataFrame,
     keys: Sequence[str],
