@@ -85,6 +85,16 @@ def test_only_the_seed_changes_the_selection(spark, rows):
     assert not any(share.taken for share in chosen if share.source in ("a", "B", None))
 
 
+@pytest.mark.parametrize(
+    ("budget_share", "wanted"), [(2.5, [30.0, 30.0, 30.0, 30.0, 5.0]), (9.0, [30.0] * 5)], ids=["some", "all"]
+)
+def test_excess_is_passed_on_while_sources_reach_their_caps_one_after_another(spark, budget_share, wanted):
+    docs = documents(spark, [(number, prose(number, 10), None, str(number)) for number in range(5)])
+    weights = docs.selectExpr("source", "pow(100, -doc_id) AS weight")
+    shares = plan_mix(docs, weights, MixSettings(budget_share=budget_share)).shares()
+    assert_rows(shares.select("doc_id", "target", "taken"), zip(range(5), wanted, map(int, wanted)))
+
+
 @pytest.mark.parametrize("texts", [[], [None, " "]], ids=["no rows", "no words"])
 def test_nothing_is_mixed_from_nothing(spark, texts):
     docs = documents(spark, enumerate(texts))

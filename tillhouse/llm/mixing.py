@@ -130,7 +130,7 @@ def plan_mix(
     block_words = max(1, min(settings.block_words, round(budget) // settings.min_blocks))
     seats = _apportion(sources, round(budget), rivals, block_words, settings.shard_blocks)
 
-    won = store(seats.groupBy("origin").agg((F.sum("blocks") * block_words).alias("won")))
+    won = seats.groupBy("origin").agg((F.sum("blocks") * block_words).alias("won"))
     granted = F.least(F.coalesce("won", F.lit(0)), "cap").alias("granted")
     grants = store(sources.join(won, "origin", "left").select("origin", "source_size", "target", granted))
     drawn = sized.withColumns({"draw": F.xxhash64(F.lit(settings.seed), "row"), "stop": F.col("size")})
@@ -145,11 +145,7 @@ def plan_mix(
 
 
 def _targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
-    """Each source's ``source_size``, ``cap`` and ``target``, which is its weight times a common level or its cap.
-
-    Sources reach their caps in the order of cap per weight. Supposing that those before some source are capped
-    gives a level that is never too high, and is right for the true first uncapped source; so the highest wins.
-    """
+    """Each source's ``source_size``, ``cap`` and ``target``, which is its weight times a common level or its cap."""
     sources = store(
         sized.groupBy("origin")
         .agg(F.sum("size").alias("source_size"))
@@ -157,15 +153,27 @@ def _targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
         .withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
         .withColumn("cap", F.col("source_size") * settings.max_repeats)
     )
-    words, all_weight = (total or 0 for total in sources.agg(F.sum("source_size"), F.sum("weight")).first())
-    weighted = sources.where("weight > 0").withColumns({"caps": F.col("cap"), "weights": F.col("weight")})
-    so_far = running_totals(weighted, [], [F.col("cap") / F.col("weight"), "origin"], "caps", "weights")
-    words_left = settings.budget_share * words - (F.col("caps") - F.col("cap"))
-    weight_left = F.greatest(all_weight - F.col("weights"), F.lit(0.0)) + F.col("weight")
-    level = so_far.agg(F.max(words_left / weight_left)).first()[0] or 0.0
+    level = _level(sources, settings.budget_share)
     return sources.withColumn("target", F.least(F.col("cap").cast("double"), F.col("weight") * level))
 
 
+def _level(sources: DataFrame, budget_share: float) -> float:
+    """The words per unit of weight that use up the budget, or else bring every weighted source to its cap.
+
+    Each pass shares what the capped sources leave among the others. That is Newton's method on a concave function:
+    it never overshoots, and at least halves either the words not yet placed or the weight that can take them.
+    """
+    level = 0.0
+    while True:
+        capped = F.col("cap") <= F.col("weight") * level
+        taken = F.sum(F.when(capped, F.col("cap")).otherwise(0))
+        open_weight = F.sum(F.when(~capped, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(budget_share * F.sum("source_size") - taken, open_weight)).first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
 def _apportion(sources: DataFrame, budget: int, rivals: int, block_words: int, shard_blocks: int) -> DataFrame:
     """Per source and ``shard``: its number of ``blocks``, and which of the source's blocks is the ``first_block``."""
     house = round(budget / block_words)
