@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.llm.workers import map_batches
@@ -22,15 +22,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` is a stored table of ``node`` and ``root``, in either direction. The two steps of Kiveris et al. (2014)
     alternate until only stars are left, which takes a logarithmic number of passes. A hub fills no task: its links
     to smaller nodes are merged before they are shuffled, and adaptive execution splits the join of the others.
+    Once no node has two smaller neighbours, only the second step is needed.
     """
-    links = map_batches(links.select("node", "root"), _merge_into_stars, LINKS)
+    links, rivals = map_batches(links.select("node", "root"), _merge_into_stars, LINKS), True
     while True:
-        by_node = links.repartition("node").sortWithinPartitions("node")
-        links = materialize(map_batches(by_node, _merge_into_stars, LINKS))
-        parents = materialize(links.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("rival")))
-        above = parents.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        if not parents.where("root != rival").count() and not parents.join(above, "root", "semi").count():
-            return parents.drop("rival")
+        if rivals:
+            links = map_batches(links.repartition("node").sortWithinPartitions("node"), _merge_into_stars, LINKS)
+        links, seen = materialize(links), Observation()
+        flaws = (F.bool_or(name).alias(name) for name in ("has_rivals", "has_children"))
+        parents = materialize(_parents(links).observe(seen, *flaws))
+        if not any(seen.get.values()):
+            return parents.select("node", "root")
+        rivals = seen.get["has_rivals"]
+        above = parents.where("has_children").select(F.col("node").alias("root"), F.col("root").alias("above"))
         links = links.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
 
 
@@ -55,6 +59,13 @@ def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
+def _parents(links: DataFrame) -> DataFrame:
+    """Each node that links to smaller ones, with the least as ``root``. In a star none has rivals or children."""
+    ends = F.inline(F.expr("array(struct(node, root), struct(root AS node, CAST(NULL AS long) AS root))"))
+    flaws = F.expr("min(root) != max(root) AS has_rivals"), F.expr("bool_or(root IS NULL) AS has_children")
+    return links.select(ends).groupBy("node").agg(*flaws, F.min("root").alias("root")).where("root IS NOT NULL")
+
+
 def _merge_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The link of the greatest node so far is held back, so that sorted links of one node always meet."""
 
