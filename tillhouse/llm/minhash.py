@@ -72,9 +72,10 @@ def cluster_similar(members: DataFrame, sets: DataFrame, similarity: float) -> D
     others = store(ranked.join(pivots, "bucket").where("node != root").drop("crowds"))
 
     shared = F.size(F.array_intersect("elements", "root_elements"))
-    with_own_set = store(others.select("node", "root").distinct().join(sets, "node"))
+    with_own_set = store(others.groupBy("node").agg(F.collect_set("root").alias("roots")).join(sets, "node"))
     to_pivots = store_and_release(
-        with_own_set.join(sets.select(F.col("node").alias("root"), F.col("elements").alias("root_elements")), "root")
+        with_own_set.select("node", "elements", F.explode("roots").alias("root"))
+        .join(sets.select(F.col("node").alias("root"), F.col("elements").alias("root_elements")), "root")
         .where(shared / (F.size("elements") + F.size("root_elements") - shared) >= similarity)
         .select("node", "root")
     )
