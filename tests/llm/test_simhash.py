@@ -1,9 +1,11 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+import tracemalloc
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -80,6 +82,15 @@ def test_components_of_a_long_chain_and_a_hub_however_partitions_are_cut(spark,
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_components_of_a_sparse_graph_with_repeated_links(spark):
+    draw = random.Random(4)
+    links = [tuple(draw.choices(range(900), k=2)) for _ in range(500)] * 2
+    roots = components({node for link in links for node in link}, links)
+    found = connected_components(frame(spark, links, "node bigint, root bigint").repartition(9))
+    assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_one_row_of_each_group_stays_with_all_its_columns_which_are_shuffled_once(spark):
     text = prose(1, 900)
@@ -89,5 +100,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns_which_are_shuffled_onc
     assert_rows(kept, documents(spark, [rows[1], rows[3], rows[5]]))
 
 
+def test_tiles_full_of_near_copies_need_memory_for_their_rows_and_not_for_their_pairs():
+    nodes = np.bitwise_xor.reduce(1 << np.random.default_rng(0).integers(20, size=(10_240, 2)), axis=1)
+    rows = pa.record_batch({"node": nodes, "tile": np.arange(len(nodes)) // 512})
+    tracemalloc.start()
+    links = simhash._link_close(rows, max_distance=4)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert links.to_pylist() == [{"node": node, "root": 0} for node in np.unique(nodes)[1:]]
+    assert peak < 4_000 * len(nodes)
+
+
 def test_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()

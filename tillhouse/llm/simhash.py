@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash, found without false negatives by covering hashing (Pagh, 2016)."""
 
 from functools import partial
-from itertools import count, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -126,16 +126,18 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _link_close(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Compare each row with the next one of its tile, then with the one after that, in all tiles at once."""
+    """Compare each row with the next one of its tile, then with the one after that, in all tiles at once.
+
+    Close rows are joined as they are found, so memory follows the number of rows and not that of their pairs.
+    """
     nodes, bounds = rows["node"].to_numpy(), run_bounds(rows["tile"].to_numpy())
     tile_ends = np.repeat(bounds[1:], np.diff(bounds))
-    active, left, right = np.arange(len(nodes)), [], []
-    for gap in count(1):
+    active = leaders = np.arange(len(nodes))
+    for gap in range(1, np.diff(bounds).max(initial=0)):
         active = active[active + gap < tile_ends[active]]
         close = active[np.bitwise_count((nodes[active] ^ nodes[active + gap]).view(np.uint64)) <= max_distance]
-        left.append(close)
-        right.append(close + gap)
-        if not len(active):
-            break
-    roots = nodes[smallest_reachable(len(nodes), np.concatenate(left), np.concatenate(right))]
+        new = close[leaders[close] != leaders[close + gap]]
+        if len(new):
+            leaders = smallest_reachable(len(nodes), leaders[new], leaders[new + gap])[leaders]
+    roots = nodes[leaders]
     return stars(nodes[roots != nodes], roots[roots != nodes])
