@@ -21,7 +21,6 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     sizes = pc.binary_length(texts).to_numpy()
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
-        # Workers outlive their tasks, and Arrow would keep the most memory that any of them has needed.
         pa.default_memory_pool().release_unused()
         yield slice(start, end)
 
@@ -34,6 +33,7 @@ def map_texts(compute: Callable[..., pa.Array], result_type: str, text: Column |
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             yield from (compute(*(column[part] for column in columns)) for part in text_slices(columns[0]))
+        _release_memory()
 
     return F.arrow_udf(over_slices, result_type)(text_or_empty(text), *others)
 
@@ -43,7 +43,12 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for functions that use this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        _release_memory()
+
+    return rows.mapInArrow(task, schema)
 
 
 def flat_map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -54,3 +59,9 @@ def flat_map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.Recor
             yield from (compute(batch[part]) for part in text_slices(batch["text"]))
 
     return map_batches(rows, over_slices, schema)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and the allocators of Arrow and numpy would keep the most that any has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
