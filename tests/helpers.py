@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import MESSAGE
@@ -85,6 +86,11 @@ def forget_last_commit(checkpoint: str | Path) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
+def state_updates(query: StreamingQuery) -> dict[str, int]:
+    """The number of state rows that a stream's last batch wrote, by the name of the operator."""
+    return {operator.operatorName: operator.numRowsUpdated for operator in query.lastProgress.stateOperators}
+
+
 def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 

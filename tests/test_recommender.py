@@ -3,11 +3,12 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import DAY, T0, arrow_table, assert_rows, forget_last_commit, frame, instant, rows_of
-from tillhouse.recommend import top_k, weighted
+from tests.helpers import DAY, T0, arrow_table, assert_rows, forget_last_commit, frame, instant, rows_of, state_updates
+from tillhouse.recommend import kernels, top_k, weighted
 from tillhouse.recommend.indexing import extend_index
 from tillhouse.recommend.interactions import interaction_pairs
 from tillhouse.recommend.live import maintain_live_lists
@@ -190,3 +191,35 @@ def test_live_list_follows_the_latest_session_across_stops_and_a_crash(spark, tm
     forget_last_commit(run.checkpoint)
     resumed = after("3", ("ann", "s", "c", 1), *(("ann", "s", "novel", at) for at in (9, 10, 11)))
     assert_rows(resumed, [(1, "s", "c", 2), (2, "s", "novel", 3)])
+
+
+def test_live_lists_of_many_sessions_need_no_python_call_per_session(spark, tmp_path, alphabetical):
+    inbox, run, users = tmp_path / "events", StreamRun(f"{tmp_path}/checkpoint"), [f"u{n}" for n in range(300)]
+    inbox.mkdir()
+    for batch, products in enumerate(("ef", "f")):
+        seen = [(user, "s", product) for user in users for product in products]
+        timed = [(*view, at) for at, view in enumerate(seen, 1_000 * batch)]
+        pq.write_table(arrow_table(views(*timed), EVENT), inbox / f"{batch}.parquet")
+        events = spark.readStream.schema(EVENT).parquet(str(inbox))
+        query = maintain_live_lists(events, alphabetical, f"{tmp_path}/lists", run, count=2, with_strangers=True)
+        await_all(query)
+        assert state_updates(query) == {"dedupe": len(seen), "stateStoreSave": len(users)}
+    lists = read_table(spark, f"{tmp_path}/lists").select("user_id", "item_rank", "product_id", "session_events")
+    assert_rows(lists, [(user, *item) for user in users for item in ((1, "f", 2), (2, "e", 1))])
+
+
+@pytest.mark.parametrize("levels", [2, 1_000])
+def test_best_of_a_wide_shelf_are_exact_without_ranking_all_its_scores(levels):
+    draw = np.random.default_rng(3)
+    user_vectors, product_vectors = (draw.integers(-levels, levels, (size, 3)).astype(float) for size in (40, 5_001))
+    user_vectors[0], product_vectors[-1] = 0, 2 * levels
+    users = pa.table({"user_id": range(40), "wanted": [5] * 40, "user_vector": kernels.as_lists(user_vectors)})
+    products = pa.table({"product_id": range(5_001), "product_vector": kernels.as_lists(product_vectors)})
+    with mock.patch.object(np, "partition", wraps=np.partition) as partition:
+        best = kernels.best_in_block(users, products)
+
+    scores = user_vectors @ product_vectors.T
+    winners = np.argsort(-scores, axis=1, kind="stable")[:, :5].tolist()
+    expected = [(user, 5, product, float(scores[user, product])) for user in range(40) for product in winners[user]]
+    assert_rows(zip(*best.to_pydict().values()), expected)
+    assert sum(call.args[0].size for call in partition.call_args_list) < scores.size / 10

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCORES_PER_STEP = 4_000_000
+SCORES_PER_STRIP = 64
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -45,13 +46,26 @@ def best_in_block(users: pa.Table, products: pa.Table) -> pa.Table:
             alike = np.flatnonzero(wanted == count)
             for chosen in np.split(alike, range(step, len(alike), step)):
                 scores = user_vectors[chosen] @ product_vectors.T
-                row, column = _highest(scores, count)
+                row, column = _highest_by_strips(scores, count)
                 found.append((chosen[row], column, scores[row, column]))
     user, product, score = map(np.concatenate, zip(*found))
     best = users.select(["user_id", "wanted"]).take(user)
     return best.append_column("product_id", products["product_id"].take(product)).append_column("score", [score])
 
 
+def _highest_by_strips(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """``_highest`` in one pass over all scores: a row's winners lie in its ``count`` strips with the highest peaks."""
+    height, width = scores.shape
+    peaks = np.maximum.reduceat(scores, np.arange(0, width, SCORES_PER_STRIP), axis=1)
+    if peaks.shape[1] < 4 * count or np.isnan(peaks).any():
+        return _highest(scores, count)
+    _, strips = _highest(peaks, count)
+    columns = (strips[:, None] * SCORES_PER_STRIP + np.arange(SCORES_PER_STRIP)).reshape(height, -1)
+    hopeful = np.take_along_axis(scores, np.minimum(columns, width - 1), axis=1)
+    row, place = _highest(np.where(columns < width, hopeful, -np.inf), count)
+    return row, columns[row, place]
+
+
 def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the ``count`` highest scores of each row, preferring the left among equals."""
     cutoff = np.partition(scores, -count, axis=1)[:, [-count]]

@@ -33,7 +33,7 @@ def maintain_user_features(order_changes: DataFrame, path: str, run: StreamRun)
         ],
         counted=~F.col("deleted"),
     )
-    changes = signed_changes(versions, ["order_id"], _newest_version)
+    changes = signed_changes(first_arrivals(versions, ["order_id", "lsn"]), ["order_id"], _newest_version)
     return run.for_each_batch(changes, per_user.writer(changes, path), mode="update")
 
 

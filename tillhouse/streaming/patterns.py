@@ -6,7 +6,7 @@ creation time. Later messages therefore never change an alert, which makes it fi
 
 import json
 from bisect import bisect_right
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from datetime import timedelta
 from operator import itemgetter
@@ -90,15 +90,11 @@ def publish_alerts(alerts: DataFrame, sink: str, outbox: str, run: StreamRun) ->
 class _SummariesByTime:
     """A Fenwick tree that summarises the amounts up to a time, in logarithmic time and by adding only."""
 
-    def __init__(self, known: list[list], coming_times: Iterable[int]) -> None:
-        self._times = sorted({*(time for time, _ in known), *coming_times})
+    def __init__(self, times: Iterable[int]) -> None:
+        self._times = sorted(set(times))
         self._tree = [_NOTHING] * (len(self._times) + 1)
-        self.entries = []
-        for time, amount in known:
-            self.add(time, amount)
 
     def add(self, time: int, amount: float) -> None:
-        self.entries.append([time, amount])
         node = bisect_right(self._times, time)
         while node < len(self._tree):
             self._tree[node] = _pool(self._tree[node], (1, amount, 0.0))
@@ -111,17 +107,16 @@ class _SummariesByTime:
         return summary
 
 
-def _judge(state: str, texts: Iterable[str]) -> tuple[str, list[str]]:
+def _judge(earlier: str, news: str) -> Iterator[str]:
     """Take a slot's new rows in the order of their offsets, and summarise the window of each of its own.
 
     A window holds the oldest slot from some time on, so the times of that slot are negated.
     """
-    rows = sorted(map(json.loads, texts), key=itemgetter("log_offset"))
-    known_newest, between, known_oldest = json.loads(state) if state else ([], _NOTHING, [])
-    newest = _SummariesByTime(known_newest, (row["created_at"] for row in rows if row[ROLE] == "newest"))
-    oldest = _SummariesByTime(known_oldest, (-row["created_at"] for row in rows if row[ROLE] == "oldest"))
-    judged = []
-    for row in rows:
+    known, new = (sorted(json.loads(f"[{text}]"), key=itemgetter("log_offset")) for text in (earlier, news))
+    rows, between = known + new, _NOTHING
+    newest = _SummariesByTime(row["created_at"] for row in rows if row[ROLE] == "newest")
+    oldest = _SummariesByTime(-row["created_at"] for row in rows if row[ROLE] == "oldest")
+    for number, row in enumerate(rows):
         time, amount = row["created_at"], float(row["total_amount"])
         if row[ROLE] == "between":
             between = _pool(between, (1, amount, 0.0))
@@ -129,9 +124,9 @@ def _judge(state: str, texts: Iterable[str]) -> tuple[str, list[str]]:
             oldest.add(-time, amount)
         else:
             newest.add(time, amount)
-            n, mean, squares = _pool(_pool(oldest.up_to(-time), between), newest.up_to(time))
-            judged.append(json.dumps(row | {"n": n, "mean": mean, "squares": squares}))
-    return json.dumps([newest.entries, between, oldest.entries]), judged
+            if number >= len(known):
+                n, mean, squares = _pool(_pool(oldest.up_to(-time), between), newest.up_to(time))
+                yield json.dumps(row | {"n": n, "mean": mean, "squares": squares})
 
 
 def _pool(left: Summary, right: Summary) -> Summary:

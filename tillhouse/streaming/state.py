@@ -1,24 +1,27 @@
-"""Keyed state that reports what it was and what it has become, which a streaming aggregate cannot."""
+"""Keyed state that reports what it was and what it has become.
+
+The state is a streaming aggregate that lists a key's rows with the time of their micro-batch. Python sees thousands
+of keys per call, where ``applyInPandasWithState`` would build several pandas frames for each of them.
+"""
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.strict_json import to_json_object
+from tillhouse.operators.dedup import reduce_in_lanes
 from tillhouse.session import ship_library
 
 Fold = Callable[[list[dict]], list[dict]]
 """Reduces rows of one key to few rows of the same shape. The result must not depend on their order or grouping."""
 
-Step = Callable[[str, Iterable[str]], tuple[str, Iterable[str]]]
-"""Takes a key's state, at first empty, and its new rows. Returns the new state and outputs. All are JSON text."""
+Step = Callable[[str, str], Iterable[str]]
+"""Takes a key's earlier rows, at first none, and its new rows, as JSON joined by commas. Returns outputs as JSON."""
 
 # A key with more rows than this among some thousand neighbours is folded before the shuffle.
 BUSY_KEY_ROWS = 32
@@ -27,36 +30,41 @@ BUSY_KEY_ROWS = 32
 def fold_by_key(rows: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
     """Per key that a micro-batch changes, its folded rows ``before`` and ``after``, as arrays. Needs update mode.
 
-    The folded rows live in Spark's state store, so a batch touches only its own keys, however long the history.
+    Spark's state store keeps a key's rows folded per micro-batch that brought any. So a batch touches only its own
+    keys, however long the history, and a flood of rows adds no more to the state than they fold into.
     """
     details = ArrayType(StructType([field for field in rows.schema.toNullable() if field.name not in keys]))
+    encoder = json.JSONEncoder(sort_keys=True, check_circular=False, separators=(",", ":"))
+
+    def folded(text: str) -> str:
+        return encoder.encode(fold(json.loads(f"[{text}]")))[1:-1]
 
-    def folded(texts: Iterable[str]) -> str:
-        return json.dumps(fold(json.loads(f"[{','.join(filter(None, texts))}]")), sort_keys=True)[1:-1]
+    def fold_keys(keyed: pa.Table) -> pa.Table:
+        groups = keyed.group_by("key", use_threads=False).aggregate([("row", "list")])
+        texts = pc.binary_join(groups["row_list"], pa.scalar(",", keyed["row"].type)).to_numpy()
+        return pa.table([groups["key"], [*map(folded, texts)]], keyed.schema)
 
     def fold_busy_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, counts = batch["key"].value_counts().flatten()
             is_busy = pc.is_in(batch["key"], values.filter(pc.greater(counts, BUSY_KEY_ROWS)))
-            busy = pa.table(batch.filter(is_busy)).group_by("key", use_threads=False).aggregate([("row", "list")])
             yield batch.filter(pc.invert(is_busy))
-            yield pa.record_batch([busy["key"].to_pylist(), [*map(folded, busy["row_list"].to_pylist())]], batch.schema)
+            yield from fold_keys(pa.table(batch.filter(is_busy))).to_batches()
 
-    def step(before: str, news: Iterable[str]) -> tuple[str, list[str]]:
-        after = folded([before, *news])
-        return after, [] if after == before else [f'{{"before":[{before}],"after":[{after}]}}']
+    def step(earlier: str, news: str) -> list[str]:
+        # Folding the same rows in the same order makes ``before`` equal the last ``after``, down to the rounding.
+        before, after = (folded(earlier), folded(f"{earlier},{news}")) if earlier else ("", news)
+        return [] if after == before else [f'{{"before":[{before}],"after":[{after}]}}']
 
+    ship_library(rows.sparkSession)
     encoded = as_keyed_json(rows, keys)
+    per_batch = reduce_in_lanes(encoded.mapInArrow(fold_busy_keys, encoded.schema), ["key"], fold_keys)
     output = StructType().add("before", details).add("after", details)
-    return step_by_key(encoded.mapInArrow(fold_busy_keys, encoded.schema), rows.select(*keys).schema, step, output)
+    return step_by_key(per_batch, rows.select(*keys).schema, step, output)
 
 
 def as_keyed_json(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row as two JSON objects, ``key`` and ``row``.
-
-    Spark makes a pandas frame for every key, at a cost that grows with its columns. JSON also keeps nulls and
-    64-bit integers as they are.
-    """
+    """Each row as two JSON objects, ``key`` and ``row``, which keep nulls and 64-bit integers as they are."""
     others = [name for name in rows.columns if name not in keys]
     return rows.select(to_json_object(*keys).alias("key"), to_json_object(*others).alias("row"))
 
@@ -64,19 +72,25 @@ def as_keyed_json(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def step_by_key(encoded: DataFrame, key: StructType, step: Step, output: StructType) -> DataFrame:
     """Run ``step`` once per key and micro-batch of ``as_keyed_json`` rows. Gives the key's and the output's fields."""
 
-    def update(group: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = state.get[0] if state.exists else ""
-        after, outputs = step(before, (row for frame in frames for row in frame["row"].tolist()))
-        if after != before:
-            state.update((after,))
-        # Spark holds finished keys back until they have given many rows, so a key without output gives a null.
-        results = [f'{{"key":{group[0]},"output":{text}}}' for text in outputs]
-        yield pd.DataFrame({"result": results or [None]})
+    def step_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = [
+                f'{{"key":{group},"output":{text}}}'
+                for group, earlier, news in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+                for text in step(earlier, news)
+            ]
+            yield pa.record_batch({"result": pa.array(results, batch["key"].type)})
 
     ship_library(encoded.sparkSession)
-    stepped = encoded.groupBy("key").applyInPandasWithState(
-        update, "result string", "state string", "update", GroupStateTimeout.NoTimeout
-    )
+    # In a stream this is the time at which the micro-batch began. It is in the checkpoint, so a replay has it too.
+    batch_time = F.current_timestamp()
+    entries = F.sort_array(F.collect_list(F.struct("added_at", "row"))).alias("entries")
+    kept = encoded.withColumn("added_at", batch_time).groupBy("key").agg(entries).withColumn("now", batch_time)
+    stepped = kept.select(
+        "key",
+        F.array_join(F.filter("entries", lambda entry: entry["added_at"] != F.col("now"))["row"], ",").alias("earlier"),
+        F.array_join(F.filter("entries", lambda entry: entry["added_at"] == F.col("now"))["row"], ",").alias("news"),
+    ).mapInArrow(step_keys, "result string")
     # Behind a generator the text is parsed once, and not again for each field.
     parsed = F.inline(F.array(F.from_json("result", StructType().add("key", key).add("output", output))))
-    return stepped.dropna().select(parsed).select("key.*", "output.*")
+    return stepped.select(parsed).select("key.*", "output.*")
