@@ -14,7 +14,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import DAY, HOUR, MINUTE, T0, arrow_table, assert_rows, connect, frame, instant, messages
+from tests.helpers import (
+    DAY,
+    HOUR,
+    MINUTE,
+    T0,
+    arrow_table,
+    assert_rows,
+    connect,
+    frame,
+    instant,
+    messages,
+    state_updates,
+)
 from tillhouse.queries import plain_sql, streams
 from tillhouse.schemas import MESSAGE
 from tillhouse.sources.change_messages import change_records, unusable_changes
@@ -92,6 +104,16 @@ def test_late_event_joins_two_sessions(spark, arrive, run, target):
     assert_rows(after(40, 10), [(instant(T0), 1, 3, 3600.0)])
 
 
+def test_statistics_of_many_sessions_need_no_python_call_per_session(spark, arrive, run, target):
+    visits = [f"s{number}" for number in range(300)] + ["busy"] * 100
+    for minutes in ((70, 130), (100,), (40,)):
+        clicks = [(f"e{n}-{at}", visit, "mobile", T0 + at * MINUTE) for n, visit in enumerate(visits) for at in minutes]
+        query = sessions.maintain_session_stats(arrive(CLICK, *clicks), target, run)
+        await_all(query)
+        assert state_updates(query) == {"dedupe": len(clicks), "stateStoreSave": 301}
+    assert_rows(read_table(spark, target), [("mobile", instant(T0), 301, 1_600, 5_400.0)])
+
+
 def test_late_transactions_raise_and_retract_the_alert_of_a_later_one(spark, arrive, run, target):
     def after(*transactions):
         changes = arrive(CHANGE, *((at, f"o{at}", "c", ("ann", T0 + at, amount)) for at, amount in transactions))
