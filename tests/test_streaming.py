@@ -6,6 +6,7 @@ import os
 import random
 import statistics
 import time
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -22,6 +23,7 @@ from tests.helpers import (
     arrow_table,
     assert_rows,
     connect,
+    forget_last_commit,
     frame,
     instant,
     messages,
@@ -32,7 +34,7 @@ from tillhouse.schemas import MESSAGE
 from tillhouse.sources.change_messages import change_records, unusable_changes
 from tillhouse.sources.topics import read_topic, stream_table
 from tillhouse.storage.tables import read_table
-from tillhouse.streaming import activity, fraud, mirrors, orders, patterns, products, rules, sessions, sinks
+from tillhouse.streaming import activity, fraud, landing, mirrors, orders, patterns, products, rules, sessions, sinks
 from tillhouse.streaming.runtime import STATE_SETTINGS, StreamRun, await_all
 
 CLICK = "event_id string, session_id string, device_type string, timestamp_ms bigint"
@@ -114,6 +116,28 @@ def test_statistics_of_many_sessions_need_no_python_call_per_session(spark, arri
     assert_rows(read_table(spark, target), [("mobile", instant(T0), 301, 1_600, 5_400.0)])
 
 
+def test_sessions_of_a_topic_survive_a_replayed_batch_without_a_python_call_each(spark, arrive, run, target):
+    job = partial(sessions.maintain_session_stats, path=f"{target}/statistics", sessions=f"{target}/sessions")
+    # The address is made up for the test.
+    click = partial(message, event_type="view_item", ip_address="192.0.2.1", device_type="mobile")
+    visits, offsets = [f"s{number}" for number in range(200)], count()
+
+    def follow(*minutes):
+        seen = [(visit, T0 + minute * MINUTE) for visit in visits for minute in minutes]
+        sent = [click(next(offsets), event_id=f"{visit}-{at}", session_id=visit, timestamp=at) for visit, at in seen]
+        queries = landing.follow_web_events(arrive(MESSAGE.toDDL(), *sent), job, f"{target}/rejected", run)
+        await_all(*queries)
+        assert state_updates(queries[0]) == {"dedupe": len(sent), "stateStoreSave": len(visits)}
+
+    follow(0, 60)
+    follow(30)
+    forget_last_commit(run.checkpoint)
+    follow(90)
+    expected = [(visit, "mobile", instant(T0), instant(T0 + 90 * MINUTE), 5_400.0, 4) for visit in visits]
+    assert_rows(read_table(spark, f"{target}/sessions"), expected)
+    assert_rows(read_table(spark, f"{target}/statistics"), [("mobile", instant(T0), 200, 800, 5_400.0)])
+
+
 def test_late_transactions_raise_and_retract_the_alert_of_a_later_one(spark, arrive, run, target):
     def after(*transactions):
         changes = arrive(CHANGE, *((at, f"o{at}", "c", ("ann", T0 + at, amount)) for at, amount in transactions))
