@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import HOUR, MINUTE, T0, assert_rows, frame, plan_of
+from tests.helpers import HOUR, MINUTE, T0, arrow_table, assert_rows, frame, plan_of
 from tillhouse.functions import moments
 from tillhouse.operators import joins
 from tillhouse.operators.compare import count_differences
@@ -16,7 +16,7 @@ from tillhouse.operators.dedup import greatest_per_key, thin_out
 from tillhouse.operators.joins import null_safe_join, repeated_join, salted_join
 from tillhouse.operators.ordered import as_of_join, number_rows, running_totals, with_next_row
 from tillhouse.operators.trailing import TrailingWindow
-from tillhouse.streaming.sessions import merge_spans
+from tillhouse.streaming.sessions import merge_all_spans, merge_spans
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -145,6 +145,26 @@ def test_spans_at_most_a_gap_apart_are_one_session():
     assert merge_spans(spans, MINUTE) == [{"start_ms": 0, "end_ms": 10 * MINUTE, "events": 7}, spans[0]]
 
 
+@pytest.mark.parametrize("size", [0, 1, 600])
+def test_spans_of_a_whole_table_merge_like_those_of_each_session(pick, size):
+    names, by_key = ("start_ms", "end_ms", "events"), {}
+    for _ in range(size):
+        start = pick(range(-1_000, 1_000))
+        by_key.setdefault((pick(KEYS), pick(KEYS)), []).append((start, start + pick([0, 0, 3, 50]), pick([1, 2])))
+    if size > 1:
+        by_key["ages", "a"] = [(at, at, 1) for at in (2**63 - 1, -(2**63), 2**63 - 11, 2**63 - 22)]
+        by_key["untimed", "a"] = [(None, None, 1)]
+
+    rows = [(*key, *span) for key, spans in by_key.items() for span in spans]
+    schema = "session_id string, device_type string, start_ms bigint, end_ms bigint, events bigint"
+    expected = [
+        (*key, *merged.values())
+        for key, spans in by_key.items()
+        for merged in merge_spans([dict(zip(names, span)) for span in spans], 10)
+    ]
+    assert_rows((row.values() for row in merge_all_spans(arrow_table(rows, schema), 10).to_pylist()), expected)
+
+
 def test_count_differences_treats_nulls_as_equal(spark, pick):
     left, right = (Counter((pick(KEYS),) for _ in range(12)) for _ in range(2))
     found = count_differences(*(frame(spark, side.elements(), "key string") for side in (left, right)), "l", "r")

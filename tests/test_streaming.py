@@ -6,6 +6,7 @@ import os
 import random
 import statistics
 import time
+from dataclasses import replace
 from functools import partial
 from itertools import count
 
@@ -33,9 +34,10 @@ from tillhouse.queries import plain_sql, streams
 from tillhouse.schemas import MESSAGE
 from tillhouse.sources.change_messages import change_records, unusable_changes
 from tillhouse.sources.topics import read_topic, stream_table
+from tillhouse.sources.web_events import distinct_events
 from tillhouse.storage.tables import read_table
 from tillhouse.streaming import activity, fraud, landing, mirrors, orders, patterns, products, rules, sessions, sinks
-from tillhouse.streaming.runtime import STATE_SETTINGS, StreamRun, await_all
+from tillhouse.streaming.runtime import IDS_PER_BUCKET, STATE_SETTINGS, StreamRun, await_all
 
 CLICK = "event_id string, session_id string, device_type string, timestamp_ms bigint"
 CART_EVENT = "event_id string, event_type string, product_id string, timestamp_ms bigint"
@@ -116,6 +118,42 @@ def test_statistics_of_many_sessions_need_no_python_call_per_session(spark, arri
     assert_rows(read_table(spark, target), [("mobile", instant(T0), 301, 1_600, 5_400.0)])
 
 
+def test_backfill_of_sessions_stores_ids_by_the_bucket_and_resumes_that_way(spark, arrive, run, target):
+    backfill = replace(run, backlog=3_000)
+
+    def follow(how, *minutes):
+        clicks = [(f"e{n}-{at}", f"s{n}", "mobile", T0 + at * MINUTE) for n in range(500) for at in minutes]
+        query = sessions.maintain_session_stats(arrive(CLICK, *clicks), target, how)
+        await_all(query)
+        assert state_updates(query) == {"applyInPandasWithState": 32, "stateStoreSave": 500}
+
+    follow(backfill, 0, 60, 60)
+    follow(backfill, 30, 0)
+    forget_last_commit(run.checkpoint)
+    follow(run, 90, 30, 60)
+    assert_rows(read_table(spark, target), [("mobile", instant(T0), 500, 2_000, 5_400.0)])
+
+
+def test_buckets_follow_the_backlog_unless_the_checkpoint_began_without_them(spark, arrive, run, target):
+    assert replace(run.part("large"), backlog=5_000 * IDS_PER_BUCKET).id_buckets(spark) == 5_000
+    await_all(sinks.append_to_folder(arrive("id string", ("a",)), target, run))
+    assert replace(run, backlog=1).id_buckets(spark) is None
+
+
+@pytest.mark.parametrize("buckets", [None, 1, 7])
+def test_first_message_of_each_id_passes_unchanged_however_ids_are_stored(spark, arrive, run, target, buckets):
+    # The odd ids are made up for the test.
+    ids, draw, firsts = [None, "", "null", "a", "a\0b", "a\0c", 'a","b', "é", "e\u0301", "😀"], random.Random(3), {}
+    for offsets, known in ((range(40), ids[::2]), (range(40, 140), ids)):
+        sent = [(2**60 + n, draw.choice(known), draw.choice([None, 2**63 - 1 - n])) for n in offsets]
+        firsts = {row[1]: row for row in sent[::-1]} | firsts
+        for part in (sent[::2], sent[1::2]):
+            topic = arrive("log_offset bigint, event_id string, timestamp_ms bigint", *part[::-1])
+        await_all(sinks.append_to_folder(distinct_events(topic, ["timestamp_ms"], buckets=buckets), target, run))
+    assert len(firsts) == len(ids)
+    assert_rows(read_table(spark, target), firsts.values())
+
+
 def test_sessions_of_a_topic_survive_a_replayed_batch_without_a_python_call_each(spark, arrive, run, target):
     job = partial(sessions.maintain_session_stats, path=f"{target}/statistics", sessions=f"{target}/sessions")
     # The address is made up for the test.

@@ -21,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     if "run" in inspect.signature(command).parameters:
-        options["run"] = StreamRun(options.pop("checkpoint"), options.pop("interval"))
+        options["run"] = StreamRun(options.pop("checkpoint"), options.pop("interval"), options.pop("backlog"))
     return 1 if command(build_session(f"tillhouse {command.__name__}"), **options) is False else 0
 
 
@@ -44,6 +44,7 @@ def _add_options(job: argparse.ArgumentParser, command: Callable) -> None:
         if kind is StreamRun:
             job.add_argument("--checkpoint", required=True, help="the job's own read position and state")
             job.add_argument("--interval", help='keep running, with a batch every "10 seconds", say')
+            job.add_argument("--backlog", type=int, help="for a backfill of web events: about how many there are")
         elif kind is bool:
             job.add_argument(flag, action="store_true")
         else:

@@ -160,7 +160,7 @@ def recommend_hybrid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     model = _stored_interest_model(shop, _pairs(_earlier_events(shop)))
     events = shop.stream("raw_web_events", SEVERAL_BATCHES).where(~before("timestamp_ms", FIRST_RUN))
-    maintain_live_lists(events, model, shop.output("lists"), shop.stream_run()).awaitTermination()
+    maintain_live_lists(events, model, shop.output("lists"), shop.backfill("raw_web_events")).awaitTermination()
     return read_table(spark, shop.output("lists"))
 
 

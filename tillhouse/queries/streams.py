@@ -153,7 +153,8 @@ def revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_stats_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, events and mean duration per device and hour."""
     shop = Shop(spark, data_dir)
-    return read_table(spark, _maintained(shop, sessions.maintain_session_stats, "raw_web_events"))
+    shop.follow_raw_events(partial(sessions.maintain_session_stats, path=shop.output("statistics")))
+    return read_table(spark, shop.output("statistics"))
 
 
 def clickstream_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +180,8 @@ def sliding_fraud_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's stock level after all cart additions, and whether it is oversold."""
     shop = Shop(spark, data_dir)
-    job = partial(products.track_stock, stock=shop.table("product_stock"))
-    return read_table(spark, _maintained(shop, job, "raw_web_events"))
+    shop.follow_raw_events(partial(products.track_stock, stock=shop.table("product_stock"), path=shop.output("stock")))
+    return read_table(spark, shop.output("stock"))
 
 
 def clickstream_to_stock(spark: SparkSession, data_dir: str) -> DataFrame:

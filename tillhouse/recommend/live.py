@@ -41,7 +41,8 @@ def maintain_live_lists(
     computed once, and the session's products; no batch scores the catalogue again. Users whom the model does not
     know get a list only ``with_strangers``, and for them it scores every product 0.
     """
-    shown = distinct_events(events, [*_SESSION, "event_type", "product_id", "timestamp_ms"], interest_events)
+    buckets = run.id_buckets(events.sparkSession)
+    shown = distinct_events(events, [*_SESSION, "event_type", "product_id", "timestamp_ms"], interest_events, buckets)
     touches = shown.select(*_SESSION, "timestamp_ms", "event_id", "product_id", F.lit(1).cast("bigint").alias("events"))
     sessions = fold_by_key(touches, _SESSION, _per_product).drop("before")
 

@@ -34,8 +34,8 @@ def track_stock(events: DataFrame, stock: DataFrame, path: str, run: StreamRun)
 
     The first batch after each start also stores the catalogue ``stock`` as it is then.
     """
-    opening = stock.select("product_id", "opening_quantity")
-    additions = distinct_events(events, ["event_type", "product_id"], cart_additions)
+    opening, buckets = stock.select("product_id", "opening_quantity"), run.id_buckets(events.sparkSession)
+    additions = distinct_events(events, ["event_type", "product_id"], cart_additions, buckets)
     deducted = additions.groupBy("product_id").agg(F.count("*").alias("deducted"))
     deducted = deducted.withColumn("opening_quantity", F.lit(None).cast(opening.schema[1].dataType))
     write, has_catalogue = sinks.batch_table(deducted, path, STOCK_LEVELS), False

@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 from tillhouse.storage.views import summed_rows
 from tillhouse.streaming.runtime import BatchHandler
 from tillhouse.streaming.sinks import batch_table
-from tillhouse.streaming.state import Fold, fold_by_key
+from tillhouse.streaming.state import Fold, TableFold, fold_by_key
 
 # 1 on a detail that a batch adds, -1 on one that it takes back.
 SIGN = "sign"
 
 
-def signed_changes(rows: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
+def signed_changes(rows: DataFrame, keys: Sequence[str], fold: Fold, fold_table: TableFold | None = None) -> DataFrame:
     """The stream of details that ``fold`` makes of each key's rows, as they come and go. Needs update mode."""
 
     def only_in(side: str, other: str, sign: int) -> Column:
         return F.transform(F.array_except(side, other), lambda detail: detail.withField(SIGN, F.lit(sign)))
 
     both = F.concat(only_in("before", "after", -1), only_in("after", "before", 1))
-    return fold_by_key(rows, keys, fold).select(*keys, F.inline(both))
+    return fold_by_key(rows, keys, fold, fold_table).select(*keys, F.inline(both))
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,8 @@ from datetime import timedelta
 from functools import partial
 from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,13 +30,14 @@ def maintain_session_stats(
     start of a session or join two of them, neither of which Spark's ``session_window`` can report. With the path
     ``sessions``, a table of one row per session is kept there too.
     """
-    spans = distinct_events(events, [*_KEYS, "timestamp_ms"]).select(
+    spans = distinct_events(events, [*_KEYS, "timestamp_ms"], buckets=run.id_buckets(events.sparkSession)).select(
         *_KEYS,
         F.col("timestamp_ms").alias("start_ms"),
         F.col("timestamp_ms").alias("end_ms"),
         F.lit(1).cast("bigint").alias("events"),
     )
-    changes = signed_changes(spans, _KEYS, partial(merge_spans, gap_ms=duration_ms(gap)))
+    gap_ms = duration_ms(gap)
+    changes = signed_changes(spans, _KEYS, partial(merge_spans, gap_ms=gap_ms), partial(merge_all_spans, gap_ms=gap_ms))
     write_statistics = Totals(
         groups={"hour_start": utc_hour(from_millis("start_ms")), "device_type": F.col("device_type")},
         count="session_count",
@@ -75,6 +78,30 @@ def merge_spans(spans: list[dict], gap_ms: int) -> list[dict]:
     return merged
 
 
+def merge_all_spans(spans: pa.Table, gap_ms: int) -> pa.Table:
+    """``merge_spans`` for each session id and device of a table at once. Spans without a time stay as they are."""
+    timed, untimed = spans.filter(spans["start_ms"].is_valid()), spans.filter(spans["start_ms"].is_null())
+    if not len(timed):
+        return untimed
+    session, device = (timed[key].combine_chunks().dictionary_encode("encode").indices.to_numpy() for key in _KEYS)
+    keys = session.astype(np.int64) << 32 | device
+    starts, ends, events = (timed[name].to_numpy() for name in ("start_ms", "end_ms", "events"))
+
+    # With a key's starts and ends sorted apart, its pauses are where one start comes after the end before it.
+    order = np.lexsort((starts, keys))
+    keys, starts, ends = keys[order], starts[order], ends[np.lexsort((ends, keys))]
+    pauses = np.maximum(starts[1:], ends[:-1]).astype(np.uint64) - ends[:-1].astype(np.uint64)
+    firsts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (pauses > gap_ms)])
+
+    merged = (
+        timed.select([*_KEYS, "start_ms"])
+        .take(order[firsts])
+        .append_column("end_ms", [np.maximum.reduceat(ends, firsts)])
+        .append_column("events", [np.add.reduceat(events[order], firsts)])
+    )
+    return pa.concat_tables([merged.cast(spans.schema), untimed])
+
+
 def _session_table(changes: DataFrame, path: str) -> BatchHandler:
     view = f"""SELECT session_id, device_type,
         {from_millis_sql("start_ms")} AS session_start, {from_millis_sql("end_ms")} AS session_end,

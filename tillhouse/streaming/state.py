@@ -20,6 +20,9 @@ from tillhouse.session import ship_library
 Fold = Callable[[list[dict]], list[dict]]
 """Reduces rows of one key to few rows of the same shape. The result must not depend on their order or grouping."""
 
+TableFold = Callable[[pa.Table], pa.Table]
+"""Does to each key of a table what a ``Fold`` does to one. It keeps the columns."""
+
 Step = Callable[[str, str], Iterable[str]]
 """Takes a key's earlier rows, at first none, and its new rows, as JSON joined by commas. Returns outputs as JSON."""
 
@@ -27,11 +30,12 @@ Step = Callable[[str, str], Iterable[str]]
 BUSY_KEY_ROWS = 32
 
 
-def fold_by_key(rows: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
+def fold_by_key(rows: DataFrame, keys: Sequence[str], fold: Fold, fold_table: TableFold | None = None) -> DataFrame:
     """Per key that a micro-batch changes, its folded rows ``before`` and ``after``, as arrays. Needs update mode.
 
     Spark's state store keeps a key's rows folded per micro-batch that brought any. So a batch touches only its own
-    keys, however long the history, and a flood of rows adds no more to the state than they fold into.
+    keys, however long the history, and a flood of rows adds no more to the state than they fold into. With
+    ``fold_table``, a batch's rows are folded as columns, and only what is left of them becomes JSON.
     """
     details = ArrayType(StructType([field for field in rows.schema.toNullable() if field.name not in keys]))
     encoder = json.JSONEncoder(sort_keys=True, check_circular=False, separators=(",", ":"))
@@ -51,14 +55,21 @@ def fold_by_key(rows: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
             yield batch.filter(pc.invert(is_busy))
             yield from fold_keys(pa.table(batch.filter(is_busy))).to_batches()
 
+    def fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from fold_table(pa.table(batch)).to_batches()
+
     def step(earlier: str, news: str) -> list[str]:
         # Folding the same rows in the same order makes ``before`` equal the last ``after``, down to the rounding.
         before, after = (folded(earlier), folded(f"{earlier},{news}")) if earlier else ("", news)
         return [] if after == before else [f'{{"before":[{before}],"after":[{after}]}}']
 
     ship_library(rows.sparkSession)
-    encoded = as_keyed_json(rows, keys)
-    per_batch = reduce_in_lanes(encoded.mapInArrow(fold_busy_keys, encoded.schema), ["key"], fold_keys)
+    if fold_table:
+        per_batch = as_keyed_json(reduce_in_lanes(rows.mapInArrow(fold_batches, rows.schema), keys, fold_table), keys)
+    else:
+        encoded = as_keyed_json(rows, keys)
+        per_batch = reduce_in_lanes(encoded.mapInArrow(fold_busy_keys, encoded.schema), ["key"], fold_keys)
     output = StructType().add("before", details).add("after", details)
     return step_by_key(per_batch, rows.select(*keys).schema, step, output)
 
