@@ -34,7 +34,7 @@ from tillhouse.queries import plain_sql, streams
 from tillhouse.schemas import MESSAGE
 from tillhouse.sources.change_messages import change_records, unusable_changes
 from tillhouse.sources.topics import read_topic, stream_table
-from tillhouse.sources.web_events import distinct_events
+from tillhouse.sources.web_events import distinct_events, doubtful_messages, parse_web_events, rejected_events
 from tillhouse.storage.tables import read_table
 from tillhouse.streaming import activity, fraud, landing, mirrors, orders, patterns, products, rules, sessions, sinks
 from tillhouse.streaming.runtime import IDS_PER_BUCKET, STATE_SETTINGS, StreamRun, await_all
@@ -176,6 +176,37 @@ def test_sessions_of_a_topic_survive_a_replayed_batch_without_a_python_call_each
     assert_rows(read_table(spark, f"{target}/statistics"), [("mobile", instant(T0), 200, 800, 5_400.0)])
 
 
+def test_search_for_dead_letters_parses_only_doubtful_messages_and_misses_none(spark, arrive, run, target, capsys):
+    # The events and their damage are made up for the test.
+    event = {"event_id": "é", "session_id": "", "user_id": None, "event_type": "search", "timestamp": -10}
+    event |= {"ip_address": "192.0.2.1", "device_type": "tv", "new": True}
+    text = json.dumps(event, separators=(",", ":"), ensure_ascii=False)
+    plain = [text, json.dumps(dict(reversed(event.items())), ensure_ascii=False)]
+    assert doubtful_messages(messages(spark, plain)).isEmpty()
+
+    splinters, places = ["", *' \n\0,:{}["\\0-.e'], range(len(text) + 1)
+    payloads = [None, "", "{}", text * 2, *plain]
+    payloads += [text[:at] + splinter + text[at + lost :] for at in places for splinter in splinters for lost in (0, 1)]
+    for name in event:
+        others = json.dumps({key: event[key] for key in event if key != name}, ensure_ascii=False)
+        escaped = "\\u" + f"{ord(name[0]):04x}{name[1:]}"
+        payloads += [others, f'{others[:-1]},"inner":{text}}}', f'{text[:-1]},"{escaped}":null}}']
+        payloads += [f'{text[:-1]},"{name}":{value}}}' for value in ("null", '"1"', 1.5, 2**63, "NaN")]
+    payloads += [text[:-1] + ',"a":1' * 2_500 + "}", text[:-1] + ',"' + "n" * 60_000 + '":1}']
+
+    topic = arrive(MESSAGE.toDDL(), *((offset, instant(T0), None, payload) for offset, payload in enumerate(payloads)))
+    job = partial(sinks.append_to_folder, path=f"{target}/events")
+    queries = landing.follow_web_events(topic, job, f"{target}/rejected", run)
+    await_all(*queries)
+    queries[1].explain()
+    assert "RLIKE" in capsys.readouterr().out
+
+    events, rejected = (read_table(spark, f"{target}/{name}") for name in ("events", "rejected"))
+    expected = rejected_events(parse_web_events(messages(spark, payloads)))
+    assert_rows(rejected.drop("rejected_at"), expected.drop("rejected_at"))
+    assert events.count() + rejected.count() == len(payloads)
+
+
 def test_late_transactions_raise_and_retract_the_alert_of_a_later_one(spark, arrive, run, target):
     def after(*transactions):
         changes = arrive(CHANGE, *((at, f"o{at}", "c", ("ann", T0 + at, amount)) for at, amount in transactions))
